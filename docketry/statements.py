@@ -1,0 +1,39 @@
+"""Plain SQL statements of what the queries return, which the tests compare them with.
+
+A query's statement is the file of the same name in the `sql` folder beside its module. It is
+written for DuckDB, over the input tables. A file may select from other files by name after listing
+them in a line `-- uses: first, second`; they are then put in front of it as common table
+expressions.
+"""
+
+import inspect
+import re
+from collections.abc import Callable
+from pathlib import Path
+
+_PACKAGE = Path(__file__).parent
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+
+
+def statement_for(query: Callable) -> str | None:
+    """The complete statement of a query function; None if SQL cannot state its result."""
+    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+    return complete(path.read_text(encoding="utf-8")) if path.exists() else None
+
+
+def complete(sql: str) -> str:
+    """The SQL with every file that it uses, directly or not, defined in front of it."""
+    definitions: dict[str, str] = {}
+
+    def define_used(text: str) -> None:
+        for name in re.findall(r"\w+", " ".join(_USES.findall(text))):
+            if name not in definitions:
+                (path,) = _PACKAGE.glob(f"*/sql/{name}.sql")
+                used = path.read_text(encoding="utf-8")
+                define_used(used)
+                definitions[name] = f"{name} AS (\n{used})"
+
+    define_used(sql)
+    if not definitions:
+        return sql
+    return "WITH " + ",\n".join(definitions.values()) + f"\nSELECT * FROM (\n{sql}\n)"
