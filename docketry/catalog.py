@@ -1,22 +1,39 @@
-"""Plain SQL statements of what the queries return, which the tests compare them with.
+"""Finding the ready-made queries, and the plain SQL statements of what they return.
 
 A query's statement is the file of the same name in the `sql` folder beside its module. It is
-written for DuckDB, over the input tables. A file may select from other files by name after listing
-them in a line `-- uses: first, second`; they are then put in front of it as common table
-expressions.
+written for DuckDB, over the input tables, and the tests compare the query with it. A file may
+select from other files by name after listing them in a line `-- uses: first, second`; they are
+then put in front of it as common table expressions.
 """
 
 import inspect
 import re
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGE = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-def statement_for(query: Callable) -> str | None:
-    """The complete statement of a query function; None if SQL cannot state its result."""
+def queries_of(*modules: ModuleType) -> dict[str, Query]:
+    """The queries of `queries` modules by name: their own public functions that return rows."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and inspect.signature(function).return_annotation is DataFrame
+    }
+
+
+def statement_for(query: Query) -> str | None:
+    """The complete statement of a query; None if SQL cannot state its result."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return complete(path.read_text(encoding="utf-8")) if path.exists() else None
 

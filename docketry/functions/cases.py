@@ -33,8 +33,10 @@ def has_pro_se_party(parties: str) -> Column:
 
 def suit_code(nature_suit: str) -> Column:
     """The first token of a nature of suit such as `440 Civil Rights`, if it is an integer."""
-    token = rf"^{SPACE}*[+-]?\d+(?={SPACE}|\z)"
-    return F.expr(f"try_cast(regexp_substr({nature_suit}, r'{token}') AS bigint)")
+    token = rf"r'^{SPACE}*([+-]?\d+)(?:{SPACE}|\z)'"
+    # Shorter with `regexp_substr`, but that adds a projection which stops nested column pruning.
+    digits = f"regexp_extract({nature_suit}, {token})"
+    return F.expr(f"if({nature_suit} RLIKE {token}, try_cast({digits} AS bigint), null)")
 
 
 def has_closed_flag(flags: str, flags_type: DataType) -> Column:

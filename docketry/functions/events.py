@@ -1,8 +1,8 @@
 """What a docket entry's text says has happened.
 
-An entry opens with the kind of document, such as `ORDER` or `MOTION`, and goes on with its
-subject. The two are matched together, which keeps a motion to dismiss, the order that refuses it
-and the order that grants it apart. Routine entries match no rule and are no event.
+An entry opens with the kind of document, such as `ORDER` or `MOTION`, and goes on with what it
+says about its subject. These are matched together, which keeps a motion to dismiss, the order that
+refuses it and the order that grants it apart. Routine entries match no rule and are no event.
 """
 
 from collections.abc import Sequence
@@ -11,81 +11,87 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from docketry.functions.text import literal
+
 # How far a case has come, in order.
 STAGES = ("filing", "pleadings", "discovery", "summary_judgment", "pretrial", "trial")
 
 
 class EventRule(NamedTuple):
-    """An entry is `event` if it opens with the pattern `kind` and `subject` occurs after that.
+    """An entry is `event` if it `opens` with a phrase and holds one each of `says` and `about`.
 
-    `stage` is the stage that the event shows the case to have reached. `outcome` is set for
-    events that can end a case.
+    Phrases are in lower case and divided by `|`; an empty field asks for nothing. `stage` is the
+    stage that the event shows the case to have reached, and `outcome` is set for events that can
+    end a case. A rule without an event stops look-alikes from reaching the rules after it.
     """
 
-    event: str
-    kind: str
-    subject: str = ""
+    event: str | None
+    opens: str
+    says: str = ""
+    about: str = ""
     stage: str = "filing"
     outcome: str | None = None
 
 
-_RULING = "(?:(?:minute|text|memorandum|final) )?(?:order|opinion)"
-_MOTION = "(?:(?:joint|cross|unopposed|amended)[ -])?motion"
-_DENIED = "(?:denying|refusing)"
-_GRANTED = "granting(?! in part)"
-_SUMMARY = "(?:summary judgment|judgment without trial)"
-_DISCOVERY = "(?:discovery|disclosure|compel|deposition|protective order)"
+_RULING = "order|opinion|minute order|text order|final order|memorandum opinion|memorandum and"
+_MOTION = "motion|joint motion|cross motion|cross-motion|unopposed motion|amended motion"
+_CLERK = f"file|case|civil case|{_RULING}"
+_DENIED = "denying|refusing"
+_SUMMARY = "summary judgment|judgment without trial"
+_DISCOVERY = "discovery|disclosure|to compel|deposition|protective order"
+_AGREED = (
+    "notice of settlement|reached a settlement|settlement reached|agreement reached"
+    "|approving the agreed terms|approving settlement|approving the settlement|consent decree"
+)
 
 # The first rule that matches decides, so the specific ones come before the general ones.
 CIVIL_EVENTS = (
-    EventRule("amended_complaint", r"(?:\w+ )?amended (?:complaint|petition)"),
     EventRule("complaint", "complaint|petition"),
+    EventRule("amended_complaint", "amended|first|second|third", "amended complaint"),
     EventRule("answer", "answer", stage="pleadings"),
-    EventRule("service", "summons|(?:proof|affidavit|waiver) (?:of service|that papers were served)"),
-    EventRule("removal", "notice", "removal|moving the suit here"),
+    EventRule("service", "summons|proof of service|proof that papers were served|waiver of service"),
+    EventRule("removal", "notice", "of removal|moving the suit here"),
     EventRule("withdrawal", "notice", "withdrawing the suit|voluntary dismissal", outcome="withdrawn"),
-    EventRule("failed_talks", "minutes?", "no (?:agreement|settlement)|not settle|impasse"),
-    EventRule(
-        "settlement",
-        f"notice|minutes?|{_RULING}",
-        "reached a settlement|(?<=^notice )of settlement(?! conference)|consent decree"
-        "|(?:agreement|settlement) reached|approving (?:the )?(?:agreed terms|settlement)",
-        outcome="settled",
-    ),
+    EventRule("settlement_talks", "notice of settlement conference"),
+    EventRule("settlement_talks", "minute", "no agreement|no settlement|not settle|impasse"),
+    EventRule("settlement", f"notice|minute|{_RULING}", _AGREED, outcome="settled"),
     EventRule("stipulated_dismissal", "stipulation", "dismiss|ending all claims", outcome="settled"),
-    EventRule("motion_to_dismiss", _MOTION, "to dismiss", "pleadings"),
-    EventRule("summary_judgment_motion", _MOTION, _SUMMARY, "summary_judgment"),
-    EventRule("dismissal_denied", _RULING, f"{_DENIED}[^.;]*to dismiss", "pleadings"),
-    EventRule("summary_judgment_denied", _RULING, f"{_DENIED}[^.;]*{_SUMMARY}", "summary_judgment"),
-    EventRule("other_denial", _RULING, _DENIED),
-    EventRule("dismissal_granted", _RULING, f"{_GRANTED}[^.;]*to dismiss", "pleadings", "dismissed"),
+    EventRule(None, f"{_MOTION}|{_RULING}", "extension of time|more time to|leave to file"),
+    EventRule("motion_to_dismiss", _MOTION, "to dismiss", stage="pleadings"),
+    EventRule("summary_judgment_motion", _MOTION, _SUMMARY, stage="summary_judgment"),
+    EventRule("dismissal_denied", _RULING, _DENIED, "to dismiss", "pleadings"),
+    EventRule("summary_judgment_denied", _RULING, _DENIED, _SUMMARY, "summary_judgment"),
+    EventRule(None, _RULING, _DENIED),
+    EventRule("dismissal_granted", _RULING, "granting", "to dismiss", "pleadings", "dismissed"),
     EventRule("court_dismissal", _RULING, "dismissing|of dismissal", outcome="dismissed"),
-    EventRule(
-        "summary_judgment", _RULING, f"{_GRANTED}[^.;]*{_SUMMARY}", "summary_judgment", "decided"
-    ),
+    EventRule("summary_judgment", _RULING, "granting", _SUMMARY, "summary_judgment", "decided"),
     EventRule("remand", _RULING, "remand|sending the suit back", outcome="moved"),
-    EventRule("transfer", f"file|case|{_RULING}", "transferr|to another district", outcome="moved"),
-    EventRule("verdict", "(?:jury )?verdict", stage="trial", outcome="decided"),
-    EventRule("judgment", "(?:(?:final|default) )?judgment", outcome="decided"),
-    EventRule("closure", f"file|case|civil case|{_RULING}", "closing the|marked as ended|terminated"),
-    EventRule("scheduling", "scheduling order|order (?:laying down the timetable|setting deadlines)"),
-    EventRule("discovery_dispute", f"{_MOTION}|{_RULING}", _DISCOVERY, "discovery"),
-    EventRule("final_pretrial", f"minutes?|{_RULING}", "(?:last|final) pretrial", "pretrial"),
-    EventRule("trial_lists", "list of witnesses|(?:witness|exhibit) list", stage="pretrial"),
-    EventRule("recommendation", "(?:report and )?recommendations?"),
+    EventRule("transfer", _CLERK, "transferred|transferring|to another district", outcome="moved"),
+    EventRule("verdict", "verdict|jury verdict", stage="trial", outcome="decided"),
+    EventRule("judgment", "judgment|final judgment|default judgment", outcome="decided"),
+    EventRule("closure", _CLERK, "closing the|marked as ended|case terminated"),
+    EventRule("scheduling", "scheduling order|order laying down the timetable"),
+    EventRule("discovery_dispute", f"{_MOTION}|{_RULING}", _DISCOVERY, stage="discovery"),
+    EventRule("final_pretrial", f"minute|{_RULING}", "last pretrial|final pretrial", stage="pretrial"),
+    EventRule("trial_lists", "list of witnesses|witness list|exhibit list", stage="pretrial"),
+    EventRule("recommendation", "recommendation|report and recommendation"),
 )
 
 # Events by which claims are dismissed, by the court or at the parties' wish.
 DISMISSALS = ("dismissal_granted", "court_dismissal", "stipulated_dismissal", "withdrawal")
 
 
-def matching_rule(text: Column, rules: Sequence[EventRule] = CIVIL_EVENTS) -> Column:
-    """The zero-based number of the first rule that the text matches; null if there is none."""
-    return F.coalesce(
-        *(F.when(text.rlike(_pattern(rule)), number) for number, rule in enumerate(rules))
-    )
+def matching_rules(texts: str, rules: Sequence[EventRule] = CIVIL_EVENTS) -> Column:
+    """For each text of the named array, the zero-based number of its first rule, else null."""
+    branches = " ".join(f"WHEN {_condition(rule)} THEN {n}" for n, rule in enumerate(rules))
+    lowered = rf"transform({texts}, text -> lower(ltrim(replace(text, '\n', ' '))))"
+    return F.expr(f"transform({lowered}, text -> CASE {branches} END)")
 
 
-def _pattern(rule: EventRule) -> str:
-    subject = rf".*?\b(?:{rule.subject})" if rule.subject else ""
-    return rf"(?is)^\s*(?:{rule.kind})\b{subject}"
+def _condition(rule: EventRule) -> str:
+    tests = (("startswith", rule.opens), ("contains", rule.says), ("contains", rule.about))
+    return " AND ".join(
+        "(" + " OR ".join(f"{test}(text, {literal(phrase)})" for phrase in phrases.split("|")) + ")"
+        for test, phrases in tests
+        if phrases
+    )

@@ -11,6 +11,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """Text as a string constant in SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def strip_space(text: Column | str) -> Column:
     """The text without surrounding white space; Spark's `trim` would leave tabs."""
     return F.regexp_replace(text, rf"^{SPACE}+|{SPACE}+\z", "")

@@ -5,15 +5,17 @@ Each describes a case as a set of text `tokens`, learns from the cases whose `sp
 does on later cases; neither their labels nor their words reach the training.
 """
 
+import json
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.case_index import case_features, current_cases
 from docketry.operators.cohorts import PATHWAYS, SETTLEMENT, Scope
+from docketry.operators.rows import spread_if_small
 from docketry.sources.scratch import materialize
 
 TEST_FROM = "DATE '2017-01-01'"
@@ -54,7 +56,7 @@ def settlement_probabilities(
         entries=_magnitude("num_entries"),
     )
     cases = (
-        current_cases(case_features(documents), scope, tokens=tokens)
+        current_cases(case_features(spread_if_small(documents, "file_path")), scope, tokens=tokens)
         .join(settlement_labels(codings), "ucid", "left")
         .selectExpr("ucid", _split("coded_settled", "uncoded"), "coded_settled", "tokens")
     )
@@ -140,11 +142,15 @@ def _probabilities(cases: DataFrame, label: str, prior_weight: float) -> DataFra
     if positives in (0, size):
         return cases.select(*kept, F.lit((positives + 1) / (size + 2)).alias("probability"))
     regression = LogisticRegression(
-        regParam=prior_weight / size, standardization=False, family="binomial", tol=1e-4
+        regParam=prior_weight / size, standardization=False, maxIter=40, tol=1e-4
+    )
+    vectorizer, model = Pipeline(stages=[_vectorizer(min_cases=2), regression]).fit(train).stages
+    # The model's own `transform` would send its training summary, session included, to the tasks.
+    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    margin = F.aggregate(
+        F.unwrap_udt("features")["indices"], F.lit(model.intercept), lambda sum_, i: sum_ + weights[i]
     )
-    model = Pipeline(stages=[_vectorizer(min_cases=2), regression]).fit(train)
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(cases).select(*kept, probability.alias("probability"))
+    return vectorizer.transform(cases).select(*kept, (1 / (1 + F.exp(-margin))).alias("probability"))
 
 
 def _vectorizer(min_cases: int = 1) -> CountVectorizer:

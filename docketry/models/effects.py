@@ -1,12 +1,10 @@
 """How much judges and kinds of suit lengthen a case."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.judges import with_assigned_judge
+from docketry.operators.least_squares import solve_pairwise
 from docketry.sources.scratch import materialize
 
 
@@ -14,35 +12,28 @@ def duration_effects(cases: DataFrame, mentions: DataFrame, penalty: float = 10.
     """The `duration_factor` of each judge and each suit code, holding the other fixed.
 
     This is a ridge regression of centred ln(1 + days) on both; above 1 means slower. The cases of
-    one judge and code are fitted as a single weighted row, which gives the same solution. The
-    penalty enters as one more row per effect, saying with weight `penalty` that the effect is 0.
-    That makes it exact, whereas Spark ML's own penalty is scaled by the spread of the labels.
+    one judge and code make a single weighted equation, which gives the same solution. The penalty
+    is one more equation per effect, saying with that weight that the effect is 0.
     """
-    timed = with_assigned_judge(cases.dropna(subset=["duration_days", "nature_suit_code"]), mentions)
+    timed = cases.dropna(subset=["duration_days", "nature_suit_code"])
     cells = materialize(
-        timed.groupBy("sjid", "nature_suit_code")
+        with_assigned_judge(timed, mentions)
+        .groupBy(F.expr("'judge ' || sjid AS left"), F.expr("'suit ' || nature_suit_code AS right"))
         .agg(F.expr("count(*) AS cases"), F.expr("sum(log1p(duration_days)) AS total"))
-        .selectExpr("map('judge', sjid, 'suit', string(nature_suit_code)) AS keys", "cases", "total")
     )
     effects = materialize(
-        cells.selectExpr("explode(keys) AS (effect_kind, effect_key)", "cases", "total")
-        .groupBy("effect_kind", "effect_key")
-        .agg(F.expr("sum(cases) AS cases"), F.expr("sum(total) AS total"))
-        .selectExpr("*", "array(effect_kind || ' ' || effect_key) AS terms")
+        cells.selectExpr("explode(array(left, right)) AS unknown", "cases")
+        .groupBy("unknown")
+        .agg(F.expr("sum(cases) AS cases"))
     )
-    count, mean = effects.selectExpr("count(*)", "sum(total) / sum(cases)").first()
-    columns = ("effect_kind", "effect_key", "cases")
-    if not count:
-        return effects.selectExpr(*columns, "1D AS duration_factor")
-
-    observed = cells.select(
-        F.expr("transform(map_entries(keys), e -> e.key || ' ' || e.value) AS terms"),
-        (F.expr("total / cases") - mean).alias("label"),
-        F.expr("double(cases) AS weight"),
+    (mean,) = cells.selectExpr("coalesce(sum(total) / sum(cases), 0)").first()
+    observed = cells.selectExpr(
+        "left", "right", "1 AS factor", f"total / cases - {mean!r}D AS target", "cases AS weight"
+    )
+    priors = effects.selectExpr("unknown", "null", "null", "0D", f"{float(penalty)!r}D")
+    return effects.join(solve_pairwise(observed.union(priors)), "unknown").selectExpr(
+        "split(unknown, ' ', 2)[0] AS effect_kind",
+        "split(unknown, ' ', 2)[1] AS effect_key",
+        "cases",
+        "exp(value) AS duration_factor",
     )
-    priors = effects.select("terms", F.lit(0.0), F.lit(float(penalty)))
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=count)
-    # Spark solves up to 4,096 effects directly in one pass, and more than that iteratively.
-    regression = LinearRegression(weightCol="weight", fitIntercept=False, tol=1e-14, maxIter=1_000)
-    model = Pipeline(stages=[encoder, regression]).fit(observed.union(priors))
-    return model.transform(effects).selectExpr(*columns, "exp(prediction) AS duration_factor")

@@ -19,7 +19,7 @@ def case_profiles(
     The measures have long tails, so each is taken as ln(1 + x) and then standardised.
     `squared_distance` runs from a case to the mean of its cluster, and shows how typical it is.
     """
-    benches = judges.case_judges(judges.first_mentions(mentions), labels=())
+    benches = judges.case_judges(judges.first_mentions(mentions))
     measured = materialize(
         cases.where("duration_days IS NOT NULL")
         .join(benches, "ucid", "left")

@@ -15,8 +15,8 @@ from docketry.sources.schemas import CRAWLER_FIELDS
 DATE_TEXTS = {
     "filing_date": "filing_date",
     "terminating_date": "terminating_date",
-    "first_entry_date": "try_element_at(docket, 1).date_filed",
-    "last_entry_date": "try_element_at(docket, -1).date_filed",
+    "first_entry_date": "try_element_at(docket.date_filed, 1)",
+    "last_entry_date": "try_element_at(docket.date_filed, -1)",
     "download_timestamp": "download_timestamp",
 }
 

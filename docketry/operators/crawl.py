@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from docketry.functions.json_text import is_json_object, other_fields
 from docketry.operators.case_index import index_rows
@@ -55,22 +56,24 @@ def rejected(indexed: DataFrame, *, require_ucid: bool = False) -> DataFrame:
     return faulty.selectExpr("file_path", "if(is_malformed, 'malformed', 'no_ucid') AS reason")
 
 
-def with_extra_columns(rows: DataFrame) -> DataFrame:
+def with_extra_columns(rows: DataFrame, stored: StructType | None = None) -> DataFrame:
     """Turn the entries of `extra_fields` into text columns, which takes one pass over the rows.
 
-    A field stays in the map if its name is taken or no plain lower-case identifier, or if it is
-    not among the `MAX_NEW_COLUMNS` most frequent, so that stray keys cannot flood the schema.
+    A field stays in the map if its name is no plain lower-case identifier, is taken, or has
+    another type in the `stored` table that the rows will join. So does any field outside the
+    `MAX_NEW_COLUMNS` most frequent, which keeps stray keys from flooding the schema.
     """
+    typed = [column.name.lower() for column in stored or () if column.dataType != StringType()]
     field = F.col("field")
     frequent = (
         rows.selectExpr("explode(map_keys(extra_fields)) AS field")
-        .where(field.rlike(r"^[a-z][a-z0-9_]*\z"))
+        .where(field.rlike(r"^[a-z][a-z0-9_]*\z") & ~field.isin(*_RESERVED, *rows.columns, *typed))
         .groupBy("field")
         .count()
         .orderBy(F.desc("count"), "field")
         .take(MAX_NEW_COLUMNS)
     )
-    names = sorted({row.field for row in frequent} - _RESERVED - set(rows.columns))
+    names = sorted(row.field for row in frequent)
     extras = F.col("extra_fields")
     columns = {name: extras[name] for name in names}
     return rows.withColumns(

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.joins import skew_join
+from docketry.operators.least_squares import solve_pairwise
 from docketry.sources.scratch import materialize
 
 # Arrow batches, of 10,000 edges by default, that a task connects at a time.
 _BATCHES_PER_CHUNK = 200
-_RANK_STEPS_PER_PASS = 12
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -50,8 +50,8 @@ def chain_ends(links: DataFrame) -> DataFrame:
     that completes no walk shows that only loops are left.
     """
     walks = materialize(links.selectExpr("source", "target", "1L AS hops", "false AS done"))
-    parts, unfinished = [], walks.count()
-    while unfinished:
+    parts, advancing = [], not walks.isEmpty()
+    while advancing:
         onward = functools.reduce(DataFrame.union, parts, walks).selectExpr(
             "source AS target", "struct(target, hops, done) AS onward"
         )
@@ -65,69 +65,34 @@ def chain_ends(links: DataFrame) -> DataFrame:
         )
         parts.append(stepped.where("done"))
         walks = stepped.where("NOT done")
-        before, unfinished = unfinished, walks.count()
-        if unfinished == before:
-            break
+        (advancing,) = stepped.selectExpr("any(done) AND NOT every(done)").first()
     return functools.reduce(DataFrame.union, parts, walks).selectExpr(
         "source", "if(done, target, null) AS root", "if(done, hops, null) AS hops"
     )
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of an undirected graph that lists each edge once, with its `weight`.
 
-    Returns `node`, its `degree`, its `strength` (the sum of its weights) and its `score`. Every
-    score is within `tolerance` of the exact one, relatively: it ends when no node's equation is
-    off by more than that share of the teleport term.
+    Returns `node`, its `degree`, its `strength` (the sum of its weights) and its `score`.
 
-    Without direction the iteration has real eigenvalues, so Chebyshev weights apply. They take
-    about a third of the steps of plain power iteration, and being known in advance they let many
-    steps run in one job.
+    Without direction, the PageRank equations are the conditions of a least-squares minimum. Let
+    a node's level be its score per unit of strength: every edge pulls the levels of its ends
+    together, and every node's score is pulled towards the even share. Solving that takes one pass
+    over the edges for a graph of judges, where power iteration would take about a hundred.
     """
-    arcs = materialize(_both_ways(edges, "weight"))
+    listed = materialize(edges)
     nodes = materialize(
-        arcs.groupBy(F.expr("source AS node")).agg(
-            F.expr("count(*) AS degree"), F.expr("sum(weight) AS strength")
-        )
+        _both_ways(listed, "weight")
+        .groupBy(F.expr("source AS node"))
+        .agg(F.expr("count(*) AS degree"), F.expr("sum(weight) AS strength"))
+    )
+    together = listed.selectExpr("source", "target", "-1", "0D", f"{damping!r}D * weight")
+    even = nodes.selectExpr("node", "null", "null", "1 / strength", f"{1 - damping!r}D * strength")
+    levels = solve_pairwise(together.union(even).toDF("left", "right", "factor", "target", "weight"))
+    return nodes.join(levels.toDF("node", "level"), "node").selectExpr(
+        "node", "degree", "strength", f"level * strength / {nodes.count()} AS score"
     )
-    # A weightless loop hands each node its own state, so that a step reads the state only once.
-    arcs = arcs.union(nodes.selectExpr("node", "node", "0"))
-    # Scores are kept multiplied by the number of nodes.
-    proposal = f"{1 - damping!r}D + {damping!r}D * inflow"
-
-    def gathered(state: DataFrame) -> DataFrame:
-        sent = arcs.join(state.withColumnRenamed("node", "source").hint("shuffle_hash"), "source")
-        return sent.groupBy(F.expr("target AS node")).agg(
-            F.expr("sum(score * weight / strength) AS inflow"),
-            *(
-                F.expr(f"max(if(source = target, {own}, null)) AS {own}")
-                for own in ("strength", "score", "earlier")
-            ),
-        )
-
-    state = nodes.selectExpr("node", "strength", "1D AS score", "1D AS earlier")
-    weights = _chebyshev_weights(damping)
-    while True:
-        for weight in itertools.islice(weights, _RANK_STEPS_PER_PASS):
-            state = gathered(state).selectExpr(
-                "node",
-                "strength",
-                f"earlier + {weight!r}D * ({proposal} - earlier) AS score",
-                "score AS earlier",
-                f"abs({proposal} - score) AS earlier_error",
-            )
-        state = materialize(state)
-        if state.where(F.col("earlier_error") > tolerance * (1 - damping)).isEmpty():
-            scores = state.select("node", (F.col("earlier") / nodes.count()).alias("score"))
-            return nodes.join(scores, "node")
-
-
-def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - spectral_radius**2 * weight / 4)
-        yield weight
 
 
 def _simple(edges: DataFrame) -> DataFrame:

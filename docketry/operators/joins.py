@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.operators.rows import task_count
+from docketry.operators.rows import source_bytes, task_count
 
 LOOKUP_BYTES = 16 << 20
 SLICE_ROWS = 10_000
@@ -15,12 +15,6 @@ _HOT_KEYS = 1_000
 _SAMPLES_PER_SLICE = 100
 
 
-def source_bytes(rows: DataFrame) -> int:
-    """The stored size of everything that the rows are computed from; huge if it is unknown."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
-
-
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Left-join a table of courts or judges, broadcasting it if its sources are small.
 

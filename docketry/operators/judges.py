@@ -5,7 +5,7 @@ case may hold a large part of all mentions, so everything here is an aggregate t
 inside the map tasks, first per case and judge and only then per case.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,14 +80,16 @@ def first_mentions(mentions: DataFrame) -> DataFrame:
     `counted` is the first resolved mention, whose label the judge is counted under, and
     `assigned` the first assignment. All null `sjid`s of a case are one judge.
     """
+    carried = _carried(mentions)
+    marked = mentions.where("ucid IS NOT NULL").withColumn("assigns", is_assignment())
+    if not mentions.isStreaming:
+        # The minimum of a struct needs a sort, so repeats are first removed by a hash aggregate.
+        kinds = marked.groupBy("ucid", "assigns", *carried)
+        marked = kinds.agg(F.expr("min(mention_seq) AS mention_seq"))
     counted = F.struct("mention_seq", counting_label().alias("judge_label"))
-    return (
-        mentions.where("ucid IS NOT NULL")
-        .groupBy("ucid", "sjid")
-        .agg(
-            F.min(F.when(is_resolved(), counted)).alias("counted"),
-            F.min(F.when(is_assignment(), _assignment(mentions))).alias("assigned"),
-        )
+    return marked.groupBy("ucid", "sjid").agg(
+        F.min(F.when(is_resolved(), counted)).alias("counted"),
+        F.min(F.when(F.col("assigns"), F.struct("mention_seq", *carried))).alias("assigned"),
     )
 
 
@@ -110,17 +112,30 @@ def counted_labels(firsts: DataFrame) -> list[str]:
     return sorted(row.judge_label for row in rows)
 
 
-def case_judges(firsts: DataFrame, labels: Sequence[str] = USUAL_LABELS) -> DataFrame:
+def label_columns(labels: Iterable[str], exact: Sequence[str] = ()) -> dict[str, list[str]]:
+    """The count columns for labels, in label order, each with the labels that add up in it.
+
+    The `exact` labels always get a column, and have it to themselves. Another spelling that would
+    give the same name is counted in `<name>_variant`.
+    """
+    reserved, columns = set(map(count_column, exact)), {}
+    for label in sorted({*labels, *exact}):
+        name = count_column(label)
+        if name in reserved and label not in exact:
+            name += "_variant"
+        columns.setdefault(name, []).append(label)
+    return columns
+
+
+def case_judges(firsts: DataFrame, columns: Mapping[str, list[str]] | None = None) -> DataFrame:
     """One row per mentioned case, from its `first_mentions`.
 
-    It has a count column for each of `labels` in label order, `num_judges` counted under any
-    label, and the assigned judge's fields. Labels that give the same column name add up.
+    It has the `label_columns` given, by default those of the usual labels, `num_judges` counted
+    under any label, and the assigned judge's fields.
     """
-    sharing: dict[str, list[str]] = {}
-    for label in sorted(set(labels)):
-        sharing.setdefault(count_column(label), []).append(label)
+    columns = label_columns(USUAL_LABELS) if columns is None else columns
     label = F.col("counted.judge_label")
-    counts = [F.count_if(label.isin(same)).alias(name) for name, same in sharing.items()]
+    counts = [F.count_if(label.isin(labels)).alias(name) for name, labels in columns.items()]
     return (
         firsts.groupBy("ucid")
         .agg(*counts, F.count(label).alias("num_judges"), F.expr("min(assigned) AS assigned"))
@@ -136,7 +151,7 @@ def count_columns(rows: DataFrame) -> list[str]:
 
 def wide_counts(firsts: DataFrame) -> DataFrame:
     """One row per case with a counted judge, and one count column per label that is counted."""
-    counted = case_judges(firsts, counted_labels(firsts)).where("num_judges > 0")
+    counted = case_judges(firsts, label_columns(counted_labels(firsts))).where("num_judges > 0")
     return counted.select("ucid", *count_columns(counted))
 
 
@@ -153,7 +168,7 @@ def assigned_judges(mentions: DataFrame) -> DataFrame:
         mentions.where("ucid IS NOT NULL")
         .where(is_assignment())
         .groupBy("ucid")
-        .agg(F.min(_assignment(mentions)).alias("assigned"))
+        .agg(F.min(F.struct("mention_seq", *_carried(mentions))).alias("assigned"))
         .select("ucid", "assigned.*")
     )
 
@@ -196,6 +211,6 @@ def processed_judges(
     )
 
 
-def _assignment(mentions: DataFrame) -> Column:
-    carried = ["fjc_nid"] if "fjc_nid" in mentions.columns else []
-    return F.struct("mention_seq", "judge_label", "sjid", *carried)
+def _carried(mentions: DataFrame) -> list[str]:
+    """The fields of an assigned judge; a project's stored mentions have `fjc_nid` too."""
+    return [name for name in ("judge_label", "sjid", "fjc_nid") if name in mentions.columns]

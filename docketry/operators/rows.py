@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+_MIN_SPLIT_BYTES = 4 << 20
+
 
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
@@ -43,6 +45,21 @@ def share_within(count: str, *keys: str) -> Column:
     return F.col(count) / F.sum(count).over(Window.partitionBy(*keys))
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The stored size of everything that the rows are computed from; huge if it is unknown."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+
+
+def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
+    """Share an input among all cores if it is too small to give each a file split.
+
+    This is for costly work per row, such as reading whole texts. A large input is left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, by) if source_bytes(rows) < cores * _MIN_SPLIT_BYTES else rows
+
+
 def task_count(spark: SparkSession) -> int:
     """The partitions to use for work that is far heavier than the size of its rows suggests."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketry.sources.scratch import materialize
+
 
 def collapse_runs(
     rows: DataFrame, key: str, position: str, block: Column, values: Sequence[str]
@@ -18,11 +20,8 @@ def collapse_runs(
     The result has the key, `run_no` from 1, the values, the run's `first` and `last` position,
     `next` (where the following run starts, null for the last run) and its `length` in rows.
     """
-    pieces = _runs_within_blocks(
-        rows.select(key, position, block.alias("block"), F.struct(*values).alias("value")),
-        key,
-        position,
-    )
+    series = rows.select(key, position, block.alias("block"), F.struct(*values).alias("value"))
+    pieces = materialize(_runs_within_blocks(series, key, position))
     return (
         pieces.join(_block_seams(pieces, key), [key, "block"])
         .selectExpr("*", "runs_before + piece AS run_no", "value.*")

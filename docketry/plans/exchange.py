@@ -4,6 +4,7 @@ The loaders also take what older tools wrote, where whole numbers with gaps beca
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DateType,
@@ -14,13 +15,13 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from docketry.functions.cases import flag_list
 from docketry.operators.judges import COUNT_PREFIX
 from docketry.plans.projects import TABLES, Project
 from docketry.sources.csv_files import restore_types, scan_csv, write_csv
 from docketry.sources.schemas import CASE_INDEX, record
 
 _NESTED_INDEX_FIELDS = record(
-    case_flags=ArrayType(StringType()),
     related_cases=ArrayType(StringType()),
     extra_fields=MapType(StringType(), StringType()),
 )
@@ -39,11 +40,20 @@ def export_project(project: Project, folder: str) -> None:
 
 
 def read_index_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A global or cohort index. A stored date that is unreadable fails the load."""
+    """A global or cohort index. A stored date that is unreadable fails the load.
+
+    Older files have no `file_path`, and may hold a case's flags as plain text instead of a list.
+    """
     texts = scan_csv(spark, path)
     headers = {header.lower() for header in texts.columns}
+    if "file_path" not in headers:
+        texts = texts.withColumn("file_path", F.expr("string(null)"))
     nested = [field for field in _NESTED_INDEX_FIELDS if field.name in headers]
-    return restore_types(texts, StructType([*CASE_INDEX, *nested]))
+    index = restore_types(texts, StructType([*CASE_INDEX, *nested]))
+    if "case_flags" not in headers:
+        return index
+    listed = F.from_json("case_flags", "array<string>")
+    return index.withColumn("case_flags", F.coalesce(listed, flag_list("case_flags", StringType())))
 
 
 def read_judges_csv(spark: SparkSession, path: str) -> DataFrame:

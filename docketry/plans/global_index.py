@@ -23,6 +23,11 @@ class MalformedCaseFileError(ValueError):
     """A strict build met a case file that is not one JSON object."""
 
 
+def store_index(rows: DataFrame, index: Table) -> None:
+    """Replace `index`, ordering each file so that its page statistics serve cohort filters."""
+    index.replace(rows.sortWithinPartitions("case_type", "filing_date"))
+
+
 def index_archive(
     documents: DataFrame, courts: DataFrame, index: Table, *, strict_dates: bool = False
 ) -> None:
@@ -32,7 +37,7 @@ def index_archive(
     """
     if strict_dates:
         require_readable_dates(documents)
-    _store(with_courts(index_rows(documents), courts), index)
+    store_index(with_courts(index_rows(documents), courts), index)
 
 
 def index_case_tree(
@@ -48,7 +53,7 @@ def index_case_tree(
     if strict and (file := malformed.first()):
         raise MalformedCaseFileError(f"{file.file_path} under {root} is not one JSON object")
     rejects.replace(malformed)
-    _store(with_courts(crawl.with_extra_columns(crawl.accepted(indexed)), courts), index)
+    store_index(with_courts(crawl.with_extra_columns(crawl.accepted(indexed)), courts), index)
 
 
 def append_batch(rows: DataFrame, name: str, index: Table) -> None:
@@ -63,13 +68,14 @@ def append_monthly_batches(deliveries: DataFrame, index: Table) -> None:
     # Sorted files let the scan for each month skip the pages of the others.
     staged = materialize(files.sortWithinPartitions("batch"))
     for (name,) in sorted(staged.select("batch").distinct().collect()):
-        append_batch(crawl.with_extra_columns(staged.where(F.col("batch") == name)), name, index)
+        batch = staged.where(F.col("batch") == name)
+        append_batch(crawl.with_extra_columns(batch, index.schema), name, index)
 
 
 def store_current_index(index: DataFrame, current: Table) -> None:
     """Replace `current` with each case's latest download; crawls can then be merged into it."""
     origin = {"crawl": F.expr("string(null)"), "merge_action": F.lit("kept")}
-    _store(latest_downloads(index).withColumns(origin), current)
+    store_index(latest_downloads(index).withColumns(origin), current)
 
 
 def merge_crawl(
@@ -85,7 +91,7 @@ def merge_crawl(
     with cached(crawl.index_deliveries(files.select("file_path", "file_text"))) as indexed:
         set_aside = crawl.rejected(indexed, require_ucid=True).withColumn("crawl", this_crawl)
         rejects.append(set_aside, delivery=delivery)
-        crawled = crawl.with_extra_columns(crawl.accepted(indexed))
+        crawled = crawl.with_extra_columns(crawl.accepted(indexed), current.schema)
         action = F.expr("if(previous IS NULL, 'inserted', 'updated')")
         changes = (
             newer_downloads(current.read(), crawled)
@@ -95,8 +101,3 @@ def merge_crawl(
         current.upsert(with_courts(changes, courts), ["ucid"], delivery=delivery)
     outcome = F.when(F.col("crawl") == this_crawl, F.col("merge_action")).otherwise("kept")
     return current.read().withColumn("merge_action", outcome)
-
-
-def _store(rows: DataFrame, index: Table) -> None:
-    # In this order, Parquet's page statistics serve the type and date filters of cohorts.
-    index.replace(rows.sortWithinPartitions("case_type", "filing_date"))

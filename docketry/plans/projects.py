@@ -100,8 +100,8 @@ class _ProjectTables(abc.ABC):
     ) -> Iterator[DataFrame]:
         """The rows of `processed_judges`; finding the labels and counting share one aggregate."""
         with cached(judges.first_mentions(mentions)) as firsts:
-            labels = [*judges.USUAL_LABELS, *judges.counted_labels(firsts)]
-            per_case = judges.case_judges(firsts, labels)
+            columns = judges.label_columns(judges.counted_labels(firsts), exact=judges.USUAL_LABELS)
+            per_case = judges.case_judges(firsts, columns)
             yield judges.processed_judges(cases, per_case, bios, self._partition_by)
 
     def _replace(self, table: Table, rows: DataFrame, source: Table) -> None:

@@ -34,6 +34,10 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}")
 
+    def stream_table(self, stream: str) -> Table:
+        """The table that a stream keeps up to date."""
+        return self.table(f"streams/{_folder_name(stream)}")
+
     def checkpoint(self, stream: str) -> str:
         """The folder in which a stream records its progress and state."""
         return f"{self.root}/checkpoints/{_folder_name(stream)}"

@@ -27,10 +27,15 @@ ORGANISATION_WORDS = (
     "insurance limited llc llp lp ltd office partners plc school services state states trust "
     "union university"
 ).split()
-PLACEHOLDER = r"^(?:unnamed|unknown|sealed|anonymous|(?:john |jane )?does?|n a|et al)\b"
+PLACEHOLDER = (
+    r"^(?:(?:unnamed|unknown|sealed|anonymous)(?: \w+)?|(?:john |jane )?does?|n a|et al)"
+    r"(?: (?:\d+|[ivx]+|through|inclusive))*$"
+)
 
-# A word is taken as mistyped if its neighbour is at least this many times as frequent.
-TYPO_ODDS = 10
+# How many times as frequent its neighbour must be for a word to be taken as mistyped. Less is
+# asked of a word that occurs in no other name, since nothing else shows that it exists.
+TYPO_ODDS = 50
+LONE_WORD_ODDS = 5
 
 _ACCENTED = {
     letter: base
@@ -42,43 +47,34 @@ _ACCENTED = {
 def litigant_identities(documents: DataFrame) -> DataFrame:
     """One row per party of every current case (`ucid`, `party_no` from 1), with its identity.
 
-    `litigant_id` is the identity's first listing, `<ucid>#<party_no>`, so it does not depend on
-    the layout of the input. `canonical_name` is its spelling, `litigant_kind` is `organisation`,
-    `person` or `unnamed`, and `litigant_cases` counts its cases.
+    `canonical_name` is the identity's spelling and `litigant_kind` is `organisation`, `person` or
+    `unnamed`. `litigant_id` is made of the kind and, for an organisation, the spelling, otherwise
+    the identity's first listing; so it does not depend on the layout of the input.
     """
     listings = materialize(_listings(documents))
     corrected = skew_join(listings, _corrections(listings), ["name"], "left", spread_by="listing")
     parties = materialize(
         corrected.withColumn("spelling", F.coalesce("spelling", "name")).withColumn("kind", _kind())
     )
-    people = _same_people(parties.where("kind = 'person'")).toDF("listing", "component")
-    group = "if(kind = 'organisation', spelling, coalesce(component, listing)) AS identity"
-    grouped = materialize(
-        parties.join(people, "listing", "left").selectExpr(
-            "ucid", "party_no", "listing", "party_name", "party_type", "spelling", "kind", group
-        )
-    )
-    identities = grouped.groupBy("kind", "identity").agg(
-        F.expr("min(listing) AS litigant_id"), F.expr("count(DISTINCT ucid) AS litigant_cases")
-    )
-    return skew_join(
-        grouped, identities, ["kind", "identity"], "inner", spread_by="listing"
-    ).selectExpr(
+    identity = "if(kind = 'organisation', spelling, coalesce(first_listing, listing))"
+    return parties.join(_same_people(parties.where("kind = 'person'")), "listing", "left").selectExpr(
         "ucid",
         "party_no",
         "party_name",
         "party_type",
-        "litigant_id",
+        f"concat(kind, ':', {identity}) AS litigant_id",
         "kind AS litigant_kind",
         "nullif(spelling, '') AS canonical_name",
-        "litigant_cases",
     )
 
 
 def _plain(name: Column) -> Column:
     """Lower-case letters and digits without accents, in words divided by single spaces."""
-    bare = F.translate(F.lower(name), "".join(_ACCENTED) + ".'’", "".join(_ACCENTED.values()))
-    return F.trim(F.regexp_replace(F.regexp_replace(bare, "ß", "ss"), r"[^\p{L}\p{N}]+", " "))
+    lowered = F.lower(name)
+    folded = F.translate(lowered, "".join(_ACCENTED), "".join(_ACCENTED.values()))
+    is_ascii = F.octet_length(name) == F.length(name)
+    bare = F.when(is_ascii, lowered).otherwise(F.regexp_replace(folded, "ß", "ss"))
+    return F.trim(F.regexp_replace(F.regexp_replace(bare, "[.'’]", ""), r"[^\p{L}\p{N}]+", " "))
 
 
 def _kind() -> Column:
@@ -121,55 +117,63 @@ def _corrections(listings: DataFrame) -> DataFrame:
 
     Many different parties have names one letter apart, so nearness alone proves nothing. A name
     counts as mistyped only if a neighbour with the same numbers is listed at least as often, and
-    its words are `TYPO_ODDS` times as likely, going by their frequency in all names.
+    the word in which they differ is far more frequent in all names (`TYPO_ODDS`).
     """
-    counts = materialize(listings.where("name != ''").groupBy("name").count())
-    words = counts.selectExpr("*", "explode(split(name, ' ')) AS word")
-    frequencies = words.groupBy("word").agg(F.expr("sum(count) AS frequency"))
-    names = materialize(
-        skew_join(words, frequencies, ["word"], "inner", spread_by="name")
-        .groupBy("name", "count")
-        .agg(F.expr("map_from_entries(collect_set(struct(word, frequency))) AS words"))
+    names = materialize(listings.where("name != ''").groupBy("name").count())
+    frequencies = (
+        names.selectExpr("count", "explode(split(name, ' ')) AS word")
+        .groupBy("word")
+        .agg(F.expr("sum(count) AS frequency"), F.expr("count(*) = 1 AS is_lone"))
     )
-
-    def rarest_own_word(name: str, other: str) -> str:
-        own = f"map_filter({name}.words, (word, n) -> NOT map_contains_key({other}.words, word))"
-        return f"array_min(map_values({own}))"
-
-    def numbers(name: str) -> str:
-        return rf"regexp_extract_all({name}.name, r'\d+|\b[ivx]+\b', 0)"
-
+    numbers = r"regexp_extract_all({}.name, r'\d+|\b[ivx]+\b', 0)".format
+    own_words = "array_except(split({}.name, ' '), split({}.name, ' '))".format
     either_way = "inline(array(struct(a AS typo, b AS meant), struct(b AS typo, a AS meant)))"
-    links = (
+    sides = f"true, {own_words('typo', 'meant')}, false, {own_words('meant', 'typo')}"
+    differing = materialize(
         similar_names(names, max_distance=1)
         .selectExpr(either_way)
         .where(f"meant.count >= typo.count AND {numbers('typo')} = {numbers('meant')}")
-        .where(
-            f"{rarest_own_word('meant', 'typo')} >= {TYPO_ODDS} * {rarest_own_word('typo', 'meant')}"
-        )
-        .groupBy(F.expr("typo.name AS source"))
+        .selectExpr("typo.name AS source", "meant", f"stack(2, {sides}) AS (in_typo, words)")
+        .selectExpr("source", "meant", "in_typo", "explode(words) AS word")
+    )
+    needed = f"frequency * if(is_lone, {LONE_WORD_ODDS}, {TYPO_ODDS})"
+    is_typo = f"min(frequency) FILTER (WHERE NOT in_typo) >= min({needed}) FILTER (WHERE in_typo)"
+    links = (
+        skew_join(differing, frequencies, ["word"], "inner", spread_by="source")
+        .groupBy("source", "meant")
+        .agg(F.expr(f"{is_typo} AS is_typo"))
+        .where("is_typo")
+        .groupBy("source")
         .agg(F.expr("max_by(meant.name, struct(meant.count, meant.name)) AS target"))
     )
     return chain_ends(links).selectExpr("source AS name", "root AS spelling")
 
 
 def _same_people(people: DataFrame) -> DataFrame:
-    """Connect the listings of one spelling that share a lawyer, a dispute or a local pattern.
+    """Each `listing` of a person who is listed more than once, with their `first_listing`.
 
-    The local patterns are facing the same opponent, or acting without a lawyer, in one court.
-    Every listing is linked to the first one with the same evidence, never to all of them.
+    Listings of one spelling are tied if they share a lawyer or a consolidated dispute, or if in
+    one court they face the same opponent or both act without a lawyer. Each is linked to the first
+    listing with the same evidence, never to all of them.
     """
+    repeated = people.groupBy("spelling").count().where("count > 1")
+    namesakes = materialize(
+        skew_join(people, repeated, ["spelling"], "left_semi", spread_by="listing")
+    )
     evidence = """concat(
         transform(array_except(coalesce(lawyers, array()), array(name, '')), l -> 'lawyer ' || l),
         array(
             'dispute ' || dispute,
             concat('opponent ', opponent, ' in ', court),
             if(array_contains(lawyers, name), 'pro se in ' || court, null)))"""
-    clues = people.selectExpr("listing", "spelling", f"explode(array_compact({evidence})) AS clue")
+    clues = namesakes.selectExpr("*", f"explode(array_compact({evidence})) AS clue")
     shared = (
         clues.groupBy("spelling", "clue")
         .agg(F.expr("min(listing) AS target"), F.expr("count(*) AS listings"))
         .where("listings > 1")
     )
     links = skew_join(clues, shared, ["spelling", "clue"], "inner", spread_by="listing")
-    return connected_components(links.selectExpr("listing AS source", "target"))
+    tied = connected_components(links.selectExpr("listing AS source", "target"))
+    firsts = tied.groupBy("component").agg(F.expr("min(node) AS first_listing"))
+    named = skew_join(tied, firsts, ["component"], "inner", spread_by="node")
+    return named.selectExpr("node AS listing", "first_listing")

@@ -20,6 +20,7 @@ SIDES = ("plaintiff", "defendant")
 
 # 2^14 HyperLogLog buckets give a standard error of 0.8%.
 _SKETCH_BITS = 14
+_SKETCHES_PER_MERGE = 1_000
 
 
 def representation(documents: DataFrame, scope: Scope) -> DataFrame:
@@ -160,11 +161,16 @@ def frequent_counsel(documents: DataFrame, one_in: int = 1_000) -> DataFrame:
     names = documents.selectExpr("explode(parties.counsel) AS counsel").selectExpr(
         "explode(array_compact(counsel.name)) AS name"
     )
-    summary = names.selectExpr(
-        "count(*) AS total_appearances", f"approx_top_k(name, {2 * one_in}, {counters}) AS top"
+    # Sketches are merged in two stages, so that no task has to take in those of all others.
+    merged = names.groupBy(F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE}")).agg(
+        F.expr("count(*) AS appearances"),
+        F.expr(f"approx_top_k_accumulate(name, {counters}) AS sketch"),
     )
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {2 * one_in})"
     return (
-        summary.selectExpr("inline(top) AS (counsel_name, appearances)", "total_appearances")
+        merged.groupBy(F.lit("all"))
+        .agg(F.expr("sum(appearances) AS total_appearances"), F.expr(f"{top} AS top"))
+        .selectExpr("inline(top) AS (counsel_name, appearances)", "total_appearances")
         .where(f"4 * {one_in} * appearances >= 3 * total_appearances")
     )
 

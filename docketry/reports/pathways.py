@@ -1,14 +1,19 @@
-"""The course that each case takes, read from the text of its docket."""
+"""The course that each case takes, read from the text of its docket.
+
+Events follow docket order, because entry dates are often mistyped or missing. Each docket is
+reduced to small event numbers inside its row, so no text is shuffled.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.dates import lenient_dates
-from docketry.functions.events import CIVIL_EVENTS, DISMISSALS, STAGES, EventRule, matching_rule
+from docketry.functions.events import CIVIL_EVENTS, DISMISSALS, STAGES, EventRule, matching_rules
 from docketry.operators.case_index import case_features, current_cases
 from docketry.operators.cohorts import Scope
+from docketry.operators.rows import share_within, spread_if_small
 
 
 def event_pathways(
@@ -16,42 +21,18 @@ def event_pathways(
 ) -> DataFrame:
     """One row per case in scope, with its events, their timing and its kind of pathway.
 
-    - `event_sequence` lists the events in docket order, without immediate repeats, and
-      `event_days` their days since filing (`?` where the date is unreadable). Docket order is
-      used because entry dates are often mistyped or missing.
+    - `event_sequence` lists the events without immediate repeats, and `event_days` their days
+      since filing (`?` where the date is unreadable).
     - `furthest_stage` is the latest of `STAGES` that any event shows.
-    - `disposition` is the last event that can end a case, if the case is closed. A dismissal or
-      judgment that follows a settlement only carries it out, so the `outcome` stays `settled`.
-      Other outcomes are `withdrawn`, `dismissed`, `decided`, `moved`, `unexplained` and `pending`.
+    - `disposition` is the last event that can end a case, if the case is closed. A judgment right
+      after such an event only records it, and does not count.
+    - `outcome` is `settled`, `withdrawn`, `dismissed`, `decided` or `moved` by the disposition,
+      else `unexplained` or `pending`. A dismissal that carries out a settlement is `settled`.
     - `is_dismissed` tells whether the disposition dismissed the claims, on whatever ground.
     - `pathway_category` is the outcome together with the stage, as in `settled_at_discovery`.
-
-    Each docket is reduced to small event numbers inside its row, so no text is shuffled.
     """
-    entries = F.zip_with(
-        "docket.docket_text",
-        lenient_dates("docket.date_filed"),
-        lambda text, day: F.struct(matching_rule(text, rules).alias("rule"), day.alias("day")),
-    )
-    matched = F.filter(entries, lambda entry: entry["rule"].isNotNull())
-    cases = current_cases(case_features(documents), scope, matched=matched)
-    described = """transform(coalesce(matched, array()), entry -> struct(
-        rules[entry.rule].event AS event,
-        rules[entry.rule].stage AS stage,
-        rules[entry.rule].outcome AS outcome,
-        bigint(datediff(entry.day, filing_date)) AS age))"""
-    traced = (
-        cases.withColumn("rules", _rule_table(rules))
-        .withColumn("events", F.expr(described))
-        .selectExpr(
-            "*",
-            "filter(events, (e, i) -> e.event IS DISTINCT FROM get(events, i - 1).event) AS steps",
-            "if(is_closed, try_element_at(filter(events, e -> e.outcome IS NOT NULL), -1), null)"
-            " AS ending",
-        )
-        .withColumn("furthest_stage", F.lit(list(STAGES))[F.zeroifnull(F.array_max("events.stage"))])
-        .withColumn("is_dismissed", F.col("ending.event").isin(*DISMISSALS).eqNullSafe(True))
-    )
+    endings = """filter(events, (e, i) -> e.outcome IS NOT NULL
+        AND (e.event != 'judgment' OR get(events, i - 1).outcome IS NULL))"""
     outcome = """CASE
         WHEN NOT is_closed THEN 'pending'
         WHEN ending IS NULL THEN 'unexplained'
@@ -59,34 +40,91 @@ def event_pathways(
             AND array_contains(events.event, 'settlement') THEN 'settled'
         ELSE ending.outcome
     END"""
-    return traced.withColumn("outcome", F.expr(outcome)).selectExpr(
-        "ucid",
-        "court",
-        "nature_suit_code",
-        "filing_date",
-        "is_closed",
-        "num_entries",
-        "bigint(size(events)) AS num_events",
-        "array_join(steps.event, ' > ') AS event_sequence",
-        "array_join(cast(steps.age AS array<string>), ' > ', '?') AS event_days",
-        f"{_first_age('answer')} AS days_to_answer",
-        f"{_first_age('motion_to_dismiss')} AS days_to_motion_to_dismiss",
-        f"{_first_age('summary_judgment_motion')} AS days_to_summary_judgment_motion",
-        "ending.age AS days_to_disposition",
-        "furthest_stage",
-        "ending.event AS disposition",
-        "is_dismissed",
-        "outcome",
-        "concat(outcome, '_at_', furthest_stage) AS pathway_category",
+    furthest = F.lit(list(STAGES))[F.zeroifnull(F.array_max("events.stage"))]
+    return (
+        _case_events(documents, scope, rules)
+        .withColumn("ending", F.expr(f"if(is_closed, try_element_at({endings}, -1), null)"))
+        .withColumns(
+            {
+                "furthest_stage": furthest,
+                "is_dismissed": F.col("ending.event").isin(*DISMISSALS).eqNullSafe(True),
+                "outcome": F.expr(outcome),
+            }
+        )
+        .selectExpr(
+            "ucid",
+            "court",
+            "nature_suit_code",
+            "filing_date",
+            "is_closed",
+            "num_entries",
+            "bigint(size(events)) AS num_events",
+            "array_join(steps.event, ' > ') AS event_sequence",
+            "array_join(cast(steps.age AS array<string>), ' > ', '?') AS event_days",
+            f"{_first_age('answer')} AS days_to_answer",
+            f"{_first_age('motion_to_dismiss')} AS days_to_motion_to_dismiss",
+            f"{_first_age('summary_judgment_motion')} AS days_to_summary_judgment_motion",
+            "ending.age AS days_to_disposition",
+            "furthest_stage",
+            "ending.event AS disposition",
+            "is_dismissed",
+            "outcome",
+            "concat(outcome, '_at_', furthest_stage) AS pathway_category",
+        )
     )
 
 
-def _rule_table(rules: Sequence[EventRule]) -> Column:
-    return F.arrays_zip(
+def event_transitions(
+    documents: DataFrame, scope: Scope, rules: Sequence[EventRule] = CIVIL_EVENTS
+) -> DataFrame:
+    """How often each event is followed directly by each other, and the median days between them.
+
+    A case's last event is followed by `closed` or `pending`, so an event's shares add up to 1.
+    Steps with an unreadable date, or that run backwards in time, count but are not timed.
+    """
+    moves = """zip_with(steps, slice(steps, 2, size(steps)), (this, next) -> struct(
+        this.event AS event,
+        coalesce(next.event, if(is_closed, 'closed', 'pending')) AS next_event,
+        if(next.age >= this.age, next.age - this.age, null) AS days))"""
+    return (
+        _case_events(documents, scope, rules)
+        .selectExpr(f"inline({moves})")
+        .groupBy("event", "next_event", "days")
+        .count()
+        .groupBy("event", "next_event")
+        .agg(
+            F.expr("sum(count) AS transitions"),
+            F.expr("percentile(days, 0.5, count) AS median_days"),
+        )
+        .withColumn("share", share_within("transitions", "event"))
+    )
+
+
+def _case_events(documents: DataFrame, scope: Scope, rules: Sequence[EventRule]) -> DataFrame:
+    """The current cases with the arrays `events` and `steps`, the latter without repeats."""
+    entries = F.arrays_zip(
+        matching_rules("docket.docket_text", rules).alias("rule"),
+        lenient_dates("docket.date_filed").alias("day"),
+    )
+    matched = F.filter(entries, lambda entry: entry["rule"].isNotNull())
+    rule_table = F.arrays_zip(
         F.lit([rule.event for rule in rules]).alias("event"),
         F.lit([STAGES.index(rule.stage) for rule in rules]).alias("stage"),
         F.lit([rule.outcome for rule in rules]).cast("array<string>").alias("outcome"),
     )
+    described = """transform(coalesce(matched, array()), entry -> struct(
+        rules[entry.rule].event AS event,
+        rules[entry.rule].stage AS stage,
+        rules[entry.rule].outcome AS outcome,
+        bigint(datediff(entry.day, filing_date)) AS age))"""
+    is_new = "(e, i) -> e.event IS DISTINCT FROM get(events, i - 1).event"
+    features = case_features(spread_if_small(documents, "file_path"))
+    return (
+        current_cases(features, scope, matched=matched)
+        .withColumn("rules", rule_table)
+        .withColumn("events", F.expr(f"filter({described}, e -> e.event IS NOT NULL)"))
+        .withColumn("steps", F.expr(f"filter(events, {is_new})"))
+    )
 
 
 def _first_age(event: str) -> str:

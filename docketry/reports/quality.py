@@ -167,6 +167,35 @@ def label_conflicts(mentions: DataFrame) -> DataFrame:
     )
 
 
+def coding_agreement(codings: DataFrame) -> DataFrame:
+    """Per coder, the share of `comparisons` with other coders' readings of a case that agree.
+
+    Repeated and undecided readings are left out. Comparisons are worked out from each case's
+    tally of votes, so readings are never paired up.
+    """
+    votes = (
+        codings.dropna(subset=["ucid", "coder", "settled"])
+        .distinct()
+        .groupBy("ucid", "coder")
+        .agg(F.expr("count_if(settled) AS ayes"), F.expr("count_if(NOT settled) AS noes"))
+    )
+    tallies = votes.groupBy("ucid").agg(
+        F.expr("sum(ayes) AS all_ayes"), F.expr("sum(noes) AS all_noes")
+    )
+    alike = "sum(ayes * (all_ayes - ayes) + noes * (all_noes - noes))"
+    compared = "sum((ayes + noes) * (all_ayes + all_noes - ayes - noes))"
+    return (
+        votes.join(tallies, "ucid")
+        .groupBy("coder")
+        .agg(
+            F.expr("sum(ayes + noes) AS readings"),
+            F.expr("sum(ayes) / sum(ayes + noes) AS settled_share"),
+            F.expr(f"{compared} AS comparisons"),
+            F.expr(f"try_divide({alike}, {compared}) AS agreement"),
+        )
+    )
+
+
 def _field_types(deliveries: DataFrame) -> DataFrame:
     """Each file once, with its `top_level_types` if it is a sound case file."""
     types = F.when(is_case_path() & is_json_object("file_text"), top_level_types("file_text"))

@@ -77,6 +77,11 @@ def judge_label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.label_conflicts(Inputs(spark, folder)["judge_mentions"])
 
 
+def coder_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each hand coder agrees with the others on whether a case settled."""
+    return quality.coding_agreement(Inputs(spark, folder)["settlement_codings"])
+
+
 def suit_frequency_report(
     spark: SparkSession, folder: str, project: str = "settlement"
 ) -> DataFrame:
@@ -184,6 +189,11 @@ def docket_event_pathways(spark: SparkSession, folder: str) -> DataFrame:
     return pathways.event_pathways(Inputs(spark, folder)["case_documents"], PATHWAYS)
 
 
+def pathway_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which event follows which in pathways cases, how often and how soon."""
+    return pathways.event_transitions(Inputs(spark, folder)["case_documents"], PATHWAYS)
+
+
 def pro_se_by_side(spark: SparkSession, folder: str) -> DataFrame:
     """How the plaintiffs and defendants of pathways cases are represented, by kind of suit."""
     return parties.representation(Inputs(spark, folder)["case_documents"], PATHWAYS)

@@ -14,7 +14,7 @@ from pyspark.sql.types import (
 )
 
 from docketry.functions.dates import lenient_date, lenient_timestamp
-from docketry.functions.text import is_blank, quoted, whole_number
+from docketry.functions.text import is_blank, literal, quoted, whole_number
 from docketry.sources import filesystem
 
 # The texts that pandas reads as a missing value by default.
@@ -53,6 +53,7 @@ _READERS = {DateType: lenient_date, TimestampNTZType: lenient_timestamp, LongTyp
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder `path` with CSV files of the rows; nested values become JSON text."""
+    filesystem.require_replaceable(rows.sparkSession, path, "part-*.csv")
     _flattened(rows).write.options(**_DIALECT).csv(path, mode="overwrite")
 
 
@@ -101,7 +102,7 @@ def restore_types(texts: DataFrame, schema: StructType) -> DataFrame:
     declared = {field.name.lower(): field for field in schema}
     if absent := [field.name for name, field in declared.items() if name not in found]:
         raise ValueError(f"the CSV header lacks the columns {absent}")
-    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
+    tokens = ", ".join(map(literal, MISSING_TOKENS))
     columns = []
     for name in declared | found:
         value = quoted(found[name].name)

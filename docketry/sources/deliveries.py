@@ -49,6 +49,17 @@ def read_caseload_lines(spark: SparkSession, path: str) -> DataFrame:
     return _numbered(spark.read.text(path), ["value"], "line_no").toDF("line_no", "line_text")
 
 
+def read_scopes_json(spark: SparkSession, path: str) -> DataFrame:
+    """A JSON list of scopes, each with a `cohort_name` and any of the six settings.
+
+    A misspelt setting would silently widen its cohort, so unknown keys are refused.
+    """
+    reader = spark.read.options(multiLine=True, mode="FAILFAST")
+    if unknown := set(reader.json(path).columns) - set(schemas.COHORT_SCOPES.names):
+        raise ValueError(f"{path} has the unknown settings {sorted(unknown)}")
+    return reader.schema(schemas.COHORT_SCOPES).json(path)
+
+
 def _numbered(scan: DataFrame, columns: list[str], position: str) -> DataFrame:
     """Number the rows of a file scan from 1 without sorting them.
 

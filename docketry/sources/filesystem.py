@@ -1,8 +1,15 @@
 """Small-file access through the session's Hadoop file systems (local, HDFS, object stores)."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """The path as a pattern that matches only itself; Spark's readers take paths as patterns."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)
@@ -40,6 +47,22 @@ def publish(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"could not publish {path}; is another job writing there?")
 
 
+def require_replaceable(spark: SparkSession, path: str, own_entries: str) -> None:
+    """Refuse a path that is a file, or a folder with visible entries outside a pattern.
+
+    Overwriting clears a folder, so a mistyped path must not cost someone their other data.
+    """
+    filesystem, location = _locate(spark, path)
+    if not filesystem.exists(location):
+        return
+
+    def count(pattern: str) -> int:
+        return len(filesystem.globStatus(_locate(spark, f"{escape_glob(path)}/{pattern}")[1]))
+
+    if filesystem.getFileStatus(location).isFile() or count("[^_.]*") > count(own_entries):
+        raise FileExistsError(f"{path} holds other data and will not be replaced")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     filesystem, location = _locate(spark, path)
     filesystem.mkdirs(location)

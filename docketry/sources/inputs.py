@@ -5,12 +5,14 @@ from pyspark.sql.types import StructType
 
 from docketry.sources import deliveries, filesystem, schemas
 
-_CSV_LOADERS = {
-    "judge_mentions": deliveries.read_mentions_csv,
-    "judge_crosswalk": deliveries.read_crosswalk_csv,
-    "judge_bios": deliveries.read_bios_csv,
-    "courts": deliveries.read_courts_csv,
-    "caseload_lines": deliveries.read_caseload_lines,
+# The file that may stand in for a Parquet table, and its loader.
+_STAND_INS = {
+    "judge_mentions": ("csv", deliveries.read_mentions_csv),
+    "judge_crosswalk": ("csv", deliveries.read_crosswalk_csv),
+    "judge_bios": ("csv", deliveries.read_bios_csv),
+    "courts": ("csv", deliveries.read_courts_csv),
+    "caseload_lines": ("csv", deliveries.read_caseload_lines),
+    "cohort_scopes": ("json", deliveries.read_scopes_json),
 }
 
 
@@ -18,27 +20,30 @@ class Inputs:
     """The tables of `schemas.INPUT_TABLES` in one folder; `inputs["courts"]` reads one.
 
     A table is a file or folder named `<table>.parquet`. Judge and court tables may instead be
-    the publisher's own delivery, named `<table>.csv`.
+    the publisher's own delivery, named `<table>.csv`, and scopes a hand-written
+    `cohort_scopes.json`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    def __contains__(self, name: str) -> bool:
+        return self._find(name) is not None
+
     def __getitem__(self, name: str) -> DataFrame:
-        parquet, csv = f"{self.folder}/{name}.parquet", f"{self.folder}/{name}.csv"
-        if name in _CSV_LOADERS and not filesystem.exists(self.spark, parquet):
-            if not filesystem.exists(self.spark, csv):
-                raise FileNotFoundError(f"found neither {parquet} nor {csv}")
-            return _CSV_LOADERS[name](self.spark, csv)
-        rows = self.spark.read.schema(schemas.INPUT_TABLES[name]).parquet(parquet)
+        path = self._required_path(name)
+        if not path.endswith(".parquet"):
+            _, load = _STAND_INS[name]
+            return load(self.spark, path)
+        rows = self.spark.read.schema(schemas.INPUT_TABLES[name]).parquet(path)
         if name == "judge_bios":
             return rows.toDF(*map(schemas.biography_column, schemas.JUDGE_BIOS.names))
         return rows
 
     def whole_documents(self) -> DataFrame:
         """`case_documents` with its declared fields and any others that its files hold."""
-        path, declared = f"{self.folder}/case_documents.parquet", schemas.CASE_DOCUMENTS
+        path, declared = self._required_path("case_documents"), schemas.CASE_DOCUMENTS
         found = self.spark.read.option("mergeSchema", True).parquet(path).schema
         others = [field for field in found if field.name.lower() not in declared.names]
         return self.spark.read.schema(StructType([*declared, *others])).parquet(path)
@@ -47,5 +52,15 @@ class Inputs:
         """A Parquet table as a stream, which picks up files as they are added to it."""
         reader = self.spark.readStream.schema(schemas.INPUT_TABLES[name])
         # Written as a pattern, the path may name a single file as well as a folder.
-        pattern = f"{self.folder}/{{{name}.parquet}}"
+        pattern = f"{filesystem.escape_glob(self.folder)}/{{{name}.parquet}}"
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+
+    def _find(self, name: str) -> str | None:
+        extensions = ["parquet", *_STAND_INS.get(name, ())[:1]]
+        paths = (f"{self.folder}/{name}.{extension}" for extension in extensions)
+        return next((path for path in paths if filesystem.exists(self.spark, path)), None)
+
+    def _required_path(self, name: str) -> str:
+        if path := self._find(name):
+            return filesystem.escape_glob(path)
+        raise FileNotFoundError(f"{self.folder} has no table {name}")

@@ -11,7 +11,7 @@ folder also holds superseded rows, so read it through `Table.read`.
 import dataclasses
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +31,7 @@ class TableNotBuiltError(LookupError):
 
 
 class Version(NamedTuple):
-    """A table's state: `build` changes when it is replaced, `commit` with every later write."""
+    """A table's state: `build` changes when all rows are replaced, `commit` when some change."""
 
     build: str
     commit: int
@@ -46,6 +46,12 @@ class Delivery(NamedTuple):
 
 @dataclasses.dataclass
 class _Manifest:
+    """A table as of its latest `commit`.
+
+    Reads start at `first_commit`. `upserts` lists the commits that hide earlier rows of their
+    keys, and `compactions` those that only rewrote what was there.
+    """
+
     build: str
     schema: dict
     partition_by: list[str]
@@ -54,8 +60,12 @@ class _Manifest:
     first_commit: int = 0
     key: list[str] = dataclasses.field(default_factory=list)
     upserts: list[int] = dataclasses.field(default_factory=list)
+    compactions: list[int] = dataclasses.field(default_factory=list)
     deliveries: dict[str, int] = dataclasses.field(default_factory=dict)
 
+    def changes_after(self, commit: int) -> list[int]:
+        return [n for n in range(commit + 1, self.commit + 1) if n not in self.compactions]
+
     def has_taken(self, delivery: Delivery) -> bool:
         return delivery.number <= self.deliveries.get(delivery.source, -1)
 
@@ -75,13 +85,19 @@ class Table:
     def version(self) -> Version | None:
         """None unless the table is completely written."""
         manifest = self._manifest()
-        return manifest and Version(manifest.build, manifest.commit)
+        return manifest and Version(manifest.build, max(manifest.changes_after(-1)))
 
     @property
     def made_from(self) -> Version | None:
         manifest = self._manifest()
         return Version(*manifest.made_from) if manifest and manifest.made_from else None
 
+    @property
+    def schema(self) -> StructType:
+        """The stored columns; none if the table does not exist."""
+        manifest = self._manifest()
+        return StructType.fromJson(manifest.schema) if manifest else StructType()
+
     def exists(self) -> bool:
         return self._manifest() is not None
 
@@ -92,9 +108,7 @@ class Table:
     def read(self) -> DataFrame:
         """The current rows, with null in columns that were added after they were written."""
         manifest = self._required_manifest()
-        rows = self._scan(manifest, [self.path]).where(
-            f"{COMMIT} BETWEEN {manifest.first_commit} AND {manifest.commit}"
-        )
+        rows = self._scan(manifest, range(manifest.first_commit, manifest.commit + 1))
         if manifest.upserts:
             rows = self._without_superseded(rows, manifest)
         return rows.selectExpr(*map(quoted, StructType.fromJson(manifest.schema).names))
@@ -102,8 +116,7 @@ class Table:
     def keys_changed_since(self, version: Version, key: str) -> DataFrame:
         """The distinct values of `key` written or removed after an earlier version of this build."""
         manifest = self._required_manifest()
-        later = f"{COMMIT} > {version.commit} AND {COMMIT} <= {manifest.commit}"
-        return self._scan(manifest, [self.path]).where(later).select(key).distinct()
+        return self._scan(manifest, manifest.changes_after(version.commit)).select(key).distinct()
 
     def create(self, schema: StructType, *, made_from: Version | None = None) -> None:
         """Start an empty table, unless there is one."""
@@ -114,6 +127,7 @@ class Table:
         self, rows: DataFrame, *, partition_by: Sequence[str] = (), made_from: Version | None = None
     ) -> None:
         """Overwrite the table, which counts as missing until that has ended."""
+        filesystem.require_replaceable(self.spark, self.path, f"{COMMIT}=*")
         (
             rows.withColumn(COMMIT, F.lit(0))
             .write.option("partitionOverwriteMode", "static")
@@ -152,17 +166,25 @@ class Table:
         self._write(rows, manifest)
 
     def supersede(self, rows: DataFrame, *, delivery: Delivery | None = None) -> None:
-        """Let `rows`, which may be computed from the table itself, take the place of all its rows.
-
-        The folders of earlier commits are not read again and can be left to a retention policy.
-        """
+        """Let `rows`, which may be computed from the table itself, take the place of all its rows."""
         if manifest := self._next_manifest(rows, delivery):
-            manifest.first_commit, manifest.upserts = manifest.commit, []
-            self._write(rows, manifest)
+            manifest.build = uuid.uuid4().hex
+            self._start_over(rows, manifest)
 
     def compact(self) -> None:
-        """Rewrite the current rows as one commit, which makes reads cheap after many writes."""
-        self.supersede(self.read().hint("rebalance", *self._required_manifest().partition_by))
+        """Rewrite the rows as one commit, so that reads are cheap again after many writes.
+
+        The version stays the same. Earlier folders can be left to a retention policy once the
+        tables made from this one are up to date.
+        """
+        manifest = self._required_manifest()
+        manifest.commit += 1
+        manifest.compactions.append(manifest.commit)
+        self._start_over(self.read().hint("rebalance", *manifest.partition_by), manifest)
+
+    def _start_over(self, rows: DataFrame, manifest: _Manifest) -> None:
+        manifest.first_commit, manifest.upserts = manifest.commit, []
+        self._write(rows, manifest)
 
     def _next_manifest(self, rows: DataFrame, delivery: Delivery | None) -> _Manifest | None:
         """The manifest of one more commit; None if the table has already taken the delivery."""
@@ -186,7 +208,7 @@ class Table:
 
     def _without_superseded(self, rows: DataFrame, manifest: _Manifest) -> DataFrame:
         rows = rows.where(f"{REMOVED} IS NULL")
-        later = [self._folder(n) for n in manifest.upserts if n > manifest.first_commit]
+        later = [commit for commit in manifest.upserts if commit > manifest.first_commit]
         if not later:
             return rows
         # Structs are equal even where their fields are null.
@@ -196,20 +218,24 @@ class Table:
         joined = skew_join(keyed, newest, ["_key"], "left", spread_by="_row")
         return joined.where(f"_newest IS NULL OR _newest <= {COMMIT}")
 
-    def _scan(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
+    def _scan(self, manifest: _Manifest, commits: Iterable[int]) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
         schema.add(REMOVED, BooleanType()).add(COMMIT, IntegerType())
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(filesystem.escape_glob(self._folder(n)) for n in commits))
 
     def _folder(self, commit: int) -> str:
         return f"{self.path}/{COMMIT}={commit}"
 
     def _publish(self, manifest: _Manifest) -> None:
+        # A write without rows leaves no folder of its own.
+        filesystem.make_folder(self.spark, self._folder(manifest.commit))
         path = f"{self.path}/_manifests/{manifest.commit:010d}.json"
         filesystem.publish(self.spark, path, json.dumps(dataclasses.asdict(manifest)))
 
     def _manifest(self) -> _Manifest | None:
-        text = filesystem.read_last(self.spark, f"{self.path}/_manifests/*.json")
+        pattern = f"{filesystem.escape_glob(self.path)}/_manifests/*.json"
+        text = filesystem.read_last(self.spark, pattern)
         return _Manifest(**json.loads(text)) if text else None
 
     def _required_manifest(self) -> _Manifest:

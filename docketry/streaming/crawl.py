@@ -41,7 +41,7 @@ def follow_index(
     def store(batch: DataFrame, delivery: Delivery) -> None:
         with cached(batch):
             rejects.append(crawl.rejected(batch), delivery=delivery)
-            rows = crawl.with_extra_columns(crawl.accepted(batch))
+            rows = crawl.with_extra_columns(crawl.accepted(batch), index.schema)
             index.append(with_courts(rows, courts), delivery=delivery)
 
     return run_stream(indexed, "append", store, index, checkpoint, every)

@@ -21,15 +21,19 @@ def follow_project_mentions(
 ) -> StreamingQuery:
     """Append new mentions of the project's cases to its `judges` table; this needs no state.
 
-    The stream should carry only mentions that the table does not have yet. `processed_judges`
-    then counts as out of date until `Project.refresh` redoes the cases concerned.
+    Mentions that a build or refresh has already stored are skipped. `processed_judges` then counts
+    as out of date until `Project.refresh` redoes the cases concerned.
     """
     cases = project.read("case_index")
     columns = judges.with_biography_ids(mentions, crosswalk).select(*judges.STORED_MENTION_COLUMNS)
     project.judges.create(columns.schema, made_from=project.case_index.version)
 
     def store(batch: DataFrame, delivery: Delivery) -> None:
-        project.judges.append(judges.cohort_mentions(batch, cases, crosswalk), delivery=delivery)
+        # New mentions mostly have new numbers, so this range lets the scan skip the stored files.
+        bounds = batch.selectExpr("min(mention_seq)", "max(mention_seq)").first()
+        stored = project.judges.read().where(F.col("mention_seq").between(*bounds))
+        selected = judges.cohort_mentions(batch, cases, crosswalk)
+        project.judges.append(selected.join(stored, "mention_seq", "left_anti"), delivery=delivery)
 
     narrow = mentions.select(*judges.MENTION_COLUMNS)
     return run_stream(narrow, "append", store, project.judges, checkpoint, every)
