@@ -101,7 +101,7 @@ def _refresh(options: argparse.Namespace, inputs: Inputs, warehouse: Warehouse)
 
 def _suits(options: argparse.Namespace, _: Inputs, warehouse: Warehouse) -> None:
     """Print how often each suit code occurs in a built project."""
-    suits = ranked_suits(warehouse.project(options.project).read("case_index"))
+    suits = ranked_suits(warehouse.read(options.project, "case_index"))
     for suit in suits.orderBy("suit_rank").toLocalIterator():
         print(f"{suit['nature_suit_code']}: {suit['count']}")
 
@@ -109,7 +109,7 @@ def _suits(options: argparse.Namespace, _: Inputs, warehouse: Warehouse) -> None
 def _export(options: argparse.Namespace, _: Inputs, warehouse: Warehouse) -> None:
     """Write the global index, or a project's three tables, as CSV."""
     if options.project:
-        exchange.export_project(warehouse.project(options.project), options.folder)
+        exchange.export_project(warehouse, options.project, options.folder)
     else:
         write = append_csv if options.append else write_csv
         write(warehouse.global_index.read(), f"{options.folder}/global_index.csv")
@@ -144,7 +144,7 @@ def _stream(options: argparse.Namespace, inputs: Inputs, warehouse: Warehouse) -
             mentions.follow_case_judges(*judges, table, *progress)
         else:
             if not project.built_tables():
-                project.select_cases(warehouse.global_index)
+                project.select_cases(warehouse.global_index.read(), warehouse.global_index.version)
             table = project.judges
             mentions.follow_project_mentions(*judges, project, *progress)
     if options.every:
@@ -165,7 +165,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.strip("_"), help=run.__doc__, description=run.__doc__)
+        name, summary = run.__name__.strip("_"), run.__doc__
+        added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(run=run)
         return added
 

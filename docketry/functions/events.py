@@ -39,6 +39,9 @@ _CLERK = f"file|case|civil case|{_RULING}"
 _DENIED = "denying|refusing"
 _SUMMARY = "summary judgment|judgment without trial"
 _DISCOVERY = "discovery|disclosure|to compel|deposition|protective order"
+_PRETRIAL = "last pretrial|final pretrial"
+_WITHDRAWN = "withdrawing the suit|voluntary dismissal"
+_ENDED = "dismiss|ending all claims"
 _AGREED = (
     "notice of settlement|reached a settlement|settlement reached|agreement reached"
     "|approving the agreed terms|approving settlement|approving the settlement|consent decree"
@@ -49,13 +52,13 @@ CIVIL_EVENTS = (
     EventRule("complaint", "complaint|petition"),
     EventRule("amended_complaint", "amended|first|second|third", "amended complaint"),
     EventRule("answer", "answer", stage="pleadings"),
-    EventRule("service", "summons|proof of service|proof that papers were served|waiver of service"),
+    EventRule("service", "summons|proof of service|proof that papers|waiver of service"),
     EventRule("removal", "notice", "of removal|moving the suit here"),
-    EventRule("withdrawal", "notice", "withdrawing the suit|voluntary dismissal", outcome="withdrawn"),
+    EventRule("withdrawal", "notice", _WITHDRAWN, outcome="withdrawn"),
     EventRule("settlement_talks", "notice of settlement conference"),
     EventRule("settlement_talks", "minute", "no agreement|no settlement|not settle|impasse"),
     EventRule("settlement", f"notice|minute|{_RULING}", _AGREED, outcome="settled"),
-    EventRule("stipulated_dismissal", "stipulation", "dismiss|ending all claims", outcome="settled"),
+    EventRule("stipulated_dismissal", "stipulation", _ENDED, outcome="settled"),
     EventRule(None, f"{_MOTION}|{_RULING}", "extension of time|more time to|leave to file"),
     EventRule("motion_to_dismiss", _MOTION, "to dismiss", stage="pleadings"),
     EventRule("summary_judgment_motion", _MOTION, _SUMMARY, stage="summary_judgment"),
@@ -72,7 +75,7 @@ CIVIL_EVENTS = (
     EventRule("closure", _CLERK, "closing the|marked as ended|case terminated"),
     EventRule("scheduling", "scheduling order|order laying down the timetable"),
     EventRule("discovery_dispute", f"{_MOTION}|{_RULING}", _DISCOVERY, stage="discovery"),
-    EventRule("final_pretrial", f"minute|{_RULING}", "last pretrial|final pretrial", stage="pretrial"),
+    EventRule("final_pretrial", f"minute|{_RULING}", _PRETRIAL, stage="pretrial"),
     EventRule("trial_lists", "list of witnesses|witness list|exhibit list", stage="pretrial"),
     EventRule("recommendation", "recommendation|report and recommendation"),
 )

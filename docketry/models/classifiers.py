@@ -147,10 +147,10 @@ def _probabilities(cases: DataFrame, label: str, prior_weight: float) -> DataFra
     vectorizer, model = Pipeline(stages=[_vectorizer(min_cases=2), regression]).fit(train).stages
     # The model's own `transform` would send its training summary, session included, to the tasks.
     weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
-    margin = F.aggregate(
-        F.unwrap_udt("features")["indices"], F.lit(model.intercept), lambda sum_, i: sum_ + weights[i]
-    )
-    return vectorizer.transform(cases).select(*kept, (1 / (1 + F.exp(-margin))).alias("probability"))
+    present = F.unwrap_udt("features")["indices"]
+    log_odds = F.aggregate(present, F.lit(model.intercept), lambda total, i: total + weights[i])
+    probability = 1 / (1 + F.exp(-log_odds))
+    return vectorizer.transform(cases).select(*kept, probability.alias("probability"))
 
 
 def _vectorizer(min_cases: int = 1) -> CountVectorizer:

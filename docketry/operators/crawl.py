@@ -6,6 +6,7 @@ from pyspark.sql.types import StringType, StructType
 
 from docketry.functions.json_text import is_json_object, other_fields
 from docketry.operators.case_index import index_rows
+from docketry.operators.rows import spread_if_small
 from docketry.sources.schemas import CASE_INDEX, CASE_JSON, CRAWLER_FIELDS
 from docketry.sources.tables import COMMIT, REMOVED
 
@@ -42,7 +43,7 @@ def index_deliveries(deliveries: DataFrame) -> DataFrame:
 
     Repeats are dropped after decoding, so that flat rows are shuffled instead of whole files.
     """
-    return index_files(deliveries).dropDuplicates(["file_path"])
+    return index_files(spread_if_small(deliveries, "file_path")).dropDuplicates(["file_path"])
 
 
 def accepted(indexed: DataFrame) -> DataFrame:

@@ -89,8 +89,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
     )
     together = listed.selectExpr("source", "target", "-1", "0D", f"{damping!r}D * weight")
     even = nodes.selectExpr("node", "null", "null", "1 / strength", f"{1 - damping!r}D * strength")
-    levels = solve_pairwise(together.union(even).toDF("left", "right", "factor", "target", "weight"))
-    return nodes.join(levels.toDF("node", "level"), "node").selectExpr(
+    equations = together.union(even).toDF("left", "right", "factor", "target", "weight")
+    return nodes.join(solve_pairwise(equations).toDF("node", "level"), "node").selectExpr(
         "node", "degree", "strength", f"level * strength / {nodes.count()} AS score"
     )
 

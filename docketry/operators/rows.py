@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_MIN_SPLIT_BYTES = 4 << 20
+# By default Spark does not split files into smaller pieces than this.
+MIN_SPLIT_BYTES = 4 << 20
 
 
 def top_rows(
@@ -54,10 +55,13 @@ def source_bytes(rows: DataFrame) -> int:
 def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
     """Share an input among all cores if it is too small to give each a file split.
 
-    This is for costly work per row, such as reading whole texts. A large input is left alone.
+    This is for costly work per row, such as reading whole texts. Large inputs and streams are left
+    alone, so no more than a few megabytes per core are ever shuffled for it.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, by) if source_bytes(rows) < cores * _MIN_SPLIT_BYTES else rows
+    if rows.isStreaming or source_bytes(rows) >= cores * MIN_SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores, by)
 
 
 def task_count(spark: SparkSession) -> int:

@@ -20,7 +20,7 @@ _BLOCKS = 32
 
 # With one edit in each of two blocks of a longer name: by how much its partner is shorter, and
 # by how much the text between the blocks moves.
-_SHORTENINGS_AND_SHIFTS = ((0, -1), (0, 0), (0, 1), (1, -1), (1, 0), (2, -1))
+_CUTS_AND_SHIFTS = ((0, -1), (0, 0), (0, 1), (1, -1), (1, 0), (2, -1))
 
 
 def similar_names(names: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -75,7 +75,7 @@ def _character_signatures(names: DataFrame, max_distance: int) -> DataFrame:
 def _block_signatures(names: DataFrame) -> DataFrame:
     """The text before, between and after two blocks, for each length a longer partner can have."""
     blocks = ", ".join(f"{i * _BLOCKS + j}" for i, j in itertools.combinations(range(_BLOCKS), 2))
-    changes = ", ".join(f"struct({cut} AS cut, {by} AS shift)" for cut, by in _SHORTENINGS_AND_SHIFTS)
+    changes = ", ".join(f"struct({cut} AS cut, {by} AS shift)" for cut, by in _CUTS_AND_SHIFTS)
 
     def start(block: str) -> str:
         return f"int(({block}) * (size + cut) DIV {_BLOCKS})"

@@ -11,7 +11,8 @@ SELECT
         party_of_appointing_president_5
     ]) AS fjc_party_of_appointing_pres,
     unnest([
-        commission_date_1, commission_date_2, commission_date_3, commission_date_4, commission_date_5
+        commission_date_1, commission_date_2, commission_date_3,
+        commission_date_4, commission_date_5
     ]) AS fjc_commission_date,
     unnest(range(1, 6)) AS fjc_position_used,
     first_name AS fjc_first_name,

@@ -7,7 +7,8 @@ WITH texts AS (
     SELECT unnest(entry_dates) FROM all_documents
     UNION
     SELECT unnest([
-        commission_date_1, commission_date_2, commission_date_3, commission_date_4, commission_date_5
+        commission_date_1, commission_date_2, commission_date_3,
+        commission_date_4, commission_date_5
     ])
     FROM judge_bios
 ), trimmed AS (

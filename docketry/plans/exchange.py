@@ -17,7 +17,8 @@ from pyspark.sql.types import (
 
 from docketry.functions.cases import flag_list
 from docketry.operators.judges import COUNT_PREFIX
-from docketry.plans.projects import TABLES, Project
+from docketry.plans.projects import TABLES
+from docketry.plans.warehouse import Warehouse
 from docketry.sources.csv_files import restore_types, scan_csv, write_csv
 from docketry.sources.schemas import CASE_INDEX, record
 
@@ -33,10 +34,10 @@ _JUDGE_FIELD_TYPES = {
 }
 
 
-def export_project(project: Project, folder: str) -> None:
+def export_project(warehouse: Warehouse, project: str, folder: str) -> None:
     """Replace `<folder>/<table>.csv` for each of the project's three tables."""
     for name in TABLES:
-        write_csv(project.read(name), f"{folder}/{name}.csv")
+        write_csv(warehouse.read(project, name), f"{folder}/{name}.csv")
 
 
 def read_index_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -61,7 +62,7 @@ def read_judges_csv(spark: SparkSession, path: str) -> DataFrame:
     texts = scan_csv(spark, path)
 
     def field(name: str) -> StructField:
-        counts = name.startswith(COUNT_PREFIX)
-        return StructField(name, LongType() if counts else _JUDGE_FIELD_TYPES.get(name, StringType()))
+        usual_type = LongType() if name.startswith(COUNT_PREFIX) else StringType()
+        return StructField(name, _JUDGE_FIELD_TYPES.get(name, usual_type))
 
     return restore_types(texts, StructType([field(header.lower()) for header in texts.columns]))

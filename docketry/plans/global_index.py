@@ -65,8 +65,7 @@ def append_monthly_batches(deliveries: DataFrame, index: Table) -> None:
     """Append a crawl as one batch per month of `received_at`, each with the fields it has."""
     month = F.expr("substr(string(received_at), 1, 7)")
     files = crawl.accepted(crawl.index_deliveries(deliveries)).withColumn("batch", month)
-    # Sorted files let the scan for each month skip the pages of the others.
-    staged = materialize(files.sortWithinPartitions("batch"))
+    staged = materialize(files, partition_by="batch")
     for (name,) in sorted(staged.select("batch").distinct().collect()):
         batch = staged.where(F.col("batch") == name)
         append_batch(crawl.with_extra_columns(batch, index.schema), name, index)

@@ -1,6 +1,7 @@
 """Research projects: a cohort's cases, their judge mentions and a per-case judge table."""
 
 import abc
+import json
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -13,7 +14,7 @@ from docketry.operators.cohorts import Scope, cohort_cases
 from docketry.operators.joins import skew_join
 from docketry.sources.inputs import Inputs
 from docketry.sources.scratch import cached
-from docketry.sources.tables import Table, TableNotBuiltError
+from docketry.sources.tables import Table, TableNotBuiltError, Version
 
 # Each table is made from the one before it.
 TABLES = ("case_index", "judges", "processed_judges")
@@ -34,6 +35,8 @@ class _ProjectTables(abc.ABC):
     """
 
     _partition_by: tuple[str, ...] = ()
+    # A table that was stored with another note does not count as built.
+    _note = ""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.tables = {name: Table(spark, f"{folder}/{name}") for name in TABLES}
@@ -43,11 +46,10 @@ class _ProjectTables(abc.ABC):
         """The tables that are complete and up to date with the tables before them."""
         built, source = [], None
         for name, table in self.tables.items():
-            version = table.version
-            if version is None or (source is not None and table.made_from != source):
+            if table.note != self._note or (built and table.made_from != source):
                 break
             built.append(name)
-            source = version
+            source = table.version
         return built
 
     def read(self, name: str) -> DataFrame:
@@ -65,26 +67,29 @@ class _ProjectTables(abc.ABC):
         """
         pending = TABLES[0 if reset else len(self.built_tables()) :]
         if "case_index" in pending:
-            self.select_cases(index)
+            self.select_cases(index.read(), index.version)
         if "judges" in pending:
             self.extract_mentions(inputs["judge_mentions"], inputs["judge_crosswalk"])
         if "processed_judges" in pending:
             self.summarize_judges(inputs["judge_bios"])
         return list(pending)
 
-    def select_cases(self, index: Table) -> None:
-        """Replace `case_index` with the rows of the stored index that are in scope."""
-        self._replace(self.case_index, self._cases(index.read()), index)
+    def select_cases(self, index: DataFrame, made_from: Version | None = None) -> None:
+        """Replace `case_index` with the index rows that are in scope.
+
+        If they come from a stored index, its version lets a refresh pick up later changes.
+        """
+        self._replace(self.case_index, self._cases(index), made_from)
 
     def extract_mentions(self, mentions: DataFrame, crosswalk: DataFrame) -> None:
         """Replace `judges` with the mentions of the selected cases."""
         selected = self._mentions(mentions, self.case_index.read(), crosswalk)
-        self._replace(self.judges, selected, self.case_index)
+        self._replace(self.judges, selected, self.case_index.version)
 
     def summarize_judges(self, bios: DataFrame) -> None:
         """Replace `processed_judges`, with a count column for every label that is counted."""
         with self._summary(self.case_index.read(), self.judges.read(), bios) as rows:
-            self._replace(self.processed_judges, rows, self.judges)
+            self._replace(self.processed_judges, rows, self.judges.version)
 
     @abc.abstractmethod
     def _cases(self, index: DataFrame) -> DataFrame:
@@ -104,8 +109,8 @@ class _ProjectTables(abc.ABC):
             per_case = judges.case_judges(firsts, columns)
             yield judges.processed_judges(cases, per_case, bios, self._partition_by)
 
-    def _replace(self, table: Table, rows: DataFrame, source: Table) -> None:
-        table.replace(rows, partition_by=self._partition_by, made_from=source.version)
+    def _replace(self, table: Table, rows: DataFrame, made_from: Version | None) -> None:
+        table.replace(rows, partition_by=self._partition_by, made_from=made_from, note=self._note)
 
 
 class Project(_ProjectTables):
@@ -168,6 +173,7 @@ class ProjectGroup(_ProjectTables):
     """Many projects built together, with one pass over the index and one over the mentions.
 
     The tables are partitioned by `cohort_name`, so reading one project opens only its own files.
+    Adding or removing a project has them built again.
     """
 
     _partition_by = ("cohort_name",)
@@ -175,6 +181,7 @@ class ProjectGroup(_ProjectTables):
     def __init__(self, spark: SparkSession, folder: str, scopes: Mapping[str, Scope]):
         super().__init__(spark, folder)
         self.scopes = dict(scopes)
+        self._note = json.dumps(sorted(scopes))
 
     def read(self, name: str, project: str | None = None) -> DataFrame:
         """A built table of all projects, or of one; an empty cohort has the usual columns."""

@@ -120,9 +120,8 @@ def settlement_case_index(spark: SparkSession, folder: str) -> DataFrame:
 def cohort_judge_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """The stored judge mentions of the settlement cohort, with biography ids."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
-    warehouse.global_index.replace(case_index.index_rows(inputs["case_documents"]))
     project = warehouse.project("settlement")
-    project.select_cases(warehouse.global_index)
+    project.select_cases(case_index.index_rows(inputs.whole_documents()))
     project.extract_mentions(inputs["judge_mentions"], inputs["judge_crosswalk"])
     return project.read("judges")
 
@@ -150,9 +149,8 @@ def registered_cohort_cases(spark: SparkSession, folder: str) -> DataFrame:
     """The stored cases of every cohort that users have defined in `cohort_scopes`."""
     inputs = Inputs(spark, folder)
     warehouse = Warehouse.temporary(spark, load_scopes(inputs["cohort_scopes"]))
-    warehouse.global_index.replace(case_index.index_rows(inputs["case_documents"]))
     projects = warehouse.defined_projects()
-    projects.select_cases(warehouse.global_index)
+    projects.select_cases(case_index.index_rows(inputs.whole_documents()))
     return projects.read("case_index").select(
         "cohort_name", "file_path", "ucid", "court", "filing_date", "nature_suit_code", "is_closed"
     )
@@ -193,9 +191,9 @@ def assigned_judge_appointment(spark: SparkSession, folder: str) -> DataFrame:
 
 def indexed_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """A temporary warehouse that holds the global index of the folder's archive."""
-    warehouse = Warehouse.temporary(spark)
-    documents, courts = Inputs(spark, folder).whole_documents(), court_dimension_build(spark, folder)
-    global_index.index_archive(documents, courts, warehouse.global_index)
+    inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
+    courts = court_dimension_build(spark, folder)
+    global_index.index_archive(inputs.whole_documents(), courts, warehouse.global_index)
     return warehouse
 
 
@@ -203,7 +201,7 @@ def selected_project(spark: SparkSession, folder: str, name: str) -> Project:
     """A preset project in a temporary warehouse, with only its `case_index` built."""
     warehouse = indexed_warehouse(spark, folder)
     project = warehouse.project(name)
-    project.select_cases(warehouse.global_index)
+    project.select_cases(warehouse.global_index.read(), warehouse.global_index.version)
     return project
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from docketry.operators.cohorts import PRESETS, Scope
 from docketry.plans.projects import Project, ProjectGroup, UnknownProjectError
@@ -53,6 +53,13 @@ class Warehouse:
         """All projects of `scopes`, to be built in one run."""
         return ProjectGroup(self.spark, f"{self.root}/defined_projects", self.scopes)
 
+    def read(self, project: str, table: str) -> DataFrame:
+        """A project's built table, from its own folder or else from the build of all projects."""
+        alone = self.project(project)
+        if project in self.scopes and not alone.built_tables():
+            return self.defined_projects().read(table, project)
+        return alone.read(table)
+
 
 def _folder_name(name: str) -> str:
     """Names come from users' data, so slashes and dots in them must not act as a path."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.dates import lenient_date, lenient_dates
-from docketry.operators.rows import where_computed
+from docketry.operators.rows import spread_if_small, where_computed
 
 BURST_GAP_DAYS = 30
 
@@ -20,7 +20,8 @@ def misordered_dockets(documents: DataFrame) -> DataFrame:
     from the true span of the docket.
     """
     dockets = (
-        documents.select("file_path", "ucid", lenient_dates("docket.date_filed").alias("dates"))
+        spread_if_small(documents, "file_path")
+        .select("file_path", "ucid", lenient_dates("docket.date_filed").alias("dates"))
         .selectExpr("*", "array_compact(dates) AS readable")
         .selectExpr(
             "*",
@@ -45,9 +46,8 @@ def docket_rhythm(documents: DataFrame, burst_gap_days: int = BURST_GAP_DAYS) ->
     """
     dates = lenient_dates("array_distinct(docket.date_filed)")
     days = F.sort_array(F.array_distinct(F.array_compact(dates)))
-    active = where_computed(
-        documents.select("file_path", "ucid", days.alias("days")), F.expr("size(days) > 0")
-    )
+    dockets = spread_if_small(documents, "file_path").withColumn("days", days)
+    active = where_computed(dockets, F.expr("size(days) > 0"))
     return active.selectExpr("*", f"{_gaps('days')} AS gaps").selectExpr(
         "file_path",
         "ucid",
@@ -64,7 +64,7 @@ def entry_age_quantiles(documents: DataFrame, rank_error: float = 0.001) -> Data
 
     Every task keeps a small mergeable summary per group, so entries are never shuffled.
     """
-    dated = documents.select(
+    dated = spread_if_small(documents, "file_path").select(
         "court",
         "case_type",
         lenient_date("filing_date").alias("filed"),

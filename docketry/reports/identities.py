@@ -57,7 +57,8 @@ def litigant_identities(documents: DataFrame) -> DataFrame:
         corrected.withColumn("spelling", F.coalesce("spelling", "name")).withColumn("kind", _kind())
     )
     identity = "if(kind = 'organisation', spelling, coalesce(first_listing, listing))"
-    return parties.join(_same_people(parties.where("kind = 'person'")), "listing", "left").selectExpr(
+    people = _same_people(parties.where("kind = 'person'"))
+    return parties.join(people, "listing", "left").selectExpr(
         "ucid",
         "party_no",
         "party_name",

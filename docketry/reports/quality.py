@@ -11,6 +11,7 @@ from docketry.functions.json_text import is_json_object, top_level_types
 from docketry.functions.text import is_blank
 from docketry.operators import judges
 from docketry.operators.crawl import is_case_path
+from docketry.operators.rows import spread_if_small
 from docketry.sources.schemas import CRAWLER_FIELDS
 from docketry.sources.scratch import materialize
 
@@ -36,12 +37,12 @@ def file_problems(deliveries: DataFrame) -> DataFrame:
 
     A problem is `ignored_path`, `malformed`, or any number of `missing:<key>` and `null:<key>`.
     """
-    key_problems = [f"if(types['{key}'] IS NULL, 'missing:{key}', null)" for key in REQUIRED_KEYS]
-    key_problems += [f"if(types['{key}'] = 'null', 'null:{key}', null)" for key in NON_NULL_KEYS]
+    checks = [f"if(types['{key}'] IS NULL, 'missing:{key}', null)" for key in REQUIRED_KEYS]
+    checks += [f"if(types['{key}'] = 'null', 'null:{key}', null)" for key in NON_NULL_KEYS]
     problems = (
         F.when(~is_case_path(), F.lit(["ignored_path"]))
         .when(F.isnull("types"), F.lit(["malformed"]))
-        .otherwise(F.expr(f"array_compact(array({', '.join(key_problems)}))"))
+        .otherwise(F.expr(f"array_compact(array({', '.join(checks)}))"))
     )
     return _field_types(deliveries).select(
         "file_path", F.explode(problems).alias("problem"), "received_at"
@@ -199,12 +200,12 @@ def coding_agreement(codings: DataFrame) -> DataFrame:
 def _field_types(deliveries: DataFrame) -> DataFrame:
     """Each file once, with its `top_level_types` if it is a sound case file."""
     types = F.when(is_case_path() & is_json_object("file_text"), top_level_types("file_text"))
-    files = deliveries.select("file_path", "received_at", types.alias("types"))
-    return files.dropDuplicates(["file_path"])
+    files = spread_if_small(deliveries, "file_path").withColumn("types", types)
+    return files.select("file_path", "received_at", "types").dropDuplicates(["file_path"])
 
 
 def _compare_keys(keys: DataFrame, other_keys: DataFrame, **problems: str) -> DataFrame:
-    """Count every non-null key `here` and `there`; a problem applies where its count is not null."""
+    """Count each key `here` and `there`; a problem applies where its expression is not null."""
     sides = keys.toDF("key").selectExpr("key", "true AS is_here")
     sides = sides.union(other_keys.toDF("key").selectExpr("key", "false"))
     listed = ", ".join(f"'{problem}', {count}" for problem, count in problems.items())

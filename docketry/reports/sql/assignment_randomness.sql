@@ -6,10 +6,14 @@ WITH observed AS (
     WHERE in_pathways AND sjid IS NOT NULL AND nature_suit_code IS NOT NULL
     GROUP BY ALL
 ), cells AS (
-    SELECT court, sjid, nature_suit_code, coalesce(n, 0) AS seen, of_judge * of_code / total AS expected
+    SELECT
+        court, sjid, nature_suit_code,
+        coalesce(n, 0) AS seen,
+        of_judge * of_code / total AS expected
     FROM (SELECT court, sum(n) AS total FROM observed GROUP BY ALL)
     JOIN (SELECT court, sjid, sum(n) AS of_judge FROM observed GROUP BY ALL) USING (court)
-    JOIN (SELECT court, nature_suit_code, sum(n) AS of_code FROM observed GROUP BY ALL) USING (court)
+    JOIN (SELECT court, nature_suit_code, sum(n) AS of_code FROM observed GROUP BY ALL)
+        USING (court)
     LEFT JOIN observed USING (court, sjid, nature_suit_code)
 )
 SELECT

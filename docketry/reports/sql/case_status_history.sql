@@ -7,10 +7,11 @@ WITH kept AS (
         PARTITION BY ucid, download_timestamp ORDER BY is_crawled DESC, file_path DESC
     ) = 1
 ), islands AS (
-    SELECT *, row_number() OVER (PARTITION BY ucid ORDER BY download_timestamp) - row_number() OVER (
-        PARTITION BY ucid, is_closed, terminating_date, nature_suit_code ORDER BY download_timestamp
-    ) AS island
+    SELECT *, row_number() OVER of_case - row_number() OVER of_status AS island
     FROM kept
+    WINDOW of_case AS (PARTITION BY ucid ORDER BY download_timestamp), of_status AS (
+        PARTITION BY ucid, is_closed, terminating_date, nature_suit_code ORDER BY download_timestamp
+    )
 )
 SELECT
     ucid,

@@ -2,7 +2,8 @@
 WITH lives AS (
     SELECT
         nature_suit_code, is_closed,
-        CASE WHEN is_closed THEN duration_days ELSE download_timestamp::DATE - filing_date END AS age
+        CASE WHEN is_closed THEN duration_days ELSE download_timestamp::DATE - filing_date END
+            AS age
     FROM current_cases
     WHERE in_pathways AND age >= 0
 ), steps AS (
@@ -15,5 +16,6 @@ WITH lives AS (
     GROUP BY ALL
 )
 SELECT
-    *, product(1 - ended / at_risk) OVER (PARTITION BY nature_suit_code ORDER BY age_days) AS survival
+    *,
+    product(1 - ended / at_risk) OVER (PARTITION BY nature_suit_code ORDER BY age_days) AS survival
 FROM steps

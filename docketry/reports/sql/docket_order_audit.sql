@@ -12,4 +12,5 @@ FROM (
     FROM docket_entries
 )
 GROUP BY file_path, ucid
-HAVING first_entry_date IS DISTINCT FROM earliest_date OR last_entry_date IS DISTINCT FROM latest_date
+HAVING first_entry_date IS DISTINCT FROM earliest_date
+    OR last_entry_date IS DISTINCT FROM latest_date

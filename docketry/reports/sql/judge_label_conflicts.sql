@@ -1,7 +1,8 @@
 WITH labels AS (
     SELECT
         ucid, sjid,
-        CASE judge_label WHEN 'Article III Judge' THEN 'District Judge' ELSE judge_label END AS label,
+        CASE judge_label WHEN 'Article III Judge' THEN 'District Judge' ELSE judge_label END
+            AS label,
         count(*) AS uses,
         min(mention_seq) AS first_seen
     FROM judge_mentions

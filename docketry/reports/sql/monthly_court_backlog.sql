@@ -7,7 +7,9 @@ WITH cases AS (
     FROM current_cases
     WHERE filing_date IS NOT NULL AND (NOT is_closed OR duration_days IS NOT NULL)
 ), months AS (
-    SELECT court, unnest(generate_series(first_month, last_month, INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT
+        court,
+        unnest(generate_series(first_month, last_month, INTERVAL 1 MONTH))::DATE AS month_start
     FROM (
         SELECT court, min(opened) AS first_month, max(coalesce(closed, opened)) AS last_month
         FROM cases

@@ -8,7 +8,8 @@ WITH published AS (
 ), pending AS (
     SELECT ucid, court, case_type
     FROM current_cases
-    WHERE filing_date <= DATE '2018-03-31' AND (NOT is_closed OR terminating_date > DATE '2018-03-31')
+    WHERE filing_date <= DATE '2018-03-31'
+        AND (NOT is_closed OR terminating_date > DATE '2018-03-31')
 )
 SELECT
     court, case_type, count(ucid) AS indexed_pending, published_pending,

@@ -2,7 +2,9 @@
 -- uses: listed_parties
 WITH names AS (
     SELECT
-        litigant AS name, length(litigant) AS size, strlen(litigant) - length(litigant) AS extra_bytes,
+        litigant AS name,
+        length(litigant) AS size,
+        strlen(litigant) - length(litigant) AS extra_bytes,
         count(*) AS appearances
     FROM listed_parties
     WHERE party_type = 'defendant'

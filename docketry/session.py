@@ -13,7 +13,8 @@ _DEFAULTS = {
 
 def open_session(*, web_ui: bool = False) -> SparkSession:
     """A session with the library's defaults, except where `spark-submit` has set other values."""
-    spark = SparkSession.builder.appName("docketry").config("spark.ui.enabled", web_ui).getOrCreate()
+    builder = SparkSession.builder.appName("docketry").config("spark.ui.enabled", web_ui)
+    spark = builder.getOrCreate()
     submitted = spark.sparkContext.getConf()
     for name, value in _DEFAULTS.items():
         if not submitted.contains(name):

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from docketry.operators.rows import spread_if_small
 from docketry.sources import deliveries, filesystem, schemas
 
 # The file that may stand in for a Parquet table, and its loader.
@@ -46,7 +47,8 @@ class Inputs:
         path, declared = self._required_path("case_documents"), schemas.CASE_DOCUMENTS
         found = self.spark.read.option("mergeSchema", True).parquet(path).schema
         others = [field for field in found if field.name.lower() not in declared.names]
-        return self.spark.read.schema(StructType([*declared, *others])).parquet(path)
+        documents = self.spark.read.schema(StructType([*declared, *others])).parquet(path)
+        return spread_if_small(documents, "file_path")
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """A Parquet table as a stream, which picks up files as they are added to it."""

@@ -56,6 +56,7 @@ class _Manifest:
     schema: dict
     partition_by: list[str]
     made_from: list | None
+    note: str = ""
     commit: int = 0
     first_commit: int = 0
     key: list[str] = dataclasses.field(default_factory=list)
@@ -92,6 +93,12 @@ class Table:
         manifest = self._manifest()
         return Version(*manifest.made_from) if manifest and manifest.made_from else None
 
+    @property
+    def note(self) -> str | None:
+        """What the writer recorded about the table when replacing it."""
+        manifest = self._manifest()
+        return manifest and manifest.note
+
     @property
     def schema(self) -> StructType:
         """The stored columns; none if the table does not exist."""
@@ -114,7 +121,7 @@ class Table:
         return rows.selectExpr(*map(quoted, StructType.fromJson(manifest.schema).names))
 
     def keys_changed_since(self, version: Version, key: str) -> DataFrame:
-        """The distinct values of `key` written or removed after an earlier version of this build."""
+        """The values of `key` written or removed after an earlier version of this build."""
         manifest = self._required_manifest()
         return self._scan(manifest, manifest.changes_after(version.commit)).select(key).distinct()
 
@@ -124,7 +131,12 @@ class Table:
             self._publish(_new_manifest(schema, (), made_from))
 
     def replace(
-        self, rows: DataFrame, *, partition_by: Sequence[str] = (), made_from: Version | None = None
+        self,
+        rows: DataFrame,
+        *,
+        partition_by: Sequence[str] = (),
+        made_from: Version | None = None,
+        note: str = "",
     ) -> None:
         """Overwrite the table, which counts as missing until that has ended."""
         filesystem.require_replaceable(self.spark, self.path, f"{COMMIT}=*")
@@ -133,7 +145,7 @@ class Table:
             .write.option("partitionOverwriteMode", "static")
             .parquet(self.path, mode="overwrite", partitionBy=[COMMIT, *partition_by])
         )
-        self._publish(_new_manifest(rows.schema, partition_by, made_from))
+        self._publish(_new_manifest(rows.schema, partition_by, made_from, note))
 
     def append(self, rows: DataFrame, *, delivery: Delivery | None = None) -> None:
         """Add rows, creating the table if need be. Columns align by name and may be new."""
@@ -166,7 +178,7 @@ class Table:
         self._write(rows, manifest)
 
     def supersede(self, rows: DataFrame, *, delivery: Delivery | None = None) -> None:
-        """Let `rows`, which may be computed from the table itself, take the place of all its rows."""
+        """Let `rows`, which may be computed from the table, take the place of all its rows."""
         if manifest := self._next_manifest(rows, delivery):
             manifest.build = uuid.uuid4().hex
             self._start_over(rows, manifest)
@@ -195,7 +207,8 @@ class Table:
             return None
         else:
             manifest.commit += 1
-            manifest.schema = _widened(StructType.fromJson(manifest.schema), rows.schema).jsonValue()
+            stored = StructType.fromJson(manifest.schema)
+            manifest.schema = _widened(stored, rows.schema).jsonValue()
         if delivery:
             manifest.deliveries[delivery.source] = delivery.number
         return manifest
@@ -246,10 +259,10 @@ class Table:
 
 
 def _new_manifest(
-    schema: StructType, partition_by: Sequence[str], made_from: Version | None
+    schema: StructType, partition_by: Sequence[str], made_from: Version | None, note: str = ""
 ) -> _Manifest:
     stored = schema.toNullable().jsonValue()
-    return _Manifest(uuid.uuid4().hex, stored, list(partition_by), made_from)
+    return _Manifest(uuid.uuid4().hex, stored, list(partition_by), made_from, note)
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:

@@ -151,7 +151,7 @@ def follow_files_with_judges(
 
 
 def _count_changes(versions: DataFrame) -> DataFrame:
-    """What each newer download takes from and adds to the counts; an empty `code` counts nowhere."""
+    """What newer downloads take from and add to the counts; an empty `code` counts nowhere."""
     fields = ["downloaded", "file_path", "code", "has_pro_se_party"]
 
     def newest_per_case(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

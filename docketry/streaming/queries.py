@@ -60,9 +60,8 @@ def stream_files_with_judges(spark: SparkSession, folder: str) -> DataFrame:
 def stream_cohort_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """The pathways project's `judges` table, grown from the mention export."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
-    warehouse.global_index.replace(index_rows(inputs["case_documents"]))
     project = warehouse.project("pathways")
-    project.select_cases(warehouse.global_index)
+    project.select_cases(index_rows(inputs.whole_documents()))
     mentions.follow_project_mentions(
         inputs.stream("judge_mentions"),
         inputs["judge_crosswalk"],

@@ -22,6 +22,7 @@ _CAPTIONS = ['A, "B" v. C\\', "line\nbreak\r\nagain", " padded ", "N/A", "", "#1
 _SUITS = ["440 Rights"] * 6 + ["0440", " 190\tContract", "190 Contract", "220 Lien", "530 Habeas"]
 _SUITS += ["440:", "Rights", "", None]
 _DATE_FORMS = ["%m/%d/%Y", "%Y-%m-%d", " %m/%d/%y\t", "%B %d, %Y", "%Y-%m-%dT23:30:00-06:00"]
+_FILING_DAYS = [-1, 0, 0, 1, 3, 45, 90, 91, 180, 181, 364, 730, 731]
 _NOT_DATES = [None, "", " ", "unknown", "N/A", "02/30/2017"]
 # 2:30 on 2018-03-11 does not exist in the time zones of the United States.
 _DOWNLOADS = ["2018-03-11 02:30:00", "3/11/2018 3:10:00", "2019-05-01T10:00:00.000001Z", "5/1/19"]
@@ -39,7 +40,7 @@ def tables() -> dict[str, list[dict]]:
             for sjid, nid in zip(_JUDGES, [1, 2, 2, 2**60 + 1, None, 99, 3])
         ],
         "judge_bios": [
-            builders.biography(1, "2010-01-01", "2005-01-01", None, "2016-06-02", None, "2011-01-01"),
+            builders.biography(1, "1/1/2010", "1/1/2005", None, "2016-06-02", None, "2011-01-01"),
             builders.biography(2, ("Other", "2001-01-01"), "March 5, 2016") | {"suffix": " "},
             builders.biography(3, "pending", ("N/A", "")) | {"middle_name": "N/A"},
             builders.biography(2**60 + 1, "1/1/99") | {"gender": None, "birth_year": "ca. 1950"},
@@ -102,7 +103,7 @@ def _document(dice, number):
         court=dice.choice(["nord"] * 7 + ["sud", "sud", "NORD", "", None]),
         case_type=dice.choice(["cv"] * 12 + ["cr", "CV", None]),
         case_name=dice.choice(_CAPTIONS),
-        filing_date=_date(dice, "2016-01-01", [-1, 0, 0, 1, 3, 45, 90, 91, 180, 181, 364, 730, 731]),
+        filing_date=_date(dice, "2016-01-01", _FILING_DAYS),
         terminating_date=dice.choice([None] + [_date(dice, "2016-01-01", [0, 90, 365, 800])] * 3),
         download_timestamp=dice.choice(_DOWNLOADS),
         nature_suit=dice.choice(_SUITS),
@@ -125,7 +126,7 @@ def _deliveries(dice):
         )
         fields = dice.sample(sorted(body), len(body) - dice.choice([0, 0, 0, 2]))
         text = json.dumps({name: body[name] for name in fields}, indent=dice.choice([None, 1]))
-        received = dice.choice(["2018-03-12 02:30:00", "2018-03-12 03:10:01", "2022-01-31 23:59:59"])
+        received = dice.choice(["2018-03-12 02:30", "2018-03-12 03:10:01", "2022-01-31 23:59:59"])
         rows.append(builders.delivery(path, text, received))
     # These texts and paths are corrupted on purpose.
     texts = ["", " ", "null", "[{}]", '{"ucid": "cut', "{} {}", "<html></html>", "{}", "\n{ }\n"]

@@ -10,7 +10,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from docketry.operators import joins
 from docketry.sources.schemas import INPUT_TABLES, biography_column
 
 COURTS = [
@@ -151,6 +150,9 @@ def settings(spark, changed):
 @contextmanager
 def large_input_plans(spark):
     """Make small inputs take the paths of large ones: no broadcasts, and hot keys split."""
-    no_broadcasts = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    with no_broadcasts, mock.patch.multiple(joins, SLICE_ROWS=5, LOOKUP_BYTES=0):
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        mock.patch.multiple("docketry.operators.joins", SLICE_ROWS=5, LOOKUP_BYTES=0),
+        mock.patch("docketry.operators.rows.MIN_SPLIT_BYTES", 0),
+    ):
         yield

@@ -26,7 +26,7 @@ def example(spark):
             "A",
             filing_date="01/01/2016",
             docket=entries("2016-01-01", "2016-07-01", "2016-06-01"),
-            parties=[party("Ann Roe", "plaintiff", "ANN ROE"), party("Acme", "defendant", "B. Law")],
+            parties=[party("Ann Roe", "plaintiff", "ANN ROE"), party("Acme", "defendant", "Bo")],
         ),
         document(
             "B",
@@ -94,8 +94,8 @@ def test_flag_text_closes_a_case_if_it_contains_the_flag(spark):
 
 
 def test_the_suit_code_is_the_first_token_if_that_is_an_integer(spark):
-    codes = {"440 X": 440, " \t0440\tX": 440, "440": 440, "440: X": None, "4.0": None, "X 440": None}
-    codes |= {"": None, "9" * 30: None}
+    codes = {"440 X": 440, " \t0440\tX": 440, "440": 440, "440: X": None}
+    codes |= {"4.0": None, "X 440": None, "": None, "9" * 30: None}
     index = index_of(spark, *(document("A", nature_suit=text) for text in codes))
     assert dict(values(index, "nature_suit", "nature_suit_code")) == codes
 
@@ -110,8 +110,9 @@ def test_court_data_is_null_for_unknown_courts_and_missing_counts(example):
 
 
 def test_the_first_caseload_line_of_a_court_counts(spark):
-    lines = [*builders.CASELOAD[:5], '"old ","1,200",12.0', "old,1,1", "NORD,5,5", "gone,1,1", "sud"]
-    assert values(courts(spark, lines), "court", "pending_cases_civil", "pending_cases_criminal") == [
+    lines = ['"old ","1,200",12.0', "old,1,1", "NORD,5,5", "gone,1,1", "sud", ""]
+    listed = courts(spark, builders.CASELOAD[:5] + lines)
+    assert values(listed, "court", "pending_cases_civil", "pending_cases_criminal") == [
         ("nord", None, None),
         ("old", None, 12),
         ("sud", None, None),

@@ -2,7 +2,6 @@ import json
 
 import pytest
 
-from docketry import Warehouse
 from docketry.cli import main
 from tests.builders import case_file, delivery, document, mention, values, write_inputs
 from tests.test_crawl import write_tree
@@ -12,7 +11,7 @@ from tests.test_crawl import write_tree
 def run(spark, tmp_path, capsys):
     inputs = write_inputs(
         tmp_path / "inputs",
-        case_documents=[document("A"), document("B"), document("C", nature_suit="190", court="sud")],
+        case_documents=[*map(document, "AB"), document("C", nature_suit="190", court="sud")],
         case_files=[case_file("B", terminating_date=None), case_file("D", nature_suit="110")],
         judge_mentions=[mention(1, "A", "J1", assigned=True), mention(2, "D", "J1")],
         cohort_scopes=None,
@@ -45,12 +44,11 @@ def test_from_the_archive_to_a_refreshed_and_exported_project(spark, tmp_path, r
     assert values(exported, "ucid") == ["A", "D"]
 
 
-def test_from_a_tree_of_files_to_the_projects_in_a_scope_file(spark, tmp_path, run):
+def test_from_a_tree_of_files_to_the_projects_in_a_scope_file(tmp_path, run):
     files = [case_file("A", court="sud"), case_file("B"), delivery("sud/json/2016/x.json", "")]
     assert "1 files set aside" in run("index", "--case-root", write_tree(tmp_path / "tree", files))
     run("build")
-    cases = Warehouse(spark, tmp_path / "out").defined_projects().read("case_index")
-    assert values(cases, "cohort_name", "ucid") == [("south", "A")]
+    assert run("suits", "south") == "440: 1\n"
 
 
 def test_reports_and_streams_are_stored(run):

@@ -12,7 +12,7 @@ from tests.test_case_index import courts, index_of
 SOUND = ["{}", ' \n{"a": [1, {"b": null}]}\r\n', '{"a": 1, "a": 2}', '{"end of text": 1}']
 # These texts are corrupted on purpose.
 BROKEN = [
-    *("", " ", "null", "5", '"x"', '""', "[]", "[{}]", "<html></html>", "﻿{}", '{"a": 1'),
+    *("", " ", "null", "5", '"x"', '""', "[]", "[{}]", "<html></html>", "\ufeff{}", '{"a": 1'),
     *("{} x", "{}{}", "{},{}", "{}]", '{},{"end of text":1}]', "{'a': 1}", "{a: 1}", '{"a": 1,}'),
     *('{"a": NaN}', '{"a": 01}', '{"a": ["\\x"]}', '{"a": "x\n,"b": 1}', '{"a": [1,]}', "{} // x"),
 ]
@@ -35,7 +35,8 @@ def test_only_one_complete_json_object_is_sound(spark):
 def test_types_tell_strings_from_what_they_look_like(spark):
     fields = {"n": True, "s": "12", "t": "true", "e": "", 'q"': "[1]", "a": [], "o": {}, "f": -1.5}
     text = json.dumps(fields)[:-1] + ', "twice": 1, "twice": null}'
-    (types,) = spark.createDataFrame([(text,)], "text string").select(top_level_types("text")).first()
+    texts = spark.createDataFrame([(text,)], "text string")
+    (types,) = texts.select(top_level_types("text")).first()
     assert types == dict.fromkeys(["s", "t", "e", 'q"'], "string") | {
         "n": "boolean",
         "a": "array",
@@ -48,7 +49,7 @@ def test_types_tell_strings_from_what_they_look_like(spark):
 def test_flags_close_a_case_by_the_rule_of_their_json_type(spark):
     flags = {"list": ["CLOSED"], "other": ["CLOSED_APPEAL"], "text": "CLOSED_APPEAL", "null": None}
     flags["text like a list"] = '["CLOSED_APPEAL"]'
-    files = [case_file(ucid, case_flags=value, terminating_date=None) for ucid, value in flags.items()]
+    files = [case_file(ucid, case_flags=flags[ucid], terminating_date=None) for ucid in flags]
     index = crawl.index_files(frame(spark, "case_files", files))
     assert values(index.where("is_closed"), "ucid") == ["list", "text", "text like a list"]
 

@@ -53,7 +53,8 @@ def test_a_stored_value_that_does_not_fit_its_type_fails_the_load(spark, tmp_pat
 
 
 def test_whole_numbers_written_as_decimals_stay_exact(spark, tmp_path):
-    (tmp_path / "judges.csv").write_text(f"UCID,judge_count_u.s._judge,fjc_nid\nA,2.0,{2**60 + 1}.0\n")
+    header = "UCID,judge_count_u.s._judge,fjc_nid"
+    (tmp_path / "judges.csv").write_text(f"{header}\nA,2.0,{2**60 + 1}.0\n")
     loaded = exchange.read_judges_csv(spark, str(tmp_path / "judges.csv"))
     assert values(loaded) == [("A", 2, 2**60 + 1)]
 
@@ -90,7 +91,8 @@ def test_a_missing_column_is_named(spark, tmp_path):
 def test_inputs_fall_back_on_the_publishers_files(spark, tmp_path):
     slot = "Court Type (1),COURT NAME (1),Party of Appointing President (1),Commission Date (1)"
     personal = "First Name,Middle Name,Last Name,Suffix,Birth Year,Gender,Race or Ethnicity"
-    (tmp_path / "judge_bios.csv").write_text(f"NID,{slot},{personal}\n7.0,T,N,P,1/2/03,Al, ,NA,,,,\n")
+    judge = "7.0,T,N,P,1/2/03,Al, ,NA,,,,"
+    (tmp_path / "judge_bios.csv").write_text(f"NID,{slot},{personal}\n{judge}\n")
     (tmp_path / "judge_crosswalk.csv").write_text("NID,Other,SJID\n7.0,x,J1\n,x,J2\n")
     (tmp_path / "caseload_lines.csv").write_text("\n".join(builders.CASELOAD))
     inputs = Inputs(spark, tmp_path)

@@ -29,9 +29,9 @@ READABLE = {
 UNREADABLE = [
     *(None, "", " ", "unknown", "N/A", "2016", "2016-03", "2016-3-5", "20160305", "0000-01-01"),
     *("02/30/2017", "00/00/0000", "13/13/2016", "13/5/16", "13/5/2016 1:00:00", "3/5/201"),
-    *("2016-03-05 24:00:00", "2016-03-05 1:00:00", "2016-03-05 10:00", "2016-03-05Z", "2016-03-05T"),
+    *("2016-03-05 24:00:00", "2016-03-05 1:00:00", "2016-03-05 10:00", "2016-03-05Z"),
     *("3/5/2016 7:60:00", "2016-03-05\nx", "x\n2016-03-05", "\x0b2016-03-05", "٣/٥/٢٠١٦"),
-    *("Sept 5, 2016", "March 5 2016", "February 30, 2016", "today", "M", "$1"),
+    *("Sept 5, 2016", "March 5 2016", "February 30, 2016", "2016-03-05T", "today", "M", "$1"),
 ]
 
 
@@ -54,7 +54,8 @@ def test_each_form_is_read_whatever_the_session_settings(spark, zone, ansi):
 
 def test_any_day_survives_being_written_in_any_form(spark):
     dice = random.Random(1)
-    days = [datetime.date(1969, 1, 1) + datetime.timedelta(dice.randrange(36_500)) for _ in range(400)]
+    earliest = datetime.date(1969, 1, 1)
+    days = [earliest + datetime.timedelta(dice.randrange(36_500)) for _ in range(400)]
     forms = ["%Y-%m-%d", "%m/%d/%Y", "%-m/%-d/%Y", "%-m/%-d/%y", "%B %-d, %Y", "%b %d, %Y"]
     written = {day.strftime(form): day for day in days for form in forms}
     assert {text: date for text, (date, _) in read(spark, written).items()} == written

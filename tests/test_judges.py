@@ -78,6 +78,5 @@ def test_the_highest_commissioned_district_slot_is_used(spark, label, nid, cutof
     )
     found = with_appointment(judge, frame(spark, "judge_bios", [BIOGRAPHY]), "cutoff", max_slot)
     commissioned = slot and day(BIOGRAPHY[f"commission_date_{slot}"])
-    assert values(found, "fjc_nid", "fjc_position_used", "fjc_commission_date", "fjc_last_name") == [
-        (nid, slot, commissioned, slot and "Last1")
-    ]
+    columns = ["fjc_nid", "fjc_position_used", "fjc_commission_date", "fjc_last_name"]
+    assert values(found, *columns) == [(nid, slot, commissioned, slot and "Last1")]

@@ -82,7 +82,8 @@ def test_duration_effects_equal_a_dense_ridge_regression(spark, folder):
         """-- uses: current_cases, assigned_judges
         SELECT sjid, nature_suit_code::VARCHAR, ln(1 + duration_days)
         FROM current_cases JOIN assigned_judges USING (ucid)
-        WHERE in_settlement AND sjid IS NOT NULL AND nature_suit_code + duration_days IS NOT NULL""",
+        WHERE in_settlement AND sjid IS NOT NULL
+            AND nature_suit_code IS NOT NULL AND duration_days IS NOT NULL""",
     )
     terms = [{("judge", judge), ("suit", code)} for judge, code, _ in cases]
     effects = sorted(set.union(*terms))

@@ -84,7 +84,8 @@ def test_chains_of_any_length_end_and_loops_do_not(spark):
 @pytest.mark.parametrize("nodes", [40, 4_200], ids=["solved directly", "solved iteratively"])
 def test_page_rank_equals_power_iteration(spark, nodes):
     dice = random.Random(4)
-    weights = {(dice.choice([0, dice.randrange(n)]), n): dice.randint(1, 50) for n in range(1, nodes)}
+    tree = [(dice.choice([0, dice.randrange(n)]), n) for n in range(1, nodes)]
+    weights = {edge: dice.randint(1, 50) for edge in tree}
     weights |= {(1, 2): 1_000, (nodes, nodes + 1): 3}
     source, target = np.array([*weights, *(edge[::-1] for edge in weights)]).T
     weight = np.array(2 * list(weights.values()))
@@ -94,7 +95,7 @@ def test_page_rank_equals_power_iteration(spark, nodes):
         scores = 0.15 / len(scores) + 0.85 * inflow
 
     edges = [(f"{a:05}", f"{b:05}", w) for (a, b), w in weights.items()]
-    ranks = graphs.page_rank(spark.createDataFrame(edges, "source string, target string, weight long"))
+    ranks = graphs.page_rank(spark.createDataFrame(edges, ["source", "target", "weight"]))
     _, degrees, strengths, found = zip(*values(ranks, "node", "degree", "strength", "score"))
     assert (degrees, strengths) == (tuple(np.bincount(source)), tuple(strength))
     assert found == pytest.approx(scores, rel=1e-9 if nodes < 4_096 else 1e-4)

@@ -42,7 +42,7 @@ def test_a_report_reads_only_the_fields_that_it_needs(spark, inputs):
 
 
 @pytest.mark.parametrize("query", [queries.docket_order_audit, queries.docket_entry_timing])
-def test_docket_dates_are_read_once_and_in_place(spark, inputs, query):
+def test_docket_dates_are_read_once_and_in_place(spark, inputs, as_if_large, query):
     plan = plan_of(query(spark, inputs.folder))
     assert "Exchange" not in plan
     assert plan.count("find_in_set") == 1
@@ -67,7 +67,7 @@ def test_mentions_are_aggregated_without_a_window(inputs):
     assert "Window" not in plan
 
 
-def test_file_texts_are_never_shuffled(inputs):
+def test_file_texts_are_never_shuffled(inputs, as_if_large):
     index = crawl.accepted(crawl.index_deliveries(inputs["case_files"])).drop("extra_fields")
     plan = plan_of(index.where(SETTLEMENT.predicate()))
     (shuffled,) = re.findall(r"\) Exchange\nInput .*", plan)

@@ -28,7 +28,7 @@ def inputs(spark, tmp_path_factory):
         case_documents=[
             document("A"),
             document("A", file_path="copy", docket=entries("2016-01-04")),
-            document("A", file_path="reopened", terminating_date=None, docket=entries("2019-01-01")),
+            document("A", file_path="reopened", terminating_date=None, docket=entries("1/1/2019")),
             document("B", docket=[]),
             document("open", terminating_date=None),
             document("uncounted"),
@@ -144,3 +144,5 @@ def test_projects_built_together_can_be_read_alone(warehouse, inputs):
         assert (empty.count(), empty.columns) == (0, projects.read(name, "closed").columns)
     with pytest.raises(UnknownProjectError):
         projects.read("judges", "typo")
+    warehouse.scopes["added later"] = Scope()
+    assert warehouse.defined_projects().built_tables() == []

@@ -66,7 +66,8 @@ def check_with_stops(inputs, table, catch_up, query, columns=("*",)):
 
 
 def test_index(spark, tmp_path, inputs, table, checkpoint):
-    courts, rejects = court_dimension_build(spark, inputs.folder), Table(spark, tmp_path / "rejects")
+    courts = court_dimension_build(spark, inputs.folder)
+    rejects = Table(spark, tmp_path / "rejects")
 
     def catch_up():
         crawl.follow_index(inputs.stream("case_files"), courts, table, rejects, checkpoint)
@@ -105,10 +106,8 @@ def test_case_judges(inputs, table, checkpoint):
 
 
 def test_project_mentions(spark, tmp_path, inputs, checkpoint):
-    warehouse = Warehouse(spark, tmp_path / "warehouse")
-    warehouse.global_index.replace(index_rows(inputs["case_documents"]))
-    project = warehouse.project("pathways")
-    project.select_cases(warehouse.global_index)
+    project = Warehouse(spark, tmp_path / "warehouse").project("pathways")
+    project.select_cases(index_rows(inputs["case_documents"]))
 
     def catch_up():
         stream = inputs.stream("judge_mentions")
