@@ -126,7 +126,7 @@ def _report(options: argparse.Namespace, inputs: Inputs, warehouse: Warehouse) -
 def _stream(options: argparse.Namespace, inputs: Inputs, warehouse: Warehouse) -> None:
     """Take in the files that were added to case_files or judge_mentions since the last run."""
     kind, project = options.name, warehouse.project(options.project)
-    name = f"{kind} {options.project}" if kind in ("suit_counts", "project_mentions") else kind
+    name = f"{kind}-{options.project}" if kind in ("suit_counts", "project_mentions") else kind
     table, progress = warehouse.stream_table(name), (warehouse.checkpoint(name), options.every)
     if kind == "crawl_index":
         rejects = warehouse.stream_table("malformed_files")

@@ -21,8 +21,10 @@ from docketry.sources.scratch import materialize
 TEST_FROM = "DATE '2017-01-01'"
 
 # Bounds the size of a model, and so what each training step sends to and from the tasks.
-VOCABULARY_SIZE = 1 << 14
+VOCABULARY_SIZE = 1 << 16
 
+# Tokens in fewer than one of this many training cases are mostly names, and are not learnt.
+_RAREST_TOKEN = 2_000
 _CLOSING_ENTRIES = 3
 
 
@@ -120,12 +122,13 @@ def predicted_suit_codes(documents: DataFrame) -> DataFrame:
         )
     )
     train = cases.where("split_name = 'train'")
-    if train.isEmpty():
+    if not (size := train.count()):
         return cases.selectExpr("* EXCEPT (tokens)", "bigint(null) AS predicted_code")
     codes = StringIndexer(inputCol="nature_suit_code", outputCol="label").fit(train)
-    model = Pipeline(stages=[_vectorizer(), NaiveBayes(smoothing=0.1)]).fit(codes.transform(train))
+    stages = [codes, _vectorizer(size), NaiveBayes(smoothing=0.1)]
+    _, vectorizer, model = Pipeline(stages=stages).fit(train).stages
     decoder = IndexToString(inputCol="prediction", outputCol="code", labels=codes.labels)
-    return decoder.transform(model.transform(cases)).selectExpr(
+    return decoder.transform(model.transform(vectorizer.transform(cases))).selectExpr(
         "ucid", "split_name", "nature_suit_code", "bigint(code) AS predicted_code"
     )
 
@@ -144,7 +147,7 @@ def _probabilities(cases: DataFrame, label: str, prior_weight: float) -> DataFra
     regression = LogisticRegression(
         regParam=prior_weight / size, standardization=False, maxIter=40, tol=1e-4
     )
-    vectorizer, model = Pipeline(stages=[_vectorizer(min_cases=2), regression]).fit(train).stages
+    vectorizer, model = Pipeline(stages=[_vectorizer(size), regression]).fit(train).stages
     # The model's own `transform` would send its training summary, session included, to the tasks.
     weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
     present = F.unwrap_udt("features")["indices"]
@@ -153,7 +156,8 @@ def _probabilities(cases: DataFrame, label: str, prior_weight: float) -> DataFra
     return vectorizer.transform(cases).select(*kept, probability.alias("probability"))
 
 
-def _vectorizer(min_cases: int = 1) -> CountVectorizer:
+def _vectorizer(training_cases: int) -> CountVectorizer:
+    min_cases = min(training_cases, max(2, training_cases // _RAREST_TOKEN))
     return CountVectorizer(
         inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=min_cases
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from docketry.functions.json_text import is_json_object, other_fields
+from docketry.functions.text import quoted
 from docketry.operators.case_index import index_rows
 from docketry.operators.rows import spread_if_small
 from docketry.sources.schemas import CASE_INDEX, CASE_JSON, CRAWLER_FIELDS
@@ -80,3 +81,10 @@ def with_extra_columns(rows: DataFrame, stored: StructType | None = None) -> Dat
     return rows.withColumns(
         {**columns, "extra_fields": F.map_filter(extras, lambda key, _: ~key.isin(names))}
     )
+
+
+def extra_field(rows: DataFrame, name: str) -> Column:
+    """A field that passed through, from its column or from the map; null where a file lacks it."""
+    places = {name: F.col(quoted(name)), "extra_fields": F.col("extra_fields")[name]}
+    present = [value.cast("string") for column, value in places.items() if column in rows.columns]
+    return F.coalesce(*present, F.expr("string(null)")).alias(name)

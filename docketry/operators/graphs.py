@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from docketry.operators.joins import skew_join
 from docketry.operators.least_squares import solve_pairwise
+from docketry.operators.rows import source_bytes
 from docketry.sources.scratch import materialize
 
 # Arrow batches, of 10,000 edges by default, that a task connects at a time.
 _BATCHES_PER_CHUNK = 200
+# Small files of edges are read together, since a task that sees more leaves less for later passes.
+_BYTES_PER_TASK = 16 << 20
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -83,8 +86,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
     """
     listed = materialize(edges)
     nodes = materialize(
-        _both_ways(listed, "weight")
-        .groupBy(F.expr("source AS node"))
+        listed.selectExpr("explode(array(source, target)) AS node", "weight")
+        .groupBy("node")
         .agg(F.expr("count(*) AS degree"), F.expr("sum(weight) AS strength"))
     )
     together = listed.selectExpr("source", "target", "-1", "0D", f"{damping!r}D * weight")
@@ -104,11 +107,6 @@ def _simple(edges: DataFrame) -> DataFrame:
     )
 
 
-def _both_ways(edges: DataFrame, *carried: str) -> DataFrame:
-    reverse = "struct(target AS source, source AS target)"
-    return edges.selectExpr(f"inline(array(struct(source, target), {reverse}))", *carried)
-
-
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame, *, spread_by: str) -> DataFrame:
     """Replace the nodes in one column with their leaders, where they have one."""
     names = leaders.selectExpr(f"node AS {column}", "leader AS _new")
@@ -117,36 +115,33 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame, *, spread_by: str
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the first node in hash order that one task can see it connected to.
+    """For each node, the first node in hash order that any task can see it connected to.
 
-    A task holds the edges of some nodes, a bounded chunk at a time, and connects all of them. The
-    edges of a hub are split between tasks, whose choices the final aggregate reconciles.
+    Tasks connect the stored edges as they lie, a bounded chunk at a time, so the edges of a hub
+    stay spread out. Every edge is in some chunk, so a leader is at least as early as any neighbour.
     """
     batches_per_chunk = _BATCHES_PER_CHUNK
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(itertools.islice(batches, batches_per_chunk)):
-            arcs = pa.Table.from_batches(chunk)
-            ends = pa.concat_arrays(arcs["source"].chunks + arcs["target"].chunks)
-            hashes = np.concatenate([arcs["source_hash"], arcs["target_hash"]])
+            links = pa.Table.from_batches(chunk)
+            ends = pa.concat_arrays(links["source"].chunks + links["target"].chunks)
             # Numbering the nodes in hash order makes the lowest number of a group its leader.
-            order = np.argsort(hashes)
+            order = np.argsort(np.concatenate([links["source_hash"], links["target_hash"]]))
             numbered = ends.take(order).dictionary_encode()
-            numbers = np.empty(len(order), np.int64)
+            nodes, numbers = numbered.dictionary, np.empty(len(order), np.int64)
             numbers[order] = numbered.indices.to_numpy()
             source, target = np.split(numbers, 2)
-            leader = np.arange(len(numbered.dictionary))
+            leader = np.arange(len(nodes))
             while not np.array_equal(left := leader[source], right := leader[target]):
                 np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))
                 while not np.array_equal(above := leader[leader], leader):
                     leader = above
-            own, names = np.unique(source), numbered.dictionary
-            yield pa.record_batch({"node": names.take(own), "leader": names.take(leader[own])})
+            yield pa.record_batch({"node": nodes, "leader": nodes.take(leader)})
 
     node_type = edges.schema["source"].dataType.simpleString()
     return (
-        _both_ways(edges)
-        .hint("rebalance", "source")
+        edges.coalesce(1 + source_bytes(edges) // _BYTES_PER_TASK)
         .selectExpr("*", *(f"xxhash64({end}, {seed}) AS {end}_hash" for end in edges.columns))
         .mapInArrow(connect, f"node {node_type}, leader {node_type}")
         .groupBy("node")

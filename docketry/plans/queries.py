@@ -10,6 +10,7 @@ from docketry.operators import case_index, judges
 from docketry.operators.appointments import APPOINTMENT_COLUMNS
 from docketry.operators.cohorts import load_scopes
 from docketry.operators.courts import court_dimension
+from docketry.operators.crawl import extra_field
 from docketry.plans import global_index
 from docketry.plans.exchange import read_index_csv
 from docketry.plans.projects import Project
@@ -87,16 +88,8 @@ def index_batches_append(spark: SparkSession, folder: str) -> DataFrame:
     global_index.append_batch(case_index.index_rows(inputs.whole_documents()), "archive", index)
     global_index.append_monthly_batches(inputs["case_files"], index)
     rows = index.read()
-    jurisdiction = "jurisdiction" if "jurisdiction" in rows.columns else "string(null)"
-    return rows.selectExpr(
-        "batch",
-        "file_path",
-        "ucid",
-        "filing_date",
-        "num_entries",
-        "is_closed",
-        f"{jurisdiction} AS jurisdiction",
-    )
+    columns = ("batch", "file_path", "ucid", "filing_date", "num_entries", "is_closed")
+    return rows.select(*columns, extra_field(rows, "jurisdiction"))
 
 
 def case_index_csv_exchange(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,9 +19,10 @@ def read_mentions_csv(spark: SparkSession, path: str, *, multiline: bool = True)
     `docket_index` is kept if the export has it; other extra columns are dropped.
     """
     texts = scan_csv(spark, path, multiline=multiline)
-    headers = {header.lower() for header in texts.columns}
-    names = [*_MENTION_FIELDS, *({"docket_index"} & headers)]
-    numbered = _numbered(texts, [name for name in names if name in headers], "mention_seq")
+    headers = {header.lower(): header for header in texts.columns}
+    names = [*_MENTION_FIELDS, *({"docket_index"} & headers.keys())]
+    present = [headers[name] for name in names if name in headers]
+    numbered = _numbered(texts, present, "mention_seq")
     return restore_types(numbered, StructType([schemas.JUDGE_MENTIONS[name] for name in names]))
 
 

@@ -20,7 +20,7 @@ from docketry.operators.judges import is_assignment
 from docketry.operators.rows import where_computed
 from docketry.sources.scratch import cached
 from docketry.sources.tables import Delivery, Table
-from docketry.streaming.runner import run_stream
+from docketry.streaming.runner import prepare_table, run_stream
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
@@ -35,8 +35,8 @@ def follow_index(
 ) -> StreamingQuery:
     """Append one row to `index` for each new case file, and list malformed files in `rejects`."""
     indexed = crawl.index_deliveries(deliveries.select("file_path", "file_text"))
-    index.create(with_courts(crawl.accepted(indexed), courts).schema)
-    rejects.create(crawl.rejected(indexed).schema)
+    prepare_table(index, with_courts(crawl.accepted(indexed), courts), checkpoint)
+    prepare_table(rejects, crawl.rejected(indexed), checkpoint)
 
     def store(batch: DataFrame, delivery: Delivery) -> None:
         with cached(batch):
@@ -65,7 +65,7 @@ def follow_daily_downloads(
             F.expr("max(received_at) AS last_received"),
         )
     )
-    days.create(daily.schema)
+    prepare_table(days, daily, checkpoint)
 
     def store(batch: DataFrame, delivery: Delivery) -> None:
         days.upsert(batch, ["court", "download_day"], delivery=delivery)
@@ -94,7 +94,7 @@ def follow_suit_counts(
     changes = _count_changes(versions).selectExpr(
         "bigint(code) AS nature_suit_code", "cases", "pro_se_cases"
     )
-    counts.create(changes.schema)
+    prepare_table(counts, changes, checkpoint)
 
     def store(batch: DataFrame, delivery: Delivery) -> None:
         totals = (
@@ -142,7 +142,7 @@ def follow_files_with_judges(
     paired = files.join(assignments, ["ucid", "file_lane", "mention_lane"]).select(
         "file_path", "mention_seq", "ucid", "court", "filing_date", "sjid", "judge_label"
     )
-    matches.create(paired.schema)
+    prepare_table(matches, paired, checkpoint)
 
     def store(batch: DataFrame, delivery: Delivery) -> None:
         matches.append(batch, delivery=delivery)

@@ -9,7 +9,7 @@ from docketry.plans.projects import Project
 from docketry.sources import filesystem
 from docketry.sources.scratch import cached
 from docketry.sources.tables import Delivery, Table
-from docketry.streaming.runner import run_stream
+from docketry.streaming.runner import prepare_table, run_stream
 
 
 def follow_project_mentions(
@@ -26,12 +26,12 @@ def follow_project_mentions(
     """
     cases = project.read("case_index")
     columns = judges.with_biography_ids(mentions, crosswalk).select(*judges.STORED_MENTION_COLUMNS)
-    project.judges.create(columns.schema, made_from=project.case_index.version)
+    prepare_table(project.judges, columns, checkpoint, project.case_index.version)
 
     def store(batch: DataFrame, delivery: Delivery) -> None:
         # New mentions mostly have new numbers, so this range lets the scan skip the stored files.
         bounds = batch.selectExpr("min(mention_seq)", "max(mention_seq)").first()
-        stored = project.judges.read().where(F.col("mention_seq").between(*bounds))
+        stored = project.read("judges").where(F.col("mention_seq").between(*bounds))
         selected = judges.cohort_mentions(batch, cases, crosswalk)
         project.judges.append(selected.join(stored, "mention_seq", "left_anti"), delivery=delivery)
 
@@ -83,7 +83,7 @@ def follow_case_judges(
         with cached(batch):
             cases.upsert(summaries(batch), ["ucid"], removed=batch, delivery=delivery)
 
-    cases.create(summaries(candidates).schema)
+    prepare_table(cases, summaries(candidates), f"{checkpoint}/cases")
     return [
         run_stream(firsts, "update", log_updates, None, f"{checkpoint}/judges", every),
         run_stream(candidates, "update", store, cases, f"{checkpoint}/cases", every),

@@ -5,7 +5,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from docketry.sources.tables import Delivery, Table
+from docketry.sources import filesystem
+from docketry.sources.tables import Delivery, Table, TableNotBuiltError, Version
+
+
+def prepare_table(
+    table: Table, rows: DataFrame, checkpoint: str, made_from: Version | None = None
+) -> None:
+    """Create a stream's table, with the columns of `rows`, before its first batch.
+
+    A checkpoint without its table is refused, since the stream would skip all earlier input.
+    """
+    if not table.exists() and filesystem.exists(table.spark, f"{checkpoint}/commits"):
+        raise TableNotBuiltError(f"{table.path} is gone; start again with a new checkpoint")
+    table.create(rows.schema, made_from=made_from)
 
 
 def run_stream(

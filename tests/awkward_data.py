@@ -29,8 +29,8 @@ _DOWNLOADS = ["2018-03-11 02:30:00", "3/11/2018 3:10:00", "2019-05-01T10:00:00.0
 _DOWNLOADS += ["2016-01-02", "2020-01-01 00:00:00", "2020-01-01T00:00:00+09:00", "sealed", None]
 
 
-def tables() -> dict[str, list[dict]]:
-    dice = random.Random(7)
+def tables(seed: int = 7) -> dict[str, list[dict]]:
+    dice = random.Random(seed)
     return {
         "case_documents": [_document(dice, n) for n in range(330)],
         "case_files": _deliveries(dice),

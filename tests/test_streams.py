@@ -11,6 +11,7 @@ from docketry import SETTLEMENT, Inputs, Table, Warehouse
 from docketry.operators.case_index import index_rows
 from docketry.plans.queries import court_dimension_build
 from docketry.sources.schemas import CASE_INDEX
+from docketry.sources.tables import TableNotBuiltError
 from docketry.streaming import crawl, mentions, queries
 from tests import awkward_data
 from tests.builders import add_file, case_file, document, mention, values, write_inputs
@@ -132,6 +133,13 @@ def test_a_built_project_takes_only_the_mentions_it_lacks(spark, tmp_path, check
     assert values(project.read("processed_judges"), "judge_count_district_judge") == [2]
 
 
+def test_a_checkpoint_without_its_table_is_refused(spark, tmp_path, inputs, table, checkpoint):
+    crawl.follow_daily_downloads(inputs.stream("case_files"), table, checkpoint)
+    elsewhere = Table(spark, tmp_path / "elsewhere")
+    with pytest.raises(TableNotBuiltError, match="new checkpoint"):
+        crawl.follow_daily_downloads(inputs.stream("case_files"), elsewhere, checkpoint)
+
+
 def test_a_newer_download_takes_back_the_count_of_an_older_one(inputs, table, checkpoint):
     def after(*files):
         add_file(inputs.folder, "case_files", files)
