@@ -15,7 +15,7 @@ from docketry.operators.case_index import (
     with_courts,
 )
 from docketry.sources.case_tree import read_case_tree
-from docketry.sources.scratch import cached, materialize
+from docketry.sources.scratch import materialize
 from docketry.sources.tables import Delivery, Table
 
 
@@ -87,16 +87,17 @@ def merge_crawl(
     `rejects`. A crawl whose name was merged before changes nothing.
     """
     delivery, this_crawl = Delivery(f"crawl {name}"), F.lit(name)
-    with cached(crawl.index_deliveries(files.select("file_path", "file_text"))) as indexed:
-        set_aside = crawl.rejected(indexed, require_ucid=True).withColumn("crawl", this_crawl)
-        rejects.append(set_aside, delivery=delivery)
-        crawled = crawl.with_extra_columns(crawl.accepted(indexed), current.schema)
-        action = F.expr("if(previous IS NULL, 'inserted', 'updated')")
-        changes = (
-            newer_downloads(current.read(), crawled)
-            .withColumns({"crawl": this_crawl, "merge_action": action})
-            .drop("previous")
-        )
-        current.upsert(with_courts(changes, courts), ["ucid"], delivery=delivery)
+    indexed = materialize(crawl.index_deliveries(files.select("file_path", "file_text")))
+    set_aside = crawl.rejected(indexed, require_ucid=True).withColumn("crawl", this_crawl)
+    rejects.append(set_aside, delivery=delivery)
+
+    crawled = crawl.with_extra_columns(crawl.accepted(indexed), current.schema)
+    action = F.expr("if(previous IS NULL, 'inserted', 'updated')")
+    changes = (
+        newer_downloads(current.read(), crawled)
+        .withColumns({"crawl": this_crawl, "merge_action": action})
+        .drop("previous")
+    )
+    current.upsert(with_courts(changes, courts), ["ucid"], delivery=delivery)
     outcome = F.when(F.col("crawl") == this_crawl, F.col("merge_action")).otherwise("kept")
     return current.read().withColumn("merge_action", outcome)

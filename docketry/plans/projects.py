@@ -2,8 +2,7 @@
 
 import abc
 import json
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from docketry.operators import judges
 from docketry.operators.cohorts import Scope, cohort_cases
 from docketry.operators.joins import skew_join
 from docketry.sources.inputs import Inputs
-from docketry.sources.scratch import cached
+from docketry.sources.scratch import materialize
 from docketry.sources.tables import Table, TableNotBuiltError, Version
 
 # Each table is made from the one before it.
@@ -88,8 +87,8 @@ class _ProjectTables(abc.ABC):
 
     def summarize_judges(self, bios: DataFrame) -> None:
         """Replace `processed_judges`, with a count column for every label that is counted."""
-        with self._summary(self.case_index.read(), self.judges.read(), bios) as rows:
-            self._replace(self.processed_judges, rows, self.judges.version)
+        rows = self._summary(self.case_index.read(), self.judges.read(), bios)
+        self._replace(self.processed_judges, rows, self.judges.version)
 
     @abc.abstractmethod
     def _cases(self, index: DataFrame) -> DataFrame:
@@ -99,15 +98,12 @@ class _ProjectTables(abc.ABC):
     def _mentions(self, mentions: DataFrame, cases: DataFrame, crosswalk: DataFrame) -> DataFrame:
         """The rows of `judges`."""
 
-    @contextmanager
-    def _summary(
-        self, cases: DataFrame, mentions: DataFrame, bios: DataFrame
-    ) -> Iterator[DataFrame]:
+    def _summary(self, cases: DataFrame, mentions: DataFrame, bios: DataFrame) -> DataFrame:
         """The rows of `processed_judges`; finding the labels and counting share one aggregate."""
-        with cached(judges.first_mentions(mentions)) as firsts:
-            columns = judges.label_columns(judges.counted_labels(firsts), exact=judges.USUAL_LABELS)
-            per_case = judges.case_judges(firsts, columns)
-            yield judges.processed_judges(cases, per_case, bios, self._partition_by)
+        firsts = materialize(judges.first_mentions(mentions))
+        columns = judges.label_columns(judges.counted_labels(firsts), exact=judges.USUAL_LABELS)
+        per_case = judges.case_judges(firsts, columns)
+        return judges.processed_judges(cases, per_case, bios, self._partition_by)
 
     def _replace(self, table: Table, rows: DataFrame, made_from: Version | None) -> None:
         table.replace(rows, partition_by=self._partition_by, made_from=made_from, note=self._note)
@@ -133,34 +129,29 @@ class Project(_ProjectTables):
             if seen is None or latest is None or seen.build != latest.build:
                 return written + self.build(index, inputs, reset=source is index)
             if seen != latest:
-                self._redo(table, source, source.keys_changed_since(seen, "ucid"), inputs)
+                changed = source.keys_changed_since(seen, "ucid")
+                rows = self._redone(name, changed, index, inputs)
+                table.upsert(rows, ["ucid"], removed=changed, made_from=latest)
                 written.append(name)
             source = table
         return written
 
-    def _redo(self, table: Table, source: Table, changed: DataFrame, inputs: Inputs) -> None:
-        """Insert, update and delete the rows of the changed cases in one table."""
+    def _redone(self, name: str, changed: DataFrame, index: Table, inputs: Inputs) -> DataFrame:
+        """The rows that one table should now have for the changed cases."""
 
-        def changed_rows(stored: Table, row_id: str) -> DataFrame:
-            return skew_join(stored.read(), changed, ["ucid"], "left_semi", spread_by=row_id)
+        def changed_rows(table: Table, row_id: str) -> DataFrame:
+            return skew_join(table.read(), changed, ["ucid"], "left_semi", spread_by=row_id)
 
-        def store(rows: DataFrame) -> None:
-            table.upsert(rows, ["ucid"], removed=changed, made_from=source.version)
-
-        if table is self.case_index:
-            rows = changed_rows(source, "file_path")
+        if name == "case_index":
+            rows = changed_rows(index, "file_path")
             # Rows without a case id match no join, yet they are replaced together like a case.
             if not changed.where("ucid IS NULL").isEmpty():
-                rows = rows.unionByName(source.read().where("ucid IS NULL"))
-            store(self._cases(rows))
-            return
+                rows = rows.unionByName(index.read().where("ucid IS NULL"))
+            return self._cases(rows)
         cases = changed_rows(self.case_index, "file_path")
-        if table is self.judges:
-            store(self._mentions(inputs["judge_mentions"], cases, inputs["judge_crosswalk"]))
-            return
-        mentions = changed_rows(self.judges, "mention_seq")
-        with self._summary(cases, mentions, inputs["judge_bios"]) as rows:
-            store(rows)
+        if name == "judges":
+            return self._mentions(inputs["judge_mentions"], cases, inputs["judge_crosswalk"])
+        return self._summary(cases, changed_rows(self.judges, "mention_seq"), inputs["judge_bios"])
 
     def _cases(self, index: DataFrame) -> DataFrame:
         return index.where(self.scope.predicate())

@@ -18,7 +18,7 @@ from docketry.plans.warehouse import Warehouse
 from docketry.sources.csv_files import write_csv
 from docketry.sources.inputs import Inputs
 from docketry.sources.schemas import CASE_INDEX
-from docketry.sources.scratch import cached, scratch_folder
+from docketry.sources.scratch import materialize, scratch_folder
 
 PROCESSED_COLUMNS = (
     "ucid",
@@ -166,8 +166,8 @@ def judge_counts_by_label(spark: SparkSession, folder: str) -> DataFrame:
 def judge_counts_wide(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of a stored table with one count column for each label found in the data."""
     table = Warehouse.temporary(spark).table("judge_counts")
-    with cached(judges.first_mentions(Inputs(spark, folder)["judge_mentions"])) as firsts:
-        table.replace(judges.wide_counts(firsts))
+    firsts = materialize(judges.first_mentions(Inputs(spark, folder)["judge_mentions"]))
+    table.replace(judges.wide_counts(firsts))
     return judges.count_cells(table.read())
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import (
 
 from docketry.functions.dates import lenient_date, lenient_timestamp
 from docketry.functions.text import is_blank, literal, quoted, whole_number
+from docketry.operators.rows import source_bytes
 from docketry.sources import filesystem
 
 # The texts that pandas reads as a missing value by default.
@@ -83,13 +84,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return restore_types(scan_csv(spark, path), schema)
 
 
-def scan_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     """Every column as text, under its header. Files with differing headers fail the read.
 
-    Quoted line breaks keep Spark from splitting a file between tasks. Pass `multiline=False` for
-    a large single file that is known to have none.
+    Allowing for line breaks inside quotes keeps Spark from splitting a file between tasks. So a
+    large input is first searched, in parallel, for a line with an unclosed quote, and its files are
+    split if there is none.
     """
-    return spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
+    lines = spark.read.text(path)
+    unclosed = lines.where("""pmod(length(value) - length(replace(value, '"', '')), 2) = 1""")
+    split = source_bytes(lines) > spark._jconf.filesMaxPartitionBytes() and unclosed.isEmpty()
+    return spark.read.options(**_DIALECT, multiLine=not split, enforceSchema=False).csv(path)
 
 
 def restore_types(texts: DataFrame, schema: StructType) -> DataFrame:

@@ -39,7 +39,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while a job reads them more than once."""
+    """Keep rows on the executors while they are read more than once; suits a micro-batch."""
     try:
         yield rows.persist()
     finally:

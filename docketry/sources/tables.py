@@ -54,8 +54,8 @@ class _Manifest:
 
     build: str
     schema: dict
-    partition_by: list[str]
-    made_from: list | None
+    partition_by: list[str] = dataclasses.field(default_factory=list)
+    made_from: Sequence | None = None
     note: str = ""
     commit: int = 0
     first_commit: int = 0
@@ -128,7 +128,7 @@ class Table:
     def create(self, schema: StructType, *, made_from: Version | None = None) -> None:
         """Start an empty table, unless there is one."""
         if not self.exists():
-            self._publish(_new_manifest(schema, (), made_from))
+            self._publish(self._first_manifest(schema, made_from=made_from))
 
     def replace(
         self,
@@ -139,13 +139,15 @@ class Table:
         note: str = "",
     ) -> None:
         """Overwrite the table, which counts as missing until that has ended."""
-        filesystem.require_replaceable(self.spark, self.path, f"{COMMIT}=*")
+        manifest = self._first_manifest(
+            rows.schema, partition_by=list(partition_by), made_from=made_from, note=note
+        )
         (
             rows.withColumn(COMMIT, F.lit(0))
             .write.option("partitionOverwriteMode", "static")
             .parquet(self.path, mode="overwrite", partitionBy=[COMMIT, *partition_by])
         )
-        self._publish(_new_manifest(rows.schema, partition_by, made_from, note))
+        self._publish(manifest)
 
     def append(self, rows: DataFrame, *, delivery: Delivery | None = None) -> None:
         """Add rows, creating the table if need be. Columns align by name and may be new."""
@@ -198,11 +200,16 @@ class Table:
         manifest.first_commit, manifest.upserts = manifest.commit, []
         self._write(rows, manifest)
 
+    def _first_manifest(self, schema: StructType, **fields) -> _Manifest:
+        """The manifest of a new table, which may not take over a folder of other data."""
+        filesystem.require_replaceable(self.spark, self.path, f"{COMMIT}=*")
+        return _Manifest(uuid.uuid4().hex, schema.toNullable().jsonValue(), **fields)
+
     def _next_manifest(self, rows: DataFrame, delivery: Delivery | None) -> _Manifest | None:
         """The manifest of one more commit; None if the table has already taken the delivery."""
         manifest = self._manifest()
         if manifest is None:
-            manifest = _new_manifest(rows.schema, (), None)
+            manifest = self._first_manifest(rows.schema)
         elif delivery and manifest.has_taken(delivery):
             return None
         else:
@@ -258,13 +265,6 @@ class Table:
         return manifest
 
 
-def _new_manifest(
-    schema: StructType, partition_by: Sequence[str], made_from: Version | None, note: str = ""
-) -> _Manifest:
-    stored = schema.toNullable().jsonValue()
-    return _Manifest(uuid.uuid4().hex, stored, list(partition_by), made_from, note)
-
-
 def _widened(stored: StructType, incoming: StructType) -> StructType:
     """The stored columns followed by the new ones; a column may not change its type."""
     types = {field.name.lower(): field.dataType.simpleString() for field in stored}

@@ -128,7 +128,7 @@ def _deliveries(dice):
         text = json.dumps({name: body[name] for name in fields}, indent=dice.choice([None, 1]))
         received = dice.choice(["2018-03-12 02:30", "2018-03-12 03:10:01", "2022-01-31 23:59:59"])
         rows.append(builders.delivery(path, text, received))
-    # These texts and paths are corrupted on purpose.
+    # These texts and paths are made up for the tests, and corrupted on purpose.
     texts = ["", " ", "null", "[{}]", '{"ucid": "cut', "{} {}", "<html></html>", "{}", "\n{ }\n"]
     rows += [builders.delivery(f"sud/json/x/_{n}.json", text) for n, text in enumerate(texts)]
     paths = ["sud/JSON/x/1.json", "sud/json/1.json", "sud/json/x/y/1.json", "sud/json/x/1.json.tmp"]

@@ -1,3 +1,5 @@
+"""Decoding, indexing and merging crawl files. All files are made up, the corrupted ones too."""
+
 import json
 
 import pytest
@@ -10,7 +12,7 @@ from tests.builders import case_file, delivery, document, frame, values
 from tests.test_case_index import courts, index_of
 
 SOUND = ["{}", ' \n{"a": [1, {"b": null}]}\r\n', '{"a": 1, "a": 2}', '{"end of text": 1}']
-# These texts are corrupted on purpose.
+# These texts are made up for the test, and corrupted on purpose.
 BROKEN = [
     *("", " ", "null", "5", '"x"', '""', "[]", "[{}]", "<html></html>", "\ufeff{}", '{"a": 1'),
     *("{} x", "{}{}", "{},{}", "{}]", '{},{"end of text":1}]', "{'a': 1}", "{a: 1}", '{"a": 1,}'),

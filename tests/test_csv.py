@@ -68,20 +68,29 @@ def test_appends_align_by_name_and_refuse_new_columns(spark, tmp_path):
     assert values(scan_csv(spark, path)) == [("a1", "b1", "c1"), ("a2", None, "c2")]
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_mentions_are_numbered_across_files_and_splits(spark, tmp_path, as_if_large, multiline):
+@pytest.mark.parametrize("split_bytes", ["700", "1000000"])
+def test_mentions_are_numbered_across_files_and_splits(spark, tmp_path, as_if_large, split_bytes):
     header = "Extra,SJID,UCID,Judge_Label,_entity_extraction_method,Docket_Source\r\n"
     parts = {"a b.csv": range(1, 301), "a!.csv": range(0), "a#.csv": range(301, 303), "b": [303]}
     for name, numbers in parts.items():
         (tmp_path / name).write_text(header + "".join(f'"x,y",J{n},N/A,L,M,S\r\n' for n in numbers))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        mentions = deliveries.read_mentions_csv(spark, str(tmp_path), multiline=multiline)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        mentions = deliveries.read_mentions_csv(spark, str(tmp_path))
     assert "Extra" not in mentions.columns
     assert values(mentions, "mention_seq", "sjid", "ucid", "docket_source") == [
         (n, f"J{n}", None, "S") for n in range(1, 304)
     ]
 
 
+@pytest.mark.parametrize(("last", "is_split"), [('say ""x""', True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, last, is_split):
+    (tmp_path / "large.csv").write_text("a,b\n" + 500 * '1,"x,y"\n' + f'2,"{last}"\n')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        rows = scan_csv(spark, str(tmp_path / "large.csv"))
+        assert (rows.rdd.getNumPartitions() > 1) == is_split
+        assert values(rows.distinct()) == [("1", "x,y"), ("2", last.replace('""', '"'))]
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     (tmp_path / "judge_crosswalk.csv").write_text("SJID,Other\nJ1,1\n")
     with pytest.raises(ValueError, match="nid"):
