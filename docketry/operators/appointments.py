@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.dates import lenient_dates
+from docketry.functions.dates import lenient_date, lenient_dates
 from docketry.operators.joins import lookup_join
-from docketry.sources.schemas import PERSONAL_FIELDS
+from docketry.sources.schemas import PERSONAL_FIELDS, SLOT_FIELDS
 
 MAX_SLOT = 5
 DISTRICT_COURT = "U.S. District Court"
@@ -30,10 +30,13 @@ def may_hold_appointment() -> Column:
 
 def appointments(bios: DataFrame, max_slot: int = MAX_SLOT) -> DataFrame:
     """One row per judge and used `slot` of a wide biography table, whatever the court type."""
+    fields = ", ".join(SLOT_COLUMNS)
     return (
-        _slots(bios, max_slot)
-        .selectExpr("fjc_nid", "inline(filter(slots, slot -> slot.is_used))")
-        .selectExpr("fjc_nid", "fjc_position_used AS slot", *SLOT_COLUMNS, *PERSONAL_COLUMNS)
+        _slot_arrays(bios, max_slot)
+        .selectExpr("*", f"posexplode(arrays_zip({fields})) AS (place, held)")
+        .selectExpr("fjc_nid", "bigint(place + 1) AS slot", "held.*", *PERSONAL_COLUMNS)
+        .dropna(how="all", subset=SLOT_COLUMNS)
+        .withColumn("fjc_commission_date", lenient_date("fjc_commission_date"))
     )
 
 
@@ -46,38 +49,31 @@ def with_appointment(
     date in the column `as_of`, even if a lower slot has a later date. Without one, the personal
     fields are null too. The choice is made inside each row, so nothing is shuffled or multiplied.
     """
-    on_the_bench = _slots(bios, max_slot).selectExpr(
-        "fjc_nid", f"filter(slots, slot -> slot.fjc_court_type = '{DISTRICT_COURT}') AS _slots"
+    if_district = f"(court_type, text) -> if(court_type = '{DISTRICT_COURT}', text, null)"
+    commissions = lenient_dates(f"zip_with(fjc_court_type, fjc_commission_date, {if_district})")
+    slots = _slot_arrays(bios, max_slot).withColumn("fjc_commission_date", commissions)
+    highest_first = " ".join(
+        f"WHEN fjc_commission_date[{slot - 1}] <= {as_of} THEN {slot}"
+        for slot in range(max_slot, 0, -1)
     )
-    held = F.expr(f"try_element_at(filter(_slots, s -> s.fjc_commission_date <= {as_of}), -1)")
+    chosen = {name: f"element_at({name}, fjc_position_used)" for name in SLOT_COLUMNS}
+    chosen |= {name: f"nvl2(fjc_position_used, {name}, null)" for name in PERSONAL_COLUMNS}
+    chosen["fjc_position_used"] = "bigint(fjc_position_used)"
+    chosen["has_biography"] = "fjc_court_type IS NOT NULL"
+    position = F.when(may_hold_appointment(), F.expr(f"CASE {highest_first} END"))
     return (
-        lookup_join(judges, on_the_bench, "fjc_nid")
-        .withColumn("_held", F.when(may_hold_appointment(), held))
-        .selectExpr(
-            "* EXCEPT (_slots, _held)",
-            "_slots IS NOT NULL AS has_biography",
-            *(f"_held.{name}" for name in APPOINTMENT_COLUMNS),
-        )
+        lookup_join(judges, slots, "fjc_nid")
+        .withColumn("fjc_position_used", position)
+        .withColumns({name: F.expr(sql) for name, sql in chosen.items()})
     )
 
 
-def _slots(bios: DataFrame, max_slot: int) -> DataFrame:
-    """`fjc_nid` and `slots`, the numbered column groups as an array in slot order."""
-    numbers = range(1, max_slot + 1)
-    date_texts = ", ".join(f"`fjc_commission_date_({n})`" for n in numbers)
-    slots = ", ".join(
-        f"""struct(
-            `fjc_court_type_({n})` AS fjc_court_type,
-            `fjc_court_name_({n})` AS fjc_court_name,
-            `fjc_party_of_appointing_president_({n})` AS fjc_party_of_appointing_pres,
-            commissioned[{n - 1}] AS fjc_commission_date,
-            bigint({n}) AS fjc_position_used,
-            {", ".join(PERSONAL_COLUMNS)},
-            coalesce(
-                `fjc_court_type_({n})`, `fjc_court_name_({n})`,
-                `fjc_party_of_appointing_president_({n})`, `fjc_commission_date_({n})`
-            ) IS NOT NULL AS is_used)"""
-        for n in numbers
-    )
-    dated = bios.withColumn("commissioned", lenient_dates(f"array({date_texts})"))
-    return dated.selectExpr("fjc_nid", f"array({slots}) AS slots")
+def _slot_arrays(bios: DataFrame, max_slot: int) -> DataFrame:
+    """Each biography with its `SLOT_COLUMNS` as arrays of text, in slot order."""
+
+    def in_every_slot(field: str) -> str:
+        return ", ".join(f"`fjc_{field}_({slot})`" for slot in range(1, max_slot + 1))
+
+    arrays = (f"array({in_every_slot(field)})" for field in SLOT_FIELDS)
+    kept = ("fjc_nid", *PERSONAL_COLUMNS)
+    return bios.selectExpr(*kept, *arrays).toDF(*kept, *SLOT_COLUMNS)
