@@ -6,7 +6,7 @@ spellings mean then depends on the kind of party.
 
 - An organisation's name is meant to be unique, so one spelling is one identity everywhere.
 - People have namesakes, so their cases are united only where something else ties them together.
-- A placeholder such as `John Doe`, or a missing name, never reaches beyond its own listing.
+- A placeholder such as `John Doe`, or a missing name, never reaches beyond its own case.
 """
 
 import unicodedata
@@ -14,9 +14,9 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.operators.case_index import case_features, current_cases
 from docketry.operators.graphs import chain_ends, connected_components
 from docketry.operators.joins import skew_join
+from docketry.operators.rows import spread_if_small
 from docketry.operators.similarity import similar_names
 from docketry.sources.scratch import materialize
 
@@ -29,7 +29,7 @@ ORGANISATION_WORDS = (
 ).split()
 PLACEHOLDER = (
     r"^(?:(?:unnamed|unknown|sealed|anonymous)(?: \w+)?|(?:john |jane )?does?|n a|et al)"
-    r"(?: (?:\d+|[ivx]+|through|inclusive))*$"
+    r"(?: (?:through|inclusive|\d+|[ivx]+))*+$"
 )
 
 # How many times as frequent its neighbour must be for a word to be taken as mistyped. Less is
@@ -45,22 +45,27 @@ _ACCENTED = {
 
 
 def litigant_identities(documents: DataFrame) -> DataFrame:
-    """One row per party of every current case (`ucid`, `party_no` from 1), with its identity.
+    """One row per party of every document (`file_path`, `party_no` from 1), with its identity.
 
     `canonical_name` is the identity's spelling and `litigant_kind` is `organisation`, `person` or
-    `unnamed`. `litigant_id` is made of the kind and, for an organisation, the spelling, otherwise
-    the identity's first listing; so it does not depend on the layout of the input.
+    `unnamed`. `litigant_id` is the kind followed by an organisation's spelling, a person's first
+    listing or a placeholder's place in its case, so it does not depend on the input's layout.
     """
     listings = materialize(_listings(documents))
     corrected = skew_join(listings, _corrections(listings), ["name"], "left", spread_by="listing")
     parties = materialize(
         corrected.withColumn("spelling", F.coalesce("spelling", "name")).withColumn("kind", _kind())
     )
-    identity = "if(kind = 'organisation', spelling, coalesce(first_listing, listing))"
+    identity = """CASE kind
+        WHEN 'organisation' THEN spelling
+        WHEN 'person' THEN coalesce(first_listing, listing)
+        ELSE concat(coalesce(ucid, file_path), '#', string(party_no))
+    END"""
     people = _same_people(parties.where("kind = 'person'"))
     return parties.join(people, "listing", "left").selectExpr(
-        "ucid",
+        "file_path",
         "party_no",
+        "ucid",
         "party_name",
         "party_type",
         f"concat(kind, ':', {identity}) AS litigant_id",
@@ -89,22 +94,28 @@ def _kind() -> Column:
 
 def _listings(documents: DataFrame) -> DataFrame:
     """One row per party, with its plain `name` and what else its case tells about it."""
-    first_of = "get(filter(parties, p -> lower(trim(p.party_type)) = '{}'), 0).name".format
-    cases = current_cases(case_features(documents)).select(
+
+    def first_named(side: str) -> Column:
+        first = f"get(filter(parties, p -> lower(trim(p.party_type)) = '{side}'), 0)"
+        return _plain(F.expr(first)["name"]).alias(side)
+
+    cases = spread_if_small(documents, "file_path").select(
+        "file_path",
         "ucid",
         "court",
         "parties",
-        F.coalesce("lead_case_id", "ucid").alias("dispute"),
-        _plain(F.expr(first_of("plaintiff"))).alias("plaintiff"),
-        _plain(F.expr(first_of("defendant"))).alias("defendant"),
+        "lead_case_id",
+        first_named("plaintiff"),
+        first_named("defendant"),
     )
     side = "lower(trim(party.party_type))"
     return cases.selectExpr("* EXCEPT (parties)", "posexplode(parties) AS (i, party)").select(
+        "file_path",
         "ucid",
         "court",
-        "dispute",
+        "lead_case_id",
         F.expr("bigint(i + 1) AS party_no"),
-        F.expr("concat(ucid, '#', string(i + 1)) AS listing"),
+        F.expr("concat(file_path, '#', string(i + 1)) AS listing"),
         F.expr("party.name AS party_name"),
         "party.party_type",
         _plain(F.col("party.name")).alias("name"),
@@ -126,17 +137,7 @@ def _corrections(listings: DataFrame) -> DataFrame:
         .groupBy("word")
         .agg(F.expr("sum(count) AS frequency"), F.expr("count(*) = 1 AS is_lone"))
     )
-    numbers = r"regexp_extract_all({}.name, r'\d+|\b[ivx]+\b', 0)".format
-    own_words = "array_except(split({}.name, ' '), split({}.name, ' '))".format
-    either_way = "inline(array(struct(a AS typo, b AS meant), struct(b AS typo, a AS meant)))"
-    sides = f"true, {own_words('typo', 'meant')}, false, {own_words('meant', 'typo')}"
-    differing = materialize(
-        similar_names(names, max_distance=1)
-        .selectExpr(either_way)
-        .where(f"meant.count >= typo.count AND {numbers('typo')} = {numbers('meant')}")
-        .selectExpr("typo.name AS source", "meant", f"stack(2, {sides}) AS (in_typo, words)")
-        .selectExpr("source", "meant", "in_typo", "explode(words) AS word")
-    )
+    differing = materialize(_differing_words(similar_names(names, max_distance=1)))
     needed = f"frequency * if(is_lone, {LONE_WORD_ODDS}, {TYPO_ODDS})"
     is_typo = f"min(frequency) FILTER (WHERE NOT in_typo) >= min({needed}) FILTER (WHERE in_typo)"
     links = (
@@ -150,10 +151,32 @@ def _corrections(listings: DataFrame) -> DataFrame:
     return chain_ends(links).selectExpr("source AS name", "root AS spelling")
 
 
+def _differing_words(pairs: DataFrame) -> DataFrame:
+    """For each name `source` that could be a typo of `meant`, the words that only one of them has.
+
+    `in_typo` tells which of the two a `word` is in.
+    """
+
+    def numbers(side: str) -> Column:
+        return F.regexp_extract_all(f"{side}.name", F.lit(r"\d+|\b[ivx]+\b"), 0)
+
+    def own_words(side: str, other: str) -> Column:
+        words = F.array_except(F.split(f"{side}.name", " "), F.split(f"{other}.name", " "))
+        return F.struct(F.lit(side == "typo").alias("in_typo"), words.alias("words"))
+
+    both_sides = F.array(own_words("typo", "meant"), own_words("meant", "typo"))
+    return (
+        pairs.selectExpr("stack(2, a, b, b, a) AS (typo, meant)")
+        .where(F.expr("meant.count >= typo.count") & (numbers("typo") == numbers("meant")))
+        .select("typo", "meant", F.inline(both_sides))
+        .selectExpr("typo.name AS source", "meant", "in_typo", "explode(words) AS word")
+    )
+
+
 def _same_people(people: DataFrame) -> DataFrame:
     """Each `listing` of a person who is listed more than once, with their `first_listing`.
 
-    Listings of one spelling are tied if they share a lawyer or a consolidated dispute, or if in
+    Listings of one spelling are tied if they share a lawyer, a case or a lead case, or if in
     one court they face the same opponent or both act without a lawyer. Each is linked to the first
     listing with the same evidence, never to all of them.
     """
@@ -164,7 +187,8 @@ def _same_people(people: DataFrame) -> DataFrame:
     evidence = """concat(
         transform(array_except(coalesce(lawyers, array()), array(name, '')), l -> 'lawyer ' || l),
         array(
-            'dispute ' || dispute,
+            'case ' || ucid,
+            'case ' || lead_case_id,
             concat('opponent ', opponent, ' in ', court),
             if(array_contains(lawyers, name), 'pro se in ' || court, null)))"""
     clues = namesakes.selectExpr("*", f"explode(array_compact({evidence})) AS clue")

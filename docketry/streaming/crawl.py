@@ -114,30 +114,31 @@ def follow_files_with_judges(
     matches: Table,
     checkpoint: str,
     every: str | None = None,
-    lanes: int = 3,
+    file_lanes: int = 2,
+    mention_lanes: int = 16,
 ) -> StreamingQuery:
     """Append each case file paired with each header mention of an assigned judge of its case.
 
     Either side may come first, by any length of time. So that one case cannot tie up one task,
-    its files and its mentions are each dealt into `lanes`, and every two lanes meet under a key of
-    their own. That stores each row `lanes` times; the number is fixed for a checkpoint.
+    its files and its mentions are each dealt into lanes, and every two lanes meet under a key of
+    their own. A row is stored once per lane of the other side, so mentions, the more numerous and
+    lopsided side, get more lanes. The numbers are fixed for the life of a checkpoint.
     """
-    every_lane = f"explode(sequence(0, {lanes - 1}))"
     files = crawl.accepted(crawl.index_deliveries(deliveries)).selectExpr(
         "file_path",
         "ucid",
         "court",
         "filing_date",
-        f"pmod(hash(file_path), {lanes}) AS file_lane",
-        f"{every_lane} AS mention_lane",
+        f"pmod(hash(file_path), {file_lanes}) AS file_lane",
+        f"explode(sequence(0, {mention_lanes - 1})) AS mention_lane",
     )
     assignments = mentions.where(is_assignment()).selectExpr(
         "mention_seq",
         "ucid",
         "sjid",
         "judge_label",
-        f"pmod(hash(mention_seq), {lanes}) AS mention_lane",
-        f"{every_lane} AS file_lane",
+        f"pmod(hash(mention_seq), {mention_lanes}) AS mention_lane",
+        f"explode(sequence(0, {file_lanes - 1})) AS file_lane",
     )
     paired = files.join(assignments, ["ucid", "file_lane", "mention_lane"]).select(
         "file_path", "mention_seq", "ucid", "court", "filing_date", "sjid", "judge_label"

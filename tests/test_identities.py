@@ -1,3 +1,7 @@
+import random
+from collections import Counter
+
+import pyarrow.parquet as pq
 import pytest
 
 from docketry.reports import queries
@@ -28,6 +32,8 @@ IDENTITIES = {
     "repeat filer": 3 * [(party("Gil Park", "plaintiff", "Gil Park"), {})],
     "namesake elsewhere": [(party("Gil Park", "plaintiff", "Gil Park"), {"court": "sud"})],
     "in consolidated cases": 2 * [(party("Ida West", "defendant"), {"lead_case_id": "lead"})],
+    "downloaded twice": 2 * [(party("Ida West"), {"ucid": "one case"})],
+    "unknown, downloaded twice": 2 * [(party("John Doe"), {"ucid": "another case"})],
     "one unknown": [(party("John Doe", "defendant", "Bo Lind"), {})],
     "another unknown": [(party("John Doe", "defendant", "Bo Lind"), {})],
     "one nameless": [(party(None), {})],
@@ -39,9 +45,9 @@ IDENTITIES = {
 @pytest.fixture(scope="module")
 def resolved(spark):
     documents = [
-        document(f"{identity}/{number}", parties=[listed], **fields)
+        document(f"{identity} {number}", file_path=f"{identity}/{number}", parties=[listed]) | case
         for identity, listings in IDENTITIES.items()
-        for number, (listed, fields) in enumerate(listings)
+        for number, (listed, case) in enumerate(listings)
     ]
     return litigant_identities(frame(spark, "case_documents", documents)).collect()
 
@@ -50,22 +56,35 @@ def test_variants_are_united_and_namesakes_kept_apart(resolved):
     assert len(resolved) == sum(map(len, IDENTITIES.values()))
     found = {}
     for row in resolved:
-        found.setdefault(row.litigant_id, set()).add(row.ucid.split("/")[0])
+        found.setdefault(row.litigant_id, set()).add(row.file_path.split("/")[0])
     assert sorted(map(sorted, found.values())) == [[name] for name in sorted(IDENTITIES)]
 
 
 def test_the_usual_spelling_names_the_identity(resolved):
-    rows = [row for row in resolved if row.ucid.startswith("manufacturer")]
+    rows = [row for row in resolved if row.file_path.startswith("manufacturer")]
     assert {(row.litigant_kind, row.canonical_name) for row in rows} == {
         ("organisation", "norvane medical devices inc")
     }
 
 
+def test_typos_planted_among_generated_names_find_their_party(spark, data_dir):
+    documents = pq.read_table(data_dir / "sf0.01/case_documents.parquet").to_pylist()
+    listings = [listed for case in documents for listed in case["parties"] or [] if listed]
+    counts, dice, meant = Counter(listed["name"] for listed in listings), random.Random(8), {}
+    for listed in listings:
+        name = listed["name"]
+        if name and counts.pop(name, 0) >= 8 and not name.lower().startswith("unnamed"):
+            place = dice.choice([n for n, letter in enumerate(name) if letter.isalpha()])
+            listed["name"] = name[:place] + dice.choice(["", "q"]) + name[place + 1 :]
+            meant[listed["name"]] = name
+
+    rows = litigant_identities(frame(spark, "case_documents", documents))
+    identity = dict(values(rows, "party_name", "litigant_id"))
+    assert len(meant) >= 25
+    assert sum(identity[typo] == identity[name] for typo, name in meant.items()) >= 0.9 * len(meant)
+
+
 def test_every_awkward_party_gets_one_identity(spark, awkward_dir, as_if_large):
     rows = queries.litigant_identity_resolution(spark, awkward_dir).where("litigant_id IS NOT NULL")
-    assert values(rows, "ucid", "party_no") == sql_rows(
-        awkward_dir,
-        """-- uses: current_cases
-        SELECT c.ucid, generate_subscripts(parties, 1)
-        FROM current_cases c JOIN case_documents USING (file_path) ORDER BY ALL""",
-    )
+    listed = "SELECT file_path, generate_subscripts(parties, 1) FROM case_documents ORDER BY ALL"
+    assert values(rows, "file_path", "party_no") == sql_rows(awkward_dir, listed)
