@@ -43,6 +43,7 @@ _STREAMS = (
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command; by default that of the process, in a session of its own."""
     parser = _parser()
     options = parser.parse_args(arguments)
     spark = spark or open_session(web_ui=options.spark_ui)
@@ -54,6 +55,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         parser.exit(1, f"docketry: {error}\n")
 
 
+def _archive(options: argparse.Namespace, _: Inputs, warehouse: Warehouse) -> None:
+    """Convert a tree of JSON files into a case_documents table, which the reports read."""
+    rejects = warehouse.table("malformed_files")
+    global_index.archive_case_tree(options.case_root, options.table, rejects, strict=options.strict)
+    print(f"{rejects.path}: {rejects.read().count()} files set aside")
+
+
 def _index(options: argparse.Namespace, inputs: Inputs, warehouse: Warehouse) -> None:
     """Replace the global index, from case_documents, a tree of JSON files or an exported CSV."""
     index = warehouse.global_index
@@ -171,6 +179,11 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     tree_help = "read <court>/json/<year>/<case>.json under this folder"
+    archive = command(_archive)
+    archive.add_argument("case_root", help=tree_help)
+    archive.add_argument("table", help="the Parquet folder to replace")
+    archive.add_argument("--strict", action="store_true", help="fail on a malformed file")
+
     index = command(_index)
     source = index.add_mutually_exclusive_group()
     source.add_argument("--case-root", help=tree_help)

@@ -1,14 +1,15 @@
-"""From a crawl's undecoded files (`file_path`, `file_text`) to index rows."""
+"""From a crawl's undecoded files (`file_path`, `file_text`) to documents and index rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from docketry.functions.cases import flag_list, has_closed_flag
 from docketry.functions.json_text import is_json_object, other_fields
 from docketry.functions.text import quoted
 from docketry.operators.case_index import index_rows
 from docketry.operators.rows import spread_if_small
-from docketry.sources.schemas import CASE_INDEX, CASE_JSON, CRAWLER_FIELDS
+from docketry.sources.schemas import CASE_INDEX, CASE_JSON, CASE_JSON_WITHOUT_TEXTS
 from docketry.sources.tables import COMMIT, REMOVED
 
 MAX_NEW_COLUMNS = 200
@@ -22,21 +23,38 @@ def is_case_path() -> Column:
     return F.expr(r"file_path RLIKE r'^[^/]+/json/[^/]+/[^/]*\.json\z'")
 
 
-def index_files(files: DataFrame) -> DataFrame:
-    """One index row per file on a case path, keeping the files' other columns.
+def decode_files(files: DataFrame, schema: StructType = CASE_JSON) -> DataFrame:
+    """One document per file on a case path, keeping the files' other columns.
 
-    `is_malformed` marks files that are not one JSON object; their index values are empty.
-    Top-level fields that the declared schema lacks are kept in the map `extra_fields`.
+    `is_malformed` marks files that are not one JSON object; their fields are null. Top-level
+    fields that the schema lacks are kept in the map `extra_fields`.
     """
     carried = [name for name in files.columns if name != "file_text"]
     checked = files.where(is_case_path()).withColumn("is_malformed", ~is_json_object("file_text"))
     decoded = checked.withColumn("file_text", F.expr("if(is_malformed, '{}', file_text)")).select(
         *carried,
         "is_malformed",
-        F.from_json("file_text", CASE_JSON).alias("document"),
-        other_fields("file_text", [*CASE_JSON.names, *CRAWLER_FIELDS]).alias("extra_fields"),
+        F.from_json("file_text", schema).alias("document"),
+        other_fields("file_text", schema.names).alias("extra_fields"),
     )
-    return index_rows(decoded.select(*carried, "is_malformed", "document.*", "extra_fields"))
+    return decoded.select(*carried, "is_malformed", "document.*", "extra_fields")
+
+
+def with_listed_flags(documents: DataFrame) -> DataFrame:
+    """Decoded documents with `case_flags` always a list, as the archive keeps them.
+
+    Flag text closes a case if it merely contains `CLOSED`; the list then gets that element.
+    """
+    flags_type = documents.schema["case_flags"].dataType
+    flags = flag_list("case_flags", flags_type)
+    marked = F.array_union(flags, F.lit(["CLOSED"]))
+    closes = has_closed_flag("case_flags", flags_type)
+    return documents.withColumn("case_flags", F.when(closes, marked).otherwise(flags))
+
+
+def index_files(files: DataFrame) -> DataFrame:
+    """The index row of each document of `decode_files`."""
+    return index_rows(decode_files(files, CASE_JSON_WITHOUT_TEXTS))
 
 
 def index_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -48,7 +66,7 @@ def index_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def accepted(indexed: DataFrame) -> DataFrame:
-    """The rows of `index_files` that stand for a case."""
+    """The decoded or indexed files that stand for a case."""
     return indexed.where("NOT is_malformed").drop("is_malformed")
 
 

@@ -58,8 +58,11 @@ def read_index_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_judges_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A project's `judges` or `processed_judges` table, whichever count columns it has."""
-    texts = scan_csv(spark, path)
+    """A project's `judges` or `processed_judges` table, whichever count columns it has.
+
+    Older files hold `fjc_nid` twice, the second time only for judges with an appointment.
+    """
+    texts = scan_csv(spark, path).withColumnRenamed("fjc_nid_x", "fjc_nid").drop("fjc_nid_y")
 
     def field(name: str) -> StructField:
         usual_type = LongType() if name.startswith(COUNT_PREFIX) else StringType()

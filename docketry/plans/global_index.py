@@ -14,6 +14,7 @@ from docketry.operators.case_index import (
     require_readable_dates,
     with_courts,
 )
+from docketry.sources import filesystem
 from docketry.sources.case_tree import read_case_tree
 from docketry.sources.scratch import materialize
 from docketry.sources.tables import Delivery, Table
@@ -48,12 +49,20 @@ def index_case_tree(
     Malformed files are listed in `rejects`. With `strict` the first of them fails the job, before
     the stored index is touched.
     """
-    indexed = materialize(crawl.index_files(read_case_tree(index.spark, root)))
-    malformed = crawl.rejected(indexed)
-    if strict and (file := malformed.first()):
-        raise MalformedCaseFileError(f"{file.file_path} under {root} is not one JSON object")
-    rejects.replace(malformed)
-    store_index(with_courts(crawl.with_extra_columns(crawl.accepted(indexed)), courts), index)
+    indexed = crawl.index_files(read_case_tree(index.spark, root))
+    store_index(with_courts(_sound_files(indexed, rejects, strict), courts), index)
+
+
+def archive_case_tree(root: str, archive: str, rejects: Table, *, strict: bool = False) -> None:
+    """Replace the Parquet folder `archive` with the `case_documents` of the files under `root`.
+
+    Opening millions of small files is the slowest part of any job on a tree, so a tree that is
+    read more than once is best converted first. `rejects` and `strict` are as for the index.
+    """
+    spark = rejects.spark
+    filesystem.require_replaceable(spark, archive, "part-*.parquet")
+    documents = crawl.with_listed_flags(crawl.decode_files(read_case_tree(spark, root)))
+    _sound_files(documents, rejects, strict).write.parquet(archive, mode="overwrite")
 
 
 def append_batch(rows: DataFrame, name: str, index: Table) -> None:
@@ -92,12 +101,24 @@ def merge_crawl(
     rejects.append(set_aside, delivery=delivery)
 
     crawled = crawl.with_extra_columns(crawl.accepted(indexed), current.schema)
+    # A small crawl picks its cases out of the table without a shuffle.
+    affected = current.read().join(crawled.select("ucid").distinct(), "ucid", "left_semi")
     action = F.expr("if(previous IS NULL, 'inserted', 'updated')")
     changes = (
-        newer_downloads(current.read(), crawled)
+        newer_downloads(affected, crawled)
         .withColumns({"crawl": this_crawl, "merge_action": action})
         .drop("previous")
     )
     current.upsert(with_courts(changes, courts), ["ucid"], delivery=delivery)
     outcome = F.when(F.col("crawl") == this_crawl, F.col("merge_action")).otherwise("kept")
     return current.read().withColumn("merge_action", outcome)
+
+
+def _sound_files(decoded: DataFrame, rejects: Table, strict: bool) -> DataFrame:
+    """The rows of sound files with their extra fields as columns, after setting the rest aside."""
+    stored = materialize(decoded)
+    malformed = crawl.rejected(stored)
+    if strict and (file := malformed.first()):
+        raise MalformedCaseFileError(f"{file.file_path} is not one JSON object")
+    rejects.replace(malformed)
+    return crawl.with_extra_columns(crawl.accepted(stored))

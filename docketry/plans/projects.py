@@ -129,7 +129,7 @@ class Project(_ProjectTables):
             if seen is None or latest is None or seen.build != latest.build:
                 return written + self.build(index, inputs, reset=source is index)
             if seen != latest:
-                changed = source.keys_changed_since(seen, "ucid")
+                changed = materialize(source.keys_changed_since(seen, "ucid"))
                 rows = self._redone(name, changed, index, inputs)
                 table.upsert(rows, ["ucid"], removed=changed, made_from=latest)
                 written.append(name)
@@ -150,7 +150,9 @@ class Project(_ProjectTables):
             return self._cases(rows)
         cases = changed_rows(self.case_index, "file_path")
         if name == "judges":
-            return self._mentions(inputs["judge_mentions"], cases, inputs["judge_crosswalk"])
+            # Stored on their own, a few ids are seen to be few, and the mentions need no shuffle.
+            ids = materialize(cases.select("ucid"))
+            return self._mentions(inputs["judge_mentions"], ids, inputs["judge_crosswalk"])
         return self._summary(cases, changed_rows(self.judges, "mention_seq"), inputs["judge_bios"])
 
     def _cases(self, index: DataFrame) -> DataFrame:

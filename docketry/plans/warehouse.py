@@ -32,6 +32,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark), scopes)
 
     def table(self, name: str) -> Table:
+        """The table in a subfolder of the root."""
         return Table(self.spark, f"{self.root}/{name}")
 
     def stream_table(self, stream: str) -> Table:

@@ -11,6 +11,7 @@ def escape_glob(path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)
 
@@ -64,6 +65,7 @@ def require_replaceable(spark: SparkSession, path: str, own_entries: str) -> Non
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it exists."""
     filesystem, location = _locate(spark, path)
     filesystem.mkdirs(location)
 

@@ -29,18 +29,6 @@ def _texts(*names: str) -> dict[str, DataType]:
     return dict.fromkeys(names, _TEXT)
 
 
-_CASE_HEADER = _texts(
-    "ucid",
-    "court",
-    "case_type",
-    "case_name",
-    "filing_date",
-    "terminating_date",
-    "download_timestamp",
-    "nature_suit",
-    "cause",
-    "jury_demand",
-)
 _PARTIES = ArrayType(record(name=_TEXT, party_type=_TEXT, counsel=ArrayType(record(name=_TEXT))))
 
 # Bookkeeping of the crawler, which the index drops.
@@ -52,8 +40,9 @@ CRAWLER_FIELDS = {
 }
 
 CASE_DOCUMENTS = record(
-    file_path=_TEXT,
-    **_CASE_HEADER,
+    **_texts("file_path", "ucid", "court", "case_type", "case_name"),
+    **_texts("filing_date", "terminating_date", "download_timestamp"),
+    **_texts("nature_suit", "cause", "jury_demand"),
     case_flags=ArrayType(_TEXT),
     lead_case_id=_TEXT,
     related_cases=ArrayType(_TEXT),
@@ -62,14 +51,13 @@ CASE_DOCUMENTS = record(
     **CRAWLER_FIELDS,
 )
 
-# What the index needs of a JSON case file. Flags arrive as a list or as text, hence the variant.
-CASE_JSON = record(
-    **_CASE_HEADER,
-    case_flags=VariantType(),
-    lead_case_id=_TEXT,
-    related_cases=ArrayType(_TEXT),
-    docket=ArrayType(record(date_filed=_TEXT)),
-    parties=_PARTIES,
+# A JSON case file. Its flags are a list or text, hence the variant.
+_CASE_JSON = {field.name: field.dataType for field in CASE_DOCUMENTS[1:]}
+CASE_JSON = record(**_CASE_JSON | {"case_flags": VariantType()})
+
+# The same for indexing, which need not decode the docket texts.
+CASE_JSON_WITHOUT_TEXTS = record(
+    **_CASE_JSON | {"case_flags": VariantType(), "docket": ArrayType(record(date_filed=_TEXT))}
 )
 
 CASE_FILES = record(file_path=_TEXT, received_at=_TIMESTAMP, file_text=_TEXT)

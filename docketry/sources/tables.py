@@ -90,6 +90,7 @@ class Table:
 
     @property
     def made_from(self) -> Version | None:
+        """The version of the source table that the rows reflect, if one was recorded."""
         manifest = self._manifest()
         return Version(*manifest.made_from) if manifest and manifest.made_from else None
 
@@ -106,9 +107,11 @@ class Table:
         return StructType.fromJson(manifest.schema) if manifest else StructType()
 
     def exists(self) -> bool:
+        """Whether the table is completely written."""
         return self._manifest() is not None
 
     def has_taken(self, delivery: Delivery) -> bool:
+        """Whether a write of that delivery has been completed."""
         manifest = self._manifest()
         return manifest is not None and manifest.has_taken(delivery)
 

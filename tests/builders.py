@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from docketry.operators.case_index import index_rows
+from docketry.operators.courts import court_dimension
 from docketry.sources.schemas import INPUT_TABLES, biography_column
 
 COURTS = [
@@ -112,6 +114,23 @@ def frame(spark, name, rows):
     return table.toDF(*map(biography_column, table.columns)) if name == "judge_bios" else table
 
 
+def courts(spark, lines=CASELOAD):
+    caseload = frame(spark, "caseload_lines", caseload_lines(lines))
+    return court_dimension(frame(spark, "courts", COURTS), caseload)
+
+
+def index_of(spark, *documents):
+    return index_rows(frame(spark, "case_documents", documents))
+
+
+def write_tree(root, files):
+    for file in files:
+        path = root / file["file_path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(file["file_text"], encoding="utf-8")
+    return str(root)
+
+
 def add_file(folder, name, rows):
     """Add one Parquet file to an input table."""
     table = Path(folder) / f"{name}.parquet"

@@ -3,19 +3,9 @@ from pyspark.sql import functions as F
 
 from docketry import PATHWAYS, SETTLEMENT, Inputs, Scope, Table
 from docketry.operators import case_index, cohorts
-from docketry.operators.courts import court_dimension
 from docketry.plans.global_index import index_archive
 from tests import builders
-from tests.builders import day, document, entries, frame, party, values
-
-
-def courts(spark, lines=builders.CASELOAD):
-    caseload = frame(spark, "caseload_lines", builders.caseload_lines(lines))
-    return court_dimension(frame(spark, "courts", builders.COURTS), caseload)
-
-
-def index_of(spark, *documents):
-    return case_index.index_rows(frame(spark, "case_documents", documents))
+from tests.builders import courts, day, document, entries, frame, index_of, party, values
 
 
 @pytest.fixture(scope="module")

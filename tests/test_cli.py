@@ -3,8 +3,7 @@ import json
 import pytest
 
 from docketry.cli import main
-from tests.builders import case_file, delivery, document, mention, values, write_inputs
-from tests.test_crawl import write_tree
+from tests.builders import case_file, delivery, document, mention, values, write_inputs, write_tree
 
 
 @pytest.fixture
@@ -47,6 +46,7 @@ def test_from_the_archive_to_a_refreshed_and_exported_project(spark, tmp_path, r
 def test_from_a_tree_of_files_to_the_projects_in_a_scope_file(tmp_path, run):
     files = [case_file("A", court="sud"), case_file("B"), delivery("sud/json/2016/x.json", "")]
     assert "1 files set aside" in run("index", "--case-root", write_tree(tmp_path / "tree", files))
+    assert "1 files set aside" in run("archive", tmp_path / "tree", tmp_path / "archive")
     run("build")
     assert run("suits", "south") == "440: 1\n"
 

@@ -4,12 +4,23 @@ import json
 
 import pytest
 
-from docketry import Warehouse
+from docketry import Inputs, Table, Warehouse
 from docketry.functions.json_text import is_json_object, top_level_types
 from docketry.operators import crawl
+from docketry.operators.case_index import index_rows
 from docketry.plans import global_index
-from tests.builders import case_file, delivery, document, frame, values
-from tests.test_case_index import courts, index_of
+from docketry.sources.schemas import CASE_INDEX
+from tests import awkward_data
+from tests.builders import (
+    case_file,
+    courts,
+    delivery,
+    document,
+    frame,
+    index_of,
+    values,
+    write_tree,
+)
 
 SOUND = ["{}", ' \n{"a": [1, {"b": null}]}\r\n', '{"a": 1, "a": 2}', '{"end of text": 1}']
 # These texts are made up for the test, and corrupted on purpose.
@@ -20,14 +31,6 @@ BROKEN = [
 ]
 
 
-def write_tree(root, files):
-    for file in files:
-        path = root / file["file_path"]
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_text(file["file_text"], encoding="utf-8")
-    return str(root)
-
-
 def test_only_one_complete_json_object_is_sound(spark):
     texts = spark.createDataFrame([(text,) for text in [*SOUND, *BROKEN, None]], "text string")
     verdicts = dict(values(texts.select("text", is_json_object("text"))))
@@ -91,6 +94,18 @@ def test_a_tree_is_indexed_with_its_malformed_files_set_aside(spark, tmp_path):
     assert values(index.read(), "ucid", "file_path") == stored
 
 
+def test_an_archive_made_from_a_tree_gives_the_same_index_as_the_files(spark, tmp_path):
+    files = awkward_data.tables()["case_files"]
+    root, rejects = write_tree(tmp_path / "tree", files), Table(spark, tmp_path / "rejects")
+    global_index.archive_case_tree(root, f"{tmp_path}/case_documents.parquet", rejects)
+    documents = Inputs(spark, tmp_path).whole_documents()
+    assert "jurisdiction" in documents.columns
+
+    direct = crawl.accepted(crawl.index_deliveries(frame(spark, "case_files", files)))
+    columns = [name for name in CASE_INDEX.names if name in direct.columns]
+    assert values(index_rows(documents), *columns) == values(direct, *columns)
+
+
 def test_unknown_fields_become_columns_or_stay_in_the_map(spark, monkeypatch):
     monkeypatch.setattr(crawl, "MAX_NEW_COLUMNS", 2)
     usual = {"jurisdiction": "Federal", "demand": 5000, "is_closed": "no", "UCID": "x", "a.b": [1]}

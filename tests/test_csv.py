@@ -10,8 +10,7 @@ from docketry.plans import exchange
 from docketry.sources import deliveries
 from docketry.sources.csv_files import MISSING_TOKENS, append_csv, read_csv, scan_csv, write_csv
 from tests import builders
-from tests.builders import day, document, settings, values
-from tests.test_case_index import courts, index_of
+from tests.builders import courts, day, document, index_of, settings, values
 
 
 def test_any_text_but_a_missing_token_survives(spark, tmp_path):
@@ -53,8 +52,8 @@ def test_a_stored_value_that_does_not_fit_its_type_fails_the_load(spark, tmp_pat
 
 
 def test_whole_numbers_written_as_decimals_stay_exact(spark, tmp_path):
-    header = "UCID,judge_count_u.s._judge,fjc_nid"
-    (tmp_path / "judges.csv").write_text(f"{header}\nA,2.0,{2**60 + 1}.0\n")
+    header = "UCID,judge_count_u.s._judge,fjc_nid_x,fjc_nid_y"
+    (tmp_path / "judges.csv").write_text(f"{header}\nA,2.0,{2**60 + 1}.0,\n")
     loaded = exchange.read_judges_csv(spark, str(tmp_path / "judges.csv"))
     assert values(loaded) == [("A", 2, 2**60 + 1)]
 

@@ -6,9 +6,7 @@ from docketry import PATHWAYS, SETTLEMENT, Inputs, Project, Scope, Table, Wareho
 from docketry.operators.case_index import index_rows
 from docketry.plans.projects import TABLES, UnknownProjectError
 from docketry.sources.tables import TableNotBuiltError
-from tests.builders import document, entries, mention, values, write_inputs
-from tests.test_case_index import index_of
-from tests.test_judges import BIOGRAPHY
+from tests.builders import biography, document, entries, index_of, mention, values, write_inputs
 
 SUMMARY = [
     "ucid",
@@ -45,7 +43,7 @@ def inputs(spark, tmp_path_factory):
             mention(8, "B", "J4", "DISTRICT JUDGE"),
         ],
         judge_crosswalk=[{"sjid": "J1", "nid": 1}, {"sjid": "J2"}],
-        judge_bios=[BIOGRAPHY],
+        judge_bios=[biography(1, "2010-01-01", "2005-01-01", None, "2016-06-02", None, "1/1/2011")],
     )
     return Inputs(spark, folder)
 
