@@ -145,7 +145,7 @@ def _probabilities(cases: DataFrame, label: str, prior_weight: float) -> DataFra
     if positives in (0, size):
         return cases.select(*kept, F.lit((positives + 1) / (size + 2)).alias("probability"))
     regression = LogisticRegression(
-        regParam=prior_weight / size, standardization=False, maxIter=40, tol=1e-4
+        regParam=prior_weight / size, standardization=False, maxIter=25, tol=1e-4
     )
     vectorizer, model = Pipeline(stages=[_vectorizer(size), regression]).fit(train).stages
     # The model's own `transform` would send its training summary, session included, to the tasks.

@@ -61,8 +61,10 @@ def read_case_tree(spark: SparkSession, root: str) -> DataFrame:
     courts = [entry.base_name for entry in store.get_file_info(fs.FileSelector(base))]
     years = [year for court in courts for year in children(f"{court}/json", fs.FileType.Directory)]
     tasks = task_count(spark)
+    # Made from a list, the rows have no known size. Spark would take the size of an Arrow table of
+    # folder names for that of the whole tree.
     return (
-        spark.createDataFrame(pa.table({"folder": pa.array(years, pa.string())}))
+        spark.createDataFrame([(year,) for year in years], "folder string")
         .repartition(tasks, "folder")
         .mapInArrow(list_files, "file_path string")
         .repartition(tasks, "file_path")

@@ -10,6 +10,7 @@ folder also holds superseded rows, so read it through `Table.read`.
 
 import dataclasses
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
@@ -25,6 +26,8 @@ from docketry.sources import filesystem
 COMMIT = "table_commit"
 REMOVED = "table_removed"
 
+_log = logging.getLogger(__name__)
+
 
 class TableNotBuiltError(LookupError):
     """The table was never written, or its writing was stopped."""
@@ -255,6 +258,7 @@ class Table:
         filesystem.make_folder(self.spark, self._folder(manifest.commit))
         path = f"{self.path}/_manifests/{manifest.commit:010d}.json"
         filesystem.publish(self.spark, path, json.dumps(dataclasses.asdict(manifest)))
+        _log.info("wrote commit %d of %s", manifest.commit, self.path)
 
     def _manifest(self) -> _Manifest | None:
         pattern = f"{filesystem.escape_glob(self.path)}/_manifests/*.json"

@@ -8,7 +8,9 @@ from docketry import Inputs, Table, Warehouse
 from docketry.functions.json_text import is_json_object, top_level_types
 from docketry.operators import crawl
 from docketry.operators.case_index import index_rows
+from docketry.operators.rows import source_bytes
 from docketry.plans import global_index
+from docketry.sources.case_tree import read_case_tree
 from docketry.sources.schemas import CASE_INDEX
 from tests import awkward_data
 from tests.builders import (
@@ -94,6 +96,10 @@ def test_a_tree_is_indexed_with_its_malformed_files_set_aside(spark, tmp_path):
     assert values(index.read(), "ucid", "file_path") == stored
 
 
+def test_a_tree_is_never_taken_to_be_small(spark, tmp_path):
+    assert source_bytes(read_case_tree(spark, write_tree(tmp_path, [case_file("A")]))) > 1 << 60
+
+
 def test_an_archive_made_from_a_tree_gives_the_same_index_as_the_files(spark, tmp_path):
     files = awkward_data.tables()["case_files"]
     root, rejects = write_tree(tmp_path / "tree", files), Table(spark, tmp_path / "rejects")
