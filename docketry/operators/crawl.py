@@ -58,7 +58,7 @@ def index_files(files: DataFrame) -> DataFrame:
 
 
 def index_deliveries(deliveries: DataFrame) -> DataFrame:
-    """`index_files` for a table or stream in which a file may come twice.
+    """`index_files` for a table in which a file may come twice.
 
     Repeats are dropped after decoding, so that flat rows are shuffled instead of whole files.
     """

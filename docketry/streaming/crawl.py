@@ -8,6 +8,8 @@ and what is remembered is one short row per file or case, never a file's text.
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,7 +36,7 @@ def follow_index(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append one row to `index` for each new case file, and list malformed files in `rejects`."""
-    indexed = crawl.index_deliveries(deliveries.select("file_path", "file_text"))
+    indexed = _first_deliveries(crawl.index_files(deliveries.select("file_path", "file_text")))
     prepare_table(index, with_courts(crawl.accepted(indexed), courts), checkpoint)
     prepare_table(rejects, crawl.rejected(indexed), checkpoint)
 
@@ -55,7 +57,7 @@ def follow_daily_downloads(
     A late file counts on its download day. Each batch writes only the days that it changes.
     """
     daily = (
-        crawl.accepted(crawl.index_deliveries(deliveries))
+        _new_sound_files(deliveries, "received_at", "court", "download_timestamp", "num_entries")
         .where("download_timestamp IS NOT NULL")
         .groupBy("court", F.expr("date(download_timestamp) AS download_day"))
         .agg(
@@ -124,11 +126,8 @@ def follow_files_with_judges(
     their own. A row is stored once per lane of the other side, so mentions, the more numerous and
     lopsided side, get more lanes. The numbers are fixed for the life of a checkpoint.
     """
-    files = crawl.accepted(crawl.index_deliveries(deliveries)).selectExpr(
-        "file_path",
-        "ucid",
-        "court",
-        "filing_date",
+    files = _new_sound_files(deliveries, "ucid", "court", "filing_date").selectExpr(
+        "*",
         f"pmod(hash(file_path), {file_lanes}) AS file_lane",
         f"explode(sequence(0, {mention_lanes - 1})) AS mention_lane",
     )
@@ -151,6 +150,27 @@ def follow_files_with_judges(
     return run_stream(paired, "append", store, matches, checkpoint, every)
 
 
+def _first_deliveries(files: DataFrame) -> DataFrame:
+    """Each `file_path` once in the life of the stream.
+
+    A stream's `dropDuplicates` shuffles every copy. Removing copies from each chunk first keeps a
+    file that is delivered again and again from crowding one task.
+    """
+
+    def without_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            paths = chunk["file_path"]
+            yield chunk.take(pc.index_in(paths.unique(), value_set=paths))
+
+    return files.mapInArrow(without_copies, files.schema).dropDuplicates(["file_path"])
+
+
+def _new_sound_files(deliveries: DataFrame, *columns: str) -> DataFrame:
+    """`file_path` and some index columns of each sound case file, at its first delivery."""
+    indexed = crawl.index_files(deliveries).select("file_path", "is_malformed", *columns)
+    return crawl.accepted(_first_deliveries(indexed))
+
+
 def _count_changes(versions: DataFrame) -> DataFrame:
     """What newer downloads take from and add to the counts; an empty `code` counts nowhere."""
     fields = ["downloaded", "file_path", "code", "has_pro_se_party"]
