@@ -58,7 +58,7 @@ def settlement_probabilities(
         entries=_magnitude("num_entries"),
     )
     cases = (
-        current_cases(case_features(spread_if_small(documents, "file_path")), scope, tokens=tokens)
+        current_cases(case_features(spread_if_small(documents)), scope, tokens=tokens)
         .join(settlement_labels(codings), "ucid", "left")
         .selectExpr("ucid", _split("coded_settled", "uncoded"), "coded_settled", "tokens")
     )

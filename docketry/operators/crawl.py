@@ -62,7 +62,7 @@ def index_deliveries(deliveries: DataFrame) -> DataFrame:
 
     Repeats are dropped after decoding, so that flat rows are shuffled instead of whole files.
     """
-    return index_files(spread_if_small(deliveries, "file_path")).dropDuplicates(["file_path"])
+    return index_files(spread_if_small(deliveries)).dropDuplicates(["file_path"])
 
 
 def accepted(indexed: DataFrame) -> DataFrame:

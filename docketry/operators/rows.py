@@ -52,7 +52,7 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
-def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
+def spread_if_small(rows: DataFrame) -> DataFrame:
     """Share an input among all cores if it is too small to give each a file split.
 
     This is for costly work per row, such as reading whole texts. Large inputs and streams are left
@@ -61,7 +61,7 @@ def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or source_bytes(rows) >= cores * MIN_SPLIT_BYTES:
         return rows
-    return rows.repartition(cores, by)
+    return rows.repartition(cores)
 
 
 def task_count(spark: SparkSession) -> int:

@@ -20,7 +20,7 @@ def misordered_dockets(documents: DataFrame) -> DataFrame:
     from the true span of the docket.
     """
     dockets = (
-        spread_if_small(documents, "file_path")
+        spread_if_small(documents)
         .select("file_path", "ucid", lenient_dates("docket.date_filed").alias("dates"))
         .selectExpr("*", "array_compact(dates) AS readable")
         .selectExpr(
@@ -46,7 +46,7 @@ def docket_rhythm(documents: DataFrame, burst_gap_days: int = BURST_GAP_DAYS) ->
     """
     dates = lenient_dates("array_distinct(docket.date_filed)")
     days = F.sort_array(F.array_distinct(F.array_compact(dates)))
-    dockets = spread_if_small(documents, "file_path").withColumn("days", days)
+    dockets = spread_if_small(documents).withColumn("days", days)
     active = where_computed(dockets, F.expr("size(days) > 0"))
     return active.selectExpr("*", f"{_gaps('days')} AS gaps").selectExpr(
         "file_path",
@@ -64,7 +64,7 @@ def entry_age_quantiles(documents: DataFrame, rank_error: float = 0.001) -> Data
 
     Every task keeps a small mergeable summary per group, so entries are never shuffled.
     """
-    dated = spread_if_small(documents, "file_path").select(
+    dated = spread_if_small(documents).select(
         "court",
         "case_type",
         lenient_date("filing_date").alias("filed"),

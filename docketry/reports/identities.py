@@ -99,7 +99,7 @@ def _listings(documents: DataFrame) -> DataFrame:
         first = f"get(filter(parties, p -> lower(trim(p.party_type)) = '{side}'), 0)"
         return _plain(F.expr(first)["name"]).alias(side)
 
-    cases = spread_if_small(documents, "file_path").select(
+    cases = spread_if_small(documents).select(
         "file_path",
         "ucid",
         "court",

@@ -118,7 +118,7 @@ def _case_events(documents: DataFrame, scope: Scope, rules: Sequence[EventRule])
         rules[entry.rule].outcome AS outcome,
         bigint(datediff(entry.day, filing_date)) AS age))"""
     is_new = "(e, i) -> e.event IS DISTINCT FROM get(events, i - 1).event"
-    features = case_features(spread_if_small(documents, "file_path"))
+    features = case_features(spread_if_small(documents))
     return (
         current_cases(features, scope, matched=matched)
         .withColumn("rules", rule_table)

@@ -200,7 +200,7 @@ def coding_agreement(codings: DataFrame) -> DataFrame:
 def _field_types(deliveries: DataFrame) -> DataFrame:
     """Each file once, with its `top_level_types` if it is a sound case file."""
     types = F.when(is_case_path() & is_json_object("file_text"), top_level_types("file_text"))
-    files = spread_if_small(deliveries, "file_path").withColumn("types", types)
+    files = spread_if_small(deliveries).withColumn("types", types)
     return files.select("file_path", "received_at", "types").dropDuplicates(["file_path"])
 
 

@@ -48,7 +48,7 @@ class Inputs:
         found = self.spark.read.option("mergeSchema", True).parquet(path).schema
         others = [field for field in found if field.name.lower() not in declared.names]
         documents = self.spark.read.schema(StructType([*declared, *others])).parquet(path)
-        return spread_if_small(documents, "file_path")
+        return spread_if_small(documents)
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """A Parquet table as a stream, which picks up files as they are added to it."""
