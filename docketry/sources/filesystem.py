@@ -12,19 +12,19 @@ def escape_glob(path: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.exists(location)
 
 
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The path as a full URI, resolved against the cluster's default file system."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
 def read_last(spark: SparkSession, pattern: str) -> str | None:
     """The text of the matching file with the greatest name; None if nothing matches."""
-    filesystem, location = _locate(spark, pattern)
+    filesystem, location = locate(spark, pattern)
     matches = filesystem.globStatus(location)
     if not matches:
         return None
@@ -37,7 +37,7 @@ def read_last(spark: SparkSession, pattern: str) -> str | None:
 
 def publish(spark: SparkSession, path: str, text: str) -> None:
     """Write a new file under a draft name and rename it, so that it appears whole or not at all."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     draft = location.suffix(".draft")
     stream = filesystem.create(draft, True)
     try:
@@ -53,12 +53,12 @@ def require_replaceable(spark: SparkSession, path: str, own_entries: str) -> Non
 
     Overwriting clears a folder, so a mistyped path must not cost someone their other data.
     """
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     if not filesystem.exists(location):
         return
 
     def count(pattern: str) -> int:
-        return len(filesystem.globStatus(_locate(spark, f"{escape_glob(path)}/{pattern}")[1]))
+        return len(filesystem.globStatus(locate(spark, f"{escape_glob(path)}/{pattern}")[1]))
 
     if filesystem.getFileStatus(location).isFile() or count("[^_.]*") > count(own_entries):
         raise FileExistsError(f"{path} holds other data and will not be replaced")
@@ -66,19 +66,20 @@ def require_replaceable(spark: SparkSession, path: str, own_entries: str) -> Non
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     filesystem.mkdirs(location)
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that did not exist, to be removed when this application ends."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     if filesystem.exists(location):
         raise FileExistsError(path)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's `FileSystem` and `Path` objects for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -25,6 +25,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession) -> Iterator[str]:
+    """A new `scratch_folder` that is removed as soon as the block ends."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        files, location = filesystem.locate(spark, folder)
+        files.delete(location, True)
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
