@@ -15,7 +15,6 @@ from pyspark.sql.types import (
 
 from docketry.functions.dates import lenient_date, lenient_timestamp
 from docketry.functions.text import is_blank, literal, quoted, whole_number
-from docketry.operators.rows import source_bytes
 from docketry.sources import filesystem
 
 # The texts that pandas reads as a missing value by default.
@@ -84,17 +83,25 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return restore_types(scan_csv(spark, path), schema)
 
 
-def scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Every column as text, under its header. Files with differing headers fail the read.
+def scan_csv(spark: SparkSession, path: str, *, quoted_line_breaks: bool = True) -> DataFrame:
+    """Every column as text, under its header. Lines may end in LF or CRLF, also within one file.
 
-    Allowing for line breaks inside quotes keeps Spark from splitting a file between tasks. So a
-    large input is first searched, in parallel, for a line with an unclosed quote, and its files are
-    split if there is none.
+    Files with differing headers, and records with the wrong number of fields, fail the read.
+    Allowing for `quoted_line_breaks` keeps Spark from splitting a file between tasks, so turn it
+    off for a huge single file; blank lines are then skipped, and a broken record fails as short.
     """
-    lines = spark.read.text(path)
-    unclosed = lines.where("""pmod(length(value) - length(replace(value, '"', '')), 2) = 1""")
-    split = source_bytes(lines) > spark._jconf.filesMaxPartitionBytes() and unclosed.isEmpty()
-    return spark.read.options(**_DIALECT, multiLine=not split, enforceSchema=False).csv(path)
+    reader = spark.read.options(
+        **_DIALECT, mode="FAILFAST", enforceSchema=False, columnPruning=False
+    )
+    if not quoted_line_breaks:
+        return reader.csv(path)
+    # This parser knows only one line ending, so the CR of a CRLF stays on the last field. The files
+    # of `write_csv` end their lines in LF, and there a CR belongs to the value.
+    texts = reader.csv(path, multiLine=True, lineSep="\n")
+    *names, last = map(quoted, texts.columns)
+    has_cr = rf"endswith({last}, '\r') AND _metadata.file_name NOT LIKE 'part-%-c___.csv'"
+    value = F.expr(f"if({has_cr}, nullif(left({last}, length({last}) - 1), ''), {last})")
+    return texts.select(*names, value.alias(texts.columns[-1].removesuffix("\r")))
 
 
 def restore_types(texts: DataFrame, schema: StructType) -> DataFrame:

@@ -12,13 +12,16 @@ from docketry.sources.scratch import materialize
 _MENTION_FIELDS = ("ucid", "judge_label", "_entity_extraction_method", "docket_source", "sjid")
 
 
-def read_mentions_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_mentions_csv(
+    spark: SparkSession, path: str, *, quoted_line_breaks: bool = False
+) -> DataFrame:
     """The mention export, with `mention_seq` counting its rows from 1 in file-name order.
 
     The export has no sequence column, yet its order decides who a case's assigned judge is.
-    `docket_index` is kept if the export has it; other extra columns are dropped.
+    `docket_index` is kept if the export has it; other extra columns are dropped. It is often one
+    huge file, which is split between tasks unless values may hold `quoted_line_breaks`.
     """
-    texts = scan_csv(spark, path)
+    texts = scan_csv(spark, path, quoted_line_breaks=quoted_line_breaks)
     headers = {header.lower(): header for header in texts.columns}
     names = [*_MENTION_FIELDS, *({"docket_index"} & headers.keys())]
     present = [headers[name] for name in names if name in headers]

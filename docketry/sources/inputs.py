@@ -22,11 +22,13 @@ class Inputs:
 
     A table is a file or folder named `<table>.parquet`. Judge and court tables may instead be
     the publisher's own delivery, named `<table>.csv`, and scopes a hand-written
-    `cohort_scopes.json`.
+    `cohort_scopes.json`. `quoted_line_breaks` says that values in `judge_mentions.csv` may span
+    lines; the other, small files may always have such values.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, *, quoted_line_breaks: bool = False):
         self.spark = spark
+        self.quoted_line_breaks = quoted_line_breaks
         self.folder = str(folder).rstrip("/")
 
     def __contains__(self, name: str) -> bool:
@@ -36,6 +38,8 @@ class Inputs:
         path = self._required_path(name)
         if not path.endswith(".parquet"):
             _, load = _STAND_INS[name]
+            if name == "judge_mentions":
+                return load(self.spark, path, quoted_line_breaks=self.quoted_line_breaks)
             return load(self.spark, path)
         rows = self.spark.read.schema(schemas.INPUT_TABLES[name]).parquet(path)
         if name == "judge_bios":

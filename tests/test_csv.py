@@ -1,6 +1,8 @@
 import itertools
+from contextlib import nullcontext
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from docketry import Inputs
@@ -81,13 +83,38 @@ def test_mentions_are_numbered_across_files_and_splits(spark, tmp_path, as_if_la
     ]
 
 
-@pytest.mark.parametrize(("last", "is_split"), [('say ""x""', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, last, is_split):
-    (tmp_path / "large.csv").write_text("a,b\n" + 500 * '1,"x,y"\n' + f'2,"{last}"\n')
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        rows = scan_csv(spark, str(tmp_path / "large.csv"))
-        assert (rows.rdd.getNumPartitions() > 1) == is_split
-        assert values(rows.distinct()) == [("1", "x,y"), ("2", last.replace('""', '"'))]
+@pytest.mark.parametrize("split_bytes", ["300", "1000000"])
+@pytest.mark.parametrize("line_breaks", [False, True])
+class TestAtEverySplitSize:
+    @pytest.fixture
+    def scan(self, spark, tmp_path, split_bytes, line_breaks):
+        def scan(text):
+            (tmp_path / "file.csv").write_bytes(text.encode())
+            return scan_csv(spark, str(tmp_path / "file.csv"), quoted_line_breaks=line_breaks)
+
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            yield scan
+
+    @pytest.mark.parametrize(("first", "usual"), [("\r\n", "\n"), ("\n", "\r\n")])
+    def test_line_endings_may_be_mixed(self, scan, split_bytes, line_breaks, first, usual):
+        rows = scan(f"a,b{first}" + 49 * f'1,x{usual}1,"x"{usual}' + f'1,"x"{first}1,x')
+        assert values(rows, "a", "b") == 100 * [("1", "x")]
+        assert (rows.rdd.getNumPartitions() > 1) == (split_bytes == "300" and not line_breaks)
+
+    @pytest.mark.parametrize("record", ["1", "1,2,3"])
+    def test_a_wrong_number_of_fields_fails_even_if_they_are_not_used(self, scan, record):
+        with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+            scan("a,b\n" + 100 * "1,2\n" + record).select("a").collect()
+
+    def test_a_quoted_line_break_survives_or_fails_as_the_caller_says(self, scan, line_breaks):
+        rows = scan("a,b,c\n" + 40 * '5" pipe,"x\ny",6" pipe\n')
+        with nullcontext() if line_breaks else pytest.raises(Py4JJavaError, match="MALFORMED"):
+            assert values(rows) == 40 * [('5" pipe', "x\ny", '6" pipe')]
+
+    def test_a_line_of_spaces_is_never_a_row(self, scan, line_breaks):
+        rows = scan("a,b\n" + 100 * "1,2\n" + "   \n1,2\n")
+        with pytest.raises(Py4JJavaError, match="MALFORMED") if line_breaks else nullcontext():
+            assert values(rows) == 101 * [("1", "2")]
 
 
 def test_a_missing_column_is_named(spark, tmp_path):
