@@ -13,6 +13,7 @@ SLICE_ROWS = 10_000
 # A key outside the heaviest thousand holds under a thousandth of the rows and is joined unsplit.
 _HOT_KEYS = 1_000
 _SAMPLES_PER_SLICE = 100
+_PUSHED_KEYS = 1_000
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
@@ -58,6 +59,17 @@ def skew_join(
     return joined.drop("_slice")
 
 
+def rows_with_keys(rows: DataFrame, other: DataFrame, key: str, *, spread_by: str) -> DataFrame:
+    """A semi join for looking up stored rows by the keys of a batch.
+
+    A few keys become a filter, by which the scan of files that are sorted by key skips most pages.
+    """
+    keys = other.select(key).distinct()
+    if len(few := keys.take(_PUSHED_KEYS + 1)) <= _PUSHED_KEYS:
+        return rows.where(F.col(key).isin([value for (value,) in few]))
+    return skew_join(rows, keys, [key], "left_semi", spread_by=spread_by)
+
+
 def _hot_keys(
     rows: DataFrame, keys: list[str], spread_by: str, slice_rows: int, most: int
 ) -> DataFrame:

@@ -1,53 +1,88 @@
-"""Weighted least squares over named unknowns, such as one per judge, solved by Spark ML."""
+"""Weighted least squares over named unknowns, such as one per judge, by conjugate gradients."""
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import StringIndexer
-from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.sources.schemas import record
+from docketry.sources.scratch import materialize
 
-# Spark ML sends one coefficient per unknown to every task.
+# Each step broadcasts one number per unknown, and gets one back.
 MAX_UNKNOWNS = 1_000_000
 
 
-def solve_pairwise(equations: DataFrame) -> DataFrame:
+class NotConvergedError(ArithmeticError):
+    """The solver ran out of steps before its residual was small enough."""
+
+
+def solve_pairwise(
+    equations: DataFrame, tolerance: float = 1e-11, max_steps: int = 1_000
+) -> DataFrame:
     """The `value` of each `unknown` that best fits equations `left + factor * right = target`.
 
     `left` and `right` name two different unknowns; `right` is null in an equation about only one.
-    Every unknown must be the `left` of some equation, and each squared error counts by `weight`.
+    Each squared error counts by `weight`, and the equations must determine every unknown.
 
-    The equations stay distributed, however many there are. Up to 4,096 unknowns take a single
-    pass over them, and more are found iteratively.
+    The equations stay distributed and no matrix is formed: a step is one pass over them. The result
+    is returned only once its residual, computed afresh, is within `tolerance` for every unknown.
     """
-    count = equations.select("left").distinct().count()
-    if count > MAX_UNKNOWNS:
-        raise ValueError(f"{count} unknowns are more than the {MAX_UNKNOWNS} that fit in a model")
-    if count == 0:
-        return equations.selectExpr("left AS unknown", "0D AS value")
-
-    numbering = StringIndexer(
-        inputCol="left", outputCol="i", stringOrderType="alphabetAsc", handleInvalid="keep"
-    ).fit(equations)
-    numbered = numbering.transform(
-        numbering.transform(equations), {numbering.inputCol: "right", numbering.outputCol: "j"}
+    equations = equations.withColumns(
+        {"right": F.coalesce("right", "left"), "factor": F.zeroifnull("factor").cast("double")}
     )
-    terms = """sort_array(array_compact(array(
-        struct(int(i) AS place, 1D AS factor),
-        if(right IS NULL, null, struct(int(j) AS place, double(factor) AS factor)))))"""
-    rows = numbered.withColumn("terms", F.expr(terms)).select(
-        _sparse_vector("terms", count).alias("features"), F.expr("target AS label"), "weight"
+    unknowns = (
+        equations.selectExpr("stack(2, left, 1D, right, factor) AS (unknown, part)", "*")
+        .groupBy("unknown")
+        .agg(
+            F.expr("sum(weight * part * part) AS diagonal"),
+            F.expr("sum(weight * part * target) AS goal"),
+        )
+        .limit(MAX_UNKNOWNS + 1)
+        .toArrow()
+        .sort_by("unknown")
     )
-    model = LinearRegression(weightCol="weight", fitIntercept=False, tol=0.0, maxIter=2_000)
-    values = model.fit(rows).coefficients.toArray()
-    solution = pa.table({"unknown": numbering.labels, "value": values})
-    return equations.sparkSession.createDataFrame(solution)
+    if len(unknowns) > MAX_UNKNOWNS:
+        raise ValueError(f"there are more than {MAX_UNKNOWNS} unknowns")
+    spark, names = equations.sparkSession, unknowns.select(["unknown"])
+    places = F.broadcast(spark.createDataFrame(names.append_column("i", [np.arange(len(names))])))
+    numbered = materialize(
+        equations.join(places.toDF("left", "i"), "left")
+        .join(places.toDF("right", "j"), "right")
+        .selectExpr("i", "j", "factor", "double(weight)")
+        .hint("rebalance")
+    )
+
+    diagonal, goal = unknowns["diagonal"].to_numpy(), unknowns["goal"].to_numpy()
+    values = direction = np.zeros(len(goal))
+    residual, progress = goal, 1.0
+
+    def is_small(residual: np.ndarray) -> bool:
+        scale = np.abs(goal).max(initial=0) + diagonal * np.abs(values)
+        return (np.abs(residual) <= tolerance * scale).all()
+
+    for _ in range(max_steps):
+        if is_small(residual) and is_small(residual := goal - _product(numbered, values)):
+            return spark.createDataFrame(names.append_column("value", [values]))
+        before, progress = progress, residual @ (residual / diagonal)
+        direction = residual / diagonal + progress / before * direction
+        image = _product(numbered, direction)
+        length = progress / (direction @ image)
+        values, residual = values + length * direction, residual - length * image
+    raise NotConvergedError(f"the residual is {np.abs(residual).max():g} after {max_steps} steps")
+
+
+def _product(numbered: DataFrame, vector: np.ndarray) -> np.ndarray:
+    """The matrix of the normal equations times a vector."""
 
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(vector))
+        for batch in batches:
+            left, right, factor, weight = (column.to_numpy() for column in batch.columns)
+            fitted = weight * (vector[left] + factor * vector[right])
+            np.add.at(sums, left, fitted)
+            np.add.at(sums, right, factor * fitted)
+        yield pa.record_batch({"i": np.flatnonzero(sums), "term": sums[sums != 0]})
 
-def _sparse_vector(terms: str, size: int) -> Column:
-    """SQL has no constructor for Spark ML's vectors, but can read one from its JSON form."""
-    fields = f"0 AS type, {size} AS size, {terms}.place AS indices, {terms}.factor AS values"
-    text = F.expr(f"to_json(struct(struct({fields}) AS vector))")
-    return F.from_json(text, record(vector=VectorUDT()))["vector"]
+    sums = numbered.mapInArrow(terms, "i long, term double").groupBy("i").sum("term").toArrow()
+    return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), len(vector))

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from docketry.operators import graphs
-from docketry.operators.joins import skew_join
+from docketry.operators.joins import rows_with_keys, skew_join
+from docketry.operators.least_squares import NotConvergedError, solve_pairwise
 from docketry.operators.runs import collapse_runs
 from docketry.operators.similarity import similar_names
 from tests.builders import settings, values
@@ -37,6 +38,12 @@ def test_no_task_gets_a_hot_key_whole(spark, hot_key):
     assert max(sizes) < 80_000
 
 
+@pytest.mark.parametrize("count", [0, 10, 1_200])
+def test_rows_are_looked_up_by_few_or_many_keys(spark, count):
+    found = rows_with_keys(spark.range(0, 2_000, 2), spark.range(count), "id", spread_by="id")
+    assert values(found) == list(range(0, count, 2))
+
+
 def test_runs_are_stitched_across_blocks(spark):
     dice = random.Random(2)
     series = {
@@ -81,7 +88,7 @@ def test_chains_of_any_length_end_and_loops_do_not(spark):
     assert values(ends) == [(n, 70, 70 - n) for n in range(70)] + looping
 
 
-@pytest.mark.parametrize("nodes", [40, 4_200], ids=["solved directly", "solved iteratively"])
+@pytest.mark.parametrize("nodes", [40, 4_200])
 def test_page_rank_equals_power_iteration(spark, nodes):
     dice = random.Random(4)
     tree = [(dice.choice([0, dice.randrange(n)]), n) for n in range(1, nodes)]
@@ -98,7 +105,14 @@ def test_page_rank_equals_power_iteration(spark, nodes):
     ranks = graphs.page_rank(spark.createDataFrame(edges, ["source", "target", "weight"]))
     _, degrees, strengths, found = zip(*values(ranks, "node", "degree", "strength", "score"))
     assert (degrees, strengths) == (tuple(np.bincount(source)), tuple(strength))
-    assert found == pytest.approx(scores, rel=1e-9 if nodes < 4_096 else 1e-4)
+    assert found == pytest.approx(scores, rel=1e-9)
+
+
+def test_a_solution_that_misses_its_tolerance_is_refused(spark):
+    rows = [(n, n + 1, -1, 1.0, 1.0) for n in range(9)] + [(0, None, None, 0.0, 1.0)]
+    equations = spark.createDataFrame(rows, ["left", "right", "factor", "target", "weight"])
+    with pytest.raises(NotConvergedError, match="after 2 steps"):
+        solve_pairwise(equations, max_steps=2)
 
 
 def edit_distance(first, second):
