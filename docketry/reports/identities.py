@@ -95,9 +95,12 @@ def _kind() -> Column:
 def _listings(documents: DataFrame) -> DataFrame:
     """One row per party, with its plain `name` and what else its case tells about it."""
 
-    def first_named(side: str) -> Column:
-        first = f"get(filter(parties, p -> lower(trim(p.party_type)) = '{side}'), 0)"
-        return _plain(F.expr(first)["name"]).alias(side)
+    def whole_side(side: str) -> Column:
+        """A digest of all the names on one side, whatever their order; null if there is none."""
+        members = F.expr(f"filter(parties, p -> lower(trim(p.party_type)) = '{side}').name")
+        names = F.filter(F.transform(members, _plain), lambda name: name != "")
+        listed = F.array_join(F.sort_array(F.array_distinct(names)), ",")
+        return F.md5(F.nullif(listed, F.lit(""))).alias(side)
 
     cases = spread_if_small(documents).select(
         "file_path",
@@ -105,8 +108,8 @@ def _listings(documents: DataFrame) -> DataFrame:
         "court",
         "parties",
         "lead_case_id",
-        first_named("plaintiff"),
-        first_named("defendant"),
+        whole_side("plaintiff"),
+        whole_side("defendant"),
     )
     side = "lower(trim(party.party_type))"
     return cases.selectExpr("* EXCEPT (parties)", "posexplode(parties) AS (i, party)").select(
@@ -120,7 +123,7 @@ def _listings(documents: DataFrame) -> DataFrame:
         "party.party_type",
         _plain(F.col("party.name")).alias("name"),
         F.transform("party.counsel.name", _plain).alias("lawyers"),
-        F.expr(f"decode({side}, 'plaintiff', defendant, 'defendant', plaintiff) AS opponent"),
+        F.expr(f"decode({side}, 'plaintiff', defendant, 'defendant', plaintiff) AS opponents"),
     )
 
 
@@ -177,8 +180,8 @@ def _same_people(people: DataFrame) -> DataFrame:
     """Each `listing` of a person who is listed more than once, with their `first_listing`.
 
     Listings of one spelling are tied if they share a lawyer, a case or a lead case, or if in
-    one court they face the same opponent or both act without a lawyer. Each is linked to the first
-    listing with the same evidence, never to all of them.
+    one court they face the same set of opponents or both act without a lawyer. Each is linked to
+    the first listing with the same evidence, never to all of them.
     """
     repeated = people.groupBy("spelling").count().where("count > 1")
     namesakes = materialize(
@@ -189,7 +192,7 @@ def _same_people(people: DataFrame) -> DataFrame:
         array(
             'case ' || ucid,
             'case ' || lead_case_id,
-            concat('opponent ', opponent, ' in ', court),
+            concat('opponents ', opponents, ' in ', court),
             if(array_contains(lawyers, name), 'pro se in ' || court, null)))"""
     clues = namesakes.selectExpr("*", f"explode(array_compact({evidence})) AS clue")
     shared = (

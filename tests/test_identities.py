@@ -67,6 +67,21 @@ def test_the_usual_spelling_names_the_identity(resolved):
     }
 
 
+def test_opponents_tie_cases_as_a_whole_and_in_any_order(spark):
+    firms = [party(f"Firm {n} LLC", "defendant") for n in range(1_250)]
+    people = [party("Ann Roe"), *(party(f"Person {n}") for n in range(1_249))]
+    sides = {
+        "first": people + firms,
+        "shuffled": random.Random(9).sample(people + firms, 2_500),
+        "other opponents": [people[0], firms[0], party("Bolt Inc.", "defendant")],
+    }
+    documents = [document(ucid, parties=parties) for ucid, parties in sides.items()]
+    rows = litigant_identities(frame(spark, "case_documents", documents)).collect()
+    found = {row.ucid: row.litigant_id for row in rows if row.party_name == "Ann Roe"}
+    assert found["first"] == found["shuffled"] != found["other opponents"]
+    assert (len(rows), len({row.litigant_id for row in rows})) == (5_003, 2_502)
+
+
 def test_typos_planted_among_generated_names_find_their_party(spark, data_dir):
     documents = pq.read_table(data_dir / "sf0.01/case_documents.parquet").to_pylist()
     listings = [listed for case in documents for listed in case["parties"] or [] if listed]
