@@ -5,40 +5,29 @@ Each describes a case as a set of text `tokens`, learns from the cases whose `sp
 does on later cases; neither their labels nor their words reach the training.
 """
 
-import json
-
-from pyspark.ml import Pipeline
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.case_index import case_features, current_cases
 from docketry.operators.cohorts import PATHWAYS, SETTLEMENT, Scope
 from docketry.operators.rows import spread_if_small
+from docketry.reports.settlements import settlement_labels
 from docketry.sources.scratch import materialize
 
 TEST_FROM = "DATE '2017-01-01'"
 
-# Bounds the size of a model, and so what each training step sends to and from the tasks.
-VOCABULARY_SIZE = 1 << 16
+# Every token is hashed to one of so many features, which bounds a model without dropping any token.
+# Naive Bayes has a weight per feature and suit code, and gets fewer.
+_REGRESSION_FEATURES = 1 << 18
+_BAYES_FEATURES = 1 << 15
 
-# Tokens in fewer than one of this many training cases are mostly names, and are not learnt.
-_RAREST_TOKEN = 2_000
 _CLOSING_ENTRIES = 3
 
 
-def settlement_labels(codings: DataFrame) -> DataFrame:
-    """Each case's `coded_settled`: the majority of its distinct readings, null on a tie."""
-    votes = "sum(if(settled, 1, -1))"
-    return (
-        codings.dropna(subset=["ucid", "settled"])
-        .distinct()
-        .groupBy("ucid")
-        .agg(F.expr(f"if({votes} = 0, null, {votes} > 0) AS coded_settled"))
-    )
-
-
 def settlement_probabilities(
     documents: DataFrame, codings: DataFrame, scope: Scope = SETTLEMENT
 ) -> DataFrame:
@@ -122,13 +111,12 @@ def predicted_suit_codes(documents: DataFrame) -> DataFrame:
         )
     )
     train = cases.where("split_name = 'train'")
-    if not (size := train.count()):
+    if train.isEmpty():
         return cases.selectExpr("* EXCEPT (tokens)", "bigint(null) AS predicted_code")
     codes = StringIndexer(inputCol="nature_suit_code", outputCol="label").fit(train)
-    stages = [codes, _vectorizer(size), NaiveBayes(smoothing=0.1)]
-    _, vectorizer, model = Pipeline(stages=stages).fit(train).stages
+    model = NaiveBayes(smoothing=0.01).fit(_hashed(codes.transform(train), _BAYES_FEATURES))
     decoder = IndexToString(inputCol="prediction", outputCol="code", labels=codes.labels)
-    return decoder.transform(model.transform(vectorizer.transform(cases))).selectExpr(
+    return decoder.transform(model.transform(_hashed(cases, _BAYES_FEATURES))).selectExpr(
         "ucid", "split_name", "nature_suit_code", "bigint(code) AS predicted_code"
     )
 
@@ -147,20 +135,23 @@ def _probabilities(cases: DataFrame, label: str, prior_weight: float) -> DataFra
     regression = LogisticRegression(
         regParam=prior_weight / size, standardization=False, maxIter=25, tol=1e-4
     )
-    vectorizer, model = Pipeline(stages=[_vectorizer(size), regression]).fit(train).stages
+    model = regression.fit(_hashed(train, _REGRESSION_FEATURES))
     # The model's own `transform` would send its training summary, session included, to the tasks.
-    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
-    present = F.unwrap_udt("features")["indices"]
-    log_odds = F.aggregate(present, F.lit(model.intercept), lambda total, i: total + weights[i])
-    probability = 1 / (1 + F.exp(-log_odds))
-    return vectorizer.transform(cases).select(*kept, probability.alias("probability"))
+    coefficients = model.coefficients.toArray()
+    learnt = {"feature": np.flatnonzero(coefficients), "weight": coefficients[coefficients != 0]}
+    log_odds = model.intercept + F.zeroifnull(F.sum("weight"))
+    return (
+        _hashed(cases, _REGRESSION_FEATURES)
+        .select(*kept, F.explode(F.unwrap_udt("features")["indices"]).alias("feature"))
+        .join(F.broadcast(cases.sparkSession.createDataFrame(pa.table(learnt))), "feature", "left")
+        .groupBy(*kept)
+        .agg((1 / (1 + F.exp(-log_odds))).alias("probability"))
+    )
 
 
-def _vectorizer(training_cases: int) -> CountVectorizer:
-    min_cases = min(training_cases, max(2, training_cases // _RAREST_TOKEN))
-    return CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=min_cases
-    )
+def _hashed(cases: DataFrame, features: int) -> DataFrame:
+    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True)
+    return hasher.transform(cases)
 
 
 def _tokens(*lists: Column, **fields: str) -> Column:

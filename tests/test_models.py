@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from docketry import Inputs
 from docketry.catalog import queries_of
 from docketry.models import classifiers, queries
+from docketry.reports.settlements import settlement_labels
 from tests.builders import document, frame, values, write_inputs
 from tests.comparison import sql_rows
 
@@ -23,7 +24,7 @@ def test_the_majority_of_distinct_readings_is_the_label(spark):
     readings = [("tie", "a", True), ("tie", "a", True), ("tie", "b", False), ("unsure", "a", None)]
     readings += [("yes", "a", True), ("yes", "b", True), ("yes", "c", False), (None, "a", True)]
     codings = [dict(zip(("ucid", "coder", "settled"), reading)) for reading in readings]
-    labels = classifiers.settlement_labels(frame(spark, "settlement_codings", codings))
+    labels = settlement_labels(frame(spark, "settlement_codings", codings))
     assert values(labels) == [("tie", None), ("yes", True)]
 
 
@@ -57,12 +58,34 @@ def test_closure_within_a_year_is_labelled_exactly_and_predicted(spark, folder):
     assert area_under_curve(test.ended_in_year, test.probability) >= 0.57
 
 
-def test_suit_codes_of_later_cases_are_predicted(spark, folder):
+def test_closure_is_predicted_better_from_thousands_of_cases(spark, data_dir):
+    scored = queries.first_year_closure_model(spark, str(data_dir / "sf0.1")).toPandas()
+    train, test = (scored[scored.split_name == name] for name in ("train", "test"))
+    assert min(len(train), len(test)) >= 2_000
+    assert area_under_curve(test.ended_in_year.astype(bool), test.probability) >= 0.65
+
+
+def test_a_statute_seen_in_a_single_case_is_learnt(spark):
+    usual = [document(f"usual {n}", cause="common") for n in range(30)]
+    rare = {"cause": "99:1 rare", "terminating_date": None}
+    later = [document(c, cause=c, filing_date="2017-01-01") for c in (rare["cause"], "unseen")]
+    documents = frame(spark, "case_documents", [*usual, document("once", **rare), *later])
+    chances = dict(values(classifiers.closure_probabilities(documents), "ucid", "probability"))
+    assert chances[rare["cause"]] < chances["unseen"]
+
+
+def test_suit_codes_are_predicted_for_later_cases_whose_codes_play_no_part(spark, folder):
     cases = queries.suit_code_imputation(spark, folder).toPandas()
     train, test = (cases[cases.split_name == name] for name in ("train", "test"))
     assert cases.predicted_code.isin(train.nature_suit_code).all()
     assert (test.predicted_code == test.nature_suit_code).mean() >= 0.6
 
+    is_test = F.col("ucid").isin(list(test.ucid))
+    recoded = F.when(is_test, "999").otherwise(F.col("nature_suit"))
+    documents = Inputs(spark, folder)["case_documents"].withColumn("nature_suit", recoded)
+    again = classifiers.predicted_suit_codes(documents)
+    assert values(again, "ucid", "predicted_code") == sorted(zip(cases.ucid, cases.predicted_code))
+
 
 def test_cases_lie_nearest_to_the_mean_of_their_own_profile(spark, folder):
     cases = queries.case_profile_clusters(spark, folder).toPandas()
