@@ -1,8 +1,9 @@
 """What a docket entry's text says has happened.
 
-An entry opens with the kind of document, such as `ORDER` or `MOTION`, and goes on with what it
-says about its subject. These are matched together, which keeps a motion to dismiss, the order that
-refuses it and the order that grants it apart. Routine entries match no rule and are no event.
+An entry opens with the kind of document, such as `ORDER` or `MOTION`, and goes on with one or more
+clauses. The kind is matched together with each clause, which keeps a motion to dismiss, the order
+that refuses it and the order that grants it apart, even where one order rules on several motions.
+Routine entries match no rule and are no event.
 """
 
 from collections.abc import Sequence
@@ -18,7 +19,7 @@ STAGES = ("filing", "pleadings", "discovery", "summary_judgment", "pretrial", "t
 
 
 class EventRule(NamedTuple):
-    """An entry is `event` if it `opens` with a phrase and holds one each of `says` and `about`.
+    """An entry is `event` if it `opens` with a phrase and a clause holds `says` and `about`.
 
     Phrases are in lower case and divided by `|`; an empty field asks for nothing. `stage` is the
     stage that the event shows the case to have reached, and `outcome` is set for events that can
@@ -34,20 +35,22 @@ class EventRule(NamedTuple):
 
 
 _RULING = "order|opinion|minute order|text order|final order|memorandum opinion|memorandum and"
-_MOTION = "motion|joint motion|cross motion|cross-motion|unopposed motion|amended motion"
+_MOTION = "motion|amended motion"
 _CLERK = f"file|case|civil case|{_RULING}"
-_DENIED = "denying|refusing"
+_GRANTED = "granting|granted"
+_DENIED = "denying|denied|refusing"
 _SUMMARY = "summary judgment|judgment without trial"
 _DISCOVERY = "discovery|disclosure|to compel|deposition|protective order"
 _PRETRIAL = "last pretrial|final pretrial"
 _WITHDRAWN = "withdrawing the suit|voluntary dismissal"
+_DISMISSED = "dismissing|is dismissed|of dismissal"
 _ENDED = "dismiss|ending all claims"
 _AGREED = (
     "notice of settlement|reached a settlement|settlement reached|agreement reached"
     "|approving the agreed terms|approving settlement|approving the settlement|consent decree"
 )
 
-# The first rule that matches decides, so the specific ones come before the general ones.
+# The first rule that matches a clause decides, so the specific ones come before the general ones.
 CIVIL_EVENTS = (
     EventRule("complaint", "complaint|petition"),
     EventRule("amended_complaint", "amended|first|second|third", "amended complaint"),
@@ -65,9 +68,9 @@ CIVIL_EVENTS = (
     EventRule("dismissal_denied", _RULING, _DENIED, "to dismiss", "pleadings"),
     EventRule("summary_judgment_denied", _RULING, _DENIED, _SUMMARY, "summary_judgment"),
     EventRule(None, _RULING, _DENIED),
-    EventRule("dismissal_granted", _RULING, "granting", "to dismiss", "pleadings", "dismissed"),
-    EventRule("court_dismissal", _RULING, "dismissing|of dismissal", outcome="dismissed"),
-    EventRule("summary_judgment", _RULING, "granting", _SUMMARY, "summary_judgment", "decided"),
+    EventRule("dismissal_granted", _RULING, _GRANTED, "to dismiss", "pleadings", "dismissed"),
+    EventRule("court_dismissal", _RULING, _DISMISSED, outcome="dismissed"),
+    EventRule("summary_judgment", _RULING, _GRANTED, _SUMMARY, "summary_judgment", "decided"),
     EventRule("remand", _RULING, "remand|sending the suit back", outcome="moved"),
     EventRule("transfer", _CLERK, "transferred|transferring|to another district", outcome="moved"),
     EventRule("verdict", "verdict|jury verdict", stage="trial", outcome="decided"),
@@ -83,18 +86,39 @@ CIVIL_EVENTS = (
 # Events by which claims are dismissed, by the court or at the parties' wish.
 DISMISSALS = ("dismissal_granted", "court_dismissal", "stipulated_dismissal", "withdrawal")
 
+# Words that may stand before the kind of document: who filed it, and how.
+_QUALIFIERS = (
+    r"^(?:(?:agreed|consent|corrected|cross|defendants?|emergency|joint|plaintiffs?|renewed"
+    r"|unopposed|\S+(?:['’]s|s['’]))[ -]){1,4}"
+)
+# A clause starts at a ruling's verb, unless that describes an earlier order, or ends with it.
+_CLAUSE_BREAK = (
+    r";|(?<!order) (?=granting|denying|refusing|dismissing|with(?:out)? leave)"
+    r"| (?<=granted |denied )(?!in part)"
+)
+
 
 def matching_rules(texts: str, rules: Sequence[EventRule] = CIVIL_EVENTS) -> Column:
-    """For each text of the named array, the zero-based number of its first rule, else null."""
-    branches = " ".join(f"WHEN {_condition(rule)} THEN {n}" for n, rule in enumerate(rules))
-    lowered = rf"transform({texts}, text -> lower(ltrim(replace(text, '\n', ' '))))"
-    return F.expr(f"transform({lowered}, text -> CASE {branches} END)")
+    """For each text of the named array, the zero-based number of its event's rule, else null.
+
+    Of the events of several clauses, one that can end the case wins, then that of the first rule.
+    """
+    ranks = [n if rule.outcome else n + len(rules) for n, rule in enumerate(rules)]
+    branches = " ".join(
+        f"WHEN {_condition(rule)} THEN {rank if rule.event else 'null'}"
+        for rule, rank in zip(rules, ranks)
+    )
+    spaced = r"trim(regexp_replace(lower(text), r'[\s\h]{2,}|[\s\h&&[^ ]]', ' '))"
+    bare = f"transform({texts}, text -> regexp_replace({spaced}, {literal(_QUALIFIERS)}, ''))"
+    clauses = f"transform(split(text, {literal(_CLAUSE_BREAK)}), clause -> CASE {branches} END)"
+    return F.expr(f"transform({bare}, text -> array_min({clauses}) % {len(rules)})")
 
 
 def _condition(rule: EventRule) -> str:
-    tests = (("startswith", rule.opens), ("contains", rule.says), ("contains", rule.about))
+    in_clause = "contains(clause, {})"
+    tests = (("startswith(text, {})", rule.opens), (in_clause, rule.says), (in_clause, rule.about))
     return " AND ".join(
-        "(" + " OR ".join(f"{test}(text, {literal(phrase)})" for phrase in phrases.split("|")) + ")"
+        "(" + " OR ".join(test.format(literal(phrase)) for phrase in phrases.split("|")) + ")"
         for test, phrases in tests
         if phrases
     )

@@ -6,9 +6,9 @@ import pytest
 
 from docketry import PATHWAYS, Inputs
 from docketry.functions.events import CIVIL_EVENTS, matching_rules
-from docketry.models.classifiers import settlement_labels
 from docketry.reports import queries
 from docketry.reports.pathways import event_pathways
+from docketry.reports.settlements import settlement_labels
 from tests.builders import document, frame, values
 from tests.comparison import sql_rows
 
@@ -29,6 +29,23 @@ EVENTS = {
     "MINUTES of settlement talks, no agreement reached": "settlement_talks",
     "MINUTES of settlement talks, agreement reached": "settlement",
     "ORDER " + "on many other things; " * 1_500 + "and DISMISSING the case": "court_dismissal",
+    "ORDER granting 12 Motion to Dismiss; denying as moot 14 Motion to Compel": "dismissal_granted",
+    "ORDER granting 20 Motion for Summary Judgment and denying 22 Cross Motion for Summary"
+    " Judgment": "summary_judgment",
+    "ORDER granting 14 Motion to Compel and denying 12 Motion to Dismiss": "dismissal_denied",
+    "ORDER dismissing case with prejudice and denying all pending motions"
+    " as moot": "court_dismissal",
+    "ORDER granting motion to dismiss without leave to file an amended"
+    " complaint": "dismissal_granted",
+    "ORDER denying motion to reconsider the order granting the motion"
+    " to dismiss": "dismissal_denied",
+    "ORDER: the motion to dismiss is GRANTED and that to compel is DENIED": "dismissal_granted",
+    "JOINT STIPULATION of dismissal with prejudice": "stipulated_dismissal",
+    "Defendant's MOTION to dismiss": "motion_to_dismiss",
+    "Plaintiffs' Renewed Cross-Motion for Summary Judgment": "summary_judgment_motion",
+    "CLERK'S JUDGMENT in favor of defendant": "judgment",
+    "PROPOSED ORDER granting motion to dismiss": None,
+    "\tORDER granting  motion\r\nto\u00a0dismiss": "dismissal_granted",
     "MAIL returned as undeliverable": None,
     "": None,
     None: None,
