@@ -10,11 +10,13 @@ from docketry.models import queries as model_queries
 from docketry.operators.case_index import UnreadableDateError
 from docketry.operators.cohorts import load_scopes
 from docketry.operators.courts import court_dimension
+from docketry.operators.extra_fields import CrawlFields
 from docketry.plans import exchange, global_index
-from docketry.plans.projects import UnknownProjectError
+from docketry.plans.projects import ScopeChangedError, UnknownProjectError
 from docketry.plans.warehouse import Warehouse
 from docketry.reports import queries as report_queries
 from docketry.reports.cohorts import ranked_suits
+from docketry.reports.quality import file_problems
 from docketry.session import open_session
 from docketry.sources.case_tree import read_case_tree
 from docketry.sources.csv_files import append_csv, write_csv
@@ -26,6 +28,7 @@ from docketry.streaming import crawl, mentions
 _USER_ERRORS = (
     FileExistsError,
     FileNotFoundError,
+    ScopeChangedError,
     TableNotBuiltError,
     UnknownProjectError,
     UnreadableDateError,
@@ -47,7 +50,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     parser = _parser()
     options = parser.parse_args(arguments)
     spark = spark or open_session(web_ui=options.spark_ui)
-    inputs = Inputs(spark, options.inputs)
+    inputs = Inputs(spark, options.inputs, quoted_line_breaks=options.quoted_line_breaks)
     try:
         scopes = load_scopes(inputs["cohort_scopes"]) if "cohort_scopes" in inputs else {}
         options.run(options, inputs, Warehouse(spark, options.warehouse, scopes))
@@ -64,22 +67,31 @@ def _archive(options: argparse.Namespace, _: Inputs, warehouse: Warehouse) -> No
 
 def _index(options: argparse.Namespace, inputs: Inputs, warehouse: Warehouse) -> None:
     """Replace the global index, from case_documents, a tree of JSON files or an exported CSV."""
-    index = warehouse.global_index
+    index, fields = warehouse.global_index, _fields(options)
     if options.csv:
         global_index.store_index(exchange.read_index_csv(inputs.spark, options.csv), index)
     elif options.case_root:
         rejects = warehouse.table("malformed_files")
         global_index.index_case_tree(
-            options.case_root, _courts(inputs), index, rejects, strict=options.strict
+            options.case_root, _courts(inputs), index, rejects, strict=options.strict, fields=fields
         )
         print(f"{rejects.path}: {rejects.read().count()} files set aside")
     else:
+        documents = inputs.whole_documents()
         global_index.index_archive(
-            inputs.whole_documents(), _courts(inputs), index, strict_dates=options.strict
+            documents, _courts(inputs), index, strict_dates=options.strict, fields=fields
         )
     print(f"{index.path}: {index.read().count()} rows")
 
 
+def _validate(options: argparse.Namespace, inputs: Inputs, warehouse: Warehouse) -> None:
+    """Store the problems of the files in case_files, and print how often each occurs."""
+    problems = warehouse.table("file_problems")
+    problems.replace(file_problems(inputs["case_files"], options.crawler_fields))
+    for problem, files in sorted(problems.read().groupBy("problem").count().collect()):
+        print(f"{problem}: {files}")
+
+
 def _merge(options: argparse.Namespace, inputs: Inputs, warehouse: Warehouse) -> None:
     """Merge a crawl into the one-row-per-case index, which starts from the global index."""
     current, source = warehouse.current_index, warehouse.global_index
@@ -87,8 +99,8 @@ def _merge(options: argparse.Namespace, inputs: Inputs, warehouse: Warehouse) ->
         global_index.store_current_index(source.read(), current)
     root = options.case_root
     files = read_case_tree(inputs.spark, root) if root else inputs["case_files"]
-    rejects = warehouse.table("unmerged_files")
-    merged = global_index.merge_crawl(files, options.name, _courts(inputs), current, rejects)
+    rejects, courts, fields = warehouse.table("unmerged_files"), _courts(inputs), _fields(options)
+    merged = global_index.merge_crawl(files, options.name, courts, current, rejects, fields)
     for action, cases in sorted(merged.groupBy("merge_action").count().collect()):
         print(f"{action}: {cases}")
 
@@ -137,8 +149,8 @@ def _stream(options: argparse.Namespace, inputs: Inputs, warehouse: Warehouse) -
     name = f"{kind}-{options.project}" if kind in ("suit_counts", "project_mentions") else kind
     table, progress = warehouse.stream_table(name), (warehouse.checkpoint(name), options.every)
     if kind == "crawl_index":
-        rejects = warehouse.stream_table("malformed_files")
-        crawl.follow_index(inputs.stream("case_files"), _courts(inputs), table, rejects, *progress)
+        files, rejects = inputs.stream("case_files"), warehouse.stream_table("malformed_files")
+        crawl.follow_index(files, _courts(inputs), table, rejects, *progress, _fields(options))
     elif kind == "daily_downloads":
         crawl.follow_daily_downloads(inputs.stream("case_files"), table, *progress)
     elif kind == "suit_counts":
@@ -161,7 +173,7 @@ def _stream(options: argparse.Namespace, inputs: Inputs, warehouse: Warehouse) -
 
 
 def _compact(options: argparse.Namespace, _: Inputs, warehouse: Warehouse) -> None:
-    """Rewrite a table that has had many small writes."""
+    """Rewrite a table into one folder of current rows, its highest-numbered one."""
     warehouse.table(options.table).compact()
 
 
@@ -170,6 +182,26 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--inputs", required=True, help="the folder of input tables")
     parser.add_argument("--warehouse", required=True, help="the folder for stored tables")
     parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
+    parser.add_argument(
+        "--quoted-line-breaks",
+        action="store_true",
+        help="values in judge_mentions.csv may span lines, so its files cannot be split",
+    )
+    parser.add_argument(
+        "--crawler-fields",
+        type=lambda names: list(filter(None, names.split(","))),
+        default=CrawlFields().dropped,
+        metavar="KEY,KEY",
+        help="the crawler's own fields, which case files must have and the index drops",
+    )
+    parser.add_argument(
+        "--field",
+        action="append",
+        nargs=2,
+        default=[],
+        metavar=("KEY", "TYPE"),
+        help="the SQL type of a further field of case files; may be given repeatedly",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable) -> argparse.ArgumentParser:
@@ -194,6 +226,8 @@ def _parser() -> argparse.ArgumentParser:
         help="fail on a malformed file in the tree, or on an unreadable date in case_documents",
     )
 
+    command(_validate)
+
     merge = command(_merge)
     merge.add_argument("name", help="a name for the crawl; each name is merged once")
     merge.add_argument("--case-root", help=f"{tree_help}, instead of case_files")
@@ -229,5 +263,9 @@ def _courts(inputs: Inputs) -> DataFrame:
     return court_dimension(inputs["courts"], inputs["caseload_lines"])
 
 
+def _fields(options: argparse.Namespace) -> CrawlFields:
+    return CrawlFields(options.crawler_fields, dict(options.field))
+
+
 def _list_written(tables: list[str]) -> None:
     print(f"wrote {', '.join(tables)}" if tables else "nothing to do")

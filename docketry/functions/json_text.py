@@ -1,11 +1,12 @@
 """Questions about undecoded JSON text. Arguments are column names."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_SCALAR = r"^(?:true|false|-?\d[\d.eE+-]*)\z"
 
 
 def is_json_object(text: str) -> Column:
@@ -39,9 +40,38 @@ def top_level_types(text: str) -> Column:
 
 
 def other_fields(text: str, known: Sequence[str]) -> Column:
-    """A map of the top-level fields not named in `known`; nested values stay JSON text."""
+    """A map from each top-level key outside `known` to the `kind` and `text` of its last value.
+
+    The kind is the narrowest of boolean, bigint, double and string that holds the value, or null
+    for null. Arrays and objects are strings of JSON.
+    """
     entries = F.expr(f"map_entries(from_json({text}, 'map<string,string>'))")
-    return _last_value_per_key(F.filter(entries, lambda entry: ~entry["key"].isin(*known)))
+    texts = _last_value_per_key(F.filter(entries, lambda entry: ~entry["key"].isin(*known)))
+
+    def described(values: Column) -> Column:
+        # The text is parsed once more only if some value may or may not have been in quotes.
+        is_unclear = F.exists(F.map_values(values), lambda value: value.rlike(_SCALAR))
+        return _let(
+            F.when(is_unclear, top_level_types(text)),
+            lambda types: F.transform_values(values, lambda key, value: _kind(types[key], value)),
+        )
+
+    return _let(texts, described)
+
+
+def _kind(json_type: Column, text: Column) -> Column:
+    is_whole = text.rlike(r"^-?\d+\z") & text.try_cast("bigint").isNotNull()
+    kind = (
+        F.when(json_type == "boolean", "boolean")
+        .when(json_type == "number", F.when(is_whole, "bigint").otherwise("double"))
+        .when(text.isNotNull(), "string")
+    )
+    return F.struct(kind.alias("kind"), text.alias("text"))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _last_value_per_key(entries: Column) -> Column:
@@ -51,4 +81,4 @@ def _last_value_per_key(entries: Column) -> Column:
         keys = latest_first["key"]
         return F.filter(latest_first, lambda e, i: F.array_position(keys, e["key"]) == i + 1)
 
-    return F.map_from_entries(F.transform(F.array(F.reverse(entries)), first_occurrences)[0])
+    return F.map_from_entries(_let(F.reverse(entries), first_occurrences))

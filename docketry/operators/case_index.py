@@ -1,5 +1,7 @@
 """From nested case documents to flat index rows, and from those to one row per case."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,9 +76,9 @@ def case_features(documents: DataFrame) -> DataFrame:
     )
 
 
-def index_rows(documents: DataFrame) -> DataFrame:
+def index_rows(documents: DataFrame, dropped: Sequence[str] = tuple(CRAWLER_FIELDS)) -> DataFrame:
     """One flat row per document: its features without docket, parties and crawler fields."""
-    return case_features(documents).drop("docket", "parties", *CRAWLER_FIELDS)
+    return case_features(documents).drop("docket", "parties", *dropped)
 
 
 def with_courts(index: DataFrame, courts: DataFrame) -> DataFrame:

@@ -1,21 +1,16 @@
 """From a crawl's undecoded files (`file_path`, `file_text`) to documents and index rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from docketry.functions.cases import flag_list, has_closed_flag
 from docketry.functions.json_text import is_json_object, other_fields
-from docketry.functions.text import quoted
 from docketry.operators.case_index import index_rows
 from docketry.operators.rows import spread_if_small
-from docketry.sources.schemas import CASE_INDEX, CASE_JSON, CASE_JSON_WITHOUT_TEXTS
-from docketry.sources.tables import COMMIT, REMOVED
-
-MAX_NEW_COLUMNS = 200
-
-# Columns that jobs add to index rows, which a field of a file may not take over.
-_RESERVED = {*CASE_INDEX.names, "batch", "cohort_name", "crawl", "merge_action", COMMIT, REMOVED}
+from docketry.sources.schemas import CASE_JSON, CRAWLER_FIELDS, INDEXED_CASE_JSON
 
 
 def is_case_path() -> Column:
@@ -23,11 +18,13 @@ def is_case_path() -> Column:
     return F.expr(r"file_path RLIKE r'^[^/]+/json/[^/]+/[^/]*\.json\z'")
 
 
-def decode_files(files: DataFrame, schema: StructType = CASE_JSON) -> DataFrame:
+def decode_files(
+    files: DataFrame, schema: StructType = CASE_JSON, dropped: Sequence[str] = ()
+) -> DataFrame:
     """One document per file on a case path, keeping the files' other columns.
 
     `is_malformed` marks files that are not one JSON object; their fields are null. Top-level
-    fields that the schema lacks are kept in the map `extra_fields`.
+    fields that the schema lacks are kept in the map `extra_fields`, unless they are `dropped`.
     """
     carried = [name for name in files.columns if name != "file_text"]
     checked = files.where(is_case_path()).withColumn("is_malformed", ~is_json_object("file_text"))
@@ -35,7 +32,7 @@ def decode_files(files: DataFrame, schema: StructType = CASE_JSON) -> DataFrame:
         *carried,
         "is_malformed",
         F.from_json("file_text", schema).alias("document"),
-        other_fields("file_text", schema.names).alias("extra_fields"),
+        other_fields("file_text", ["file_path", *schema.names, *dropped]).alias("extra_fields"),
     )
     return decoded.select(*carried, "is_malformed", "document.*", "extra_fields")
 
@@ -52,17 +49,19 @@ def with_listed_flags(documents: DataFrame) -> DataFrame:
     return documents.withColumn("case_flags", F.when(closes, marked).otherwise(flags))
 
 
-def index_files(files: DataFrame) -> DataFrame:
-    """The index row of each document of `decode_files`."""
-    return index_rows(decode_files(files, CASE_JSON_WITHOUT_TEXTS))
+def index_files(files: DataFrame, dropped: Sequence[str] = tuple(CRAWLER_FIELDS)) -> DataFrame:
+    """The index row of each document of `decode_files`, without the crawler's `dropped` fields."""
+    return index_rows(decode_files(files, INDEXED_CASE_JSON, dropped))
 
 
-def index_deliveries(deliveries: DataFrame) -> DataFrame:
+def index_deliveries(
+    deliveries: DataFrame, dropped: Sequence[str] = tuple(CRAWLER_FIELDS)
+) -> DataFrame:
     """`index_files` for a table in which a file may come twice.
 
     Repeats are dropped after decoding, so that flat rows are shuffled instead of whole files.
     """
-    return index_files(spread_if_small(deliveries)).dropDuplicates(["file_path"])
+    return index_files(spread_if_small(deliveries), dropped).dropDuplicates(["file_path"])
 
 
 def accepted(indexed: DataFrame) -> DataFrame:
@@ -74,35 +73,3 @@ def rejected(indexed: DataFrame, *, require_ucid: bool = False) -> DataFrame:
     """`file_path` and `reason` of the files that a job sets aside."""
     faulty = indexed.where("is_malformed OR ucid IS NULL" if require_ucid else "is_malformed")
     return faulty.selectExpr("file_path", "if(is_malformed, 'malformed', 'no_ucid') AS reason")
-
-
-def with_extra_columns(rows: DataFrame, stored: StructType | None = None) -> DataFrame:
-    """Turn the entries of `extra_fields` into text columns, which takes one pass over the rows.
-
-    A field stays in the map if its name is no plain lower-case identifier, is taken, or has
-    another type in the `stored` table that the rows will join. So does any field outside the
-    `MAX_NEW_COLUMNS` most frequent, which keeps stray keys from flooding the schema.
-    """
-    typed = [column.name.lower() for column in stored or () if column.dataType != StringType()]
-    field = F.col("field")
-    frequent = (
-        rows.selectExpr("explode(map_keys(extra_fields)) AS field")
-        .where(field.rlike(r"^[a-z][a-z0-9_]*\z") & ~field.isin(*_RESERVED, *rows.columns, *typed))
-        .groupBy("field")
-        .count()
-        .orderBy(F.desc("count"), "field")
-        .take(MAX_NEW_COLUMNS)
-    )
-    names = sorted(row.field for row in frequent)
-    extras = F.col("extra_fields")
-    columns = {name: extras[name] for name in names}
-    return rows.withColumns(
-        {**columns, "extra_fields": F.map_filter(extras, lambda key, _: ~key.isin(names))}
-    )
-
-
-def extra_field(rows: DataFrame, name: str) -> Column:
-    """A field that passed through, from its column or from the map; null where a file lacks it."""
-    places = {name: F.col(quoted(name)), "extra_fields": F.col("extra_fields")[name]}
-    present = [value.cast("string") for column, value in places.items() if column in rows.columns]
-    return F.coalesce(*present, F.expr("string(null)")).alias(name)

@@ -5,15 +5,7 @@ The loaders also take what older tools wrote, where whole numbers with gaps beca
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DateType,
-    LongType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructField, StructType
 
 from docketry.functions.cases import flag_list
 from docketry.operators.judges import COUNT_PREFIX
@@ -22,10 +14,7 @@ from docketry.plans.warehouse import Warehouse
 from docketry.sources.csv_files import restore_types, scan_csv, write_csv
 from docketry.sources.schemas import CASE_INDEX, record
 
-_NESTED_INDEX_FIELDS = record(
-    related_cases=ArrayType(StringType()),
-    extra_fields=MapType(StringType(), StringType()),
-)
+_NESTED_INDEX_FIELDS = record(related_cases=ArrayType(StringType()))
 _JUDGE_FIELD_TYPES = {
     "mention_seq": LongType(),
     "fjc_nid": LongType(),

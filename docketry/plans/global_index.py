@@ -14,6 +14,7 @@ from docketry.operators.case_index import (
     require_readable_dates,
     with_courts,
 )
+from docketry.operators.extra_fields import CrawlFields, with_extra_columns
 from docketry.sources import filesystem
 from docketry.sources.case_tree import read_case_tree
 from docketry.sources.scratch import materialize
@@ -30,7 +31,12 @@ def store_index(rows: DataFrame, index: Table) -> None:
 
 
 def index_archive(
-    documents: DataFrame, courts: DataFrame, index: Table, *, strict_dates: bool = False
+    documents: DataFrame,
+    courts: DataFrame,
+    index: Table,
+    *,
+    strict_dates: bool = False,
+    fields: CrawlFields = CrawlFields(),
 ) -> None:
     """Replace `index` with one row per document, in one stage without a shuffle.
 
@@ -38,19 +44,26 @@ def index_archive(
     """
     if strict_dates:
         require_readable_dates(documents)
-    store_index(with_courts(index_rows(documents), courts), index)
+    store_index(with_courts(index_rows(documents, fields.dropped), courts), index)
 
 
 def index_case_tree(
-    root: str, courts: DataFrame, index: Table, rejects: Table, *, strict: bool = False
+    root: str,
+    courts: DataFrame,
+    index: Table,
+    rejects: Table,
+    *,
+    strict: bool = False,
+    fields: CrawlFields = CrawlFields(),
 ) -> None:
     """Replace `index` with one row per JSON case file under `root`, reading each file once.
 
     Malformed files are listed in `rejects`. With `strict` the first of them fails the job, before
-    the stored index is touched.
+    the stored index is touched. Unknown fields become typed columns; see `with_extra_columns`.
     """
-    indexed = crawl.index_files(read_case_tree(index.spark, root))
-    store_index(with_courts(_sound_files(indexed, rejects, strict), courts), index)
+    indexed = crawl.index_files(read_case_tree(index.spark, root), fields.dropped)
+    rows = with_extra_columns(_sound_files(indexed, rejects, strict), fields)
+    store_index(with_courts(rows, courts), index)
 
 
 def archive_case_tree(root: str, archive: str, rejects: Table, *, strict: bool = False) -> None:
@@ -62,7 +75,8 @@ def archive_case_tree(root: str, archive: str, rejects: Table, *, strict: bool =
     spark = rejects.spark
     filesystem.require_replaceable(spark, archive, "part-*.parquet")
     documents = crawl.with_listed_flags(crawl.decode_files(read_case_tree(spark, root)))
-    _sound_files(documents, rejects, strict).write.parquet(archive, mode="overwrite")
+    rows = with_extra_columns(_sound_files(documents, rejects, strict))
+    rows.write.parquet(archive, mode="overwrite")
 
 
 def append_batch(rows: DataFrame, name: str, index: Table) -> None:
@@ -70,14 +84,16 @@ def append_batch(rows: DataFrame, name: str, index: Table) -> None:
     index.append(rows.withColumn("batch", F.lit(name)), delivery=Delivery(f"batch {name}"))
 
 
-def append_monthly_batches(deliveries: DataFrame, index: Table) -> None:
+def append_monthly_batches(
+    deliveries: DataFrame, index: Table, fields: CrawlFields = CrawlFields()
+) -> None:
     """Append a crawl as one batch per month of `received_at`, each with the fields it has."""
     month = F.expr("substr(string(received_at), 1, 7)")
-    files = crawl.accepted(crawl.index_deliveries(deliveries)).withColumn("batch", month)
-    staged = materialize(files, partition_by="batch")
+    files = crawl.accepted(crawl.index_deliveries(deliveries, fields.dropped))
+    staged = materialize(files.withColumn("batch", month), partition_by="batch")
     for (name,) in sorted(staged.select("batch").distinct().collect()):
         batch = staged.where(F.col("batch") == name)
-        append_batch(crawl.with_extra_columns(batch, index.schema), name, index)
+        append_batch(with_extra_columns(batch, fields, index.schema), name, index)
 
 
 def store_current_index(index: DataFrame, current: Table) -> None:
@@ -87,7 +103,12 @@ def store_current_index(index: DataFrame, current: Table) -> None:
 
 
 def merge_crawl(
-    files: DataFrame, name: str, courts: DataFrame, current: Table, rejects: Table
+    files: DataFrame,
+    name: str,
+    courts: DataFrame,
+    current: Table,
+    rejects: Table,
+    fields: CrawlFields = CrawlFields(),
 ) -> DataFrame:
     """Merge the crawl called `name` into `current`, writing only the cases that it changes.
 
@@ -96,11 +117,12 @@ def merge_crawl(
     `rejects`. A crawl whose name was merged before changes nothing.
     """
     delivery, this_crawl = Delivery(f"crawl {name}"), F.lit(name)
-    indexed = materialize(crawl.index_deliveries(files.select("file_path", "file_text")))
+    files = files.select("file_path", "file_text")
+    indexed = materialize(crawl.index_deliveries(files, fields.dropped))
     set_aside = crawl.rejected(indexed, require_ucid=True).withColumn("crawl", this_crawl)
     rejects.append(set_aside, delivery=delivery)
 
-    crawled = crawl.with_extra_columns(crawl.accepted(indexed), current.schema)
+    crawled = with_extra_columns(crawl.accepted(indexed), fields, current.schema)
     # A small crawl picks its cases out of the table without a shuffle.
     affected = current.read().join(crawled.select("ucid").distinct(), "ucid", "left_semi")
     action = F.expr("if(previous IS NULL, 'inserted', 'updated')")
@@ -115,10 +137,10 @@ def merge_crawl(
 
 
 def _sound_files(decoded: DataFrame, rejects: Table, strict: bool) -> DataFrame:
-    """The rows of sound files with their extra fields as columns, after setting the rest aside."""
+    """The rows of sound files, stored, after setting the rest aside."""
     stored = materialize(decoded)
     malformed = crawl.rejected(stored)
     if strict and (file := malformed.first()):
         raise MalformedCaseFileError(f"{file.file_path} is not one JSON object")
     rejects.replace(malformed)
-    return crawl.with_extra_columns(crawl.accepted(stored))
+    return crawl.accepted(stored)

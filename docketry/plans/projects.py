@@ -1,6 +1,7 @@
 """Research projects: a cohort's cases, their judge mentions and a per-case judge table."""
 
 import abc
+import dataclasses
 import json
 from collections.abc import Iterable, Mapping
 
@@ -26,6 +27,10 @@ class UnknownProjectError(LookupError):
         super().__init__(f"unknown project {name!r}; the projects are {', '.join(sorted(known))}")
 
 
+class ScopeChangedError(ValueError):
+    """A refresh would apply a new scope to some cases and leave the others under the old one."""
+
+
 class _ProjectTables(abc.ABC):
     """Three stored tables in one folder.
 
@@ -34,7 +39,7 @@ class _ProjectTables(abc.ABC):
     """
 
     _partition_by: tuple[str, ...] = ()
-    # A table that was stored with another note does not count as built.
+    # What the tables record about the projects that they were built for.
     _note = ""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -45,7 +50,7 @@ class _ProjectTables(abc.ABC):
         """The tables that are complete and up to date with the tables before them."""
         built, source = [], None
         for name, table in self.tables.items():
-            if table.note != self._note or (built and table.made_from != source):
+            if not self._is_usable(table) or (built and table.made_from != source):
                 break
             built.append(name)
             source = table.version
@@ -90,6 +95,9 @@ class _ProjectTables(abc.ABC):
         rows = self._summary(self.case_index.read(), self.judges.read(), bios)
         self._replace(self.processed_judges, rows, self.judges.version)
 
+    def _is_usable(self, table: Table) -> bool:
+        return table.exists()
+
     @abc.abstractmethod
     def _cases(self, index: DataFrame) -> DataFrame:
         """The rows of `case_index`."""
@@ -115,21 +123,28 @@ class Project(_ProjectTables):
     def __init__(self, spark: SparkSession, folder: str, scope: Scope):
         super().__init__(spark, folder)
         self.scope = scope
+        settings = {name: value for name, value in dataclasses.asdict(scope).items() if value}
+        self._note = json.dumps(settings, default=str)
 
     def refresh(self, index: Table, inputs: Inputs) -> list[str]:
         """Carry changes of the index through the three tables; returns the names of those written.
 
         Each table redoes only the cases that changed in the table before it since it last saw
         that table, so a stopped refresh simply continues. Mentions appended to `judges` are
-        picked up too. A replaced index has no changes to go by, so the project is built anew.
+        picked up too. Where the changes are not known, as for a replaced index, the remaining
+        tables are built anew. A project whose scope has changed since its build is refused.
         """
+        if self.case_index.note not in (None, self._note):
+            raise ScopeChangedError(
+                f"{self.case_index.path} was built for the scope {self.case_index.note}; reset it"
+            )
         written, source = [], index
         for name, table in self.tables.items():
             seen, latest = table.made_from, source.version
-            if seen is None or latest is None or seen.build != latest.build:
-                return written + self.build(index, inputs, reset=source is index)
-            if seen != latest:
-                changed = materialize(source.keys_changed_since(seen, "ucid"))
+            if seen is None or seen != latest:
+                if (keys := source.keys_changed_since(seen, "ucid")) is None:
+                    return written + self.build(index, inputs, reset=source is index)
+                changed = materialize(keys)
                 rows = self._redone(name, changed, index, inputs)
                 table.upsert(rows, ["ucid"], removed=changed, made_from=latest)
                 written.append(name)
@@ -186,6 +201,9 @@ class ProjectGroup(_ProjectTables):
             raise UnknownProjectError(project, self.scopes)
         return rows.where(F.col("cohort_name") == project).drop("cohort_name")
 
+    def _is_usable(self, table: Table) -> bool:
+        return table.note == self._note
+
     def _cases(self, index: DataFrame) -> DataFrame:
         return cohort_cases(index, self.scopes)
 

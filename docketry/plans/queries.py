@@ -10,7 +10,7 @@ from docketry.operators import case_index, judges
 from docketry.operators.appointments import APPOINTMENT_COLUMNS
 from docketry.operators.cohorts import load_scopes
 from docketry.operators.courts import court_dimension
-from docketry.operators.crawl import extra_field
+from docketry.operators.extra_fields import extra_field
 from docketry.plans import global_index
 from docketry.plans.exchange import read_index_csv
 from docketry.plans.projects import Project

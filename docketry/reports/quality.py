@@ -1,6 +1,7 @@
 """Audits of the inputs: what the build would skip, lose or pass over in silence."""
 
 import functools
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +9,14 @@ from pyspark.sql import functions as F
 from docketry.functions.cases import suit_code
 from docketry.functions.dates import lenient_date
 from docketry.functions.json_text import is_json_object, top_level_types
-from docketry.functions.text import is_blank
+from docketry.functions.text import is_blank, literal
 from docketry.operators import judges
 from docketry.operators.crawl import is_case_path
 from docketry.operators.rows import spread_if_small
 from docketry.sources.schemas import CRAWLER_FIELDS
 from docketry.sources.scratch import materialize
 
-# The keys that a sound case file has, and those of them that may not be null.
+# The keys that a sound case file has beside the crawler's own, and those that may not be null.
 REQUIRED_KEYS = (
     "ucid",
     "court",
@@ -27,17 +28,19 @@ REQUIRED_KEYS = (
     "case_flags",
     "docket",
     "parties",
-    *CRAWLER_FIELDS,
 )
 NON_NULL_KEYS = ("ucid", "case_flags", "docket", "parties")
 
 
-def file_problems(deliveries: DataFrame) -> DataFrame:
+def file_problems(
+    deliveries: DataFrame, crawler_fields: Sequence[str] = tuple(CRAWLER_FIELDS)
+) -> DataFrame:
     """One row per crawl file and `problem`.
 
     A problem is `ignored_path`, `malformed`, or any number of `missing:<key>` and `null:<key>`.
     """
-    checks = [f"if(types['{key}'] IS NULL, 'missing:{key}', null)" for key in REQUIRED_KEYS]
+    required = map(literal, dict.fromkeys([*REQUIRED_KEYS, *crawler_fields]))
+    checks = [f"if(types[{key}] IS NULL, 'missing:' || {key}, null)" for key in required]
     checks += [f"if(types['{key}'] = 'null', 'null:{key}', null)" for key in NON_NULL_KEYS]
     problems = (
         F.when(~is_case_path(), F.lit(["ignored_path"]))

@@ -31,7 +31,7 @@ def _texts(*names: str) -> dict[str, DataType]:
 
 _PARTIES = ArrayType(record(name=_TEXT, party_type=_TEXT, counsel=ArrayType(record(name=_TEXT))))
 
-# Bookkeeping of the crawler, which the index drops.
+# Bookkeeping of the crawler, which the index drops unless it is given other names.
 CRAWLER_FIELDS = {
     "is_multi": _BOOLEAN,
     "case_system_id": _TEXT,
@@ -55,9 +55,11 @@ CASE_DOCUMENTS = record(
 _CASE_JSON = {field.name: field.dataType for field in CASE_DOCUMENTS[1:]}
 CASE_JSON = record(**_CASE_JSON | {"case_flags": VariantType()})
 
-# The same for indexing, which need not decode the docket texts.
-CASE_JSON_WITHOUT_TEXTS = record(
-    **_CASE_JSON | {"case_flags": VariantType(), "docket": ArrayType(record(date_filed=_TEXT))}
+# The same for indexing, which need not decode the docket texts and lets its caller say which
+# fields are the crawler's.
+INDEXED_CASE_JSON = record(
+    **{name: kind for name, kind in _CASE_JSON.items() if name not in CRAWLER_FIELDS}
+    | {"case_flags": VariantType(), "docket": ArrayType(record(date_filed=_TEXT))}
 )
 
 CASE_FILES = record(file_path=_TEXT, received_at=_TIMESTAMP, file_text=_TEXT)
@@ -125,6 +127,8 @@ COHORT_SCOPES = record(
 
 SETTLEMENT_CODINGS = record(ucid=_TEXT, coder=_TEXT, settled=_BOOLEAN, coded_at=_TIMESTAMP)
 
+EVENT_RULES = record(rule_no=_LONG, **_texts("phrase", "event", "stage", "outcome"))
+
 INPUT_TABLES = {
     "case_documents": CASE_DOCUMENTS,
     "case_files": CASE_FILES,
@@ -135,6 +139,7 @@ INPUT_TABLES = {
     "caseload_lines": CASELOAD_LINES,
     "cohort_scopes": COHORT_SCOPES,
     "settlement_codings": SETTLEMENT_CODINGS,
+    "event_rules": EVENT_RULES,
 }
 
 

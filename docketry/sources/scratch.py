@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docketry.operators.rows import task_count
 from docketry.sources import filesystem
 
 
@@ -51,6 +52,8 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while they are read more than once; suits a micro-batch."""
+    # Coalescing drops the sort order of a stream's aggregate, on which Spark's cache would fail.
+    rows = rows.coalesce(task_count(rows.sparkSession))
     try:
         yield rows.persist()
     finally:

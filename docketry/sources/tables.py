@@ -1,11 +1,11 @@
 """Stored Parquet tables whose writes can be stopped and rerun.
 
 Each write goes to its own partition folder, `table_commit=<n>`, and counts only once a small
-manifest has been published after it. A stopped write therefore leaves nothing that `read` would
-see, and the rerun writes the same folder again. A table has one writer at a time.
+manifest has been published after it. A write that fails therefore leaves the table as it was, and
+the rerun writes the same folder again. A table has one writer at a time.
 
-Any Parquet reader can read a table that was only replaced or appended to. After an upsert the
-folder also holds superseded rows, so read it through `Table.read`.
+Writes also keep reading cheap. A read scans at most `MAX_FOLDERS` folders and never shuffles; rows
+that small upserts have replaced are hidden by a broadcast list of their keys.
 """
 
 import dataclasses
@@ -17,14 +17,20 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from docketry.functions.text import quoted
 from docketry.operators.joins import skew_join
+from docketry.operators.rows import source_bytes
 from docketry.sources import filesystem
 
 COMMIT = "table_commit"
-REMOVED = "table_removed"
+
+MAX_FOLDERS = 16
+# The most bytes of keys that reads broadcast; an upsert that goes beyond it compacts the table.
+MAX_HIDDEN_BYTES = 16 << 20
+# How many commits back the changes of a table can be asked for.
+HISTORY = 100
 
 _log = logging.getLogger(__name__)
 
@@ -51,25 +57,24 @@ class Delivery(NamedTuple):
 class _Manifest:
     """A table as of its latest `commit`.
 
-    Reads start at `first_commit`. `upserts` lists the commits that hide earlier rows of their
-    keys, and `compactions` those that only rewrote what was there.
+    The rows lie in the `live` commits. `changes` lists the recent commits that did more than
+    rewrite rows, and `upserts` those of them that stored a list of keys. Each such list includes
+    the one before, and `hidden` is the commit whose list is in force.
     """
 
     build: str
     schema: dict
-    partition_by: list[str] = dataclasses.field(default_factory=list)
+    commit: int
+    partition_by: Sequence[str] = ()
     made_from: Sequence | None = None
     note: str = ""
-    commit: int = 0
-    first_commit: int = 0
-    key: list[str] = dataclasses.field(default_factory=list)
+    key: Sequence[str] = ()
+    hidden: int | None = None
+    live: list[int] = dataclasses.field(default_factory=list)
+    changes: list[int] = dataclasses.field(default_factory=list)
     upserts: list[int] = dataclasses.field(default_factory=list)
-    compactions: list[int] = dataclasses.field(default_factory=list)
     deliveries: dict[str, int] = dataclasses.field(default_factory=dict)
 
-    def changes_after(self, commit: int) -> list[int]:
-        return [n for n in range(commit + 1, self.commit + 1) if n not in self.compactions]
-
     def has_taken(self, delivery: Delivery) -> bool:
         return delivery.number <= self.deliveries.get(delivery.source, -1)
 
@@ -84,12 +89,13 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._own_commits: set[int] = set()
 
     @property
     def version(self) -> Version | None:
         """None unless the table is completely written."""
         manifest = self._manifest()
-        return manifest and Version(manifest.build, max(manifest.changes_after(-1)))
+        return manifest and Version(manifest.build, manifest.changes[-1])
 
     @property
     def made_from(self) -> Version | None:
@@ -121,20 +127,25 @@ class Table:
     def read(self) -> DataFrame:
         """The current rows, with null in columns that were added after they were written."""
         manifest = self._required_manifest()
-        rows = self._scan(manifest, range(manifest.first_commit, manifest.commit + 1))
-        if manifest.upserts:
-            rows = self._without_superseded(rows, manifest)
-        return rows.selectExpr(*map(quoted, StructType.fromJson(manifest.schema).names))
+        return self._current_rows(manifest, manifest.live)
 
-    def keys_changed_since(self, version: Version, key: str) -> DataFrame:
-        """The values of `key` written or removed after an earlier version of this build."""
+    def keys_changed_since(self, version: Version | None, key: str) -> DataFrame | None:
+        """The values of `key` written or removed after a version; None if that is not known."""
         manifest = self._required_manifest()
-        return self._scan(manifest, manifest.changes_after(version.commit)).select(key).distinct()
-
-    def create(self, schema: StructType, *, made_from: Version | None = None) -> None:
-        """Start an empty table, unless there is one."""
+        if not version or version.build != manifest.build:
+            return None
+        if version.commit < manifest.commit - HISTORY:
+            return None
+        keys = self._scan(manifest, [n for n in manifest.changes if n > version.commit]).select(key)
+        if upserts := [n for n in manifest.upserts if n > version.commit]:
+            listed = self._key_lists(manifest, upserts).where(F.col("_newest") > version.commit)
+            keys = keys.union(listed.select(f"_key.{key}"))
+        return keys.distinct()
+
+    def create(self, schema: StructType, **fields) -> None:
+        """Start an empty table, unless there is one. With a `key`, files are sorted by it."""
         if not self.exists():
-            self._publish(self._first_manifest(schema, made_from=made_from))
+            self._publish(self._first_manifest(schema, **fields))
 
     def replace(
         self,
@@ -143,17 +154,13 @@ class Table:
         partition_by: Sequence[str] = (),
         made_from: Version | None = None,
         note: str = "",
+        delivery: Delivery | None = None,
     ) -> None:
-        """Overwrite the table, which counts as missing until that has ended."""
-        manifest = self._first_manifest(
-            rows.schema, partition_by=list(partition_by), made_from=made_from, note=note
-        )
-        (
-            rows.withColumn(COMMIT, F.lit(0))
-            .write.option("partitionOverwriteMode", "static")
-            .parquet(self.path, mode="overwrite", partitionBy=[COMMIT, *partition_by])
-        )
-        self._publish(manifest)
+        """Let `rows`, which may be computed from the table, take the place of all its rows."""
+        if not (delivery and self.has_taken(delivery)):
+            taken = dict([delivery] if delivery else [])
+            fields = {"partition_by": partition_by, "made_from": made_from, "note": note}
+            self._write(rows, self._first_manifest(rows.schema, deliveries=taken, **fields))
 
     def append(self, rows: DataFrame, *, delivery: Delivery | None = None) -> None:
         """Add rows, creating the table if need be. Columns align by name and may be new."""
@@ -171,45 +178,38 @@ class Table:
     ) -> None:
         """Let `rows` take the place of all stored rows that share a key with them or `removed`.
 
-        Only the change is written, however large the table is. Null is a key like any other.
+        Null is a key like any other.
         """
         if not (manifest := self._next_manifest(rows, delivery)):
             return
-        if manifest.key not in ([], list(key)):
+        if list(manifest.key) not in ([], list(key)):
             raise ValueError(f"{self.path} is keyed by {manifest.key}, not by {list(key)}")
-        manifest.key = list(key)
-        manifest.upserts.append(manifest.commit)
-        manifest.made_from = made_from or manifest.made_from
+        manifest.key, manifest.made_from = key, made_from or manifest.made_from
+        self._write_rows(rows, manifest)
+        keys = self._scan(manifest, [manifest.commit]).select(*key)
         if removed is not None:
-            markers = removed.select(*key, F.lit(True).alias(REMOVED))
-            rows = rows.unionByName(markers, allowMissingColumns=True)
-        self._write(rows, manifest)
-
-    def supersede(self, rows: DataFrame, *, delivery: Delivery | None = None) -> None:
-        """Let `rows`, which may be computed from the table, take the place of all its rows."""
-        if manifest := self._next_manifest(rows, delivery):
-            manifest.build = uuid.uuid4().hex
-            self._start_over(rows, manifest)
+            keys = keys.union(removed.select(*key))
+        # Structs are equal even where their fields are null.
+        listed = keys.select(F.struct(*key).alias("_key"), F.lit(manifest.commit).alias("_newest"))
+        if manifest.hidden is not None:
+            listed = listed.union(self._key_lists(manifest, [manifest.hidden]))
+        newest = listed.groupBy("_key").agg(F.max("_newest").alias("_newest"))
+        newest.write.parquet(self._key_folder(manifest.commit), mode="overwrite")
+        manifest.hidden = manifest.commit
+        manifest.upserts = [*manifest.upserts[-HISTORY:], manifest.commit]
+        self._finish(manifest)
 
     def compact(self) -> None:
-        """Rewrite the rows as one commit, so that reads are cheap again after many writes.
-
-        The version stays the same. Earlier folders can be left to a retention policy once the
-        tables made from this one are up to date.
-        """
+        """Rewrite all rows as one commit, which any Parquet reader can read; the version stays."""
         manifest = self._required_manifest()
-        manifest.commit += 1
-        manifest.compactions.append(manifest.commit)
-        self._start_over(self.read().hint("rebalance", *manifest.partition_by), manifest)
-
-    def _start_over(self, rows: DataFrame, manifest: _Manifest) -> None:
-        manifest.first_commit, manifest.upserts = manifest.commit, []
-        self._write(rows, manifest)
+        self._rewrite(manifest, len(manifest.live))
 
     def _first_manifest(self, schema: StructType, **fields) -> _Manifest:
-        """The manifest of a new table, which may not take over a folder of other data."""
+        """The manifest of a new build, which may not take over a folder of other data."""
         filesystem.require_replaceable(self.spark, self.path, f"{COMMIT}=*")
-        return _Manifest(uuid.uuid4().hex, schema.toNullable().jsonValue(), **fields)
+        commit = earlier.commit + 1 if (earlier := self._manifest()) else 0
+        columns = schema.toNullable().jsonValue()
+        return _Manifest(uuid.uuid4().hex, columns, commit, changes=[commit], **fields)
 
     def _next_manifest(self, rows: DataFrame, delivery: Delivery | None) -> _Manifest | None:
         """The manifest of one more commit; None if the table has already taken the delivery."""
@@ -220,6 +220,7 @@ class Table:
             return None
         else:
             manifest.commit += 1
+            manifest.changes = [*manifest.changes[-HISTORY:], manifest.commit]
             stored = StructType.fromJson(manifest.schema)
             manifest.schema = _widened(stored, rows.schema).jsonValue()
         if delivery:
@@ -227,38 +228,84 @@ class Table:
         return manifest
 
     def _write(self, rows: DataFrame, manifest: _Manifest) -> None:
-        rows.write.option("partitionOverwriteMode", "static").parquet(
-            self._folder(manifest.commit), mode="overwrite", partitionBy=manifest.partition_by
+        self._write_rows(rows, manifest)
+        self._finish(manifest)
+
+    def _write_rows(self, rows: DataFrame, manifest: _Manifest) -> None:
+        ordered = rows.sortWithinPartitions(*manifest.key) if manifest.key else rows
+        ordered.write.option("partitionOverwriteMode", "static").parquet(
+            self._folder(manifest.commit), mode="overwrite", partitionBy=list(manifest.partition_by)
         )
+        manifest.live.append(manifest.commit)
+
+    def _finish(self, manifest: _Manifest) -> None:
+        """Publish a commit, and then rewrite what has made reads too costly."""
         self._publish(manifest)
+        if not self._hides_few(manifest):
+            self._rewrite(manifest, len(manifest.live))
+        elif len(manifest.live) > MAX_FOLDERS:
+            # A folder is rewritten with the newer ones once they are as large, which is seldom.
+            sizes = [source_bytes(self._scan(manifest, [n])) for n in reversed(manifest.live)]
+            outgrown = [n + 1 for n, size in enumerate(sizes) if size <= sum(sizes[:n])]
+            self._rewrite(manifest, max(outgrown, default=2))
+
+    def _rewrite(self, manifest: _Manifest, newest: int) -> None:
+        """Gather the rows of the newest live commits in a single one."""
+        rows = self._current_rows(manifest, manifest.live[-newest:])
+        manifest.commit, manifest.live = manifest.commit + 1, manifest.live[:-newest]
+        manifest.hidden = manifest.hidden if manifest.live else None
+        self._write(rows, manifest)
 
-    def _without_superseded(self, rows: DataFrame, manifest: _Manifest) -> DataFrame:
-        rows = rows.where(f"{REMOVED} IS NULL")
-        later = [commit for commit in manifest.upserts if commit > manifest.first_commit]
-        if not later:
-            return rows
-        # Structs are equal even where their fields are null.
-        key = F.struct(*manifest.key).alias("_key")
-        newest = self._scan(manifest, later).groupBy(key).agg(F.max(COMMIT).alias("_newest"))
-        keyed = rows.select("*", key, F.col("_metadata.row_index").alias("_row"))
-        joined = skew_join(keyed, newest, ["_key"], "left", spread_by="_row")
-        return joined.where(f"_newest IS NULL OR _newest <= {COMMIT}")
+    def _current_rows(self, manifest: _Manifest, commits: Iterable[int]) -> DataFrame:
+        rows = self._scan(manifest, commits)
+        if manifest.hidden is not None:
+            newest = self._key_lists(manifest, [manifest.hidden])
+            key, row = F.struct(*manifest.key), F.col("_metadata.row_index")
+            rows = rows.select("*", key.alias("_key"), row.alias("_row"))
+            if self._hides_few(manifest):
+                rows = rows.join(F.broadcast(newest), "_key", "left")
+            else:
+                rows = skew_join(rows, newest, ["_key"], "left", spread_by="_row")
+            rows = rows.where(f"_newest IS NULL OR _newest <= {COMMIT}")
+        return rows.selectExpr(*map(quoted, StructType.fromJson(manifest.schema).names))
+
+    def _hides_few(self, manifest: _Manifest) -> bool:
+        if manifest.hidden is None:
+            return True
+        return source_bytes(self._key_lists(manifest, [manifest.hidden])) <= MAX_HIDDEN_BYTES
 
     def _scan(self, manifest: _Manifest, commits: Iterable[int]) -> DataFrame:
-        schema = StructType.fromJson(manifest.schema)
-        schema.add(REMOVED, BooleanType()).add(COMMIT, IntegerType())
+        schema = StructType.fromJson(manifest.schema).add(COMMIT, IntegerType())
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(filesystem.escape_glob(self._folder(n)) for n in commits))
 
+    def _key_lists(self, manifest: _Manifest, commits: Iterable[int]) -> DataFrame:
+        columns = StructType.fromJson(manifest.schema)
+        key = StructType([columns[name] for name in manifest.key])
+        reader = self.spark.read.schema(StructType().add("_key", key).add("_newest", IntegerType()))
+        return reader.parquet(*(filesystem.escape_glob(self._key_folder(n)) for n in commits))
+
     def _folder(self, commit: int) -> str:
         return f"{self.path}/{COMMIT}={commit}"
 
+    def _key_folder(self, commit: int) -> str:
+        return f"{self.path}/_keys/{commit}"
+
+    def _manifest_file(self, commit: int) -> str:
+        return f"{self.path}/_manifests/{commit:010d}.json"
+
     def _publish(self, manifest: _Manifest) -> None:
-        # A write without rows leaves no folder of its own.
-        filesystem.make_folder(self.spark, self._folder(manifest.commit))
-        path = f"{self.path}/_manifests/{manifest.commit:010d}.json"
-        filesystem.publish(self.spark, path, json.dumps(dataclasses.asdict(manifest)))
+        text = json.dumps(dataclasses.asdict(manifest))
+        filesystem.publish(self.spark, self._manifest_file(manifest.commit), text)
         _log.info("wrote commit %d of %s", manifest.commit, self.path)
+        # A long-running stream clears away its own old commits, but never those of other runs.
+        self._own_commits.add(manifest.commit)
+        for commit in self._own_commits - {*manifest.live, manifest.hidden}:
+            if commit < manifest.commit - HISTORY:
+                self._own_commits.remove(commit)
+                for place in (self._folder, self._key_folder, self._manifest_file):
+                    files, location = filesystem.locate(self.spark, place(commit))
+                    files.delete(location, True)
 
     def _manifest(self) -> _Manifest | None:
         pattern = f"{filesystem.escape_glob(self.path)}/_manifests/*.json"

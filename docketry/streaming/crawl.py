@@ -1,28 +1,24 @@
 """Streams over the files that a crawler delivers. See `run_stream` for `checkpoint` and `every`.
 
 A file can come again, or come late, by months or years, and must still be handled correctly. So
-there are no watermarks. The state is kept small instead: files are reduced to a few values first,
-and what is remembered is one short row per file or case, never a file's text.
+there are no watermarks. What is remembered is kept small instead: one flat row per file, case or
+assignment, never a file's text.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from docketry.operators import crawl
-from docketry.operators.case_index import with_courts
+from docketry.operators.case_index import latest_downloads, with_courts
 from docketry.operators.cohorts import Scope
+from docketry.operators.extra_fields import CrawlFields, with_extra_columns
+from docketry.operators.joins import rows_with_keys, skew_join
 from docketry.operators.judges import is_assignment
 from docketry.operators.rows import where_computed
 from docketry.sources.scratch import cached
 from docketry.sources.tables import Delivery, Table
-from docketry.streaming.runner import prepare_table, run_stream
+from docketry.streaming.runner import memory_table, prepare_table, run_stream
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
@@ -34,19 +30,22 @@ def follow_index(
     rejects: Table,
     checkpoint: str,
     every: str | None = None,
+    fields: CrawlFields = CrawlFields(),
 ) -> StreamingQuery:
     """Append one row to `index` for each new case file, and list malformed files in `rejects`."""
-    indexed = _first_deliveries(crawl.index_files(deliveries.select("file_path", "file_text")))
-    prepare_table(index, with_courts(crawl.accepted(indexed), courts), checkpoint)
+    files = deliveries.select("file_path", "file_text")
+    indexed = _first_deliveries(crawl.index_files(files, fields.dropped))
+    columns = with_courts(crawl.accepted(indexed), courts).drop("extra_fields")
+    prepare_table(index, columns, checkpoint)
     prepare_table(rejects, crawl.rejected(indexed), checkpoint)
 
     def store(batch: DataFrame, delivery: Delivery) -> None:
-        with cached(batch):
-            rejects.append(crawl.rejected(batch), delivery=delivery)
-            rows = crawl.with_extra_columns(crawl.accepted(batch), index.schema)
+        with cached(batch) as arrived:
+            rejects.append(crawl.rejected(arrived), delivery=delivery)
+            rows = with_extra_columns(crawl.accepted(arrived), fields, index.schema)
             index.append(with_courts(rows, courts), delivery=delivery)
 
-    return run_stream(indexed, "append", store, index, checkpoint, every)
+    return run_stream(indexed, "update", store, index, checkpoint, every)
 
 
 def follow_daily_downloads(
@@ -56,23 +55,30 @@ def follow_daily_downloads(
 
     A late file counts on its download day. Each batch writes only the days that it changes.
     """
-    daily = (
-        _new_sound_files(deliveries, "received_at", "court", "download_timestamp", "num_entries")
-        .where("download_timestamp IS NOT NULL")
-        .groupBy("court", F.expr("date(download_timestamp) AS download_day"))
-        .agg(
-            F.expr("count(*) AS files"),
-            F.expr("sum(num_entries) AS entries"),
-            F.expr(f"count_if(received_at > download_timestamp + {LATE_AFTER}) AS late_files"),
-            F.expr("max(received_at) AS last_received"),
-        )
+    key = ["court", "download_day"]
+    dated = _sound_files(deliveries, "download_timestamp").selectExpr(
+        "file_path",
+        "court",
+        "date(download_timestamp) AS download_day",
+        "1L AS files",
+        "num_entries AS entries",
+        f"if(received_at > download_timestamp + {LATE_AFTER}, 1L, 0L) AS late_files",
+        "received_at AS last_received",
     )
-    prepare_table(days, daily, checkpoint)
+    added = _first_deliveries(dated).drop("file_path")
+    prepare_table(days, added, checkpoint)
 
     def store(batch: DataFrame, delivery: Delivery) -> None:
-        days.upsert(batch, ["court", "download_day"], delivery=delivery)
+        sums = (F.sum(name).alias(name) for name in ("files", "entries", "late_files"))
+        changed = (
+            batch.withColumn("is_new", F.lit(True))
+            .unionByName(days.read(), allowMissingColumns=True)
+            .groupBy(*key)
+            .agg(*sums, F.expr("max(last_received) last_received"), F.expr("any(is_new) is_new"))
+        )
+        days.upsert(changed.where("is_new").drop("is_new"), key, delivery=delivery)
 
-    return run_stream(daily, "update", store, days, checkpoint, every)
+    return run_stream(added, "update", store, days, checkpoint, every)
 
 
 def follow_suit_counts(
@@ -80,34 +86,38 @@ def follow_suit_counts(
 ) -> StreamingQuery:
     """Keep a cohort's `cases` and `pro_se_cases` per suit code up to date.
 
-    Each case counts by its latest download. When a newer one arrives, the case's state takes back
-    what the older one added, so a batch costs only as much as the files in it.
+    Each case counts by its latest download, which is remembered. A batch takes back what its
+    cases added before, and adds what their latest downloads now say.
     """
-    versions = where_computed(
-        crawl.index_files(deliveries), F.expr("NOT is_malformed AND ucid IS NOT NULL")
-    ).select(
+    versions = _sound_files(deliveries, "ucid").select(
         "ucid",
-        # As text, times sort in their own order and after the empty text of an unknown one.
-        F.expr("coalesce(string(download_timestamp), '') AS downloaded"),
+        "download_timestamp",
         "file_path",
-        F.concat_ws("", F.when(scope.predicate(), F.col("nature_suit_code"))).alias("code"),
+        F.when(scope.predicate(), F.col("nature_suit_code")).alias("nature_suit_code"),
         "has_pro_se_party",
     )
-    changes = _count_changes(versions).selectExpr(
-        "bigint(code) AS nature_suit_code", "cases", "pro_se_cases"
-    )
-    prepare_table(counts, changes, checkpoint)
+
+    def counted(cases: DataFrame, sign: int) -> DataFrame:
+        pro_se = f"{sign} * bigint(has_pro_se_party) AS pro_se_cases"
+        return cases.selectExpr("nature_suit_code", f"{sign}L AS cases", pro_se).dropna()
+
+    prepare_table(counts, counted(versions, 1), checkpoint)
+    latest = memory_table(versions, checkpoint, "latest_downloads", "ucid")
 
     def store(batch: DataFrame, delivery: Delivery) -> None:
-        totals = (
-            counts.read()
-            .unionByName(batch)
-            .groupBy("nature_suit_code")
-            .agg(F.expr("sum(cases) AS cases"), F.expr("sum(pro_se_cases) AS pro_se_cases"))
-        )
-        counts.supersede(totals.where("cases > 0"), delivery=delivery)
+        with cached(latest_downloads(batch)) as arrived:
+            before = rows_with_keys(latest.read(), arrived, "ucid", spread_by="file_path")
+            after = latest_downloads(arrived.unionByName(before))
+            totals = (
+                counts.read()
+                .union(counted(after, 1).union(counted(before, -1)))
+                .groupBy("nature_suit_code")
+                .agg(F.expr("sum(cases) AS cases"), F.expr("sum(pro_se_cases) AS pro_se_cases"))
+            )
+            counts.replace(totals.where("cases > 0"), delivery=delivery)
+            latest.upsert(after, ["ucid"], delivery=delivery)
 
-    return run_stream(changes, "append", store, counts, checkpoint, every)
+    return run_stream(versions, "append", store, latest, checkpoint, every)
 
 
 def follow_files_with_judges(
@@ -116,91 +126,60 @@ def follow_files_with_judges(
     matches: Table,
     checkpoint: str,
     every: str | None = None,
-    file_lanes: int = 2,
-    mention_lanes: int = 16,
 ) -> StreamingQuery:
     """Append each case file paired with each header mention of an assigned judge of its case.
 
-    Either side may come first, by any length of time. So that one case cannot tie up one task,
-    its files and its mentions are each dealt into lanes, and every two lanes meet under a key of
-    their own. A row is stored once per lane of the other side, so mentions, the more numerous and
-    lopsided side, get more lanes. The numbers are fixed for the life of a checkpoint.
+    Either side may come first, by any length of time. So each file and each such mention is
+    remembered, once, and a batch is joined with what is known about its cases.
     """
-    files = _new_sound_files(deliveries, "ucid", "court", "filing_date").selectExpr(
-        "*",
-        f"pmod(hash(file_path), {file_lanes}) AS file_lane",
-        f"explode(sequence(0, {mention_lanes - 1})) AS mention_lane",
-    )
-    assignments = mentions.where(is_assignment()).selectExpr(
-        "mention_seq",
-        "ucid",
-        "sjid",
-        "judge_label",
-        f"pmod(hash(mention_seq), {mention_lanes}) AS mention_lane",
-        f"explode(sequence(0, {file_lanes - 1})) AS file_lane",
+    files = _sound_files(deliveries, "ucid").select("file_path", "ucid", "court", "filing_date")
+    assignments = mentions.where(is_assignment() & F.isnotnull("ucid")).select(
+        "mention_seq", "ucid", "sjid", "judge_label"
     )
-    paired = files.join(assignments, ["ucid", "file_lane", "mention_lane"]).select(
+    both = files.unionByName(assignments, allowMissingColumns=True).select(
         "file_path", "mention_seq", "ucid", "court", "filing_date", "sjid", "judge_label"
     )
-    prepare_table(matches, paired, checkpoint)
-
-    def store(batch: DataFrame, delivery: Delivery) -> None:
-        matches.append(batch, delivery=delivery)
+    prepare_table(matches, both, checkpoint)
+    known_files = memory_table(files, checkpoint, "files", "ucid")
+    known_assignments = memory_table(assignments, checkpoint, "assignments", "ucid")
 
-    return run_stream(paired, "append", store, matches, checkpoint, every)
-
-
-def _first_deliveries(files: DataFrame) -> DataFrame:
-    """Each `file_path` once in the life of the stream.
-
-    A stream's `dropDuplicates` shuffles every copy. Removing copies from each chunk first keeps a
-    file that is delivered again and again from crowding one task.
-    """
-
-    def without_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            paths = chunk["file_path"]
-            yield chunk.take(pc.index_in(paths.unique(), value_set=paths))
-
-    return files.mapInArrow(without_copies, files.schema).dropDuplicates(["file_path"])
+    def paired(judges: DataFrame, cases: DataFrame) -> DataFrame:
+        joined = skew_join(judges, cases, ["ucid"], "inner", spread_by="mention_seq")
+        return joined.select(*both.columns)
 
+    def store(batch: DataFrame, delivery: Delivery) -> None:
+        with cached(batch.distinct()) as arrived:
+            old_files = rows_with_keys(known_files.read(), arrived, "ucid", spread_by="file_path")
+            new_files = arrived.where("file_path IS NOT NULL").select(*files.columns)
+            new_files = new_files.join(old_files, "file_path", "left_anti")
+            new = arrived.where("file_path IS NULL").select(*assignments.columns)
+            old = rows_with_keys(known_assignments.read(), arrived, "ucid", spread_by="mention_seq")
+            pairs = paired(new.unionByName(old), new_files).union(paired(new, old_files))
+            matches.append(pairs, delivery=delivery)
+            known_files.append(new_files, delivery=delivery)
+            known_assignments.append(new, delivery=delivery)
 
-def _new_sound_files(deliveries: DataFrame, *columns: str) -> DataFrame:
-    """`file_path` and some index columns of each sound case file, at its first delivery."""
-    indexed = crawl.index_files(deliveries).select("file_path", "is_malformed", *columns)
-    return crawl.accepted(_first_deliveries(indexed))
+    return run_stream(both, "append", store, known_assignments, checkpoint, every)
 
 
-def _count_changes(versions: DataFrame) -> DataFrame:
-    """What newer downloads take from and add to the counts; an empty `code` counts nowhere."""
-    fields = ["downloaded", "file_path", "code", "has_pro_se_party"]
+def _sound_files(deliveries: DataFrame, required: str) -> DataFrame:
+    """The index rows of the sound case files that have a value in the `required` column."""
+    is_usable = F.expr(f"NOT is_malformed AND {required} IS NOT NULL")
+    return where_computed(crawl.index_files(deliveries), is_usable)
 
-    def newest_per_case(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in chunks:
-            yield chunk.sort_values(fields[:2]).drop_duplicates("ucid", keep="last")
 
-    def replace_version(
-        _: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        newest = max(max(zip(*(chunk[name].tolist() for name in fields))) for chunk in chunks)
-        previous = state.getOption
-        if previous and previous[:2] >= newest[:2]:
-            return
-        state.update(newest)
-        signed = [(newest, 1), (previous, -1)] if previous else [(newest, 1)]
-        changes = [(code, sign, sign * pro_se) for (_, _, code, pro_se), sign in signed if code]
-        if changes:
-            yield pd.DataFrame(changes, columns=["code", "cases", "pro_se_cases"])
+def _first_deliveries(files: DataFrame) -> DataFrame:
+    """Each `file_path` once in the life of a stream that runs in update mode.
 
-    # Reducing each chunk first keeps a case with very many files from crowding its task.
+    A stream's `dropDuplicates` would send every copy of a much-repeated file to one task, whereas
+    an aggregate combines them before the shuffle. The current time is that of the batch, also on a
+    replay, so a file is new if all its copies bear the same one.
+    """
+    now, others = F.current_timestamp(), files.drop("file_path").columns
     return (
-        versions.mapInPandas(newest_per_case, versions.schema)
-        .groupBy("ucid")
-        .applyInPandasWithState(
-            replace_version,
-            "code string, cases bigint, pro_se_cases bigint",
-            versions.select(*fields).schema,
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
+        files.select("file_path", F.struct(*others).alias("file"), now.alias("batch"))
+        .groupBy("file_path")
+        .agg(F.expr("first(file) AS file"), F.expr("min(batch) = max(batch) AS is_new"))
+        .where("is_new")
+        .select("file_path", "file.*")
     )

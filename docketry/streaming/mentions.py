@@ -1,15 +1,21 @@
 """Streams over exported judge mentions. See `run_stream` for `checkpoint` and `every`."""
 
-from pyspark.sql import DataFrame
+import functools
+import operator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docketry.operators import judges
+from docketry.operators.joins import rows_with_keys
 from docketry.plans.projects import Project
-from docketry.sources import filesystem
 from docketry.sources.scratch import cached
 from docketry.sources.tables import Delivery, Table
-from docketry.streaming.runner import prepare_table, run_stream
+from docketry.streaming.runner import memory_table, prepare_table, run_stream
+
+# A batch's numbers are covered by at most 2 ** _RANGE_BITS + 1 ranges.
+_RANGE_BITS = 5
 
 
 def follow_project_mentions(
@@ -26,12 +32,10 @@ def follow_project_mentions(
     """
     cases = project.read("case_index")
     columns = judges.with_biography_ids(mentions, crosswalk).select(*judges.STORED_MENTION_COLUMNS)
-    prepare_table(project.judges, columns, checkpoint, project.case_index.version)
+    prepare_table(project.judges, columns, checkpoint, made_from=project.case_index.version)
 
     def store(batch: DataFrame, delivery: Delivery) -> None:
-        # New mentions mostly have new numbers, so this range lets the scan skip the stored files.
-        bounds = batch.selectExpr("min(mention_seq)", "max(mention_seq)").first()
-        stored = project.read("judges").where(F.col("mention_seq").between(*bounds))
+        stored = project.read("judges").where(in_sequence_ranges(batch))
         selected = judges.cohort_mentions(batch, cases, crosswalk)
         project.judges.append(selected.join(stored, "mention_seq", "left_anti"), delivery=delivery)
 
@@ -39,52 +43,48 @@ def follow_project_mentions(
     return run_stream(narrow, "append", store, project.judges, checkpoint, every)
 
 
+def in_sequence_ranges(batch: DataFrame) -> Column:
+    """Whether `mention_seq` lies in one of a few tight ranges that cover the batch's numbers.
+
+    A scan skips the stored files outside them. A late mention adds a range of its own, rather than
+    all the history between it and the new ones.
+    """
+    least, greatest = F.min("mention_seq"), F.max("mention_seq")
+    low, high = batch.select(F.zeroifnull(least), F.zeroifnull(greatest)).first()
+    block = F.shiftright("mention_seq", max(0, (high - low).bit_length() - _RANGE_BITS))
+    bounds = batch.groupBy(block).agg(least, greatest).collect()
+    ranges = (F.col("mention_seq").between(first, last) for _, first, last in bounds)
+    return functools.reduce(operator.or_, ranges, F.lit(False))
+
+
 def follow_case_judges(
     mentions: DataFrame,
     crosswalk: DataFrame,
     cases: Table,
     checkpoint: str,
     every: str | None = None,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep one row of judge counts and assigned judge per case, whatever order mentions come in.
 
-    Spark cannot chain two updating aggregates in one stream, so two streams do the work. The
-    first keeps the earliest mentions of each case and judge, combining a hot case's mentions
-    inside the map tasks, and logs its updates. The second gathers the distinct logged values of
-    each case, a few per judge, and rewrites just the cases that were touched. Neither reads the
-    stored table, so a batch costs the same however long the history is.
+    The stream's state is one row per case and judge with their earliest mentions, so a hot case's
+    mentions are combined inside the map tasks. Each batch stores the rows that it touched, and
+    then rewrites their cases from the stored rows of all these cases' judges.
     """
-    spark, log = mentions.sparkSession, f"{checkpoint}/first_mentions"
-    filesystem.make_folder(spark, log)
-    firsts = judges.first_mentions(mentions)
-    candidates = (
-        spark.readStream.schema(firsts.schema)
-        .parquet(log)
-        .groupBy("ucid")
-        .agg(F.expr("collect_set(struct(sjid, counted, assigned)) AS candidates"))
-    )
-
-    def summaries(touched: DataFrame) -> DataFrame:
-        earliest = (
-            touched.selectExpr("ucid", "inline(candidates)")
-            .groupBy("ucid", "sjid")
-            .agg(F.expr("min(counted) AS counted"), F.expr("min(assigned) AS assigned"))
-        )
-        counted = judges.case_judges(earliest).where("num_judges > 0")
+    firsts, key = judges.first_mentions(mentions), ["ucid", "sjid"]
+
+    def summaries(judged: DataFrame) -> DataFrame:
+        counted = judges.case_judges(judged).where("num_judges > 0")
         return judges.with_biography_ids(counted, crosswalk).select(
             "ucid", *judges.USUAL_COUNT_COLUMNS, "judge_label", "sjid", "fjc_nid"
         )
 
-    def log_updates(batch: DataFrame, _: Delivery) -> None:
-        # A replayed batch is logged twice, which changes no set of candidates.
-        batch.write.parquet(log, mode="append")
+    prepare_table(cases, summaries(firsts), checkpoint)
+    known = memory_table(firsts, checkpoint, "first_mentions", *key)
 
     def store(batch: DataFrame, delivery: Delivery) -> None:
-        with cached(batch):
-            cases.upsert(summaries(batch), ["ucid"], removed=batch, delivery=delivery)
-
-    prepare_table(cases, summaries(candidates), f"{checkpoint}/cases")
-    return [
-        run_stream(firsts, "update", log_updates, None, f"{checkpoint}/judges", every),
-        run_stream(candidates, "update", store, cases, f"{checkpoint}/cases", every),
-    ]
+        with cached(batch) as changed:
+            known.upsert(changed, key, delivery=delivery)
+            touched = rows_with_keys(known.read(), changed, "ucid", spread_by="sjid")
+            cases.upsert(summaries(touched), ["ucid"], removed=changed, delivery=delivery)
+
+    return run_stream(firsts, "update", store, cases, checkpoint, every)

@@ -6,26 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from docketry.sources import filesystem
-from docketry.sources.tables import Delivery, Table, TableNotBuiltError, Version
+from docketry.sources.tables import Delivery, Table, TableNotBuiltError
 
 
-def prepare_table(
-    table: Table, rows: DataFrame, checkpoint: str, made_from: Version | None = None
-) -> None:
+def prepare_table(table: Table, rows: DataFrame, checkpoint: str, **fields) -> None:
     """Create a stream's table, with the columns of `rows`, before its first batch.
 
     A checkpoint without its table is refused, since the stream would skip all earlier input.
     """
     if not table.exists() and filesystem.exists(table.spark, f"{checkpoint}/commits"):
         raise TableNotBuiltError(f"{table.path} is gone; start again with a new checkpoint")
-    table.create(rows.schema, made_from=made_from)
+    table.create(rows.schema, **fields)
+
+
+def memory_table(rows: DataFrame, checkpoint: str, name: str, *key: str) -> Table:
+    """A table inside the checkpoint for rows that later batches look up by their key."""
+    table = Table(rows.sparkSession, f"{checkpoint}/{name}")
+    prepare_table(table, rows, checkpoint, key=key)
+    return table
 
 
 def run_stream(
     rows: DataFrame,
     mode: str,
     store: Callable[[DataFrame, Delivery], None],
-    table: Table | None,
+    table: Table,
     checkpoint: str,
     every: str | None,
 ) -> StreamingQuery:
@@ -40,7 +45,7 @@ def run_stream(
     def store_batch(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         delivery = Delivery(f"stream {stream_id}", number)
-        if table and table.has_taken(delivery):
+        if table.has_taken(delivery):
             # The batch must run all the same, because that is what saves the stream's state.
             batch.write.format("noop").mode("append").save()
         else:

@@ -8,8 +8,10 @@ from docketry import Inputs, Table, Warehouse
 from docketry.functions.json_text import is_json_object, top_level_types
 from docketry.operators import crawl
 from docketry.operators.case_index import index_rows
+from docketry.operators.extra_fields import CrawlFields, with_extra_columns
 from docketry.operators.rows import source_bytes
 from docketry.plans import global_index
+from docketry.reports.quality import file_problems
 from docketry.sources.case_tree import read_case_tree
 from docketry.sources.schemas import CASE_INDEX
 from tests import awkward_data
@@ -112,14 +114,57 @@ def test_an_archive_made_from_a_tree_gives_the_same_index_as_the_files(spark, tm
     assert values(index_rows(documents), *columns) == values(direct, *columns)
 
 
-def test_unknown_fields_become_columns_or_stay_in_the_map(spark, monkeypatch):
-    monkeypatch.setattr(crawl, "MAX_NEW_COLUMNS", 2)
-    usual = {"jurisdiction": "Federal", "demand": 5000, "is_closed": "no", "UCID": "x", "a.b": [1]}
-    files = [case_file("A", **usual, rare=True), case_file("B", **usual)]
-    rows = crawl.with_extra_columns(crawl.index_files(frame(spark, "case_files", files)))
-    row = rows.where("ucid = 'A'").first()
-    assert (row.jurisdiction, row.demand, row.is_closed) == ("Federal", "5000", True)
-    assert row.extra_fields == {"is_closed": "no", "UCID": "x", "a.b": "[1]", "rare": "true"}
+def indexed(spark, *files, fields=CrawlFields(), stored=None):
+    rows = crawl.index_files(frame(spark, "case_files", files), fields.dropped)
+    return with_extra_columns(crawl.accepted(rows), fields, stored)
+
+
+def test_unknown_fields_become_typed_columns_under_their_own_names(spark):
+    pairs = {
+        "Judge": ("Roe", None, "string"),
+        "mdl-code": (7, -(2**63), "bigint"),
+        "a.b": (2**63, 1, "double"),
+        "whole": (1.0, 2, "double"),
+        "quoted": ("12", "true", "string"),
+        "sealed": (True, None, "boolean"),
+        "is_multi": (False, True, "boolean"),
+    }
+    files = [case_file(n, **{key: pair[n] for key, pair in pairs.items()}) for n in (0, 1)]
+    rows = indexed(spark, *files, fields=CrawlFields(dropped=["download_url"]))
+    first, second = rows.orderBy("ucid").collect()
+    assert {key: (first[key], second[key], dict(rows.dtypes)[key]) for key in pairs} == pairs
+    assert "download_url" not in rows.columns
+
+
+def test_declared_types_hold_and_clashing_names_give_way(spark):
+    fields = CrawlFields(types={"demand": "bigint", "tags": "array<int>", "absent": "date"})
+    clashing = {"is_closed": "no", "UCID": [1], "judge": "a", "Judge": "b", "": 1}
+    files = [case_file("A", demand=5, tags=[1], **clashing), case_file("B", demand="25", tags="x")]
+    rows = indexed(spark, *files, fields=fields)
+    assert values(rows, "demand", "tags", "absent") == [(5, [1], None), (None, None, None)]
+    names = ["is_closed", "extra_is_closed", "extra_UCID", "Judge", "extra_judge", "extra_"]
+    assert values(rows.where("ucid = 'A'"), *names) == [(True, "no", "[1]", "b", "a", 1)]
+    with pytest.raises(TypeError, match="demand is stored as bigint"):
+        indexed(spark, files[1], stored=rows.schema)
+
+
+def test_a_field_keeps_its_column_however_its_frequency_changes(spark, tmp_path):
+    table, keys = Table(spark, tmp_path), [*(f"field {n}" for n in range(248)), "judge", "Judge"]
+    batches = [{"A": keys[:249], "B": keys[:9]}, {"C": keys, "D": keys[200:], "E": keys[200:]}]
+    for batch in batches:
+        files = [case_file(ucid, **{key: key for key in own}) for ucid, own in batch.items()]
+        table.append(indexed(spark, *files, stored=table.schema))
+    assert values(table.read(), "ucid", *keys[:-1], "extra_Judge") == [
+        (ucid, *(key if key in own else None for key in keys))
+        for batch in batches
+        for ucid, own in batch.items()
+    ]
+
+
+def test_validation_asks_for_the_callers_crawler_fields(spark):
+    files = frame(spark, "case_files", [case_file("A", case_no=1)])
+    problems = file_problems(files, ["case_no", "clerk's id"])
+    assert values(problems, "problem") == ["missing:clerk's id"]
 
 
 def test_crawls_merge_once_each_and_only_newer_downloads_win(spark, tmp_path):

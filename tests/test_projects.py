@@ -4,7 +4,7 @@ import pytest
 
 from docketry import PATHWAYS, SETTLEMENT, Inputs, Project, Scope, Table, Warehouse
 from docketry.operators.case_index import index_rows
-from docketry.plans.projects import TABLES, UnknownProjectError
+from docketry.plans.projects import TABLES, ScopeChangedError, UnknownProjectError
 from docketry.sources.tables import TableNotBuiltError
 from tests.builders import biography, document, entries, index_of, mention, values, write_inputs
 
@@ -83,6 +83,8 @@ def test_built_tables_are_kept_until_a_reset(spark, tmp_path, warehouse, inputs)
     assert Project(spark, folder, PATHWAYS).build(index, inputs) == list(TABLES)
     narrowed = Project(spark, folder, SETTLEMENT)
     assert narrowed.build(index, inputs) == []
+    with pytest.raises(ScopeChangedError, match="reset"):
+        narrowed.refresh(index, inputs)
     assert "judge_count_special_master" in narrowed.read("processed_judges").columns
 
     assert narrowed.build(index, inputs, reset=True) == list(TABLES)

@@ -2,6 +2,8 @@
 with what its statement says of the whole input."""
 
 import random
+import re
+import time
 from unittest import mock
 
 import pytest
@@ -96,6 +98,8 @@ def test_files_with_judges(inputs, table, checkpoint):
         crawl.follow_files_with_judges(*map(inputs.stream, STREAMED), table, checkpoint)
 
     check_with_stops(inputs, table, catch_up, queries.stream_files_with_judges)
+    remembered = values(Table(table.spark, f"{checkpoint}/files").read(), "file_path")
+    assert len(remembered) == len(set(remembered))
 
 
 def test_case_judges(inputs, table, checkpoint):
@@ -163,13 +167,51 @@ def test_a_running_stream_removes_a_case_when_an_earlier_mention_arrives(inputs,
 
     def after(*rows):
         add_file(inputs.folder, "judge_mentions", rows)
-        for query in running:
-            query.processAllAvailable()
+        running.processAllAvailable()
         return values(table.read(), "ucid", "judge_count_district_judge")
 
     try:
         assert after(mention(5, "A", "J1"), mention(6, "B", "J1")) == [("A", 1), ("B", 1)]
         assert after(mention(1, "A", "J1", None), mention(2, "B", "J1", "Other")) == [("B", 0)]
     finally:
-        for query in running:
-            query.stop()
+        running.stop()
+
+
+def test_case_judges_are_right_after_each_batch_of_one_run(inputs, table, checkpoint):
+    files = [
+        [mention(5, "A", "J1"), mention(6, "A", "J1")],
+        [mention(7, "A", "J2"), mention(8, "B", "J1")],
+        [mention(1, "A", "J1", "Magistrate Judge")],
+    ]
+    for rows in files:
+        add_file(inputs.folder, "judge_mentions", rows)
+        time.sleep(0.02)
+    seen, upsert = [], table.upsert
+
+    def upsert_and_look(*arguments, **options):
+        upsert(*arguments, **options)
+        seen.append(values(table.read(), "ucid", "judge_count_district_judge"))
+
+    stream = inputs.stream("judge_mentions", files_per_batch=1)
+    with mock.patch.object(table, "upsert", upsert_and_look):
+        ended = mentions.follow_case_judges(stream, inputs["judge_crosswalk"], table, checkpoint)
+    # The input table starts with an empty file.
+    assert seen == [[], [("A", 1)], [("A", 2), ("B", 1)], [("A", 1), ("B", 1)]]
+    assert [state.numRowsTotal for state in ended.lastProgress.stateOperators] == [3]
+
+
+def test_crawl_streams_run_without_python_in_their_plans(spark, inputs, table, checkpoint):
+    files, courts = inputs.stream("case_files"), court_dimension_build(spark, inputs.folder)
+    with mock.patch.object(crawl, "run_stream") as run:
+        crawl.follow_index(files, courts, table, table, checkpoint)
+        crawl.follow_daily_downloads(files, table, checkpoint)
+        crawl.follow_suit_counts(files, SETTLEMENT, table, checkpoint)
+        crawl.follow_files_with_judges(files, inputs.stream("judge_mentions"), table, checkpoint)
+    plans = [str(call.args[0]._jdf.queryExecution().analyzed()) for call in run.call_args_list]
+    assert len(plans) == 4 and not re.search("Python|Pandas|Arrow", " ".join(plans))
+
+
+def test_a_late_mention_is_compared_with_its_own_number_only(spark):
+    batch = spark.range(99_990, 100_000).union(spark.range(7, 8)).toDF("mention_seq")
+    stored = spark.range(100_000).toDF("mention_seq")
+    assert values(stored.where(mentions.in_sequence_ranges(batch))) == values(batch)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from docketry import Table
+from docketry.sources import tables
 from docketry.sources.csv_files import write_csv
 from docketry.sources.scratch import materialize, scratch_folder
 from docketry.sources.tables import Delivery, TableNotBuiltError
@@ -29,20 +30,55 @@ def test_replacing_leaves_no_earlier_rows(spark, table, rows):
     table.append(rows("('b', 2)"))
     before = table.version
     table.replace(rows("('c', 3)"))
-    assert values(table.read()) == values(spark.read.parquet(table.path), "k", "v") == [("c", 3)]
+    newest_folder = spark.read.parquet(f"{table.path}/{tables.COMMIT}={table.version.commit}")
+    assert values(table.read()) == values(newest_folder) == [("c", 3)]
     assert table.version.build != before.build
 
 
-def test_a_failed_replacement_counts_as_missing(table, rows):
+def test_a_failed_replacement_leaves_the_table_as_it_was(table, rows):
+    failing = table.spark.range(4).selectExpr("1 / (id - 3) AS v")
     with pytest.raises(PySparkException):
-        table.replace(table.spark.range(4).selectExpr("1 / (id - 3) AS v"))
+        table.replace(failing)
     assert not table.exists()
     with pytest.raises(TableNotBuiltError):
         table.read()
     table.replace(rows("('a', 1)"))
+    with pytest.raises(PySparkException):
+        table.replace(failing)
     assert values(table.read()) == [("a", 1)]
 
 
+@pytest.mark.parametrize(("limit", "joins"), [(1 << 20, 1), (0, 0)], ids=["small", "large"])
+def test_reads_after_upserts_do_not_shuffle(table, rows, as_if_large, monkeypatch, limit, joins):
+    monkeypatch.setattr(tables, "MAX_HIDDEN_BYTES", limit)
+    table.replace(rows("('a', 1)", "('b', 1)"))
+    start = table.version
+    table.upsert(rows("('a', 2)"), ["k"])
+    plan = table.read()._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and plan.count("Join") == joins
+    assert values(table.read()) == [("a", 2), ("b", 1)]
+    assert values(table.keys_changed_since(start, "k")) == ["a"]
+
+
+def test_many_batches_leave_few_folders_and_spare_those_of_other_runs(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+    monkeypatch.setattr(tables, "HISTORY", 3)
+    earlier_run, expected = Table(spark, table.path), {k: 0 for k in range(5_000)}
+    earlier_run.replace(spark.range(1))
+    earlier_run.replace(spark.range(5_000, numPartitions=1).selectExpr("id AS k", "0 AS v"))
+    start = table.version
+    for batch in range(1, 6):
+        table.upsert(spark.sql(f"SELECT {batch % 3}L AS k, {batch} AS v"), ["k"])
+        table.append(spark.sql(f"SELECT -{batch}L AS k, {batch} AS v"))
+        expected |= {batch % 3: batch, -batch: batch}
+    assert values(table.read()) == sorted(expected.items())
+    scanned = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert len(scanned) <= 4 and f"{tables.COMMIT}=1" in scanned
+    left = {folder.name for folder in Path(table.path).glob(f"{tables.COMMIT}=*")}
+    assert len(left) <= 7 and f"{tables.COMMIT}=0" in left
+    assert table.keys_changed_since(start, "k") is None
+
+
 def test_a_folder_with_other_data_is_not_replaced(spark, tmp_path, rows):
     (tmp_path / "thesis.txt").write_text("years of work")
     with pytest.raises(FileExistsError):
@@ -72,9 +108,9 @@ def test_appends_align_by_name_and_take_each_delivery_once(spark, table, rows):
 
 
 @pytest.mark.parametrize("large", [False, True])
-def test_upserts_replace_whole_keys(request, table, rows, large):
+def test_upserts_replace_whole_keys(monkeypatch, table, rows, large):
     if large:
-        request.getfixturevalue("as_if_large")
+        monkeypatch.setattr(tables, "MAX_HIDDEN_BYTES", 0)
     table.replace(rows(*20 * ["('hot', 0)"], "(null, 0)", "('gone', 0)", "('kept', 0)"))
     start = table.version
     table.upsert(rows("('hot', 1)", "('hot', 2)", "(null, 1)"), ["k"], removed=rows("('gone', 0)"))
