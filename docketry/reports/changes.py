@@ -1,12 +1,15 @@
-"""How cases change from one download to the next. Both arguments hold index rows."""
+"""How cases change from one download to the next; `archived` and `crawled` hold index rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketry.operators.case_index import latest_downloads, newer_downloads
+from docketry.functions.dates import lenient_date
+from docketry.operators import crawl
+from docketry.operators.case_index import index_rows, latest_downloads, newer_downloads
 from docketry.operators.cohorts import Scope
 from docketry.operators.rows import first_row, where_computed
 from docketry.operators.runs import collapse_runs
+from docketry.sources.scratch import materialize
 
 _STATUS = ("is_closed", "terminating_date", "nature_suit_code")
 
@@ -60,3 +63,45 @@ def status_periods(archived: DataFrame, crawled: DataFrame) -> DataFrame:
         "next AS valid_to",
         "length AS versions",
     )
+
+
+def entry_changes(documents: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The docket entries that merging a crawl would add to or remove from each case.
+
+    Entries are equal if their day and text are, so reordering them or rewriting their dates
+    changes nothing. Of equal entries, the nth old one matches the nth new one. The downloads to
+    compare are chosen on a few columns first, so only the dockets of changed cases are shuffled.
+    """
+    archived = latest_downloads(index_rows(documents))
+    crawled = crawl.accepted(crawl.index_deliveries(deliveries))
+    paths = materialize(
+        newer_downloads(archived, crawled, "file_path").selectExpr(
+            "file_path AS new", "previous.file_path AS old"
+        )
+    )
+
+    def chosen(files: DataFrame, side: str) -> DataFrame:
+        wanted = paths.selectExpr(f"{side} AS file_path").dropna()
+        return files.join(wanted, "file_path", "left_semi")
+
+    def entries(cases: DataFrame, change: str) -> DataFrame:
+        return cases.selectExpr("ucid", "posexplode(docket) AS (place, entry)").select(
+            "ucid",
+            F.lit(change).alias("change"),
+            F.expr("bigint(place) AS docket_index"),
+            lenient_date("entry.date_filed").alias("entry_date"),
+            "entry.docket_text",
+        )
+
+    files = chosen(deliveries.dropDuplicates(["file_path"]), "new")
+    equal = ["ucid", "entry_date", "docket_text"]
+    on_its_side = Window.partitionBy(*equal, "change")
+    on_other_side = F.count("*").over(Window.partitionBy(*equal)) - F.count("*").over(on_its_side)
+    return (
+        entries(chosen(documents, "old"), "removed")
+        .union(entries(crawl.decode_files(files), "added"))
+        .repartition(*equal)
+        .withColumn("surplus", F.rank().over(on_its_side.orderBy("docket_index")) - on_other_side)
+        .where("surplus > 0")
+        .drop("surplus")
+    )

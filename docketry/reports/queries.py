@@ -17,10 +17,12 @@ from docketry.reports import (
     durations,
     identities,
     judges,
+    motions,
     networks,
     parties,
     pathways,
     quality,
+    settlements,
 )
 from docketry.sources.inputs import Inputs
 
@@ -132,6 +134,19 @@ def case_status_history(spark: SparkSession, folder: str) -> DataFrame:
     return changes.status_periods(_index(inputs), _crawl_index(inputs))
 
 
+def docket_entry_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The docket entries that the crawl adds to or removes from each case."""
+    inputs = Inputs(spark, folder)
+    return changes.entry_changes(inputs["case_documents"], inputs["case_files"])
+
+
+def settlement_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often hand-coded cases settle, overall and by kind of suit, court and judge."""
+    inputs = Inputs(spark, folder)
+    codings, mentions = inputs["settlement_codings"], inputs["judge_mentions"]
+    return settlements.coded_rates(_cases(inputs, SETTLEMENT), codings, mentions)
+
+
 def court_year_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The archive by circuit, court and filing year, with subtotals."""
     inputs = Inputs(spark, folder)
@@ -194,6 +209,13 @@ def pathway_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return pathways.event_transitions(Inputs(spark, folder)["case_documents"], PATHWAYS)
 
 
+def motion_ruling_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Each motion for dismissal or summary judgment in pathways cases, its ruling and its wait."""
+    inputs = Inputs(spark, folder)
+    rules, mentions = inputs["event_rules"], inputs["judge_mentions"]
+    return motions.ruling_times(inputs["case_documents"], PATHWAYS, rules, mentions)
+
+
 def pro_se_by_side(spark: SparkSession, folder: str) -> DataFrame:
     """How the plaintiffs and defendants of pathways cases are represented, by kind of suit."""
     return parties.representation(Inputs(spark, folder)["case_documents"], PATHWAYS)
