@@ -46,7 +46,7 @@ class EliasFano(NamedTuple):
         return high << int(self.low_bits[0]) | self._low(indexes)
 
     def successor(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The index of the first value that is not below each key, and whether it equals the key."""
+        """The index of the first value not below each key, and whether it equals the key."""
         width, count = int(self.low_bits[0]), int(self.ones_before_word.view(np.uint32)[-1])
         high = np.minimum(keys >> width, 64 * len(self.highs) - count - 1)
         low = keys & (1 << width) - 1

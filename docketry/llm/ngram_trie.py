@@ -81,7 +81,8 @@ def look_up(levels: list[Level], grams: np.ndarray) -> np.ndarray:
         key = np.cumsum(is_new) - 1
         places, is_equal = (column[key] for column in level.words.successor(keys[is_new]))
         # The values start with a 0 that stands for no node, so a node comes one before its place.
-        found = is_equal & (words[rows] > 0) & (places <= level.pointers.take(contexts + 1)[context])
+        in_context = places <= level.pointers.take(contexts + 1)[context]
+        found = is_equal & in_context & (words[rows] > 0)
         rows, nodes = rows[found], places[found] - 1
         probabilities[rows] = level.probabilities[nodes]
     return codes[1:].reshape(-1, grams.shape[1])

@@ -14,7 +14,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,10 +54,8 @@ def near_duplicate_vectors(
     rows = one_row_per_id(embeddings.select("vec_id", "embedding"), "vec_id", "embedding")
     rows = rows.selectExpr("bigint(vec_id)", "CAST(embedding AS array<double>) AS vector")
     with staging(rows.sparkSession) as stage:
-        usable = rows.where(_USABLE)
-        distinct = stage(
-            usable.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-        )
+        alike = rows.where(_USABLE).groupBy("vector")
+        distinct = stage(alike.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
         found = stage(_join_cells(distinct, min_cosine, tile_rows, stage))
         partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
         components = smallest_reachable(found.selectExpr("node source", "leader target"), stage)

@@ -77,6 +77,7 @@ def test_held_out_documents_are_identified_without_their_labels(spark, data_dir,
     rows = read_table(spark, data_dir / "sf0.01", "documents")
     hidden = "if(crc32(string(doc_id)) % 5 = 0, 'hidden', lang) AS lang"
     rows.selectExpr("doc_id", "text", hidden).write.parquet(str(tmp_path / "documents.parquet"))
-    tested = queries.predicted_languages(spark, str(tmp_path)).where("held_out").join(rows, "doc_id")
+    predicted = queries.predicted_languages(spark, str(tmp_path))
+    tested = predicted.where("held_out").join(rows, "doc_id")
     count, accuracy = tested.selectExpr("count(*)", "avg(int(lang_pred = lang))").first()
     assert count > 150 and accuracy > 0.97

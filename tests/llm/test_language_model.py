@@ -38,7 +38,8 @@ class PlainModel:
         tokens = known = base = full = 0
         for word, *longer in self._grams(text):
             chance = (self.counts[word] + 0.1) / (self.totals[()] + 0.1 * (self.successors[()] + 1))
-            tokens, known, base = tokens + 1, known + (word in self.counts), base + math.log10(chance)
+            tokens, known = tokens + 1, known + (word in self.counts)
+            base += math.log10(chance)
             for gram in longer:
                 if total := self.totals[gram[:-1]]:
                     backoff = 0.75 * self.successors[gram[:-1]] / total

@@ -28,7 +28,8 @@ def test_mixing_and_packing_take_odd_rows(spark):
     assert sample.dtypes == rows.dtypes
     chosen = by_id(sample, "text")
     assert chosen and all(text == ODD_TEXTS[i] for i, (text,) in chosen.items())
-    assert {piece.doc_id for piece in STAGES["packing"](spark, rows, "").collect()} == set(ODD_TEXTS)
+    pieces = STAGES["packing"](spark, rows, "").collect()
+    assert {piece.doc_id for piece in pieces} == set(ODD_TEXTS)
 
 
 def test_missing_languages_are_filled_in_and_an_unlabelled_corpus_survives(spark):

@@ -45,7 +45,8 @@ def test_odd_rows(spark):
     rows += [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [1e300, 2e300]), (3, [1e-300, 2e-300])]
     rows += [(4, [1.0, 2.0, 0.0]), (5, [2.0, 4.0, 0.1]), (5, [-1.0]), (None, [1.0, 2.0])]
     found = near_duplicate_vectors(with_clashing_columns(spark.createDataFrame(rows, SCHEMA)))
-    linked = {1: (2, 1, True), 2: (2, 1, False), 3: (2, 1, False), 4: (1, 4, True), 5: (1, 4, False)}
+    linked = {1: (2, 1, True), 2: (2, 1, False), 3: (2, 1, False)}
+    linked |= {4: (1, 4, True), 5: (1, 4, False)}
     assert outcome(found) == linked | {i: (0, i, True) for i in range(10, 22)}
 
 

@@ -48,7 +48,9 @@ def test_suffix_array_and_common_prefixes_match_plain_sorting(part, copies):
     assert permuted_lcp(data, order)[order].tolist() == shared
 
 
-@pytest.mark.parametrize("window, shard_bytes", [(50, 4_000), (50, 60_000), (8, 9_000), (21, 1 << 21)])
+@pytest.mark.parametrize(
+    "window, shard_bytes", [(50, 4_000), (50, 60_000), (8, 9_000), (21, 1 << 21)]
+)
 def test_repeats_are_found_across_shards_by_every_kind_of_route(spark, window, shard_bytes):
     chance = random.Random(window)
     passages = [prose(seed, chance.randint(3, 900 if seed == 9 else 40)) for seed in range(30)]

@@ -34,7 +34,8 @@ def canonical(target):
 def test_odd_rows_get_the_longest_fitting_rule(spark):
     urls = [None, "", "example.com/en/", "://", "http://example.com", "http://a.com?x=/en/"]
     urls += ["HTTP://WWW.Example.COM/en/1#/x", "http://m.example.com/en/", "http://example.com/EN/"]
-    urls += ["http://notexample.com/en/", "http://net/es/", "http://a.net:8/es/", "http://Ä.net/fr/x"]
+    urls += ["http://notexample.com/en/", "http://net/es/", "http://a.net:8/es/"]
+    urls += ["http://Ä.net/fr/x", "http://a.net/fr"]
     urls += ["http://a.org/?to=http://b.net/es/", "http://a.org/" + "long/" * 50_000]
     html = [None, "", "<link <!-- <script " * 50_000]
     rows = [(i, url, html[i % 3]) for i, url in enumerate(urls)]
@@ -53,7 +54,7 @@ def test_blocks_reach_all_aliases_but_those_explicitly_allowed(spark, as_if_larg
         ("http://b.test/dir/1", "<link href='../top?a=1&amp;b=2' rel=canonical />", "block"),
         ("http://c.test/", refresh, "block"),
         ("http://good.test/", canonical(bad), "allow"),
-        ("http://d.test/", f"<!-- {canonical(bad)} --><script>'{canonical(bad)}'</script>", "allow"),
+        ("http://d.test/", f"<!--{canonical(bad)}--><script>'{canonical(bad)}'</script>", "allow"),
         ("http://e.test/", f'<link rel="stylesheet" href="{bad}">', "allow"),
         ("http://f.test/1", canonical("/2") * 2, "allow"),
         ("http://f.test/2", canonical("1"), "allow"),
