@@ -9,6 +9,27 @@ from docketry.llm.staging import Stage
 from docketry.operators.joins import skew_join
 from docketry.operators.rows import task_count
 
+# The size, in 64-bit words, of the broadcast filter of `sieve`.
+_FILTER_WORDS = 1 << 20
+
+
+def sieve(documents: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose `doc_id` may be in a stored list, and those whose id surely is not.
+
+    A join with the list then shuffles only the first. Such a list grows with the corpus and should
+    not be broadcast, but a Bloom filter of fixed size can be; as it fills up, it only spares less.
+    """
+    hashed = "xxhash64(bigint(doc_id))"
+    word = F.expr(f"pmod({hashed}, {_FILTER_WORDS}) AS word")
+    bits = F.expr(f"shiftleft(1L, int({hashed} >> 40)) | shiftleft(1L, int({hashed} >> 50))")
+    words = listed.groupBy(word).agg(F.bit_or(bits).alias("all_bits"))
+    tested = (
+        documents.select(F.struct("*").alias("row"), word, bits.alias("bits"))
+        .join(F.broadcast(words), "word", "left")
+        .withColumn("passes", F.expr("coalesce(all_bits & bits, 0) = bits"))
+    )
+    return tested.where("passes").select("row.*"), tested.where("NOT passes").select("row.*")
+
 
 def number_rows(rows: DataFrame, tier: Column, keys: Sequence[str], name: str) -> DataFrame:
     """Number stored rows from 0 without gaps: by tier, then in the hash order of their unique keys.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.llm.corpus import ascii_lower, whole_texts
+from docketry.llm.layout import sieve
 from docketry.llm.staging import staging, store
 from docketry.operators.joins import skew_join
 
@@ -38,8 +39,10 @@ def drop_shared_lines(
             .agg(F.collect_list("place").alias("dropped"))
         )
     kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), place -> lines[place])"
+    affected, intact = sieve(texts, dropped)
     return (
-        texts.join(dropped, "doc_id", "left")
+        affected.join(dropped.hint("merge"), "doc_id", "left")
+        .unionByName(intact, allowMissingColumns=True)
         .withColumn("lines", F.split("text", "\n"))
         .selectExpr(
             "doc_id",
