@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from docketry.llm.block_naming import exact_duplicates
 from docketry.llm.corpus import one_row_per_id, read_table
 from docketry.llm.language_id import LanguageClassifier
+from docketry.llm.layout import sieve
 from docketry.llm.lsh_forest import Forest, near_duplicates
 from docketry.llm.mixing import mix, profile
 from docketry.llm.packing import pack
@@ -43,18 +44,18 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of identical texts keep the one with the largest id; null and empty texts are identical."""
-    return _only(docs, exact_duplicates(docs).where("kept"))
+    return _without(docs, exact_duplicates(docs).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by 80% of their five-word shingles keep the first; wordless texts stay."""
     forest = Forest(shingle_words=5, min_percent=80)
-    return _only(docs, near_duplicates(docs, forest).where("kept"))
+    return _without(docs, near_duplicates(docs, forest).where("NOT kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample half of the tokens, balanced by source, language and topic; null is a value too."""
-    return _only(docs, mix(profile(docs), MIX_TARGETS, MIX_TOKEN_SHARE).where("selected"))
+    return _without(docs, mix(profile(docs), MIX_TARGETS, MIX_TOKEN_SHARE).where("NOT selected"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,6 +80,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    rows, ids = one_row_per_id(docs).alias("docs"), chosen.select("doc_id").alias("chosen")
-    return rows.join(ids, F.expr("docs.doc_id = chosen.doc_id"), "left_semi")
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents that are not listed; most of them pass without a shuffle."""
+    doubtful, clear = sieve(one_row_per_id(docs), dropped)
+    ids = dropped.select("doc_id").hint("merge")
+    return clear.unionByName(doubtful.join(ids, "doc_id", "left_anti"))
