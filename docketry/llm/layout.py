@@ -56,6 +56,7 @@ def tiles(rows: DataFrame, key: str, load: Column, stage: Stage) -> GroupedData:
     Both sides of a cell are cut, by the hash of `key`, into blocks whose `load` adds up to about
     1, and a group is one block of each side. So no group is large, however large the cell.
     """
+    load = F.least(load, F.lit(1))
     sizes = rows.groupBy("cell").agg(
         F.ceil(F.sum(F.when(F.col("left"), load))).alias("_lefts"),
         F.ceil(F.sum(F.when(~F.col("left"), load))).alias("_rights"),
