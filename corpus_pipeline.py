@@ -6,6 +6,9 @@ are left out, rows that share one count once, long texts are read whole, and an
 no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from docketry.llm.packing import pack
 from docketry.llm.queries import MIX_TARGETS, MIX_TOKEN_SHARE, word_vocabulary
 from docketry.llm.staging import store
 from docketry.operators.rows import spread_if_small
+from docketry.session import open_session
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -80,8 +84,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline and write the sequences to a new folder, with a subfolder per bucket."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("inputs", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder to create")
+    options = parser.parse_args(arguments)
+    run(spark or open_session(), options.inputs).write.parquet(options.output, partitionBy="bucket")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents that are not listed; most of them pass without a shuffle."""
     doubtful, clear = sieve(one_row_per_id(docs), dropped)
     ids = dropped.select("doc_id").hint("merge")
     return clear.unionByName(doubtful.join(ids, "doc_id", "left_anti"))
+
+
+if __name__ == "__main__":
+    main()
