@@ -70,7 +70,7 @@ ODD_TEXTS = {
     5: "12 34 !!",
     6: _SHARED * 3,
     7: _SHARED * 3,
-    8: "  " + _SHARED.upper() + "ärger i οδος <|endoftext|> it's",
+    8: "  " + _SHARED.upper() + "ärger i οδος <|endoftext|> it's ` a`",
     9: _LONG,
     10: _LONG + " and more",
     11: "a" * 30_000,

@@ -46,10 +46,11 @@ def test_an_empty_table_passes_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
-def test_the_run_packs_about_half_of_the_distinct_texts_whole(spark, data_dir):
+def test_the_run_packs_about_half_of_the_distinct_texts_whole(spark, data_dir, tmp_path):
     table = pq.read_table(data_dir / "sf0.01/documents.parquet")
     texts = dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
-    pieces = corpus_pipeline.run(spark, str(data_dir / "sf0.01"))
+    corpus_pipeline.main([str(data_dir / "sf0.01"), str(tmp_path / "sequences")], spark)
+    pieces = spark.read.parquet(str(tmp_path / "sequences"))
     packed = pieces.groupBy("doc_id", "doc_tokens").sum("length").collect()
     assert all(tokens == total for _, tokens, total in packed)
     assert 0.35 * len(texts) < len({texts[row.doc_id] for row in packed}) == len(packed)
