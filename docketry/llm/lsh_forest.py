@@ -5,8 +5,9 @@ prefixes. A document's candidates are its neighbours with the longest common pre
 adapts: shallow where a region of the tree is sparse, deep where it is crowded.
 
 Those few candidates connect nearly every group. So that no link is lost to the choice, any region
-at the least depth that still holds several groups is then compared in full, in bounded tiles. All
-links are confirmed on the complete sets of shingles, each shingle taken as a 64-bit hash.
+at the least depth that still holds several groups is then compared in bounded tiles, apart from
+texts that provably have no partner there. All links are confirmed on the complete sets of
+shingles, each shingle taken as a 64-bit hash.
 """
 
 import hashlib
@@ -129,10 +130,11 @@ def _components(sets: DataFrame, texts: DataFrame, forest: Forest, stage: Stage)
         .mapInArrow(lambda batches: _confirm_pairs(batches, forest), _LINKS)
     )
     groups = stage(smallest_reachable(links, stage))
-    members = _unsettled(visits, groups, stage).join(suspects, "node")
+    members = stage(_unsettled(visits, groups, stage).join(suspects, "node"))
+    members = members.join(stage(_loners(members, forest)), ["cell", "node"], "left_anti")
     sides = members.selectExpr("*", "explode(array_distinct(array(false, component != cell))) left")
     load = (F.octet_length("text") + _TILE_ROW_BYTES) / forest.tile_bytes
-    more = tiles(stage(sides), "node", load, stage).applyInArrow(
+    more = tiles(sides, "node", load, stage).applyInArrow(
         lambda tile: _confirm_tile(tile, forest), _LINKS
     )
     return smallest_reachable(groups.toDF("source", "target").union(more), stage)
@@ -158,6 +160,33 @@ def _unsettled(visits: DataFrame, groups: DataFrame, stage: Stage) -> DataFrame:
     return placed.select("cell", "node", "component").distinct()
 
 
+def _loners(members: DataFrame, forest: Forest) -> DataFrame:
+    """`cell` and `node` of the texts with too many shingles that no other text in the cell has.
+
+    They cannot be similar to any. Ruling them out takes one count, and spares a crowd of texts
+    that share nothing but boilerplate from being compared with each other.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
+            sets = _shingle_sets(chunk["text"], forest.shingle_words)
+            flat, offsets = np.concatenate(sets).view(np.int64), offsets_of(list(map(len, sets)))
+            shingles = pa.ListArray.from_arrays(offsets, flat)
+            yield chunk.select(["cell", "node"]).append_column("shingles", shingles)
+
+    return (
+        members.mapInArrow(listed, "cell long, node long, shingles array<long>")
+        .selectExpr("cell", "node", "size(shingles) AS size", "explode(shingles) AS shingle")
+        .groupBy("cell", "shingle")
+        .agg(F.expr("count(*) AS holders"), F.expr("min(node) node"), F.expr("min(size) size"))
+        .where("holders = 1")
+        .groupBy("cell", "node", "size")
+        .count()
+        .where(f"100 * (size - count) < {forest.min_percent}L * size")
+        .select("cell", "node")
+    )
+
+
 def _sketch(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
     """Each text's set size, a digest of the set, and a label per tree that starts with the tree."""
     shape = (forest.trees, forest.depth)

@@ -65,6 +65,14 @@ def test_prefix_neighbours_alone_find_plain_near_copies(spark, monkeypatch):
     assert found == {i: (i % 60,) for i in range(120)}
 
 
+def test_texts_that_share_only_boilerplate_are_ruled_out_without_comparing(spark):
+    boilerplate = [f"shared{i}" for i in range(80)]
+    rows = [(0, n, " ".join(boilerplate + [f"{n}-{i}" for i in range(n)])) for n in range(18, 24)]
+    members = spark.createDataFrame(rows, ["cell", "node", "text"])
+    loners = lsh_forest._loners(members, Forest(shingle_words=1, min_percent=80))
+    assert sorted(row.node for row in loners.collect()) == [21, 22, 23]
+
+
 def test_a_pair_exactly_at_the_limit_is_linked(spark):
     words = [f"w{i}" for i in range(140)]
     texts = [" ".join(part) for part in (words[:20], words[:17], words[40:140], words[40:124])]
