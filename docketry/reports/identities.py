@@ -44,14 +44,21 @@ _ACCENTED = {
 }
 
 
-def litigant_identities(documents: DataFrame) -> DataFrame:
+def litigant_identities(documents: DataFrame, searched: DataFrame | None = None) -> DataFrame:
     """One row per party of every document (`file_path`, `party_no` from 1), with its identity.
 
     `canonical_name` is the identity's spelling and `litigant_kind` is `organisation`, `person` or
     `unnamed`. `litigant_id` is the kind followed by an organisation's spelling, a person's first
     listing or a placeholder's place in its case, so it does not depend on the input's layout.
+
+    `searched` holds further cases from the courts' party lists, whose parties have addresses. Their
+    rows have a null `file_path`.
     """
-    listings = materialize(_listings(documents))
+    listings = _listings(documents)
+    if searched is not None:
+        absent = dict.fromkeys(["file_path", "lead_case_id"], F.expr("string(null)"))
+        listings = listings.union(_listings(searched.withColumns(absent), "party.address"))
+    listings = materialize(listings)
     corrected = skew_join(listings, _corrections(listings), ["name"], "left", spread_by="listing")
     parties = materialize(
         corrected.withColumn("spelling", F.coalesce("spelling", "name")).withColumn("kind", _kind())
@@ -92,7 +99,7 @@ def _kind() -> Column:
     )
 
 
-def _listings(documents: DataFrame) -> DataFrame:
+def _listings(documents: DataFrame, address: str = "string(null)") -> DataFrame:
     """One row per party, with its plain `name` and what else its case tells about it."""
 
     def whole_side(side: str) -> Column:
@@ -118,11 +125,13 @@ def _listings(documents: DataFrame) -> DataFrame:
         "court",
         "lead_case_id",
         F.expr("bigint(i + 1) AS party_no"),
-        F.expr("concat(file_path, '#', string(i + 1)) AS listing"),
+        F.expr("concat(coalesce(file_path, ucid), '#', string(i + 1)) AS listing"),
         F.expr("party.name AS party_name"),
         "party.party_type",
         _plain(F.col("party.name")).alias("name"),
         F.transform("party.counsel.name", _plain).alias("lawyers"),
+        # The number and the street's name survive abbreviations and a missing town.
+        F.substring_index(_plain(F.expr(address)), " ", 2).alias("house"),
         F.expr(f"decode({side}, 'plaintiff', defendant, 'defendant', plaintiff) AS opponents"),
     )
 
@@ -179,21 +188,25 @@ def _differing_words(pairs: DataFrame) -> DataFrame:
 def _same_people(people: DataFrame) -> DataFrame:
     """Each `listing` of a person who is listed more than once, with their `first_listing`.
 
-    Listings of one spelling are tied if they share a lawyer, a case or a lead case, or if in
-    one court they face the same set of opponents or both act without a lawyer. Each is linked to
-    the first listing with the same evidence, never to all of them.
+    Spellings count as one name whatever their word order and initials. Listings of one name are
+    tied if they share a lawyer, a house, a case or a lead case. Those without an address are also
+    tied if, in one court, they face the same set of opponents or both act without a lawyer. Each is
+    linked to the first listing with the same evidence, never to all of them.
     """
+    words = r"sort_array(filter(split(spelling, ' '), word -> NOT word RLIKE r'^\p{L}$'))"
+    people = people.withColumn(
+        "spelling", F.expr(f"if(size({words}) > 1, array_join({words}, ' '), spelling)")
+    )
     repeated = people.groupBy("spelling").count().where("count > 1")
     namesakes = materialize(
         skew_join(people, repeated, ["spelling"], "left_semi", spread_by="listing")
     )
     evidence = """concat(
         transform(array_except(coalesce(lawyers, array()), array(name, '')), l -> 'lawyer ' || l),
-        array(
-            'case ' || ucid,
-            'case ' || lead_case_id,
+        array('case ' || ucid, 'case ' || lead_case_id),
+        if(house != '', array('house ' || house), array(
             concat('opponents ', opponents, ' in ', court),
-            if(array_contains(lawyers, name), 'pro se in ' || court, null)))"""
+            if(array_contains(lawyers, name), 'pro se in ' || court, null))))"""
     clues = namesakes.selectExpr("*", f"explode(array_compact({evidence})) AS clue")
     shared = (
         clues.groupBy("spelling", "clue")

@@ -253,6 +253,12 @@ def litigant_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return identities.litigant_identities(Inputs(spark, folder)["case_documents"])
 
 
+def listed_litigant_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """One identity for every party of the archive and of the courts' party lists together."""
+    inputs = Inputs(spark, folder)
+    return identities.litigant_identities(inputs["case_documents"], inputs["party_listings"])
+
+
 def appointment_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per court, why pathways cases do or do not get an appointment for their judge."""
     inputs = Inputs(spark, folder)

@@ -29,7 +29,7 @@ def _texts(*names: str) -> dict[str, DataType]:
     return dict.fromkeys(names, _TEXT)
 
 
-_PARTIES = ArrayType(record(name=_TEXT, party_type=_TEXT, counsel=ArrayType(record(name=_TEXT))))
+_PARTY = {**_texts("name", "party_type"), "counsel": ArrayType(record(name=_TEXT))}
 
 # Bookkeeping of the crawler, which the index drops unless it is given other names.
 CRAWLER_FIELDS = {
@@ -47,7 +47,7 @@ CASE_DOCUMENTS = record(
     lead_case_id=_TEXT,
     related_cases=ArrayType(_TEXT),
     docket=ArrayType(record(date_filed=_TEXT, docket_text=_TEXT)),
-    parties=_PARTIES,
+    parties=ArrayType(record(**_PARTY)),
     **CRAWLER_FIELDS,
 )
 
@@ -129,6 +129,11 @@ SETTLEMENT_CODINGS = record(ucid=_TEXT, coder=_TEXT, settled=_BOOLEAN, coded_at=
 
 EVENT_RULES = record(rule_no=_LONG, **_texts("phrase", "event", "stage", "outcome"))
 
+PARTY_LISTINGS = record(
+    **_texts("ucid", "court", "filing_date", "nature_suit"),
+    parties=ArrayType(record(**_PARTY, address=_TEXT)),
+)
+
 INPUT_TABLES = {
     "case_documents": CASE_DOCUMENTS,
     "case_files": CASE_FILES,
@@ -140,6 +145,7 @@ INPUT_TABLES = {
     "cohort_scopes": COHORT_SCOPES,
     "settlement_codings": SETTLEMENT_CODINGS,
     "event_rules": EVENT_RULES,
+    "party_listings": PARTY_LISTINGS,
 }
 
 

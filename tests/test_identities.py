@@ -26,6 +26,7 @@ IDENTITIES = {
         (party("Ann Q. Roe", "plaintiff", "Bo Lind"), {}),
         (party("ANN Q ROE", "plaintiff", "Bo Lind", "Cy Marsh"), {}),
         (party("Ann Q. Roe", "defendant", "CY MARSH"), {"court": "sud"}),
+        (party("Roe, Ann", "plaintiff", "Cy Marsh"), {}),
     ],
     "namesake": [(party("Ann Q. Roe", "plaintiff", "Di North"), {})],
     "another client of the lawyer": [(party("Eve Stone", "plaintiff", "Bo Lind"), {})],
@@ -99,6 +100,19 @@ def test_typos_planted_among_generated_names_find_their_party(spark, data_dir):
     assert sum(identity[typo] == identity[name] for typo, name in meant.items()) >= 0.9 * len(meant)
 
 
+def test_identities_agree_with_reviews_that_the_rules_never_see(spark, data_dir):
+    rows = queries.listed_litigant_identities(spark, str(data_dir / "sf0.01"))
+    identity = {(row.ucid, row.party_no - 1): row.litigant_id for row in rows.collect()}
+    verdicts = Counter()
+    for review in pq.read_table(data_dir / "sf0.01/party_reviews.parquet").to_pylist():
+        a, b = (identity.get((review[f"ucid_{x}"], review[f"party_index_{x}"])) for x in "ab")
+        if a and b:
+            verdicts[a == b, review["same_litigant"]] += 1
+    united = verdicts[True, True]
+    assert united / (united + verdicts[True, False]) >= 0.9
+    assert united / (united + verdicts[False, True]) >= 0.8
+
+
 def test_every_awkward_party_gets_one_identity(spark, awkward_dir, as_if_large):
     rows = queries.litigant_identity_resolution(spark, awkward_dir).where("litigant_id IS NOT NULL")
     listed = "SELECT file_path, generate_subscripts(parties, 1) FROM case_documents ORDER BY ALL"
