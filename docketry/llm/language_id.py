@@ -16,6 +16,7 @@ UNDETERMINED = "und"
 # The most languages times buckets; the broadcast matrix takes four bytes for each.
 MAX_WEIGHTS = 1 << 26
 
+_PSEUDO_COUNT = 0.1
 _CHUNK_BYTES = 1 << 18
 # A task hands on its counts once it holds them for so many languages.
 _HELD_LANGUAGES = 32
@@ -54,16 +55,18 @@ class LanguageClassifier:
         counts = np.zeros((len(languages), buckets + 1))
         counts[pc.index_in(totals["lang"], languages), totals["bucket"]] = totals["count"]
         texts, grams = counts[:, -1], counts[:, :-1]
-        # Buckets that no language has shown weigh nothing, or they would favour rare languages.
+        # Buckets that no language has shown weigh the same in all, or they would favour rare ones.
         seen = np.flatnonzero(grams.any(axis=0))
-        smoothed = grams[:, seen] + 0.1
+        smoothed = grams[:, seen] + _PSEUDO_COUNT
         weights = np.zeros(counts.shape, np.float32)
+        weights[:, :-1] = np.log(_PSEUDO_COUNT / (1 + smoothed.sum()))
         weights[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
         return cls(languages.to_pylist(), np.log(texts / texts.sum()), weights, longest_gram)
 
     def predict(self, documents: DataFrame, *carried: Column | str) -> DataFrame:
         """The `carried` columns, `lang_pred` and its posterior probability `score` for every row.
 
+        Random n-grams count as one more explanation, so a text unlike all languages scores low.
         Only `text` is looked at, and all of it; nothing is shuffled. A text that is null or has no
         letter, and any text if nothing was learned, gets "und" and 0. Of equally likely languages
         the first in alphabetical order wins. An empty table gives no rows.
@@ -157,8 +160,12 @@ def _most_likely(
     if not len(priors):
         return np.zeros(len(has_letter), np.int64), np.zeros(len(has_letter))
     joint = np.repeat(priors[:, None], len(has_letter), axis=1)
-    for row in grams:
+    sizes = np.zeros(len(has_letter))
+    for extra, row in enumerate(grams):
+        sizes += np.maximum(np.diff(offsets) - extra, 0)
         for total, weight in zip(joint, weights):
             total += np.add.reduceat(weight.take(row), offsets[:-1], dtype=np.float64)
-    posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
+    rivals = np.vstack([joint, priors.min() - sizes * np.log(weights.shape[1] - 1)])
+    odds = np.exp(rivals - rivals.max(axis=0))
+    posterior = odds[:-1].max(axis=0) / odds.sum(axis=0)
     return np.where(has_letter, joint.argmax(axis=0), len(priors)), posterior * has_letter

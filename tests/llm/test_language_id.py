@@ -51,7 +51,7 @@ def test_scores_are_the_posteriors_of_plain_naive_bayes(spark):
 
 def test_a_tie_goes_to_the_first_language(spark):
     classifier = LanguageClassifier.fit(labelled(spark, [("same", "nb"), ("same", "da")]))
-    assert guesses(classifier, documents(spark, ["same"])) == {0: ("da", 0.5)}
+    assert guesses(classifier, documents(spark, ["same"])) == {0: ("da", pytest.approx(0.5))}
 
 
 def test_odd_rows(spark):

@@ -41,6 +41,15 @@ def test_missing_languages_are_filled_in_and_an_unlabelled_corpus_survives(spark
     assert by_id(kept, "lang") == {3: (None,)}
 
 
+def test_gibberish_and_unknown_scripts_go_while_the_corpus_stays(spark, data_dir):
+    corpus = spark.read.parquet(str(data_dir / "sf0.001/documents.parquet")).drop("n_chars")
+    # These texts are made up for the test.
+    strange = ["Совсем другой язык и другое письмо", "xkqzjvwp fgkxqzzv bkwqjxpf vvzkqjdw"]
+    unlabelled = [(-1 - i, text, None, "web") for i, text in enumerate(strange)]
+    kept = STAGES["language_id"](spark, corpus.union(spark.createDataFrame(unlabelled, SCHEMA)), "")
+    assert by_id(kept, "lang") == by_id(corpus, "lang")
+
+
 def test_an_empty_table_passes_every_stage(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
