@@ -28,7 +28,7 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that have no letter, such as null ones, or no language that is clearly likeliest.
+    """Drop texts without a letter, such as null ones, and those in no clear and known language.
 
     The classifier learns from the labelled rows, and a null `lang` is filled with its prediction.
     If no row is labelled there is nothing to learn from, and only texts without a letter go.
