@@ -61,6 +61,15 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator
         yield pa.concat_batches([part for _, part in parts])
 
 
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows that are few and large, such as packed blocks, one at a time."""
+    for batch in batches:
+        # Workers are reused, and Arrow would keep what earlier tasks freed from numpy's use.
+        pa.default_memory_pool().release_unused()
+        for row in range(len(batch)):
+            yield from batch.slice(row, 1).to_pylist()
+
+
 def text_bytes(texts: pa.Array) -> np.ndarray:
     """The bytes of non-null texts, one after another."""
     _, offsets, data = (texts := texts.cast(pa.large_binary())).buffers()
@@ -115,7 +124,7 @@ def pack(columns: np.ndarray) -> bytes:
     values = np.ascontiguousarray(columns, "<i8")
     width = (int(values.max(initial=1)).bit_length() + 7) // 8
     planes = values.view(np.uint8).reshape(*values.shape, 8)[:, :, :width].transpose(0, 2, 1)
-    body = pa.compress(np.ascontiguousarray(planes).tobytes(), "zstd", asbytes=True)
+    body = b"".join(pa.compress(row.copy().tobytes(), "zstd", asbytes=True) for row in planes)
     return struct.pack(_HEADER, len(values), width, values.shape[1]) + body
 
 

@@ -1,8 +1,9 @@
 """A word n-gram model with interpolated absolute discounting, held in sharded Elias-Fano tries.
 
-The model keeps every n-gram of its corpus, so it is never broadcast. Texts are cut into chunks,
-and a chunk sends its distinct n-grams, in one compressed block per shard, to the tasks that build
-or map those shards. Shards answer with quantised probabilities, which the chunk interpolates.
+The model keeps every word and n-gram of its corpus, so it is never broadcast. Texts are cut into
+chunks instead, which exchange one compressed block with each part of the model: a chunk sends its
+distinct words to the buckets of the vocabulary for their ids, and then its distinct n-grams to the
+shards of the trie. Shards answer with quantised probabilities, which the chunk interpolates.
 
 Tokens are the words between white space, with A-Z in lower case, and then one end mark, which is
 also the context of a text's first word.
@@ -16,15 +17,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.llm import ngram_trie
-from docketry.llm.arrays import changes, offsets_of, pack, runs, split_words, text_chunks, unpack
-from docketry.llm.corpus import whole_texts
+from docketry.llm.arrays import changes, each_row, offsets_of, pack, runs, unpack
 from docketry.llm.layout import number_rows
-from docketry.llm.staging import Stage, staging, store
+from docketry.llm.staging import staging, store
+from docketry.llm.word_lookup import count_words, entries_by_chunk, token_chunks, word_blocks
 from docketry.operators.rows import task_count
 from docketry.sources import filesystem
 from docketry.sources.scratch import scratch_folder
@@ -32,10 +32,9 @@ from docketry.sources.scratch import scratch_folder
 # Added to the count of every word, and of one unknown word, in the unigram distribution.
 PSEUDO_COUNT = 0.1
 
-# No word holds white space, so this is free to stand for the end mark.
-_END = "\n"
 # The most first words whose n-grams are shared among shards; their counts are broadcast.
 _MAX_SPREAD_WORDS = 1 << 20
+_SHARDS_PER_BUCKET = 4
 _LOOKUP_BYTES = 1 << 19
 _BLOCKS = "shard long, chunk long, block binary"
 
@@ -78,17 +77,20 @@ def train(
     if filesystem.exists(spark, f"{folder}/vocabulary"):
         raise FileExistsError(f"{folder} already holds a model")
     with staging(spark) as stage:
-        chunks = _chunks(documents, chunk_bytes, stage)
-        uses = chunks.selectExpr("inline(arrays_zip(words, counts)) AS (word, count)")
-        counts = stage(uses.groupBy("word").agg(F.sum("count").alias("count")))
-        n_tokens, n_words = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-        shards = max(1, math.ceil(n_tokens / shard_tokens))
-        model = LanguageModel(folder, order, discount, n_tokens, n_words, shards)
-        # Frequent words get small ids, which take fewer bits in blocks and in the tries.
-        numbered = number_rows(counts, -F.floor(F.log2("count")), ["word"], "id")
-        vocabulary = stage(numbered.withColumn("id", F.col("id") + 1))
-        successors = _build_tries(model, _encoded(chunks, vocabulary, stage, "id"), vocabulary)
-        store(vocabulary.join(stage(successors), "id"), f"{folder}/vocabulary")
+        with staging(spark) as briefly:
+            chunks = briefly(token_chunks(documents, chunk_bytes))
+            (n_tokens,) = chunks.selectExpr("coalesce(sum(n_tokens), 0)").first()
+            shards = max(1, math.ceil(n_tokens / shard_tokens))
+            words = briefly(word_blocks(chunks, math.ceil(shards / _SHARDS_PER_BUCKET)))
+            counts = briefly(count_words(words))
+            # Frequent words get small ids, which take fewer bits in blocks and in the tries.
+            numbered = number_rows(counts, -F.floor(F.log2("count")), ["word"], "id")
+            vocabulary = stage(numbered.withColumn("id", F.col("id") + 1))
+            model = LanguageModel(folder, order, discount, n_tokens, counts.count(), shards)
+            entries = briefly(entries_by_chunk(words, vocabulary, "id"))
+            chunks = stage(chunks.select("chunk", "tokens").join(entries, "chunk"))
+        successors = stage(_build_tries(model, chunks, vocabulary))
+        store(vocabulary.join(successors, "id"), f"{folder}/vocabulary")
     filesystem.publish(spark, f"{folder}/model.json", json.dumps(dataclasses.asdict(model)))
     return model
 
@@ -113,8 +115,11 @@ def score(model: LanguageModel, documents: DataFrame, chunk_bytes: int = 8 << 20
     vocabulary = spark.read.parquet(f"{filesystem.escape_glob(model.folder)}/vocabulary")
     tries = filesystem.qualified_uri(spark, f"{model.folder}/tries")
     with staging(spark) as stage:
-        chunks = _chunks(documents, chunk_bytes, stage)
-        chunks = _encoded(chunks, vocabulary, stage, "id", "count", "successors")
+        with staging(spark) as briefly:
+            chunks = briefly(token_chunks(documents, chunk_bytes))
+            words = word_blocks(chunks, math.ceil(model.shards / _SHARDS_PER_BUCKET))
+            entries = briefly(entries_by_chunk(words, vocabulary, "id", "count", "successors"))
+            chunks = stage(chunks.select("chunk", "doc_ids", "tokens").join(entries, "chunk"))
         answers = stage(
             chunks.mapInArrow(lambda batches: _blocks(model, batches, with_counts=False), _BLOCKS)
             # Any task can map any shard, so a much-asked shard may be split between tasks.
@@ -139,14 +144,17 @@ def _build_tries(model: LanguageModel, chunks: DataFrame, vocabulary: DataFrame)
     filesystem.make_folder(spark, f"{model.folder}/tries")
     tries = filesystem.qualified_uri(spark, f"{model.folder}/tries")
 
+    def build_shard(shard: int, rows: Iterator[dict]) -> pa.RecordBatch:
+        grams, counts = _added_up(unpack(row["block"]) for row in rows)
+        levels = ngram_trie.build(grams, counts, word_counts.value, model.discount)
+        ngram_trie.save(levels, f"{tries}/{shard}")
+        firsts = grams[0, changes(grams[0]) | changes(grams[1])]
+        ids, successors = np.unique(firsts, return_counts=True)
+        return pa.record_batch({"id": ids, "successors": successors})
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, rows in itertools.groupby(_rows(batches), lambda row: row["shard"]):
-            grams, counts = _added_up(unpack(row["block"]) for row in rows)
-            levels = ngram_trie.build(grams, counts, word_counts.value, model.discount)
-            ngram_trie.save(levels, f"{tries}/{shard}")
-            firsts = grams[0, changes(grams[0]) | changes(grams[1])]
-            ids, successors = np.unique(firsts, return_counts=True)
-            yield pa.record_batch({"id": ids, "successors": successors})
+        shards = itertools.groupby(each_row(batches), lambda row: row["shard"])
+        return itertools.starmap(build_shard, shards)
 
     # An empty block for every shard has it written even if no n-gram falls to it.
     nothing = F.lit(pack(np.zeros((model.order + 1, 0))))
@@ -166,10 +174,11 @@ def _grams(model: LanguageModel, ids: np.ndarray, is_end: np.ndarray) -> tuple[n
 
     That is the n-gram which starts just before the token, padded with 0 after the text's end.
     """
+    ids = ids.astype(np.min_scalar_type(max(2 * model.n_words, model.shards)))
     words, is_past = [np.roll(ids, 1), ids], np.zeros(len(ids), bool)
     for ahead in range(1, model.order - 1):
         is_past |= np.roll(is_end, 1 - ahead)
-        words.append(np.where(is_past, 0, np.roll(ids, -ahead)))
+        words.append(np.roll(ids, -ahead) * ~is_past)
     shards = (words[0] + (words[0] <= model.spread_words) * words[1]) % model.shards
     return _distinct([shards, *words])
 
@@ -178,17 +187,17 @@ def _blocks(
     model: LanguageModel, chunks: Iterator[pa.RecordBatch], with_counts: bool
 ) -> Iterator[pa.RecordBatch]:
     """Each chunk's distinct n-grams, as one block per shard."""
-    for chunk in _rows(chunks):
+
+    def dealt(chunk: dict) -> pa.RecordBatch:
         (tokens,) = unpack(chunk["tokens"])
         grams, gram_of_token = _grams(model, unpack(chunk["entries"])[0][tokens], tokens == 0)
-        if with_counts:
-            grams = np.vstack([grams, np.bincount(gram_of_token)])
-        yield pa.RecordBatch.from_pylist(
-            [
-                {"shard": shard, "chunk": chunk["chunk"], "block": pack(grams[1:, part])}
-                for shard, part in runs(grams[0])
-            ]
-        )
+        rows = [*grams[1:], np.bincount(gram_of_token)] if with_counts else grams[1:]
+        shards, parts = zip(*runs(grams[0]))
+        blocks = [pack([row[part] for row in rows]) for part in parts]
+        sender = [chunk["chunk"]] * len(blocks)
+        return pa.record_batch({"shard": shards, "chunk": sender, "block": blocks})
+
+    return map(dealt, each_row(chunks))
 
 
 def _interpolate(model: LanguageModel, chunks: pa.Table, answers: pa.Table) -> pa.Table:
@@ -221,47 +230,9 @@ def _interpolate(model: LanguageModel, chunks: pa.Table, answers: pa.Table) -> p
     )
 
 
-def _chunks(documents: DataFrame, chunk_bytes: int, stage: Stage) -> DataFrame:
-    """One row per chunk: its distinct `words`, the end mark first, and `tokens` that index them."""
-
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, chunk_bytes):
-            words = split_words(pc.ascii_lower(chunk["text"]))
-            tokens = np.insert(words.places + 1, np.cumsum(words.per_text), 0)
-            distinct = pa.concat_arrays([pa.array([_END], words.distinct.type), words.distinct])
-            lists = [
-                pa.ListArray.from_arrays([0, len(values)], values)
-                for values in (chunk["doc_id"], distinct, np.bincount(tokens))
-            ]
-            names = ["doc_ids", "words", "counts", "tokens"]
-            yield pa.record_batch([*lists, [pack(tokens[None])]], names)
-
-    schema = "doc_ids array<long>, words array<string>, counts array<long>, tokens binary"
-    chunks = whole_texts(documents).mapInArrow(tokenize, schema)
-    return stage(chunks.withColumn("chunk", F.monotonically_increasing_id()))
-
-
-def _encoded(chunks: DataFrame, vocabulary: DataFrame, stage: Stage, *fields: str) -> DataFrame:
-    """Replace each chunk's words with `entries`: their fields in the vocabulary, 0 if unknown."""
-
-    def gather(rows: pa.Table) -> pa.Table:
-        entries = np.zeros((len(fields), len(rows)), np.int64)
-        entries[:, rows["place"]] = [rows[field].fill_null(0).to_numpy() for field in fields]
-        return pa.table({"chunk": rows["chunk"][:1], "entries": [pack(entries)]})
-
-    entries = (
-        chunks.select("chunk", F.posexplode("words").alias("place", "word"))
-        .join(vocabulary, "word", "left")
-        .select("chunk", "place", *fields)
-        .groupBy("chunk")
-        .applyInArrow(gather, "chunk long, entries binary")
-    )
-    return chunks.drop("words", "counts").join(stage(entries), "chunk")
-
-
 def _answer(batches: Iterator[pa.RecordBatch], tries: str) -> Iterator[pa.RecordBatch]:
     """Replace each block of n-grams with what its shard holds for them."""
-    for shard, rows in itertools.groupby(_rows(batches), lambda row: row["shard"]):
+    for shard, rows in itertools.groupby(each_row(batches), lambda row: row["shard"]):
         levels = ngram_trie.load(f"{tries}/{shard}")
         while some := _next_blocks(rows):
             blocks = [unpack(row["block"]) for row in some]
@@ -304,17 +275,14 @@ def _added_up(blocks: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 def _distinct(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct columns of a matrix in sorted order, and the place of each column among them."""
-    keys = rows[0]
+    keys = rows[0].astype(np.int64)
     for row in rows[1:]:
         base = int(row.max(initial=0)) + 1
         if (int(keys.max(initial=0)) + 1) * base >= 1 << 63:
             keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys * base + row
+        keys *= base
+        keys += row.astype(np.int64, copy=False)
     order = np.argsort(keys)
     is_new, places = changes(keys[order]), np.empty_like(order)
     places[order] = np.cumsum(is_new) - 1
     return np.stack([row[order[is_new]] for row in rows]), places
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
