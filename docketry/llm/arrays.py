@@ -58,14 +58,15 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator
                 yield number, batch[rows]
 
     for _, parts in itertools.groupby(numbered(), lambda part: part[0]):
+        _release_memory()
         yield pa.concat_batches([part for _, part in parts])
+    _release_memory()
 
 
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """Rows that are few and large, such as packed blocks, one at a time."""
     for batch in batches:
-        # Workers are reused, and Arrow would keep what earlier tasks freed from numpy's use.
-        pa.default_memory_pool().release_unused()
+        _release_memory()
         for row in range(len(batch)):
             yield from batch.slice(row, 1).to_pylist()
 
@@ -137,3 +138,9 @@ def unpack(packed: bytes) -> np.ndarray:
     for plane in range(width):
         values[:, :, plane] = planes[:, plane]
     return values.view("<i8").reshape(count, length)
+
+
+def _release_memory() -> None:
+    """Workers are reused, and Arrow's and numpy's allocators would each hold on to their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from docketry.llm.arrays import offsets_of, text_bytes, text_chunks
 from docketry.llm.corpus import whole_texts
+from docketry.llm.staging import frugally
 
 UNDETERMINED = "und"
 # The most languages times buckets; the broadcast matrix takes four bytes for each.
@@ -41,7 +42,7 @@ class LanguageClassifier:
         labelled = whole_texts(documents, "lang").dropna().where(F.col("text").rlike(r"\p{L}"))
         if documents.select("lang").dropna().distinct().count() * buckets > MAX_WEIGHTS:
             raise ValueError(f"languages times buckets must not exceed {MAX_WEIGHTS}")
-        totals = (
+        summed = (
             labelled.selectExpr("make_valid_utf8(text) AS text", "string(lang) AS lang")
             .mapInArrow(
                 lambda batches: _count_grams(batches, longest_gram, buckets),
@@ -49,8 +50,9 @@ class LanguageClassifier:
             )
             .groupBy("lang", "bucket")
             .agg(F.sum("count").alias("count"))
-            .toArrow()
         )
+        with frugally(documents.sparkSession):
+            totals = summed.toArrow()
         languages = totals["lang"].unique().sort()
         counts = np.zeros((len(languages), buckets + 1))
         counts[pc.index_in(totals["lang"], languages), totals["bucket"]] = totals["count"]

@@ -11,7 +11,24 @@ from docketry.sources.scratch import scratch_folder, short_lived_folder
 
 Stage = Callable[[DataFrame], DataFrame]
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the executor and its Python worker keep buffers of this size outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
+
+
+@contextmanager
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Within the block, actions use small Arrow batches and free their shuffles when they end."""
+    before = {name: spark.conf.get(name) for name in _FRUGAL}
+    try:
+        for name, value in _FRUGAL.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -21,12 +38,8 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or f"{scratch_folder(spark)}/rows"
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, True)
-    try:
+    with frugally(spark):
         rows.write.parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
