@@ -45,6 +45,7 @@ _SLAB_BYTES = 1 << 15
 
 # A passage that a document holds at each of its `starts`; without `text`, one known to be a repeat.
 _PASSAGES = "route long, doc_id long, starts array<long>, length long, text binary"
+_SPANS = "doc_id long, start long, end long"
 
 
 def remove_repeats(documents: DataFrame, window: int = 50, shard_bytes: int = 2 << 20) -> DataFrame:
@@ -77,12 +78,10 @@ def remove_repeats(documents: DataFrame, window: int = 50, shard_bytes: int = 2
         lambda rows, answers: _passages(rows, answers, window, buckets), _PASSAGES
     )
     repeats = (
-        _split_crowded(passages, window)
+        passages.mapInArrow(lambda batches: _split_crowded(batches, window, shard_bytes), _PASSAGES)
         .repartition(tasks, "route")
         .sortWithinPartitions("route")
-        .mapInArrow(
-            lambda batches: _match(batches, window, shard_bytes), "doc_id long, start long, end long"
-        )
+        .mapInArrow(lambda batches: _match(batches, window, shard_bytes), _SPANS)
         .withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(count)))
     )
     return chunks.cogroup(repeats.groupBy("chunk")).applyInArrow(
@@ -184,7 +183,8 @@ def _passages(rows: pa.Table, answers: pa.Table, window: int, buckets: int) -> p
     routes = np.concatenate([anchors[:0], *routes])[np.unique(anchors, return_inverse=True)[1]]
     routes = np.where(routes == _BY_ANCHOR, ~anchors, routes)
 
-    heads = np.flatnonzero(changes(routes) | (starts != np.roll(starts + lengths, 1)))
+    is_head = changes(routes) | (starts != np.roll(starts + lengths, 1))
+    heads = np.flatnonzero(is_head | (routes == _BY_WINDOW) & changes(anchors))
     starts, lengths, routes = starts[heads], np.add.reduceat(lengths, heads), routes[heads]
     pieces = np.where(routes == _NOWHERE, 0, -(-lengths // _REGION_BYTES))
     skipped = ranges(0, pieces) * _REGION_BYTES
@@ -193,33 +193,48 @@ def _passages(rows: pa.Table, answers: pa.Table, window: int, buckets: int) -> p
     owners, places = texts.locate(starts)
     contents = binary_array(texts.data[ranges(starts, sizes)], offsets_of(sizes))
     doc_ids = rows["doc_id"].to_numpy()[owners]
-    passages, copies = _without_copies(
-        _passage_table(np.repeat(routes, pieces), doc_ids, places, sizes, contents)
-    )
+    return _combined(_passage_table(np.repeat(routes, pieces), doc_ids, places, sizes, contents))
+
+
+def _split_crowded(
+    batches: Iterator[pa.RecordBatch], window: int, shard_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Replace the passages that are routed by window with their distinct single windows."""
+    for chunk in text_chunks(batches, shard_bytes):
+        is_crowded = pc.and_(pc.equal(chunk["route"], _BY_WINDOW), chunk["text"].is_valid())
+        yield chunk.filter(pc.invert(is_crowded))
+        windows = _single_windows(pa.table(chunk.filter(is_crowded)), window)
+        yield from _combined(windows).cast(chunk.schema).to_batches()
+
+
+def _combined(passages: pa.Table) -> pa.Table:
+    """The passages with later copies reduced to known repeats, which need no text and no shard."""
+    distinct, copies = _without_copies(passages)
     doc_ids, starts, ends = (column.to_numpy() for column in copies.columns)
     known = _passage_table(doc_ids, doc_ids, starts, ends - starts, pa.nulls(len(ends), "binary"))
-    return pa.concat_tables([passages, known])
+    return pa.concat_tables([distinct, known])
 
 
-def _passage_table(routes, doc_ids, starts, sizes, contents) -> pa.Table:
-    starts = pa.ListArray.from_arrays(np.arange(len(starts) + 1), starts)
-    columns = [routes, doc_ids, starts, sizes, contents]
+def _passage_table(routes, doc_ids, starts, sizes, contents, start_counts=None) -> pa.Table:
+    offsets = np.arange(len(starts) + 1) if start_counts is None else offsets_of(start_counts)
+    columns = [routes, doc_ids, pa.ListArray.from_arrays(offsets, starts), sizes, contents]
     return pa.table(columns, ["route", "doc_id", "starts", "length", "text"])
 
 
-def _split_crowded(passages: DataFrame, window: int) -> DataFrame:
-    """Replace each passage that is routed by window with its single windows."""
-    crowded = f"route = {_BY_WINDOW} AND text IS NOT NULL"
-    single = f"substr(text, shift + 1, {window})"
-    return passages.selectExpr(
-        "*", f"explode(sequence(0, if({crowded}, length - {window}, 0))) AS shift"
-    ).selectExpr(
-        f"if({crowded}, xxhash64({single}), route) AS route",
-        "doc_id",
-        "transform(starts, start -> start + shift) AS starts",
-        f"if({crowded}, {window}, length) AS length",
-        f"if({crowded}, {single}, text) AS text",
-    )
+def _single_windows(passages: pa.Table, window: int) -> pa.Table:
+    """Every window of the passages as a passage of its own, routed by a hash of all its bytes."""
+    texts = _Joined(passages["text"].combine_chunks(), window)
+    places, words = np.flatnonzero(texts.starts_window), eight_byte_words(texts.data)
+    hashes, contents = np.uint64(1), np.empty((len(places), window), np.uint8)
+    for offset in (*range(0, window - 8, 8), window - 8):
+        hashes = mixed(hashes, part := words[places + offset])
+        contents[:, offset : offset + 8] = part.view(np.uint8).reshape(-1, 8)
+    owners, shifts = texts.locate(places)
+    lists, sizes = passages["starts"].combine_chunks().take(owners), np.full(len(places), window)
+    counts = lists.value_lengths().to_numpy()
+    starts = lists.flatten().to_numpy() + np.repeat(shifts, counts)
+    doc_ids, contents = passages["doc_id"].take(owners), binary_array(contents, offsets_of(sizes))
+    return _passage_table(hashes.view(np.int64), doc_ids, starts, sizes, contents, counts)
 
 
 def _match(
@@ -303,11 +318,12 @@ def _cut(rows: pa.Table, repeats: pa.Table) -> pa.Table:
     owners, offsets = np.searchsorted(rows["doc_id"].to_numpy(), doc_ids), offsets_of(sizes)
     kept = np.delete(text_bytes(texts), ranges(offsets[owners] + starts, ends - starts))
     firsts = offsets_of(np.bincount(owners, minlength=len(sizes)))
+    bounds = spans.drop_columns("doc_id").to_struct_array()
     return pa.table(
         {
             "doc_id": rows["doc_id"],
             "n_bytes": sizes,
-            "spans": pa.ListArray.from_arrays(firsts, spans.drop_columns("doc_id").to_struct_array()),
+            "spans": pa.ListArray.from_arrays(firsts, bounds),
             "kept": binary_array(kept, offsets - offsets_of(ends - starts)[firsts]),
         }
     )
