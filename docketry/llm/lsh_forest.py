@@ -36,7 +36,7 @@ from docketry.llm.arrays import (
 )
 from docketry.llm.components import smallest_reachable
 from docketry.llm.corpus import whole_texts
-from docketry.llm.layout import tiles
+from docketry.llm.layout import sieve, tiles
 from docketry.llm.staging import Stage, staging, store
 from docketry.operators.joins import skew_join
 from docketry.operators.rows import top_rows
@@ -100,7 +100,7 @@ def near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFram
             .groupBy("digest")
             .agg(F.min("doc_id").alias("node"), F.first("labels").alias("labels"))
         )
-        components = _components(sets, texts.withColumnRenamed("doc_id", "node"), forest, stage)
+        components = _components(sets, texts, forest, stage)
         owners = sets.join(components, "node", "left").select("digest", "node", "component")
         return store(
             skew_join(sketches, owners, ["digest"], "left", spread_by="doc_id")
@@ -119,7 +119,9 @@ def _components(sets: DataFrame, texts: DataFrame, forest: Forest, stage: Stage)
             "node long, region binary, neighbour long, depth long",
         )
     )
-    suspects = stage(texts.join(visits.select("node").distinct(), "node", "left_semi"))
+    ids = visits.selectExpr("node AS doc_id")
+    wanted = sieve(texts, ids)[0].join(ids.distinct().hint("merge"), "doc_id", "left_semi")
+    suspects = stage(wanted.toDF("node", "text"))
     nearest = visits.dropna().groupBy("node", "neighbour").agg(F.sum("depth").alias("depth"))
     links = (
         top_rows(nearest, ["node"], [F.desc("depth"), "neighbour"], _FIRST_CANDIDATES, "rank")
