@@ -6,6 +6,7 @@ needs no padding and no sequence spans two documents.
 """
 
 import itertools
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -23,11 +24,13 @@ from docketry.llm.layout import number_rows
 from docketry.llm.staging import store
 from docketry.operators.rows import source_bytes
 
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 6 << 20
 # Small files are read together, since a task that sees more text meets fewer new words.
 _BYTES_PER_TASK = 128 << 20
 _REMEMBERED_WORDS = 2_000_000
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 64
+# A word that texts hardly ever hold.
+_DIVIDER = "`"
 
 
 @dataclass(frozen=True)
@@ -62,6 +65,8 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, max_length: int = 4
     definition = context.broadcast(Path(vocabulary.path).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark already runs one task per core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = _Encoder(Tokenizer.from_str(definition.value))
         encode = encoder.by_word if vocabulary.ignores_white_space else encoder.whole
         for chunk in text_chunks(batches, _CHUNK_BYTES):
@@ -118,10 +123,8 @@ class _Encoder:
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode
-        ids = [encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        lists = pa.array(ids, self._ids.type)
-        return lists.flatten().to_numpy(), lists.offsets.to_numpy()[1:].astype(np.int64)
+        ids = [self._encode(text) for text in texts.to_pylist()]
+        return np.concatenate(ids), np.cumsum([len(some) for some in ids])
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts.cast(pa.string()))
@@ -138,9 +141,20 @@ class _Encoder:
         return lists.flatten().to_numpy(), ends.astype(np.int64)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        ids, sizes = [], []
+        """The ids of each word; it is cheapest to encode many as one text, with dividers."""
+        divider = self._encode(_DIVIDER)
+        ids, sizes = [divider[:0]], []
         for some in itertools.batched(words.to_pylist(), _WORDS_PER_CALL):
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            sizes += np.bincount(np.array(encoded.word_ids, int), minlength=len(some)).tolist()
-        return pa.ListArray.from_arrays(offsets_of(sizes), pa.array(ids, pa.uint32()))
+            joined = self._encode(f" {_DIVIDER} ".join([*some, ""]))
+            ends = np.flatnonzero(joined == divider) if len(divider) == 1 else []
+            if len(ends) == len(some):
+                ids.append(joined[joined != divider])
+                sizes += (np.diff(ends, prepend=-1) - 1).tolist()
+            else:
+                ids += (alone := [self._encode(word) for word in some])
+                sizes += map(len, alone)
+        return pa.ListArray.from_arrays(offsets_of(sizes), np.concatenate(ids))
+
+    def _encode(self, text: str) -> np.ndarray:
+        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, np.uint32)
