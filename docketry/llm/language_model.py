@@ -13,7 +13,7 @@ import dataclasses
 import itertools
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -149,7 +149,7 @@ def _build_tries(model: LanguageModel, chunks: DataFrame, vocabulary: DataFrame)
         levels = ngram_trie.build(grams, counts, word_counts.value, model.discount)
         ngram_trie.save(levels, f"{tries}/{shard}")
         firsts = grams[0, changes(grams[0]) | changes(grams[1])]
-        ids, successors = np.unique(firsts, return_counts=True)
+        ids, successors = np.unique(firsts.astype(np.int64), return_counts=True)
         return pa.record_batch({"id": ids, "successors": successors})
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +211,7 @@ def _interpolate(model: LanguageModel, chunks: pa.Table, answers: pa.Table) -> p
     total = model.n_tokens + PSEUDO_COUNT * (model.n_words + 1)
     chances = unigrams = ((counts + PSEUDO_COUNT) / total)[tokens]
     for extra, pair in enumerate(np.split(codes, model.order - 1)):
-        own, backoff = ngram_trie.PROBABILITIES[pair[:, np.roll(gram_of_token, extra)]]
+        own, backoff = ngram_trie.PROBABILITIES[pair.take(np.roll(gram_of_token, extra), axis=1)]
         if extra == 0:
             # A single word's successors lie in many shards, so the vocabulary has their number.
             freed = model.discount * successors / np.maximum(counts, 1)
@@ -236,9 +236,9 @@ def _answer(batches: Iterator[pa.RecordBatch], tries: str) -> Iterator[pa.Record
         levels = ngram_trie.load(f"{tries}/{shard}")
         while some := _next_blocks(rows):
             blocks = [unpack(row["block"]) for row in some]
-            grams, places = _distinct(list(np.concatenate(blocks, axis=1)))
+            grams, places = _distinct(np.concatenate(blocks, axis=1))
             ends = np.cumsum([block.shape[1] for block in blocks])
-            codes = np.split(ngram_trie.look_up(levels, grams)[:, places], ends[:-1], axis=1)
+            codes = np.split(ngram_trie.look_up(levels, grams).take(places, 1), ends[:-1], axis=1)
             answered = [row | {"block": pack(part)} for row, part in zip(some, codes)]
             yield pa.RecordBatch.from_pylist(answered)
 
@@ -259,12 +259,12 @@ def _added_up(blocks: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         *words, counts = np.concatenate(parts, axis=1)
         parts.clear()
         grams, places = _distinct(words)
-        return np.vstack([grams, np.bincount(places, counts).astype(np.int64)])
+        return np.vstack([grams, _narrowed(np.bincount(places, counts))])
 
     # Merging on the way keeps an n-gram that every chunk sends from piling up.
     parts, held, room = [], 0, 1 << 21
     for block in blocks:
-        parts.append(block)
+        parts.append(_narrowed(block))
         if (held := held + block.shape[1]) > room:
             parts = [merged(parts)]
             held = parts[0].shape[1]
@@ -273,16 +273,33 @@ def _added_up(blocks: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return total[:-1], total[-1]
 
 
-def _distinct(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _distinct(rows: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct columns of a matrix in sorted order, and the place of each column among them."""
-    keys = rows[0].astype(np.int64)
-    for row in rows[1:]:
-        base = int(row.max(initial=0)) + 1
-        if (int(keys.max(initial=0)) + 1) * base >= 1 << 63:
-            keys = np.unique(keys, return_inverse=True)[1]
-        keys *= base
-        keys += row.astype(np.int64, copy=False)
-    order = np.argsort(keys)
-    is_new, places = changes(keys[order]), np.empty_like(order)
+    order = _column_order(rows)
+    ordered = np.stack([row.take(order) for row in rows])
+    is_new, places = np.any([changes(row) for row in ordered], axis=0), np.empty_like(order)
     places[order] = np.cumsum(is_new) - 1
-    return np.stack([row[order[is_new]] for row in rows]), places
+    return ordered.compress(is_new, axis=1), places
+
+
+def _column_order(rows: Sequence[np.ndarray]) -> np.ndarray:
+    """What `lexsort` gives, four times as fast, by plain sorts of wide digits with their turns."""
+    turns = np.arange(len(rows[0]), dtype=np.uint32)
+    bits = len(turns).bit_length()
+    digits, used = [np.zeros(len(turns), np.uint64)], 0
+    for row in reversed(rows):
+        width = int(row.max(initial=0)).bit_length()
+        digits[-1] |= row.astype(np.uint64) << used
+        if (used := used + width) > 64 - bits:
+            used -= 64 - bits
+            digits.append(row.astype(np.uint64) >> width - used)
+    order = turns.astype(np.int64)
+    while digits:
+        keys = digits.pop(0).take(order) << bits | turns
+        keys.sort()
+        order = order.take(keys.view(np.int64) & (1 << bits) - 1)
+    return order
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))

@@ -38,28 +38,18 @@ def build(
     weight is the mass that the discounts set free. The n-grams of the most frequent first words are
     shared among shards, so `word_counts` gives these words' counts by id.
     """
-    levels, contexts, totals = [], np.zeros(len(counts), np.int64), np.array([counts.sum()])
+    levels, contexts, totals = [], np.zeros(len(counts), np.int32), np.array([counts.sum()])
     for depth in range(len(grams)):
-        real = grams[depth] > 0
-        grams, counts, contexts = grams[:, real], counts[real], contexts[real]
-        is_new = changes(contexts) | changes(grams[depth])
-        words, parents = grams[depth, is_new], contexts[is_new]
-        seen = np.add.reduceat(counts, np.flatnonzero(is_new))
-        children = np.bincount(parents, minlength=len(totals))
-        steps = np.where(changes(parents), words, words - np.roll(words, 1))
-        backoffs = np.where(children > 0, discount * children / np.maximum(totals, 1), 1)
-        levels.append(
-            Level(
-                EliasFano.encode(offsets_of(children)),
-                EliasFano.encode(offsets_of(steps)),
-                _quantised((seen - discount) / totals[parents]),
-                _quantised(backoffs),
-            )
-        )
-        contexts, totals = np.cumsum(is_new) - 1, seen
+        real = grams[0] > 0
+        words, grams = grams[0, real], grams[1:].compress(real, axis=1)
+        counts, contexts = counts[real], contexts[real]
+        is_new = changes(contexts) | changes(words)
+        seen = np.add.reduceat(counts, np.flatnonzero(is_new), dtype=np.int64)
+        levels.append(_level(words[is_new], contexts[is_new], seen, totals, discount))
+        contexts, totals = np.cumsum(is_new, dtype=np.int32) - 1, seen
         if depth == 0:
-            is_shared = words < len(word_counts)
-            totals[is_shared] = word_counts[words[is_shared]]
+            shared = words[is_new & (words < len(word_counts))]
+            totals[: len(shared)] = word_counts[shared]
     return levels
 
 
@@ -120,5 +110,18 @@ def load(uri: str) -> list[Level]:
     ]
 
 
+def _level(
+    words: np.ndarray, contexts: np.ndarray, seen: np.ndarray, totals: np.ndarray, discount: float
+) -> Level:
+    children = np.bincount(contexts, minlength=len(totals))
+    steps = np.where(changes(contexts), words, words - np.roll(words, 1))
+    return Level(
+        EliasFano.encode(offsets_of(children)),
+        EliasFano.encode(offsets_of(steps)),
+        _quantised((seen - discount) / totals[contexts]),
+        _quantised(np.where(children > 0, discount * children / np.maximum(totals, 1), 1)),
+    )
+
+
 def _quantised(probabilities: np.ndarray) -> np.ndarray:
     return np.minimum(np.rint(63.5 * np.sqrt(-np.log10(probabilities))), 254).astype(np.uint8)

@@ -76,6 +76,15 @@ def test_packed_blocks_round_trip(values):
     assert np.array_equal(unpack(pack(matrix)), matrix)
 
 
+@settings(deadline=None, database=None)
+@given(NUMBERS)
+def test_distinct_grams_are_sorted_whatever_the_width_of_their_ids(values):
+    matrix = np.array([sorted(values * 2), values * 2, values[::-1] * 2], np.int64)
+    grams, places = language_model._distinct(matrix)
+    assert np.array_equal(grams, np.unique(matrix, axis=1))
+    assert np.array_equal(grams[:, places], matrix)
+
+
 def test_a_saved_trie_is_mapped_and_answers_relative_to_the_context(tmp_path):
     grams = np.array([[1, 2, 3], [1, 2, 4], [1, 5, 0], [2, 3, 1]]).T
     built = ngram_trie.build(grams, np.array([3, 1, 4, 1]), np.zeros(1, int), 0.5)
