@@ -8,6 +8,7 @@ no rows.
 
 import argparse
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from docketry.llm.lsh_forest import Forest, near_duplicates
 from docketry.llm.mixing import mix, profile
 from docketry.llm.packing import pack
 from docketry.llm.queries import MIX_TARGETS, MIX_TOKEN_SHARE, word_vocabulary
-from docketry.llm.staging import store
+from docketry.llm.staging import staging, store
 from docketry.operators.rows import spread_if_small
 from docketry.session import open_session
 
@@ -77,11 +78,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, storing each result in the shared folder."""
+    """Apply the stages to the folder's `documents`, storing each result in the shared folder.
+
+    A result is removed once the next is written, so no more than two lie there at a time.
+    """
+    *filters, last = (stage for _, stage in STAGES)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as stored:
+        for stage in filters:
+            with stored.pop_all():
+                write = stored.enter_context(staging(spark))
+                docs = write(stage(spark, docs, sf_dir))
+        return store(last(spark, docs, sf_dir))
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
