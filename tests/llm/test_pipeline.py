@@ -2,6 +2,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from docketry.sources.filesystem import exists
 from tests.llm.corpora import ODD_TEXTS, SCHEMA, by_id, documents, odd_documents
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -55,6 +56,21 @@ def test_an_empty_table_passes_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_a_stage_result_is_removed_once_the_next_is_written(spark, tmp_path, monkeypatch):
+    inputs, present = [], []
+
+    def copy(spark, docs, sf_dir):
+        inputs.append(docs.inputFiles()[0])
+        present.append([exists(spark, file) for file in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", copy)] * 4)
+    documents(spark, ["one"]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert by_id(corpus_pipeline.run(spark, str(tmp_path)), "text") == {0: ("one",)}
+    assert present[-1] == [True, False, False, True]
+    assert [exists(spark, file) for file in inputs] == [True, False, False, False]
+
+
 def test_the_run_packs_about_half_of_the_distinct_texts_whole(spark, data_dir, tmp_path):
     table = pq.read_table(data_dir / "sf0.01/documents.parquet")
     texts = dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
