@@ -18,6 +18,8 @@ from docketry.operators.rows import task_count
 
 # Values are sorted within so many buckets, which also bounds the broadcast list of crowded ones.
 _BUCKETS = 1 << 20
+# Texts are cut into pieces of so many blocks, one size after the other.
+_PIECE_BLOCKS = (128 * 128, 128, 1)
 
 
 def exact_duplicates(
@@ -71,13 +73,20 @@ def _identities(texts: DataFrame, block_bytes: int, slice_rows: int, stage: Stag
 
 
 def _blocks(texts: DataFrame, size: int) -> DataFrame:
-    """Each block's `value` and `place`, and the `width` of its text in blocks, at least 1."""
-    blocks = f"transform(sequence(0, width - 1), i -> substr(bytes, i * {size} + 1, {size}))"
-    return (
-        texts.selectExpr("doc_id", "binary(text) AS bytes")
-        .selectExpr("*", f"greatest(1, (length(bytes) + {size - 1}L) DIV {size}) AS width")
-        .selectExpr("doc_id", "width", f"posexplode({blocks}) AS (place, value)")
-    )
+    """Each block's `value` and `place`, and the `width` of its text in blocks, at least 1.
+
+    Spark copies a value for every slice that is taken from it, so cutting a long text straight
+    into blocks would take quadratic time. Cutting it in steps takes few slices from each value.
+    """
+    width = f"greatest(1, (octet_length(text) + {size - 1}L) DIV {size}) AS width"
+    pieces = texts.selectExpr("doc_id", width, "0 AS place", "binary(text) AS value")
+    for blocks in _PIECE_BLOCKS:
+        step = min(blocks * size, 2**31 - 1)
+        numbers = f"sequence(0, greatest(length(value) - 1, 0) DIV {step})"
+        parts = f"transform({numbers}, i -> substr(value, i * {step} + 1, {step}))"
+        cut = pieces.selectExpr("doc_id", "width", "place", f"posexplode({parts}) AS (i, value)")
+        pieces = cut.selectExpr("doc_id", "width", f"place + i * {blocks} AS place", "value")
+    return pieces
 
 
 def _named(items: DataFrame, slice_rows: int) -> DataFrame:

@@ -1,4 +1,5 @@
 import itertools
+import zlib
 
 from docketry.llm import block_naming
 from docketry.llm.block_naming import exact_duplicates
@@ -25,6 +26,24 @@ def test_texts_of_the_same_blocks_differ_by_order_and_length_even_if_buckets_col
     assert found.select("identity").distinct().count() == len(set(texts.values()))
 
 
+def test_blocks_are_the_plain_slices_at_every_edge_between_pieces(spark):
+    digits = "".join(map(str, range(30_000)))
+    sizes = [0, 1, 3, 4, 383, 384, 385, 49_151, 49_152, 49_153, 100_000]
+    blocks = block_naming._blocks(documents(spark, {n: digits[:n] for n in sizes}), 3)
+    assert sorted(blocks.collect()) == [
+        (n, len(starts), place, digits[start : min(n, start + 3)].encode())
+        for n in sizes
+        for starts in [range(0, max(n, 1), 3)]
+        for place, start in enumerate(starts)
+    ]
+
+
+def test_a_text_of_forty_megabytes_is_cut_whole(spark):
+    texts = spark.range(1).selectExpr("id AS doc_id", "repeat(concat(id, 'é!'), 10 << 20) AS text")
+    found = block_naming._blocks(texts, 1024).selectExpr("max(place)", "sum(crc32(value))").first()
+    assert found == (40_959, 40_960 * zlib.crc32("0é!".encode() * 256))
+
+
 def test_odd_rows(spark):
     found = exact_duplicates(odd_documents(spark), block_bytes=30_000)
     assert outcome(found) == by_comparing_texts(ODD_TEXTS)
