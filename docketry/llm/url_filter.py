@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from docketry.llm.components import star_components
 from docketry.llm.corpus import ascii_lower, one_row_per_id
-from docketry.llm.staging import staging, store
-from docketry.operators.joins import lookup_join, skew_join
+from docketry.llm.staging import Stage, staging, store
+from docketry.operators.joins import skew_join
 
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)([^#]*)"
 _TRACKING = r"(?<=[?&])(?:utm_[a-z]+|gclid|fbclid)=[^&]*&?"
@@ -56,7 +56,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
         edges = stage(edges.withColumn("target", _resolved(F.col("source"), F.col("target"))))
 
         ends = edges.selectExpr("null", "explode(array(source, target))").distinct()
-        ruled = _with_rules(pages.select("page_id", "url").union(ends), rules)
+        ruled = _with_rules(pages.select("page_id", "url").union(ends), rules, stage)
         ruled = stage(ruled.withColumn("node", _address(F.col("url"))))
         aliases = edges.select(*(_address(F.col(end)).alias(end) for end in edges.columns))
         grouped = stage(
@@ -80,24 +80,45 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
         )
 
 
-def _with_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add `host`, `path`, and the winning `rule` with its `action`, by looking up each domain."""
-    rules = rules.where("action IN ('allow', 'block')").selectExpr(
-        "substring_index(rule, '/', 1) AS domain", "rule", "action"
+def _with_rules(urls: DataFrame, rules: DataFrame, stage: Stage) -> DataFrame:
+    """Add `host`, `path`, and the winning `rule` with its `action`, to `page_id` and `url`."""
+    rank = "struct(length(rule), action = 'allow', rule, action)"
+    host, path = _host(F.col("url")).alias("host"), _path(F.col("url")).alias("path")
+    return (
+        _fitting_rules(urls, rules, stage)
+        .unionByName(urls, allowMissingColumns=True)
+        .groupBy("page_id", "url")
+        .agg(F.expr(f"max({rank}) AS best"))
+        .select("page_id", "url", host, path, "best.rule", "best.action")
     )
-    domains = F.expr(
-        "transform(sequence(1, regexp_count(host, '[.]') + 1), n -> substring_index(host, '.', -n))"
+
+
+def _fitting_rules(urls: DataFrame, rules: DataFrame, stage: Stage) -> DataFrame:
+    """`page_id`, `url`, `rule` and `action` for every rule that fits a URL.
+
+    Each domain of a URL looks up the lengths of that domain's rules, and then the URL's beginnings
+    of just those lengths. So a host with millions of pages and of rules does not pair them all.
+    """
+    rules = rules.where("action IN ('allow', 'block') AND rule RLIKE '^[^/]'")
+    rules = stage(rules.select("rule", "action").distinct())
+    domain = F.substring_index("rule", "/", 1).alias("domain")
+    lengths = stage(rules.groupBy(domain).agg(F.collect_set(F.length("rule")).alias("lengths")))
+    (most_dots,) = lengths.selectExpr("coalesce(max(regexp_count(domain, '[.]')), 0)").first()
+
+    url, row = F.col("url"), "struct(page_id, url)"
+    labels = f"sequence(1, least(regexp_count(host, '[.]'), {most_dots}) + 1)"
+    domains = (
+        urls.withColumns({"host": _host(url), "path": _path(url)})
+        .withColumn("labels", F.expr(f"explode({labels})"))
+        .selectExpr("page_id", "url", "path", "substring_index(host, '.', -labels) AS domain")
     )
-    url = F.col("url")
-    parts = urls.select("*", _host(url).alias("host"), _path(url).alias("path"))
-    fits = "domain != '' AND startswith(path, substr(rule, length(domain) + 1))"
-    best = f"max(if({fits}, struct(length(rule), action = 'allow', rule, action), null)) AS best"
-    return (
-        lookup_join(parts.withColumn("domain", F.explode(domains)), rules, "domain")
-        .groupBy(*parts.columns)
-        .agg(F.expr(best))
-        .select(*parts.columns, "best.rule", "best.action")
+    beginnings = (
+        skew_join(domains, lengths, ["domain"], "inner", spread_by=row)
+        .selectExpr("page_id", "url", "concat(domain, path) AS address", "explode(lengths) AS size")
+        .where("size <= length(address)")
+        .selectExpr("page_id", "url", "left(address, size) AS rule")
     )
+    return skew_join(beginnings, rules, ["rule"], "inner", spread_by=row)
 
 
 def _host(url: Column) -> Column:

@@ -14,17 +14,17 @@ SCHEMA = "page_id long, url string, html string"
 COLUMNS = ("host", "path", "rule", "verdict")
 
 
-def by_rules_alone(url):
+def by_rules_alone(url, rules=queries.URL_RULES):
     found = re.search(r"://([^/?#]*)([^?#]*)", url or "")
     host, path = (ascii_lower(found[1]), found[2]) if found else ("", "")
     fitting = [
         rule
-        for rule in queries.URL_RULES
+        for rule in rules
         for domain, _, start in [rule.partition("/")]
         if f".{host}".endswith(f".{domain}") and path.startswith(f"/{start}")
     ]
-    rule = max(fitting, key=len, default=None)
-    return host, path, rule, queries.URL_RULES.get(rule, "allow")
+    rule = max(fitting, key=lambda rule: (len(rule), rules[rule] == "allow", rule), default=None)
+    return host, path, rule, rules.get(rule, "allow")
 
 
 def canonical(target):
@@ -35,7 +35,7 @@ def test_odd_rows_get_the_longest_fitting_rule(spark):
     urls = [None, "", "example.com/en/", "://", "http://example.com", "http://a.com?x=/en/"]
     urls += ["HTTP://WWW.Example.COM/en/1#/x", "http://m.example.com/en/", "http://example.com/EN/"]
     urls += ["http://notexample.com/en/", "http://net/es/", "http://a.net:8/es/"]
-    urls += ["http://Ä.net/fr/x", "http://a.net/fr"]
+    urls += ["http://Ä.net/fr/x", "http://a.net/fr", "http://" + "a." * 200_000 + "net/es/"]
     urls += ["http://a.org/?to=http://b.net/es/", "http://a.org/" + "long/" * 50_000]
     html = [None, "", "<link <!-- <script " * 50_000]
     rows = [(i, url, html[i % 3]) for i, url in enumerate(urls)]
@@ -45,6 +45,21 @@ def test_odd_rows_get_the_longest_fitting_rule(spark):
     assert by_id(judged, *COLUMNS, key="page_id") == dict(enumerate(map(by_rules_alone, urls)))
 
 
+def test_a_host_with_most_pages_and_most_rules_gets_the_longest_rules(spark, as_if_large):
+    chance = random.Random(2)
+
+    def address(letters):
+        host = chance.choice(["big.test"] * 6 + ["a.big.test", "b.a.big.test", "test", "small.org"])
+        return f"{host}/{''.join(chance.choices('aé/', k=chance.randrange(letters)))}"
+
+    rules = {address(7): chance.choice(["allow", "block"]) for _ in range(300)}
+    urls = [f"http://{address(10)}" for _ in range(600)] + ["http://big.test/aa"] * 300
+    pages = spark.createDataFrame([(i, url, None) for i, url in enumerate(urls)], SCHEMA)
+    judged = judge_urls(pages, spark.createDataFrame([*rules.items()] * 2, ["rule", "action"]))
+    expected = {i: by_rules_alone(url, rules) for i, url in enumerate(urls)}
+    assert by_id(judged, *COLUMNS, key="page_id") == expected
+
+
 def test_blocks_reach_all_aliases_but_those_explicitly_allowed(spark, as_if_large):
     bad = "http://bad.test/page"
     refresh = "<META content='0; URL=//b.test/dir/1' HTTP-EQUIV=Refresh>"
