@@ -5,9 +5,12 @@ prefixes. A document's candidates are its neighbours with the longest common pre
 adapts: shallow where a region of the tree is sparse, deep where it is crowded.
 
 Those few candidates connect nearly every group. So that no link is lost to the choice, any region
-at the least depth that still holds several groups is then compared in bounded tiles, apart from
-texts that provably have no partner there. All links are confirmed on the complete sets of
-shingles, each shingle taken as a 64-bit hash.
+at the least depth that still holds several groups is then settled in three steps. Texts that
+provably have no partner there are ruled out, the others are compared with the most typical text
+of the largest group, and those still apart from it are compared with all in bounded tiles. The
+first two steps take linear time and settle a crowd of texts that were filled in from one template.
+
+All links are confirmed on the complete sets of shingles, each shingle taken as a 64-bit hash.
 """
 
 import hashlib
@@ -133,13 +136,19 @@ def _components(sets: DataFrame, texts: DataFrame, forest: Forest, stage: Stage)
     )
     groups = stage(smallest_reachable(links, stage))
     members = stage(_unsettled(visits, groups, stage).join(suspects, "node"))
-    members = members.join(stage(_loners(members, forest)), ["cell", "node"], "left_anti")
-    sides = members.selectExpr("*", "explode(array_distinct(array(false, component != cell))) left")
+    members = stage(members.join(_hopeful(members, forest, stage), ["cell", "node"]))
+    adopted = stage(_links_to_centres(members, forest, stage))
+    moves = adopted.selectExpr("source AS component", "target AS cell", "target AS joined")
+    sides = (
+        skew_join(members, moves, ["cell", "component"], "left", spread_by="node")
+        .selectExpr("cell", "node", "coalesce(joined, component) AS component", "text")
+        .selectExpr("*", "explode(array_distinct(array(false, component != cell))) AS left")
+    )
     load = (F.octet_length("text") + _TILE_ROW_BYTES) / forest.tile_bytes
     more = tiles(sides, "node", load, stage).applyInArrow(
         lambda tile: _confirm_tile(tile, forest), _LINKS
     )
-    return smallest_reachable(groups.toDF("source", "target").union(more), stage)
+    return smallest_reachable(groups.toDF("source", "target").union(adopted).union(more), stage)
 
 
 def _unsettled(visits: DataFrame, groups: DataFrame, stage: Stage) -> DataFrame:
@@ -162,12 +171,40 @@ def _unsettled(visits: DataFrame, groups: DataFrame, stage: Stage) -> DataFrame:
     return placed.select("cell", "node", "component").distinct()
 
 
-def _loners(members: DataFrame, forest: Forest) -> DataFrame:
-    """`cell` and `node` of the texts with too many shingles that no other text in the cell has.
+def _hopeful(members: DataFrame, forest: Forest, stage: Stage) -> DataFrame:
+    """`cell`, `node` and `slack` of the texts that can be similar to another text of their cell.
 
-    They cannot be similar to any. Ruling them out takes one count, and spares a crowd of texts
-    that share nothing but boilerplate from being compared with each other.
+    Shingles that a text alone has count against every pair it is in, and a pair has in common at
+    most the mean of the two texts' other shingles. So the limit on a pair splits into one term for
+    each text, its slack, and two texts can be similar only if their slacks add up to 0 or more.
     """
+    percent = forest.min_percent
+    slack = f"{100 - percent} * (size - own) - {2 * percent} * own AS slack"
+    counts = _own_shingles(members, forest).where(f"100 * (size - own) >= {percent}L * size")
+    slacks = stage(counts.selectExpr("cell", "node", slack))
+    most = slacks.groupBy("cell").agg(F.max("slack").alias("most"))
+    paired = skew_join(slacks, most, ["cell"], "inner", spread_by="node")
+    return paired.where("slack + most >= 0").drop("most")
+
+
+def _links_to_centres(members: DataFrame, forest: Forest, stage: Stage) -> DataFrame:
+    """Links to each cell's largest component, found through that component's text of most slack."""
+    centres = (
+        members.where("component = cell")
+        .groupBy("cell")
+        .agg(F.expr("max_by(text, struct(slack, node)) AS other"))
+    )
+    strays = members.where("component != cell")
+    return (
+        skew_join(strays, stage(centres), ["cell"], "inner", spread_by="node")
+        .selectExpr("component AS source", "cell AS target", "text", "other")
+        .mapInArrow(lambda batches: _confirm_pairs(batches, forest), _LINKS)
+        .distinct()
+    )
+
+
+def _own_shingles(members: DataFrame, forest: Forest) -> DataFrame:
+    """`cell`, `node`, the `size` of its set, and how many are its `own` within the cell."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, _CHUNK_BYTES):
@@ -176,16 +213,16 @@ def _loners(members: DataFrame, forest: Forest) -> DataFrame:
             shingles = pa.ListArray.from_arrays(offsets, flat)
             yield chunk.select(["cell", "node"]).append_column("shingles", shingles)
 
+    # One more shingle, made from the id, keeps the row of a text that has none of its own.
+    marked = "explode(array_append(shingles, xxhash64(node))) AS shingle"
     return (
         members.mapInArrow(listed, "cell long, node long, shingles array<long>")
-        .selectExpr("cell", "node", "size(shingles) AS size", "explode(shingles) AS shingle")
+        .selectExpr("cell", "node", "size(shingles) AS size", marked)
         .groupBy("cell", "shingle")
         .agg(F.expr("count(*) AS holders"), F.expr("min(node) node"), F.expr("min(size) size"))
         .where("holders = 1")
         .groupBy("cell", "node", "size")
-        .count()
-        .where(f"100 * (size - count) < {forest.min_percent}L * size")
-        .select("cell", "node")
+        .agg(F.expr("count(*) - 1 AS own"))
     )
 
 

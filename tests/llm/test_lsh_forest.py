@@ -6,6 +6,7 @@ import pytest
 
 from docketry.llm import lsh_forest, queries
 from docketry.llm.lsh_forest import Forest, near_duplicates
+from docketry.llm.staging import store
 from tests.llm.corpora import (
     ODD_TEXTS,
     by_id,
@@ -65,12 +66,33 @@ def test_prefix_neighbours_alone_find_plain_near_copies(spark, monkeypatch):
     assert found == {i: (i % 60,) for i in range(120)}
 
 
+def filled_in(number, own_words):
+    """Eighty words of boilerplate, and words that no other text has."""
+    return " ".join([f"shared{i}" for i in range(80)] + [f"{number}-{i}" for i in range(own_words)])
+
+
 def test_texts_that_share_only_boilerplate_are_ruled_out_without_comparing(spark):
-    boilerplate = [f"shared{i}" for i in range(80)]
-    rows = [(0, n, " ".join(boilerplate + [f"{n}-{i}" for i in range(n)])) for n in range(18, 24)]
+    cells = [[0, *range(18, 24)], range(11, 24), [9, 11, 12]]
+    rows = [(cell, n, filled_in(n, n)) for cell, sizes in enumerate(cells) for n in sizes]
     members = spark.createDataFrame(rows, ["cell", "node", "text"])
-    loners = lsh_forest._loners(members, Forest(shingle_words=1, min_percent=80))
-    assert sorted(row.node for row in loners.collect()) == [21, 22, 23]
+    hopeful = lsh_forest._hopeful(members, Forest(shingle_words=1, min_percent=80), store)
+    found = sorted(hopeful.select("cell", "node").collect())
+    assert found == [(0, 0), (0, 18), (0, 19), (0, 20), (2, 9), (2, 11)]
+
+
+def test_a_crowd_of_form_letters_is_settled_without_tiles(spark, monkeypatch):
+    strays, tiles = [], lsh_forest.tiles
+
+    def counted(sides, *others):
+        strays.append(sides.where("left").count())
+        return tiles(sides, *others)
+
+    monkeypatch.setattr(lsh_forest, "tiles", counted)
+    texts = [filled_in(n, 3 if n < 20 else 11 + n % 9) for n in range(500)]
+    expected = all_pairs(dict(enumerate(texts)), width=1)
+    assert 50 < sum(kept for *_, kept in expected.values()) < 200
+    assert outcome(near_duplicates(documents(spark, texts), Forest(shingle_words=1))) == expected
+    assert strays == [0]
 
 
 def test_a_pair_exactly_at_the_limit_is_linked(spark):
