@@ -98,6 +98,15 @@ def test_a_tree_is_indexed_with_its_malformed_files_set_aside(spark, tmp_path):
     assert values(index.read(), "ucid", "file_path") == stored
 
 
+def test_every_case_file_is_read_once_whatever_its_name(spark, tmp_path):
+    names = ["plain", "a;;b", "1:16-cv-1", "_hidden", ".hidden", "a b", "100%", "é", "[1]"]
+    texts = {f"nord/json/2016/{name}.json": name for name in names}
+    texts |= {"nord/json/2016/empty.json": "", "nord/json/y=1/a.json": "in an odd folder"}
+    others = {"nord/json/2016/a=b/c.json": "deep", "nord/json/2016/sud/json/2016/a.json": "deep"}
+    root = write_tree(tmp_path / "é [1] %", [delivery(*file) for file in (texts | others).items()])
+    assert sorted(read_case_tree(spark, root).collect()) == sorted(texts.items())
+
+
 def test_a_tree_is_never_taken_to_be_small(spark, tmp_path):
     assert source_bytes(read_case_tree(spark, write_tree(tmp_path, [case_file("A")]))) > 1 << 60
 
