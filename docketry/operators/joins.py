@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.rows import source_bytes, task_count
+from docketry.sources.scratch import materialize
 
 LOOKUP_BYTES = 16 << 20
 SLICE_ROWS = 10_000
@@ -14,6 +15,8 @@ SLICE_ROWS = 10_000
 _HOT_KEYS = 1_000
 _SAMPLES_PER_SLICE = 100
 _PUSHED_KEYS = 1_000
+# The most 64-bit cells that a Bloom filter has.
+_FILTER_CELLS = 1 << 20
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
@@ -70,6 +73,20 @@ def rows_with_keys(rows: DataFrame, other: DataFrame, key: str, *, spread_by: st
     return skew_join(rows, keys, [key], "left_semi", spread_by=spread_by)
 
 
+def split_by_keys(rows: DataFrame, other: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in `other`, and those whose key certainly does not.
+
+    A broadcast Bloom filter of bounded size tells them apart, so that only the first part needs
+    to be shuffled for a join. The more keys `other` has, the more rows get there without a match.
+    """
+    cell = F.expr(f"pmod(xxhash64({key}), {_FILTER_CELLS})")
+    bits = " | ".join(f"shiftleft(1L, int((xxhash64({key}) >> {n}) & 63))" for n in (40, 46, 52))
+    cells = materialize(other.groupBy(cell.alias("_cell")).agg(F.expr(f"bit_or({bits}) AS _bits")))
+    marked = rows.withColumn("_cell", cell).join(F.broadcast(cells), "_cell", "left")
+    passes = F.expr(f"(({bits}) & ~zeroifnull(_bits)) = 0")
+    return marked.where(passes).select(*rows.columns), marked.where(~passes).select(*rows.columns)
+
+
 def _hot_keys(
     rows: DataFrame, keys: list[str], spread_by: str, slice_rows: int, most: int
 ) -> DataFrame:

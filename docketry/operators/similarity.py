@@ -3,11 +3,19 @@
 Each name gets signatures: hashes of itself with a small part left out. Two similar names always
 share one, and names that share one are almost identical, so frequent words such as `inc` or
 `county` create no large groups. Only names that share a signature are compared.
+
+Names one edit apart also agree in one of their halves. They are shuffled by those, and their far
+more numerous signatures and pairs exist only inside the tasks.
 """
 
+import functools
 import itertools
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from docketry.operators.rows import task_count
 
@@ -22,6 +30,15 @@ _BLOCKS = 32
 # by how much the text between the blocks moves.
 _CUTS_AND_SHIFTS = ((0, -1), (0, 0), (0, 1), (1, -1), (1, 0), (2, -1))
 
+_SIGNATURES_PER_TASK = 2_000_000
+# More names than this that agree outside a window are divided by the halves of that window.
+_GROUP_ROWS = 50_000
+_SAMPLES_PER_GROUP = 100
+_CROWDED_GROUPS = 10_000
+
+# A digest of the text outside a window, in a name of `size` characters or one fewer.
+_GROUP = "xxhash64(size, start, stop, left(entry.name, start), right(entry.name, size - stop))"
+
 
 def similar_names(names: DataFrame, max_distance: int = 2) -> DataFrame:
     """Every pair of similar names, as the structs `a` and `b` of their rows, and its `distance`.
@@ -32,6 +49,93 @@ def similar_names(names: DataFrame, max_distance: int = 2) -> DataFrame:
     """
     if max_distance not in (1, 2):
         raise ValueError("max_distance must be 1 or 2")
+    if max_distance == 2:
+        return _joined_pairs(names, max_distance)
+    long_pairs = _joined_pairs(names.where(f"length(name) >= {_LONG_NAME}"), max_distance)
+    return _one_edit_pairs(names).union(
+        long_pairs.where(f"greatest(length(a.name), length(b.name)) > {_LONG_NAME}")
+    )
+
+
+def _one_edit_pairs(names: DataFrame) -> DataFrame:
+    """The pairs at distance 1 among names of up to `_LONG_NAME` characters."""
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (received := list(batches)):
+            return
+        entries, starts, listed = pa.concat_batches(received).columns
+        signatures = listed.flatten().to_numpy()
+        order = np.argsort(signatures)
+        signatures, owners = signatures[order], listed.value_parent_indices().to_numpy()[order]
+        shifts = starts.to_numpy() + 1 - listed.offsets.to_numpy()[:-1]
+        gap, found = 1, np.flatnonzero(signatures[:-1] == signatures[1:])
+        while len(found):
+            a, b = owners[found], owners[found + gap]
+            place = order[found] + shifts[a]
+            yield pa.record_batch({"a": entries.take(a), "b": entries.take(b), "place": place})
+            gap += 1
+            found = found[found + gap < len(signatures)]
+            found = found[signatures[found] == signatures[found + gap]]
+
+    short = names.where(f"length(name) <= {_LONG_NAME}")
+    (total,) = short.selectExpr("2 * zeroifnull(sum(length(name)))").first()
+    cores = names.sparkSession.sparkContext.defaultParallelism
+    rest = "if(length(entry.name) < size, entry.name, overlay(entry.name, '', place, 1))"
+    signed = (
+        _windows(short)
+        .repartition(max(cores, total // _SIGNATURES_PER_TASK), F.expr(_GROUP))
+        .selectExpr(
+            "entry",
+            "start",
+            f"transform(sequence(start + 1, stop), place -> xxhash64(place, {rest})) AS signatures",
+        )
+    )
+    matched = signed.selectExpr("entry AS a", "entry AS b", "0L AS place").schema
+    # Any letter of a run such as `ll` can be left out; a pair counts where it first differs.
+    return (
+        signed.mapInArrow(match, matched)
+        .where("left(a.name, int(place)) != left(b.name, int(place))")
+        .where("levenshtein(a.name, b.name, 1) = 1")
+        .selectExpr(
+            "if(a.name < b.name, a, b) AS a", "if(a.name < b.name, b, a) AS b", "1L AS distance"
+        )
+    )
+
+
+def _windows(names: DataFrame) -> DataFrame:
+    """Each row as an `entry`, once per window from `start` to `stop` in which an edit may lie.
+
+    `size` is the length of the longer name of a pair. The windows are its halves, and are halved
+    again wherever too many names agree outside them. That is estimated and affects only balance.
+    """
+    pending = names.selectExpr(
+        "struct(*) AS entry", "explode(array(length(name), length(name) + 1)) AS size"
+    ).where(f"size BETWEEN {CHARACTERS_PER_EDIT} AND {_LONG_NAME}")
+    pending = pending.selectExpr("*", "0 AS start", "size AS stop")
+    middle, group = "int((start + stop) DIV 2)", F.expr(_GROUP)
+    stride = max(1, _GROUP_ROWS // _SAMPLES_PER_GROUP)
+    parts = []
+    while True:
+        pending = pending.selectExpr(
+            "entry", "size", f"stack(2, start, {middle}, {middle}, stop) AS (start, stop)"
+        )
+        largest = (
+            pending.where(f"stop - start > 1 AND pmod(xxhash64(entry.name), {stride}) = 0")
+            .groupBy(group)
+            .count()
+            .where(f"count * {stride} > {_GROUP_ROWS}")
+            .orderBy(F.desc("count"))
+            .take(_CROWDED_GROUPS)
+        )
+        if not largest:
+            return functools.reduce(DataFrame.union, parts, pending)
+        is_crowded = group.isin([digest for digest, _ in largest])
+        parts.append(pending.where(~is_crowded))
+        pending = pending.where(is_crowded)
+
+
+def _joined_pairs(names: DataFrame, max_distance: int) -> DataFrame:
+    """The similar pairs among names of any length, by a join on their signatures."""
     spread = names.selectExpr("name", "xxhash64(name) AS id", "length(name) AS size").repartition(
         task_count(names.sparkSession), "id"
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.graphs import chain_ends, connected_components
-from docketry.operators.joins import skew_join
+from docketry.operators.joins import skew_join, split_by_keys
 from docketry.operators.rows import spread_if_small
 from docketry.operators.similarity import similar_names
 from docketry.sources.scratch import materialize
@@ -37,6 +37,10 @@ PLACEHOLDER = (
 TYPO_ODDS = 50
 LONE_WORD_ODDS = 5
 
+# How many of the most frequent words are broadcast, and up to which length.
+_COMMON_WORDS = 100_000
+_COMMON_WORD_LENGTH = 40
+
 _ACCENTED = {
     letter: base
     for letter in map(chr, range(0xE0, 0x180))
@@ -58,18 +62,25 @@ def litigant_identities(documents: DataFrame, searched: DataFrame | None = None)
     if searched is not None:
         absent = dict.fromkeys(["file_path", "lead_case_id"], F.expr("string(null)"))
         listings = listings.union(_listings(searched.withColumns(absent), "party.address"))
-    listings = materialize(listings)
-    corrected = skew_join(listings, _corrections(listings), ["name"], "left", spread_by="listing")
-    parties = materialize(
-        corrected.withColumn("spelling", F.coalesce("spelling", "name")).withColumn("kind", _kind())
+    # Listings are stored once. Only those that may be mistyped or tied to another are shuffled.
+    listings = materialize(listings.withColumn("kind", _kind("name")))
+    corrections = _corrections(listings)
+    doubtful, sound = split_by_keys(listings, corrections, "name")
+    corrected = materialize(
+        skew_join(doubtful, corrections, ["name"], "left", spread_by="listing")
+        .withColumn("spelling", F.coalesce("spelling", "name"))
+        .withColumn("kind", _kind("spelling"))
     )
+    parties = sound.withColumn("spelling", F.col("name")).unionByName(corrected)
     identity = """CASE kind
         WHEN 'organisation' THEN spelling
         WHEN 'person' THEN coalesce(first_listing, listing)
         ELSE concat(coalesce(ucid, file_path), '#', string(party_no))
     END"""
     people = _same_people(parties.where("kind = 'person'"))
-    return parties.join(people, "listing", "left").selectExpr(
+    tied, alone = split_by_keys(parties, people, "listing")
+    resolved = tied.join(people, "listing", "left").unionByName(alone, allowMissingColumns=True)
+    return resolved.selectExpr(
         "file_path",
         "party_no",
         "ucid",
@@ -90,8 +101,8 @@ def _plain(name: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(bare, "[.'’]", ""), r"[^\p{L}\p{N}]+", " "))
 
 
-def _kind() -> Column:
-    name = F.col("spelling")
+def _kind(column: str) -> Column:
+    name = F.col(column)
     return (
         F.when(name.isNull() | (name == "") | name.rlike(PLACEHOLDER), "unnamed")
         .when(name.rlike(rf"\b(?:{'|'.join(ORGANISATION_WORDS)})\b"), "organisation")
@@ -144,14 +155,14 @@ def _corrections(listings: DataFrame) -> DataFrame:
     the word in which they differ is far more frequent in all names (`TYPO_ODDS`).
     """
     names = materialize(listings.where("name != ''").groupBy("name").count())
-    frequencies = (
+    frequencies = materialize(
         names.selectExpr("count", "explode(split(name, ' ')) AS word")
         .groupBy("word")
         .agg(F.expr("sum(count) AS frequency"), F.expr("count(*) = 1 AS is_lone"))
+        .withColumn("needed", F.expr(f"frequency * if(is_lone, {LONE_WORD_ODDS}, {TYPO_ODDS})"))
     )
-    differing = materialize(_differing_words(similar_names(names, max_distance=1)))
-    needed = f"frequency * if(is_lone, {LONE_WORD_ODDS}, {TYPO_ODDS})"
-    is_typo = f"min(frequency) FILTER (WHERE NOT in_typo) >= min({needed}) FILTER (WHERE in_typo)"
+    differing = materialize(_differing_words(similar_names(names, max_distance=1), frequencies))
+    is_typo = "min(frequency) FILTER (WHERE NOT in_typo) >= min(needed) FILTER (WHERE in_typo)"
     links = (
         skew_join(differing, frequencies, ["word"], "inner", spread_by="source")
         .groupBy("source", "meant")
@@ -163,10 +174,11 @@ def _corrections(listings: DataFrame) -> DataFrame:
     return chain_ends(links).selectExpr("source AS name", "root AS spelling")
 
 
-def _differing_words(pairs: DataFrame) -> DataFrame:
+def _differing_words(pairs: DataFrame, frequencies: DataFrame) -> DataFrame:
     """For each name `source` that could be a typo of `meant`, the words that only one of them has.
 
-    `in_typo` tells which of the two a `word` is in.
+    `in_typo` tells which of the two a `word` is in. Pairs multiply faster than names, but most
+    differ in two common words such as first names. Those are ruled out where they are found.
     """
 
     def numbers(side: str) -> Column:
@@ -174,13 +186,24 @@ def _differing_words(pairs: DataFrame) -> DataFrame:
 
     def own_words(side: str, other: str) -> Column:
         words = F.array_except(F.split(f"{side}.name", " "), F.split(f"{other}.name", " "))
-        return F.struct(F.lit(side == "typo").alias("in_typo"), words.alias("words"))
+        return words.alias(f"{side}_words")
 
-    both_sides = F.array(own_words("typo", "meant"), own_words("meant", "typo"))
+    common = materialize(
+        frequencies.where(f"length(word) <= {_COMMON_WORD_LENGTH}")
+        .orderBy(F.desc("frequency"), "word")
+        .limit(_COMMON_WORDS)
+    )
+    of_typo = F.broadcast(common.selectExpr("word AS typo_word", "needed"))
+    of_meant = F.broadcast(common.selectExpr("word AS meant_word", "frequency"))
+    both_sides = "stack(2, true, typo_words, false, meant_words) AS (in_typo, words)"
     return (
         pairs.selectExpr("stack(2, a, b, b, a) AS (typo, meant)")
         .where(F.expr("meant.count >= typo.count") & (numbers("typo") == numbers("meant")))
-        .select("typo", "meant", F.inline(both_sides))
+        .select("typo", "meant", own_words("typo", "meant"), own_words("meant", "typo"))
+        .join(of_typo, F.expr("typo_word = get(typo_words, 0)"), "left")
+        .join(of_meant, F.expr("meant_word = get(meant_words, 0)"), "left")
+        .where("size(typo_words) > 1 OR coalesce(frequency >= needed, true)")
+        .selectExpr("typo", "meant", both_sides)
         .selectExpr("typo.name AS source", "meant", "in_typo", "explode(words) AS word")
     )
 
@@ -197,17 +220,19 @@ def _same_people(people: DataFrame) -> DataFrame:
     people = people.withColumn(
         "spelling", F.expr(f"if(size({words}) > 1, array_join({words}, ' '), spelling)")
     )
-    repeated = people.groupBy("spelling").count().where("count > 1")
-    namesakes = materialize(
-        skew_join(people, repeated, ["spelling"], "left_semi", spread_by="listing")
-    )
     evidence = """concat(
         transform(array_except(coalesce(lawyers, array()), array(name, '')), l -> 'lawyer ' || l),
         array('case ' || ucid, 'case ' || lead_case_id),
         if(house != '', array('house ' || house), array(
             concat('opponents ', opponents, ' in ', court),
             if(array_contains(lawyers, name), 'pro se in ' || court, null))))"""
-    clues = namesakes.selectExpr("*", f"explode(array_compact({evidence})) AS clue")
+    every_clue = people.selectExpr(
+        "listing", "spelling", f"explode(array_compact({evidence})) AS clue"
+    ).withColumn("digest", F.xxhash64("spelling", "clue"))
+    # Most clues occur once and tie nothing, which their digests show without moving their texts.
+    repeated = every_clue.groupBy("digest").count().where("count > 1")
+    recurring, _ = split_by_keys(every_clue, repeated, "digest")
+    clues = materialize(recurring.drop("digest"))
     shared = (
         clues.groupBy("spelling", "clue")
         .agg(F.expr("min(listing) AS target"), F.expr("count(*) AS listings"))
