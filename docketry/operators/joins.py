@@ -36,6 +36,7 @@ def skew_join(
     *,
     spread_by: str,
     slice_rows: int | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """An `inner`, `left`, `left_semi` or `left_anti` join in which one key may dominate `rows`.
 
@@ -44,19 +45,23 @@ def skew_join(
     column that varies within a key, and that key's rows in `other` are copied to every slice.
     Spark's own skew handling is not enough here: it does not apply next to an aggregate or a
     window on the join key, which is where these joins usually stand.
+
+    `tasks` fixes the partitions of a shuffle join. Otherwise Spark sizes them by compressed bytes,
+    which lets a task sort many millions of rows that compress well.
     """
     spark, keys = rows.sparkSession, list(keys)
     if source_bytes(other) <= spark._jconf.autoBroadcastJoinThreshold():
         return rows.join(F.broadcast(other), keys, how)
 
-    most = 4 * task_count(spark)
+    most = 4 * max(task_count(spark), tasks or 0)
     hot = F.broadcast(_hot_keys(rows, keys, spread_by, slice_rows or SLICE_ROWS, most))
     keyless = " OR ".join(f"{key} IS NULL" for key in keys)
     own_slice = f"pmod(hash({spread_by}), if({keyless}, {most}, coalesce(_slices, 1)))"
     every_slice = "explode(sequence(0, coalesce(_slices, 1) - 1))"
 
     def sliced(side: DataFrame, slices: str) -> DataFrame:
-        return side.join(hot, keys, "left").withColumn("_slice", F.expr(slices)).drop("_slices")
+        side = side.join(hot, keys, "left").withColumn("_slice", F.expr(slices)).drop("_slices")
+        return side.repartition(tasks, *keys, "_slice") if tasks else side
 
     joined = sliced(rows, own_slice).join(sliced(other, every_slice), [*keys, "_slice"], how)
     return joined.drop("_slice")

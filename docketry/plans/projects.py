@@ -12,13 +12,18 @@ from docketry.functions.text import quoted
 from docketry.operators import judges
 from docketry.operators.cohorts import Scope, cohort_cases
 from docketry.operators.joins import skew_join
+from docketry.session import session_setting
 from docketry.sources.inputs import Inputs
 from docketry.sources.scratch import materialize
-from docketry.sources.tables import Table, TableNotBuiltError, Version
+from docketry.sources.tables import MAX_OPEN_FILES, Table, TableNotBuiltError, Version
 
 # Each table is made from the one before it.
 TABLES = ("case_index", "judges", "processed_judges")
 
+_MENTIONS_PER_TASK = 500_000
+# Stored mentions compress so well that a usual file split holds millions of cases and judges.
+_MENTION_SPLIT_BYTES = 16 << 20
+
 
 class UnknownProjectError(LookupError):
     """No scope is defined under the name."""
@@ -108,7 +113,10 @@ class _ProjectTables(abc.ABC):
 
     def _summary(self, cases: DataFrame, mentions: DataFrame, bios: DataFrame) -> DataFrame:
         """The rows of `processed_judges`; finding the labels and counting share one aggregate."""
-        firsts = materialize(judges.first_mentions(mentions))
+        spark = mentions.sparkSession
+        split = min(_MENTION_SPLIT_BYTES, spark._jconf.filesMaxPartitionBytes())
+        with session_setting(spark, "spark.sql.files.maxPartitionBytes", split):
+            firsts = materialize(judges.first_mentions(mentions))
         columns = judges.label_columns(judges.counted_labels(firsts), exact=judges.USUAL_LABELS)
         per_case = judges.case_judges(firsts, columns)
         return judges.processed_judges(cases, per_case, bios, self._partition_by)
@@ -204,6 +212,12 @@ class ProjectGroup(_ProjectTables):
     def _is_usable(self, table: Table) -> bool:
         return table.note == self._note
 
+    def _replace(self, table: Table, rows: DataFrame, made_from: Version | None) -> None:
+        # More projects than a task can write side by side are shared out between the tasks.
+        if len(self.scopes) > MAX_OPEN_FILES:
+            rows = rows.hint("rebalance", *self._partition_by)
+        super()._replace(table, rows, made_from)
+
     def _cases(self, index: DataFrame) -> DataFrame:
         return cohort_cases(index, self.scopes)
 
@@ -213,8 +227,14 @@ class ProjectGroup(_ProjectTables):
             F.expr("collect_set(coalesce(cohort_name, '')) AS cohorts")
         )
         columns = judges.MENTION_COLUMNS
+        cores = mentions.sparkSession.sparkContext.defaultParallelism
         selected = skew_join(
-            mentions.select(*columns), memberships, ["ucid"], "inner", spread_by="mention_seq"
+            mentions.select(*columns),
+            memberships,
+            ["ucid"],
+            "inner",
+            spread_by="mention_seq",
+            tasks=max(cores, 1 + mentions.count() // _MENTIONS_PER_TASK),
         )
         return judges.with_biography_ids(selected, crosswalk).selectExpr(
             *columns, "fjc_nid", "explode(cohorts) AS cohort_name"

@@ -1,5 +1,8 @@
 """The Spark session of the command line. The library itself works with any session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,3 +23,14 @@ def open_session(*, web_ui: bool = False) -> SparkSession:
         if not submitted.contains(name):
             spark.conf.set(name, value)
     return spark
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    """Change a setting for the jobs of one block, where Spark has no option per read or write."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -22,6 +22,7 @@ from pyspark.sql.types import IntegerType, StructType
 from docketry.functions.text import quoted
 from docketry.operators.joins import skew_join
 from docketry.operators.rows import source_bytes
+from docketry.session import session_setting
 from docketry.sources import filesystem
 
 COMMIT = "table_commit"
@@ -31,6 +32,9 @@ MAX_FOLDERS = 16
 MAX_HIDDEN_BYTES = 16 << 20
 # How many commits back the changes of a table can be asked for.
 HISTORY = 100
+# How many partitions a task writes side by side, and the bytes that it buffers for each.
+MAX_OPEN_FILES = 32
+_OPEN_FILE_BYTES = 8 << 20
 
 _log = logging.getLogger(__name__)
 
@@ -233,9 +237,16 @@ class Table:
 
     def _write_rows(self, rows: DataFrame, manifest: _Manifest) -> None:
         ordered = rows.sortWithinPartitions(*manifest.key) if manifest.key else rows
-        ordered.write.option("partitionOverwriteMode", "static").parquet(
-            self._folder(manifest.commit), mode="overwrite", partitionBy=list(manifest.partition_by)
-        )
+        writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if manifest.partition_by:
+            # Below this number of open files, a task need not sort its rows by partition.
+            writers = "spark.sql.maxConcurrentOutputFileWriters"
+            with session_setting(rows.sparkSession, writers, MAX_OPEN_FILES + 1):
+                writer.option("parquet.block.size", _OPEN_FILE_BYTES).parquet(
+                    self._folder(manifest.commit), partitionBy=list(manifest.partition_by)
+                )
+        else:
+            writer.parquet(self._folder(manifest.commit))
         manifest.live.append(manifest.commit)
 
     def _finish(self, manifest: _Manifest) -> None:
