@@ -3,7 +3,8 @@
 The model keeps every word and n-gram of its corpus, so it is never broadcast. Texts are cut into
 chunks instead, which exchange one compressed block with each part of the model: a chunk sends its
 distinct words to the buckets of the vocabulary for their ids, and then its distinct n-grams to the
-shards of the trie. Shards answer with quantised probabilities, which the chunk interpolates.
+shards of the trie. Shards answer with quantised probabilities, which the chunk interpolates. The
+chunks themselves are never shuffled: they lie in bucketed tables, and the answers come to them.
 
 Tokens are the words between white space, with A-Z in lower case, and then one end mark, which is
 also the context of a text's first word.
@@ -23,9 +24,9 @@ from pyspark.sql import functions as F
 from docketry.llm import ngram_trie
 from docketry.llm.arrays import changes, each_row, offsets_of, pack, runs, unpack
 from docketry.llm.layout import number_rows
-from docketry.llm.staging import staging, store
+from docketry.llm.staging import staging, staging_by, store
 from docketry.llm.word_lookup import count_words, entries_by_chunk, token_chunks, word_blocks
-from docketry.operators.rows import task_count
+from docketry.operators.rows import source_bytes, task_count
 from docketry.sources import filesystem
 from docketry.sources.scratch import scratch_folder
 
@@ -77,17 +78,21 @@ def train(
     if filesystem.exists(spark, f"{folder}/vocabulary"):
         raise FileExistsError(f"{folder} already holds a model")
     with staging(spark) as stage:
-        with staging(spark) as briefly:
-            chunks = briefly(token_chunks(documents, chunk_bytes))
+        with staging_by(spark, "chunk", _chunk_partitions(documents, chunk_bytes)) as by_chunk:
+            chunks = by_chunk(token_chunks(documents, chunk_bytes))
             (n_tokens,) = chunks.selectExpr("coalesce(sum(n_tokens), 0)").first()
             shards = max(1, math.ceil(n_tokens / shard_tokens))
-            words = briefly(word_blocks(chunks, math.ceil(shards / _SHARDS_PER_BUCKET)))
-            counts = briefly(count_words(words))
-            # Frequent words get small ids, which take fewer bits in blocks and in the tries.
-            numbered = number_rows(counts, -F.floor(F.log2("count")), ["word"], "id")
-            vocabulary = stage(numbered.withColumn("id", F.col("id") + 1))
-            model = LanguageModel(folder, order, discount, n_tokens, counts.count(), shards)
-            entries = briefly(entries_by_chunk(words, vocabulary, "id"))
+            buckets = math.ceil(shards / _SHARDS_PER_BUCKET)
+            tasks = max(task_count(spark), buckets)
+            with staging(spark) as briefly, staging_by(spark, "bucket", tasks) as by_bucket:
+                # This one shuffle of the words serves both to count them and to look them up.
+                words = by_bucket(word_blocks(chunks, buckets).repartition(tasks, "bucket"))
+                counts = briefly(count_words(words))
+                # Frequent words get small ids, which take fewer bits in blocks and in the tries.
+                numbered = number_rows(counts, -F.floor(F.log2("count")), ["word"], "id")
+                vocabulary = stage(numbered.withColumn("id", F.col("id") + 1))
+                model = LanguageModel(folder, order, discount, n_tokens, counts.count(), shards)
+                entries = by_chunk(entries_by_chunk(words, vocabulary, "id"))
             chunks = stage(chunks.select("chunk", "tokens").join(entries, "chunk"))
         successors = stage(_build_tries(model, chunks, vocabulary))
         store(vocabulary.join(successors, "id"), f"{folder}/vocabulary")
@@ -114,12 +119,13 @@ def score(model: LanguageModel, documents: DataFrame, chunk_bytes: int = 8 << 20
     spark = documents.sparkSession
     vocabulary = spark.read.parquet(f"{filesystem.escape_glob(model.folder)}/vocabulary")
     tries = filesystem.qualified_uri(spark, f"{model.folder}/tries")
-    with staging(spark) as stage:
-        with staging(spark) as briefly:
+    partitions = _chunk_partitions(documents, chunk_bytes)
+    with staging(spark) as stage, staging_by(spark, "chunk", partitions) as by_chunk:
+        with staging_by(spark, "chunk", partitions) as briefly:
             chunks = briefly(token_chunks(documents, chunk_bytes))
             words = word_blocks(chunks, math.ceil(model.shards / _SHARDS_PER_BUCKET))
             entries = briefly(entries_by_chunk(words, vocabulary, "id", "count", "successors"))
-            chunks = stage(chunks.select("chunk", "doc_ids", "tokens").join(entries, "chunk"))
+            chunks = by_chunk(chunks.select("chunk", "doc_ids", "tokens").join(entries, "chunk"))
         answers = stage(
             chunks.mapInArrow(lambda batches: _blocks(model, batches, with_counts=False), _BLOCKS)
             # Any task can map any shard, so a much-asked shard may be split between tasks.
@@ -135,6 +141,13 @@ def score(model: LanguageModel, documents: DataFrame, chunk_bytes: int = 8 << 20
         return store(scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)")))
 
 
+def _chunk_partitions(documents: DataFrame, chunk_bytes: int) -> int:
+    """Enough partitions for each to hold a few chunks, if the size of the documents is known."""
+    spark, size = documents.sparkSession, source_bytes(documents)
+    is_known = size < spark._jconf.defaultSizeInBytes()
+    return max(task_count(spark), size // chunk_bytes if is_known else 0)
+
+
 def _build_tries(model: LanguageModel, chunks: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Write the shards while counting the distinct `successors` of every word `id`."""
     spark = chunks.sparkSession

@@ -1,13 +1,16 @@
 """Intermediate tables in the shared folder, kept only as long as a job needs them."""
 
 import itertools
+import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docketry.session import session_setting
 from docketry.sources.filesystem import escape_glob
 from docketry.sources.scratch import scratch_folder, short_lived_folder
+from docketry.sources.tables import MAX_OPEN_FILES
 
 Stage = Callable[[DataFrame], DataFrame]
 
@@ -49,3 +52,27 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
     numbers = itertools.count()
     with short_lived_folder(spark) as folder:
         yield lambda rows: store(rows, f"{folder}/{next(numbers)}")
+
+
+@contextmanager
+def staging_by(spark: SparkSession, key: str, partitions: int) -> Iterator[Stage]:
+    """Like `staging`, but bucketed by `key`, so that joins and groups on it shuffle no stored row.
+
+    Spark knows of buckets only through its catalog, which lists the tables until the block ends.
+    A task writes one file for each partition that it has rows of, so it should hold few keys.
+    """
+    partitions = min(partitions, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    with short_lived_folder(spark) as folder, ExitStack() as listed:
+
+        def stage(rows: DataFrame) -> DataFrame:
+            name = f"docketry_{uuid.uuid4().hex}"
+            # Spark would otherwise take the table's path as a pattern when reading it.
+            place = {"path": f"{folder}/{name}", "__globPaths__": False}
+            # Below this number of open files, a task need not sort its rows by partition.
+            writers = "spark.sql.maxConcurrentOutputFileWriters"
+            with frugally(spark), session_setting(spark, writers, MAX_OPEN_FILES + 1):
+                rows.write.bucketBy(partitions, key).saveAsTable(name, "parquet", **place)
+            listed.callback(spark.sql, f"DROP TABLE {name}")
+            return spark.table(name)
+
+        yield stage
