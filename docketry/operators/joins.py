stream_files_with_judges: compute each lookup once per batch

Symptom: A batch worked out its keys and its lookups of remembered rows again for every use, even when nothing was remembered yet.
Evidence: On ten times sf0.1, 16 of 24 stages scanned the cached batch: eight shuffled the same keys and four searched for hot keys.
Fix: Keep each lookup for the length of its batch, let Spark drop the lookups while the memory is empty, and fetch the short list of hot keys once for both sides of the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 753 -> 517 s, shuffle 0.72 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 1.18 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 77 -> 77 MB; at 6 GB of input CPU 1404 -> 1030 s, shuffle 3.96 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 18.70 -> 7.14 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 1 GB of input CPU 730 -> 472 s, shuffle 0.65 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 1.19 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 77 -> 77 MB.

@@ -37,6 +37,7 @@ def skew_join(
     spread_by: str,
     slice_rows: int | None = None,
     tasks: int | None = None,
+    eager: bool = False,
 ) -> DataFrame:
     """An `inner`, `left`, `left_semi` or `left_anti` join in which one key may dominate `rows`.
 
@@ -48,13 +49,17 @@ def skew_join(
 
     `tasks` fixes the partitions of a shuffle join. Otherwise Spark sizes them by compressed bytes,
     which lets a task sort many millions of rows that compress well.
+
+    `eager` fetches the short list of hot keys at once. Use it for cached `rows`, which Spark would
+    otherwise search once for each side of the join.
     """
     spark, keys = rows.sparkSession, list(keys)
     if source_bytes(other) <= spark._jconf.autoBroadcastJoinThreshold():
         return rows.join(F.broadcast(other), keys, how)
 
     most = 4 * max(task_count(spark), tasks or 0)
-    hot = F.broadcast(_hot_keys(rows, keys, spread_by, slice_rows or SLICE_ROWS, most))
+    hot = _hot_keys(rows, keys, spread_by, slice_rows or SLICE_ROWS, most)
+    hot = F.broadcast(spark.createDataFrame(hot.toArrow(), hot.schema) if eager else hot)
     keyless = " OR ".join(f"{key} IS NULL" for key in keys)
     own_slice = f"pmod(hash({spread_by}), if({keyless}, {most}, coalesce(_slices, 1)))"
     every_slice = "explode(sequence(0, coalesce(_slices, 1) - 1))"
@@ -71,9 +76,10 @@ def rows_with_keys(rows: DataFrame, other: DataFrame, key: str, *, spread_by: st
     """A semi join for looking up stored rows by the keys of a batch.
 
     A few keys become a filter, by which the scan of files that are sorted by key skips most pages.
+    Where nothing is stored there is nothing to skip, and the keys are not fetched.
     """
     keys = other.select(key).distinct()
-    if len(few := keys.take(_PUSHED_KEYS + 1)) <= _PUSHED_KEYS:
+    if source_bytes(rows) > 0 and len(few := keys.take(_PUSHED_KEYS + 1)) <= _PUSHED_KEYS:
         return rows.where(F.col(key).isin([value for (value,) in few]))
     return skew_join(rows, keys, [key], "left_semi", spread_by=spread_by)
 

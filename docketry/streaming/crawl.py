@@ -5,6 +5,8 @@ there are no watermarks. What is remembered is kept small instead: one flat row
 assignment, never a file's text.
 """
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -144,19 +146,32 @@ def follow_files_with_judges(
     known_assignments = memory_table(assignments, checkpoint, "assignments", "ucid")
 
     def paired(judges: DataFrame, cases: DataFrame) -> DataFrame:
-        joined = skew_join(judges, cases, ["ucid"], "inner", spread_by="mention_seq")
+        joined = skew_join(judges, cases, ["ucid"], "inner", spread_by="mention_seq", eager=True)
         return joined.select(*both.columns)
 
     def store(batch: DataFrame, delivery: Delivery) -> None:
+        is_first = not any(known.read().inputFiles() for known in (known_files, known_assignments))
+        # Each lookup is used more than once, but the first batch has nothing to look up.
+        shared = nullcontext if is_first else cached
+
+        def earlier(known: Table, cases: DataFrame, spread_by: str) -> DataFrame:
+            # Told that a table is empty, Spark drops the joins with it before running them.
+            rows = known.read().limit(0) if is_first else known.read()
+            return rows_with_keys(rows, cases, "ucid", spread_by=spread_by)
+
         with cached(batch.distinct()) as arrived:
-            old_files = rows_with_keys(known_files.read(), arrived, "ucid", spread_by="file_path")
-            new_files = arrived.where("file_path IS NOT NULL").select(*files.columns)
-            new_files = new_files.join(old_files, "file_path", "left_anti")
+            delivered = arrived.where("file_path IS NOT NULL").select(*files.columns)
             new = arrived.where("file_path IS NULL").select(*assignments.columns)
-            old = rows_with_keys(known_assignments.read(), arrived, "ucid", spread_by="mention_seq")
-            pairs = paired(new.unionByName(old), new_files).union(paired(new, old_files))
-            matches.append(pairs, delivery=delivery)
-            known_files.append(new_files, delivery=delivery)
+            with (
+                shared(earlier(known_files, arrived, "file_path")) as old_files,
+                shared(delivered.join(old_files, "file_path", "left_anti")) as new_files,
+                shared(earlier(known_assignments, delivered, "mention_seq")) as old,
+            ):
+                pairs = paired(new.unionByName(old), new_files)
+                if not is_first:
+                    pairs = pairs.union(paired(new, old_files))
+                matches.append(pairs, delivery=delivery)
+                known_files.append(new_files, delivery=delivery)
             known_assignments.append(new, delivery=delivery)
 
     return run_stream(both, "append", store, known_assignments, checkpoint, every)
