@@ -26,7 +26,7 @@ def open_session(*, web_ui: bool = False) -> SparkSession:
 
 
 @contextmanager
-def session_setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+def session_setting(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
     """Change a setting for the jobs of one block, where Spark has no option per read or write."""
     before = spark.conf.get(name)
     spark.conf.set(name, value)

@@ -1,13 +1,17 @@
 """Loaders for the CSV files in which publishers deliver judge and court data."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from docketry.operators.joins import skew_join
+from docketry.operators.rows import MIN_SPLIT_BYTES, source_bytes, task_count
+from docketry.session import session_setting
 from docketry.sources import schemas
 from docketry.sources.csv_files import read_csv, restore_types, scan_csv
 from docketry.sources.scratch import materialize
+from docketry.sources.tables import MAX_OPEN_FILES
 
 _MENTION_FIELDS = ("ucid", "judge_label", "_entity_extraction_method", "docket_source", "sjid")
 
@@ -70,22 +74,36 @@ def _numbered(scan: DataFrame, columns: list[str], position: str) -> DataFrame:
     A task numbers the rows of each file split consecutively, so one offset per split turns those
     numbers into positions. Only the one-row summaries of the splits are put in order. The scan is
     stored first, so that a retried task cannot number its rows differently.
+
+    Each split is stored as a partition, so Spark takes its summary from the Parquet footer without
+    reading its rows. Only a crowd of small files is stored together and read for the summaries.
     """
-    split = ["_file", "_start"]
-    rows = materialize(
-        scan.selectExpr(
-            *columns,
-            "_metadata.file_path AS _file",
-            "_metadata.file_block_start AS _start",
-            "monotonically_increasing_id() AS _id",
-        )
+    spark, paths, split = scan.sparkSession, scan.inputFiles(), ["_file", "_start"]
+    marked = scan.selectExpr(
+        *columns,
+        "monotonically_increasing_id() AS _id",
+        # The path itself may be too long for the name of a partition's folder.
+        "xxhash64(input_file_name()) AS _file",
+        "_metadata.file_block_start AS _start",
     )
-    file_name = F.expr("url_decode(replace(_file, '+', '%2B'))")
-    through_here = F.sum("rows").over(Window.orderBy(file_name, "_start"))
-    offsets = materialize(
-        rows.groupBy(*split)
-        .agg(F.count("*").alias("rows"), F.max("_id").alias("last_id"))
-        .select(*split, (through_here - F.col("last_id")).alias("_offset"))
+    files = spark.createDataFrame(pa.table({"path": paths}), "path string").selectExpr(
+        "xxhash64(path) AS _file", "url_decode(replace(path, '+', '%2B')) AS file_name"
     )
+    is_crowd = len(paths) > max(task_count(spark), source_bytes(scan) // MIN_SPLIT_BYTES)
+    through_here = F.sum("rows").over(Window.orderBy("file_name", "_start"))
+    with (
+        # Below this number of open files, a task need not sort its rows by partition.
+        session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_FILES + 1),
+        # Only Spark's V2 reader answers aggregates from footers.
+        session_setting(spark, "spark.sql.sources.useV1SourceList", "csv,text"),
+        session_setting(spark, "spark.sql.parquet.aggregatePushdown", "true"),
+    ):
+        rows = materialize(marked, partition_by=None if is_crowd else split)
+        offsets = materialize(
+            rows.groupBy(*split)
+            .agg(F.count("*").alias("rows"), F.max("_id").alias("last_id"))
+            .join(files, "_file")
+            .select(*split, (through_here - F.col("last_id")).alias("_offset"))
+        )
     placed = skew_join(rows, offsets, split, "inner", spread_by="_id")
     return placed.selectExpr(f"_id + _offset AS {position}", *columns)

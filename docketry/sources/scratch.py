@@ -37,7 +37,7 @@ def short_lived_folder(spark: SparkSession) -> Iterator[str]:
         files.delete(location, True)
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | list[str] | None = None) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     That cuts their lineage, lets several later steps share one computation, and gives them a
